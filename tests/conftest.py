@@ -3,10 +3,10 @@ from pathlib import Path
 
 import pytest
 
+from tests.example_shop import ROWS
+from tests.support import write_shop
 from tillbook import Store, build_session
 
-pytest.register_assert_rewrite("tests.support")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -38,3 +38,8 @@ def medium_tables() -> str:
 @pytest.fixture
 def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "out"))
+
+
+@pytest.fixture(scope="session")
+def example(spark, tmp_path_factory) -> str:
+    return write_shop(spark, tmp_path_factory.mktemp("example"), **ROWS)

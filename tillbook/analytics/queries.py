@@ -1,8 +1,11 @@
 """The analyses with their default settings, over a folder of tables, with money as doubles."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import baskets, customers, estimates, loyalty, revenue
+from tillbook.conventions import PERIOD_END, PERIOD_START
 from tillbook.functions.money import with_doubles
 from tillbook.sources.scratch import output_store
 from tillbook.sources.shop import open_shop
@@ -44,10 +47,13 @@ def customer_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(customers.customer_revenue_pareto(shop.customers, shop.orders, shop.lines))
 
 
-def customer_period_spend(spark: SparkSession, folder: str) -> DataFrame:
-    """What each customer spent in the standard period."""
+def customer_period_spend(
+    spark: SparkSession, folder: str, start: date = PERIOD_START, end: date = PERIOD_END
+) -> DataFrame:
+    """What each customer spent in a period."""
     shop = open_shop(spark, folder)
-    return with_doubles(customers.customer_period_spend(shop.orders, shop.lines))
+    orders = shop.orders_between(start, end)
+    return with_doubles(customers.customer_period_spend(orders, shop.lines, start, end))
 
 
 def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,12 @@ PACKAGE = Path(__file__).parent
 
 def definition_sql(query_name: str) -> str:
     """One self-contained statement for a query."""
-    return f"{_statement('common_tables')}\nSELECT * FROM (\n{_statement(query_name)})"
+    return with_common_tables(f"SELECT * FROM (\n{_statement(query_name)})")
+
+
+def with_common_tables(select: str) -> str:
+    """A SELECT statement, preceded by the typed tables and shared row sets that it may use."""
+    return _statement("common_tables") + select
 
 
 def _statement(name: str) -> str:

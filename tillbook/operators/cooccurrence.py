@@ -25,13 +25,10 @@ def with_basket_size(members: DataFrame) -> DataFrame:
 def partners(askers: DataFrame, members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """One row of `item` and `partner` for each of the `askers` and other member of its basket."""
     tiles = f"ceil(size / {tile_size})"
-    own_tile, every_tile = f"pmod(xxhash64(item), {tiles})", f"explode(sequence(0, {tiles} - 1))"
-    left = askers.selectExpr("basket", "item", f"{own_tile} AS row", f"{every_tile} AS column")
-    right = members.selectExpr(
-        "basket", "item AS partner", f"{every_tile} AS row", f"{own_tile} AS column"
-    )
+    every_tile = askers.selectExpr("basket", "item", f"explode(sequence(0, {tiles} - 1)) AS tile")
+    tiled = members.selectExpr("basket", "item AS partner", f"pmod(xxhash64(item), {tiles}) AS tile")
     return (
-        left.join(right.hint("shuffle_hash"), ["basket", "row", "column"])
+        every_tile.join(tiled, ["basket", "tile"])
         .where(F.col("item") != F.col("partner"))
         .select("item", "partner")
     )

@@ -1,7 +1,9 @@
-"""The checks as of the closing day, over a folder of tables, with money as doubles."""
+"""The checks, by default as of the closing day, over a folder of tables, with money as doubles."""
 
 import json
+from datetime import date
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +14,8 @@ from tillbook.sources.schemas import DATABASE, PRICE_LOG
 from tillbook.sources.scratch import output_store
 from tillbook.sources.shop import open_shop
 
+WHOLESALE_RULES = files(__package__) / "wholesale_rules.json"
+
 
 def dq_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     """People who registered more than once with the same name and email."""
@@ -46,24 +50,28 @@ def dq_price_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(standard.price_mismatches(shop.products, shop.lines))
 
 
-def dq_future_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """Orders dated after the closing day."""
-    return standard.future_orders(open_shop(spark, folder).orders, CLOSING_DAY)
+def dq_future_orders(spark: SparkSession, folder: str, as_of: date = CLOSING_DAY) -> DataFrame:
+    """Orders whose date has not come yet."""
+    return standard.future_orders(open_shop(spark, folder).orders, as_of)
 
 
-def dq_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+def dq_scorecard(spark: SparkSession, folder: str, as_of: date = CLOSING_DAY) -> DataFrame:
     """The state of the data in seven counts."""
-    return standard.scorecard(*open_shop(spark, folder).database, CLOSING_DAY)
+    return standard.scorecard(*open_shop(spark, folder).database, as_of)
 
 
-def dq_findings_ledger(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def dq_findings_ledger(
+    spark: SparkSession, folder: str, out: str | None = None, as_of: date = CLOSING_DAY
+) -> DataFrame:
     """Store a work list of every row that fails a standard check."""
-    return ledger.record_findings(open_shop(spark, folder), output_store(spark, out), CLOSING_DAY)
+    return ledger.record_findings(open_shop(spark, folder), output_store(spark, out), as_of)
 
 
-def dq_configured_rules(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the wholesale tables by the rules in `wholesale_rules.json`."""
-    config = json.loads(files(__package__).joinpath("wholesale_rules.json").read_text("utf-8"))
+def dq_configured_rules(
+    spark: SparkSession, folder: str, rules_file: Traversable = WHOLESALE_RULES
+) -> DataFrame:
+    """Check any Parquet tables by a file of rules, by default that for the wholesale tables."""
+    config = json.loads(rules_file.read_text(encoding="utf-8"))
     return with_doubles(
         rules.run_rules(config, lambda table: spark.read.parquet(f"{folder}/{table}.parquet"))
     )

@@ -10,6 +10,7 @@ DIALECT = {
     "encoding": "UTF-8",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
@@ -48,5 +49,5 @@ def _plain(name: str) -> Column:
     """A floating-point number as text, without an exponent wherever that loses no digit."""
     text = F.col(name).cast("string")
     exact = text.try_cast("decimal(38,20)")
-    digits = F.regexp_replace(F.format_string("%.20f", exact), r"\.?0+\z", "")
+    digits = F.call_function("format_number", exact, F.lit("0." + "#" * 20))
     return F.when(text.contains("E") & (exact == text.cast("double")), digits).otherwise(text)

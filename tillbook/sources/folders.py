@@ -10,6 +10,7 @@ class Folder:
     """The few file operations that DataFrames do not offer, on names inside one folder."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         context = spark.sparkContext
         self._jvm = context._jvm
         self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
@@ -31,10 +32,6 @@ class Folder:
         status = self._files.getFileStatus(self._inside(name))
         return status.getLen(), status.getModificationTime()
 
-    def create(self, name: str) -> None:
-        """Make a folder, with its parents."""
-        self._files.mkdirs(self._inside(name))
-
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._inside(name))

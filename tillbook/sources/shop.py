@@ -1,10 +1,12 @@
 """Opening the shop's tables."""
 
 from collections.abc import Callable
+from datetime import date
 from functools import cached_property
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.sources import schemas
 from tillbook.sources.csv_files import READ_OPTIONS
@@ -54,6 +56,15 @@ class Shop:
         """One row per order line, with the price charged."""
         return self.typed(schemas.LINES)
 
+    def orders_between(self, start: date, end: date) -> DataFrame:
+        """The orders from `start` to `end`, skipping other parts of the files even if they are raw.
+
+        A filter on a parsed date cannot reach the scan, but ISO dates sort as text too.
+        """
+        day = F.col("order_date")
+        nearby = self.raw(schemas.ORDERS).where(day.between(start.isoformat(), end.isoformat()))
+        return schemas.ORDERS.typed(nearby).where(day.isNotNull())
+
     @property
     def database(self) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
         """Customers, products, orders and lines, in the order that functions take them."""

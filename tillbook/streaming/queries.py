@@ -1,6 +1,12 @@
-"""The streaming jobs, each fed a folder's whole tables in batches, returning its final table."""
+"""The streaming jobs, each returning its table once it has caught up.
+
+Tables that a job only looks up come from `folder`. New rows come from `inbox`, and a later run
+with the same `out` goes on where this one ended. Without an inbox, the folder's own tables are
+replayed in batches.
+"""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,62 +17,89 @@ from tillbook.sources.shop import open_shop
 from tillbook.sources.store import Store
 from tillbook.streaming import customers, feed, sales
 from tillbook.streaming.replay import replay
+from tillbook.streaming.runner import Inbox
 
 
-def stream_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_monthly_revenue(
+    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Completed revenue per month, updated as order lines arrive."""
-    store = _replayed(spark, folder, sales.keep_monthly_revenue, [LINES], [ORDERS])
-    return with_doubles(store.read(sales.MONTHLY_REVENUE))
+    job = _Job(sales.keep_monthly_revenue, streamed=[LINES], static=[ORDERS])
+    return with_doubles(job.catch_up(spark, folder, out, inbox).read(sales.MONTHLY_REVENUE))
 
 
-def stream_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+def stream_sales_fact(
+    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """The sales fact, built from orders and lines that arrive out of step."""
-    store = _replayed(spark, folder, sales.keep_sales_fact, [ORDERS, LINES], [CUSTOMERS, PRODUCTS])
-    return with_doubles(store.read(sales.FACT))
+    job = _Job(sales.keep_sales_fact, streamed=[ORDERS, LINES], static=[CUSTOMERS, PRODUCTS])
+    return with_doubles(job.catch_up(spark, folder, out, inbox).read(sales.FACT))
 
 
-def stream_line_quality_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_line_quality_alerts(
+    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Alerts for arriving lines with an unknown product, a negative quantity or a wrong price."""
-    store = _replayed(spark, folder, sales.raise_line_alerts, [LINES], [PRODUCTS])
-    return sales.read_line_alerts(store)
+    job = _Job(sales.raise_line_alerts, streamed=[LINES], static=[PRODUCTS])
+    return sales.read_line_alerts(job.catch_up(spark, folder, out, inbox))
 
 
-def stream_duplicate_registrations(spark: SparkSession, folder: str) -> DataFrame:
+def stream_duplicate_registrations(
+    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Repeat registrations, linked to the original account as they arrive."""
-    store = _replayed(spark, folder, customers.keep_duplicate_registrations, [CUSTOMERS])
-    return customers.DUPLICATES.read(store.latest())
+    job = _Job(customers.keep_duplicate_registrations, streamed=[CUSTOMERS])
+    return customers.DUPLICATES.read(job.catch_up(spark, folder, out, inbox).latest())
 
 
-def stream_purchase_spells(spark: SparkSession, folder: str) -> DataFrame:
+def stream_purchase_spells(
+    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Each customer's spells of buying, which end after more than 30 days without an order."""
-    store = _replayed(spark, folder, customers.keep_purchase_spells, [ORDERS])
-    return customers.SPELLS.read(store.latest())
+    job = _Job(customers.keep_purchase_spells, streamed=[ORDERS])
+    return customers.SPELLS.read(job.catch_up(spark, folder, out, inbox).latest())
 
 
-def stream_order_status_board(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_status_board(
+    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """How many orders of each month are in each status, updated as changes arrive."""
-    return _replayed(spark, folder, feed.keep_status_board, [ORDER_FEED]).read(feed.STATUS_BOARD)
+    job = _Job(feed.keep_status_board, streamed=[ORDER_FEED])
+    return job.catch_up(spark, folder, out, inbox).read(feed.STATUS_BOARD)
 
 
-def stream_feed_health(spark: SparkSession, folder: str) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """The order feed's volume, repeats and delays over sliding days."""
-    return _replayed(spark, folder, feed.keep_feed_health, [ORDER_FEED]).read(feed.FEED_HEALTH)
+    job = _Job(feed.keep_feed_health, streamed=[ORDER_FEED])
+    return job.catch_up(spark, folder, out, inbox).read(feed.FEED_HEALTH)
 
 
-def stream_pending_overdue(spark: SparkSession, folder: str) -> DataFrame:
+def stream_pending_overdue(
+    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+) -> DataFrame:
     """Pending orders that were not settled within 48 hours."""
-    store = _replayed(spark, folder, feed.keep_overdue_orders, [ORDER_FEED])
-    return feed.OVERDUE.read(store.latest())
-
-
-def _replayed(
-    spark: SparkSession,
-    folder: str,
-    job: Callable[..., None],
-    streamed: Sequence[Table],
-    static: Sequence[Table] = (),
-) -> Store:
-    shop, store = open_shop(spark, folder), output_store(spark, None)
-    static_rows = [shop.typed(table) for table in static]
-    replay(spark, shop, streamed, lambda inbox: job(inbox, store, *static_rows))
-    return store
+    job = _Job(feed.keep_overdue_orders, streamed=[ORDER_FEED])
+    return feed.OVERDUE.read(job.catch_up(spark, folder, out, inbox).latest())
+
+
+@dataclass(frozen=True)
+class _Job:
+    keep: Callable[..., None]
+    streamed: Sequence[Table]
+    static: Sequence[Table] = ()
+
+    def catch_up(
+        self, spark: SparkSession, folder: str, out: str | None, inbox: str | None
+    ) -> Store:
+        shop, store = open_shop(spark, folder), output_store(spark, out)
+
+        def run(source: Inbox) -> None:
+            self.keep(source, store, *map(shop.typed, self.static))
+
+        if inbox:
+            run(Inbox(spark, inbox))
+        else:
+            replay(shop, self.streamed, f"{store.path}/replay", run)
+        return store

@@ -1,43 +1,54 @@
 """Feeding whole tables to a streaming job, to backfill it or to try it out."""
 
+import json
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame
 
 from tillbook.session import concurrently
 from tillbook.sources.folders import Folder
 from tillbook.sources.schemas import Table
-from tillbook.sources.scratch import scratch_folder
 from tillbook.sources.shop import Shop
 from tillbook.streaming.runner import Inbox
 
 ROWS_PER_FILE = 1_000_000
+DELIVERY_NOTE = "_deliveries.json"
 
 
 def replay(
-    spark: SparkSession,
-    shop: Shop,
-    tables: Sequence[Table],
-    job: Callable[[Inbox], None],
-    batches: int = 3,
+    shop: Shop, tables: Sequence[Table], path: str, job: Callable[[Inbox], None], batches: int = 3
 ) -> None:
-    """Deliver every row of the tables, unchanged and in no order, in several batches.
+    """Deliver every row of the tables to the inbox `path`, unchanged and in no order.
 
-    The job runs after the first batch has arrived, and is started again for the rest.
+    The job runs when the first batch has arrived, and is started again for the others. A replay
+    into the same folder delivers only what is still outstanding.
     """
-    folder = Folder(spark, scratch_folder(spark, "replay"))
-    most_rows = max(shop.raw(table).count() for table in tables)
+    rows = {table.name: shop.raw(table) for table in tables}
+    spark = rows[tables[0].name].sparkSession
+    folder = Folder(spark, path)
+    if not folder.exists(DELIVERY_NOTE):
+        _prepare(folder, rows, batches)
+    outbox, per_batch = json.loads(folder.read_text(DELIVERY_NOTE))
+
+    for wave in (per_batch, None):
+        for table in rows:
+            for name in folder.names(f"{outbox}/{table}/part-*")[:wave]:
+                folder.rename(f"{outbox}/{table}/{name}", f"{table}/{name}")
+        job(Inbox(spark, folder.path, per_batch))
+
+
+def _prepare(folder: Folder, tables: Mapping[str, DataFrame], batches: int) -> None:
+    """Cut the tables into files, and then note where they lie and how many make a batch."""
+    most_rows = max(rows.count() for rows in tables.values())
     per_batch = max(1, math.ceil(most_rows / batches / ROWS_PER_FILE))
+    outbox = f"outbox-{uuid4().hex[:8]}"
 
-    def prepare(table: Table) -> list[str]:
-        files = shop.raw(table).repartition(batches * per_batch)
-        files.write.parquet(f"{folder.path}/outbox/{table.name}")
-        return folder.names(f"outbox/{table.name}/part-*")
-
-    prepared = dict(zip(tables, concurrently(spark, prepare, tables), strict=True))
-    for wave in (slice(per_batch), slice(per_batch, None)):
-        for table, names in prepared.items():
-            for name in names[wave]:
-                folder.rename(f"outbox/{table.name}/{name}", f"inbox/{table.name}/{name}")
-        job(Inbox(spark, f"{folder.path}/inbox", per_batch))
+    def write(table: str) -> None:
+        files = tables[table].repartition(batches * per_batch)
+        files.write.parquet(f"{folder.path}/{outbox}/{table}")
+
+    concurrently(folder.spark, write, tables)
+    folder.write_text(f"{outbox}/{DELIVERY_NOTE}", json.dumps([outbox, per_batch]))
+    folder.rename(f"{outbox}/{DELIVERY_NOTE}", DELIVERY_NOTE)

@@ -16,10 +16,18 @@ PARENTS = {ORDERS: [CUSTOMERS], LINES: [ORDERS, PRODUCTS]}
 
 
 def generate_test_tables(
-    spark: SparkSession, folder: str, out: str | None = None, seed: int = DEFAULT_SEED
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    seed: int = DEFAULT_SEED,
+    scale: float | None = None,
 ) -> DataFrame:
-    """Store an invented shop as large as the folder's, and count its rows, keys and orphans."""
-    invented = generate_shop(spark, ShopSize.of(open_shop(spark, folder)), seed)
+    """Store an invented shop as large as the folder's, and count its rows, keys and orphans.
+
+    With `scale`, the size is `ShopSize.at_scale` and the folder is not read.
+    """
+    size = ShopSize.at_scale(scale) if scale else ShopSize.of(open_shop(spark, folder))
+    invented = generate_shop(spark, size, seed)
     with output_store(spark, out).publish(keep_tables=False) as draft:
         draft.replace_all(
             {table.name: invented.typed(table).select(*table.columns) for table in DATABASE}

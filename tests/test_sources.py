@@ -12,7 +12,7 @@ from tests.support import AS_IF_LARGE, files_in, rows_of, settings
 from tillbook import Store
 from tillbook.session import summary_frame
 from tillbook.sources.csv_files import export_csv, read_csv_export
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.keyed_table import REMOVED, KeyedTable
 from tillbook.sources.scratch import materialize, scratch_folder
 
 
@@ -71,8 +71,9 @@ def test_keyed_updates_survive_compaction(spark, store):
     updates = [({1: 1, 2: 2, None: 3}, []), ({1: 4}, [2]), ({2: 5}, [None, 8]), ({None: 6}, [1])]
     for written, removed in updates:
         with store.publish() as draft:
-            rows = summary_frame(spark, written.items(), "key int, value int")
-            table.update(draft, rows, summary_frame(spark, zip(removed), "key int"))
+            changes = [(*row, False) for row in written.items()] + [(k, 0, True) for k in removed]
+            rows = summary_frame(spark, changes, f"key int, value int, {REMOVED} boolean")
+            table.update(draft, rows)
         expected = {key: value for key, value in (expected | written).items() if key not in removed}
         assert dict(table.read(store.latest()).collect()) == expected
         assert len(store.latest().paths("prices")) <= 2

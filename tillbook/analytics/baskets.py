@@ -13,28 +13,33 @@ from pyspark.sql import functions as F
 from tillbook.analytics import sales
 from tillbook.operators.centrality import basket_page_rank
 from tillbook.operators.cooccurrence import frequent_pairs, partner_counts, with_basket_size
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import among, attach
+from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize, materialize_measured
 
 
-def basket_members(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One stored row per `basket` and `item` in it, with the basket's `size`."""
-    members = (
+def basket_lines(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per basket and `product_id` in it, with the columns of the order."""
+    return (
         sales.bought(lines)
-        .join(products, "product_id", "left_semi")
         .select("order_id", "product_id")
         .distinct()
-        .join(sales.completed(orders), "order_id", "left_semi")
-        .toDF("basket", "item")
+        .join(products.select("product_id"), "product_id")
+        .join(sales.completed(orders), "order_id")
     )
-    return materialize(with_basket_size(materialize(members, "baskets")), "baskets")
+
+
+def as_members(contents: DataFrame) -> DataFrame:
+    """`basket_lines`, stored as the `cooccurrence` operators take them."""
+    members = contents.selectExpr("order_id AS basket", "product_id AS item")
+    return materialize(with_basket_size(members), "baskets")
 
 
 def basket_product_pairs(
     products: DataFrame, orders: DataFrame, lines: DataFrame, min_baskets: int = 3
 ) -> DataFrame:
     """The pairs of products in at least `min_baskets` baskets, with their lift over chance."""
-    members = basket_members(products, orders, lines)
+    members = as_members(basket_lines(products, orders, lines))
     all_baskets = members.agg(F.count_distinct("basket")).scalar()
     counts = members.groupBy("item").count()
     pairs = frequent_pairs(members, min_baskets).toDF("product_a", "product_b", "pair_baskets")
@@ -55,14 +60,15 @@ def frequent_baskets(
     Baskets are cut down to the products that are frequent alone before FP-growth sees them. There
     are at most (mean basket size / `min_support`) of those, which bounds even a bulk order.
     """
-    members = basket_members(products, orders, lines)
-    all_baskets = members.select("basket").distinct().count()
+    contents = basket_lines(products, orders, lines).select("order_id", "product_id")
+    contents = materialize(contents, "baskets")
+    all_baskets = contents.select("order_id").distinct().count()
     needed = max(min_baskets, math.ceil(min_support * all_baskets))
-    frequent_alone = members.groupBy("item").count().where(F.col("count") >= needed)
+    frequent_alone = contents.groupBy("product_id").count().where(F.col("count") >= needed)
     candidates, found = materialize_measured(
-        attach(members.where("size > 1"), frequent_alone, ["item"], "left_semi")
-        .groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
+        among(contents, frequent_alone, "product_id")
+        .groupBy("order_id")
+        .agg(F.collect_list("product_id").alias("items"))
         .where("size(items) > 1"),
         "candidates",
         baskets=F.count("*"),
@@ -80,6 +86,10 @@ def frequent_baskets(
 
 def product_copurchase_rank(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each product that shares a basket, with its number of partners and its PageRank."""
-    members = basket_members(products, orders, lines)
-    ranked = partner_counts(members).join(basket_page_rank(members), "item")
-    return ranked.withColumnRenamed("item", "product_id")
+    members = as_members(basket_lines(products, orders, lines))
+    counts, scores = concurrently(
+        members.sparkSession,
+        lambda measure: materialize(measure(members), "products"),
+        [partner_counts, basket_page_rank],
+    )
+    return counts.join(scores, "item").withColumnRenamed("item", "product_id")

@@ -10,6 +10,7 @@ from tillbook.conventions import CLOSING_DAY
 from tillbook.functions.dates import month_label, month_of
 from tillbook.functions.money import or_zero, total
 from tillbook.ingest.order_feed import order_movements, record_changes
+from tillbook.operators.joins import among
 from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.schemas import ORDERS
 from tillbook.sources.scratch import materialize
@@ -36,7 +37,7 @@ def restate_monthly_revenue(
             )
     with store.publish() as draft:
         movements = materialize(_movements(orders, record_changes(draft, feed)), "movements")
-        moved_lines = lines.join(movements, "order_id", "left_semi")
+        moved_lines = among(lines, movements, "order_id")
         _adjust_months(draft, _signed_totals(movements, moved_lines, until))
     return (
         MONTHS.read(draft)

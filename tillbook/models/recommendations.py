@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics import sales
+from tillbook.analytics.baskets import as_members, basket_lines
 from tillbook.conventions import TRAINING_CUTOFF
 from tillbook.models.training import HELD_OUT_MONTHS, PREDICTIONS, months_after, report_quality
-from tillbook.operators.cooccurrence import frequent_pairs, with_basket_size
+from tillbook.operators.cooccurrence import frequent_pairs
 from tillbook.operators.joins import attach, stack
 from tillbook.operators.ordered import in_order, running_sum
 from tillbook.operators.ranking import top_per_group
+from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
@@ -41,47 +43,52 @@ def recommend_products(
     The store gets them too, with the number of customers who bought one in the next quarter, and
     that number for plain best sellers.
     """
-    until = months_after(cutoff, HELD_OUT_MONTHS)
-    purchases = materialize(_purchases(customers, products, orders, lines, until), "purchases")
-    past = purchases.where(F.col("order_date") <= cutoff)
-    owned = materialize(past.select("customer_id", "product_id").distinct(), "owned")
-    best_sellers = materialize(_best_sellers(owned, n), "best_sellers")
+    in_time = orders.where(F.col("order_date") <= months_after(cutoff, HELD_OUT_MONTHS))
+    purchases = basket_lines(products, sales.of_known_customers(in_time, customers), lines)
+    purchases = materialize(purchases.drop("status"), "purchases")
+    is_past = F.col("order_date") <= cutoff
 
-    fired = attach(owned, _rules(past), ["product_id"]).selectExpr(
-        "customer_id", "partner AS product_id", "confidence AS score"
-    )
-    candidates = (
-        fired.join(owned, ["customer_id", "product_id"], "left_anti")
-        .unionByName(best_sellers.withColumn("score", F.lit(0.0)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.round(F.sum("score"), 9).alias("score"), F.min("rank").alias("rank"))
-    )
+    candidates = materialize(_candidates(purchases.where(is_past), n), "candidates")
     best_first = [F.desc("score"), F.asc_nulls_last("rank"), "product_id"]
     suggestions = top_per_group(candidates, ["customer_id"], best_first, n)
+    best_sellers = top_per_group(candidates.dropna(subset="rank"), ["customer_id"], ["rank"], n)
 
     with store.publish(keep_tables=False) as draft:
-        draft.replace(PREDICTIONS, suggestions.select("customer_id", "place", "product_id", "score"))
-        later = purchases.where(F.col("order_date") > cutoff)
-        report_quality(draft, _hits(later, hits=draft.read(PREDICTIONS), baseline_hits=best_sellers))
+        draft.replace(PREDICTIONS, suggestions["customer_id", "place", "product_id", "score"])
+        lists = {"hits": draft.read(PREDICTIONS), "baseline_hits": best_sellers}
+        report_quality(draft, _hits(purchases.where(~is_past), lists))
     return draft.read(PREDICTIONS)
 
 
-def _purchases(
-    customers: DataFrame, products: DataFrame, orders: DataFrame, lines: DataFrame, until: date
-) -> DataFrame:
+def _candidates(purchases: DataFrame, n: int) -> DataFrame:
+    """Per customer, unowned products with their `score` by the rules and best-seller `rank`."""
+    owned, rules = concurrently(
+        purchases.sparkSession, lambda part: materialize(part(purchases), "model"), [_owned, _rules]
+    )
+    fired = attach(owned, rules, ["product_id"]).selectExpr(
+        "customer_id", "partner AS product_id", "confidence AS score"
+    )
     return (
-        sales.bought(lines)
-        .join(products, "product_id", "left_semi")
-        .select("order_id", "product_id")
-        .distinct()
-        .join(sales.of_known_customers(sales.completed(orders, until), customers), "order_id")
-        .drop("status")
+        fired.unionByName(_best_sellers(owned, n), allowMissingColumns=True)
+        .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
+        .fillna({"score": 0.0, "is_owned": False})
+        .groupBy("customer_id", "product_id")
+        .agg(
+            # Rounded, so that the order in which scores are added cannot break a tie.
+            (F.rint(F.sum("score") * 1e9) / 1e9).alias("score"),
+            F.min("rank").alias("rank"),
+            F.bool_or("is_owned").alias("is_owned"),
+        )
+        .where("NOT is_owned")
     )
 
 
+def _owned(purchases: DataFrame) -> DataFrame:
+    return purchases.select("customer_id", "product_id").distinct()
+
+
 def _rules(purchases: DataFrame) -> DataFrame:
-    members = with_basket_size(purchases.selectExpr("order_id AS basket", "product_id AS item"))
-    members = materialize(members, "baskets")
+    members = as_members(purchases)
     both_ways = frequent_pairs(members, MIN_BASKETS).selectExpr(
         "stack(2, item, partner, partner, item) AS (item, partner)", "baskets"
     )
@@ -93,23 +100,21 @@ def _rules(purchases: DataFrame) -> DataFrame:
 
 
 def _best_sellers(owned: DataFrame, n: int) -> DataFrame:
-    """Per customer, the `n` products with the most buyers among those they do not own.
+    """Per customer, enough of the products with the most buyers to include `n` unowned ones.
 
     Someone who owns k products finds them among the first k + n, so the work stays linear.
     """
     by_buyers = in_order(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"])
     chart = by_buyers.scan(rank=running_sum(F.lit(1))).rows.select("rank", "product_id")
-    unowned = (
+    return (
         owned.groupBy("customer_id")
         .count()
         .selectExpr("customer_id", f"explode(sequence(1, count + {n})) AS rank")
         .join(chart, "rank")
-        .join(owned, ["customer_id", "product_id"], "left_anti")
     )
-    return top_per_group(unowned, ["customer_id"], ["rank"], n).drop("place")
 
 
-def _hits(later: DataFrame, **lists: DataFrame) -> dict[str, int]:
+def _hits(later: DataFrame, lists: dict[str, DataFrame]) -> dict[str, int]:
     """Per list of suggestions, the number of customers who went on to buy from theirs."""
     counts = stack(
         suggested.join(later, ["customer_id", "product_id"], "left_semi").agg(

@@ -34,7 +34,7 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
         if not found["parents"]:
             return stack([*stars, links]).toDF("node", "root")
         stars.append(attach(links, unfinished, ["parent"], "left_anti"))
-        links = _small_star(_large_star(attach(links, unfinished, ["parent"], "left_semi")))
+        links = _small_star(_large_star(links, unfinished))
 
 
 def with_component(rows: DataFrame, node: str, roots: DataFrame) -> DataFrame:
@@ -49,10 +49,10 @@ def _smallest_parents(links: DataFrame) -> DataFrame:
     return links.groupBy("child").agg(F.min("parent").alias("smallest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move every link up to its parent's smallest parent."""
+def _large_star(links: DataFrame, parents: DataFrame) -> DataFrame:
+    """The links to these parents, each moved up to its parent's smallest parent."""
     grandparents = _smallest_parents(links).withColumnRenamed("child", "parent")
-    return attach(links, grandparents, ["parent"], "left").select(
+    return attach(links, parents.join(grandparents, "parent", "left"), ["parent"]).select(
         "child", F.coalesce("smallest", "parent").alias("parent")
     )
 

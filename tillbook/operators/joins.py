@@ -32,6 +32,21 @@ def attach(
     return rows.join(per_key.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def among(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in `others`. Either side may have a hot key."""
+    return attach(rows, others.select(key).distinct(), [key], "left_semi")
+
+
+def near(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key lies between the smallest and the greatest in `others`.
+
+    That changes no join between the two. But the bounds reach the scan, and where ids are given
+    out in order of time, most files of a long history are then never read.
+    """
+    lowest, highest = (others.agg(bound(key)).scalar() for bound in (F.min, F.max))
+    return rows.where(F.col(key).between(lowest, highest))
+
+
 def mark_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add `flag`: whether the row's `key` is the primary key of a row of `parent`."""
     known = parent.select(key, F.lit(True).alias(flag))

@@ -6,7 +6,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.joins import attach, same_keys, stack
+from tillbook.operators.joins import among, attach, same_keys, stack
 from tillbook.sources.scratch import materialize, materialize_measured
 
 
@@ -54,6 +54,6 @@ def _same_fingerprint(entries: DataFrame, entry: Sequence[str], salt: int, bits:
 def _unlike_original(entries: DataFrame, entry: Sequence[str], claims: DataFrame) -> DataFrame:
     """The owners with an entry that their original lacks. Sizes are equal, so that settles it."""
     copies = entries.join(claims, "owner").alias("copy")
-    originals = entries.withColumnRenamed("owner", "original").alias("first")
+    originals = among(entries.withColumnRenamed("owner", "original"), claims, "original")
     same_entry = same_keys("copy", "first", ["original", *entry])
-    return copies.join(originals, same_entry, "left_anti").select("owner").distinct()
+    return copies.join(originals.alias("first"), same_entry, "anti").select("owner").distinct()

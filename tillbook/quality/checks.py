@@ -132,7 +132,7 @@ def value_mismatches(
     check: Check,
 ) -> DataFrame:
     """One finding per row whose `value` `differs` from the `expected` of its master row."""
-    joined = rows.join(master.select(key, expected), key)
+    joined = rows.join(master, key)
     return joined.where(differs(value, expected, tolerance)).select(*check.labels, "*")
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.conventions import STATUSES
+from tillbook.operators.joins import attach
 from tillbook.operators.multisets import equal_multisets
 from tillbook.operators.ranking import histogram_with_quantiles
 from tillbook.quality import checks
@@ -39,7 +40,7 @@ def duplicate_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     visit = ["customer_id", "order_date"]
     same_visit = checks.duplicate_rows(orders.dropna(subset=visit), visit)
     copies = equal_multisets(
-        lines.join(same_visit, "order_id"),
+        attach(lines, same_visit, ["order_id"]),
         owner="order_id",
         elements=[*visit, "product_id", "quantity", "price_cents"],
     )

@@ -11,6 +11,7 @@ from tillbook.ingest.price_history import usable_entries
 from tillbook.operators.joins import as_of_day, attach
 from tillbook.operators.ranking import first_per_group, top_per_group
 from tillbook.quality import checks, standard
+from tillbook.sources.scratch import materialize
 
 
 def price_as_of_order(orders: DataFrame, lines: DataFrame, price_log: DataFrame) -> DataFrame:
@@ -41,11 +42,10 @@ def mismatch_sample(
 
     The same seed draws the same lines. `group_size` is how many there were to draw from.
     """
-    categories = products.select("product_id", normalized("category").alias("category"))
-    mismatches = attach(standard.price_mismatches(products, lines), categories, ["product_id"])
+    products = products.withColumn("category", normalized("category"))
+    mismatches = standard.mismatched_lines(products, lines)
+    mismatches = materialize(mismatches["order_item_id", "category", "price_diff"], "mismatches")
     lottery = [uniform(seed, "audit", "order_item_id"), "order_item_id"]
     drawn = top_per_group(mismatches, ["category"], lottery, per_category)
     sizes = mismatches.groupBy("category").agg(F.count("*").alias("group_size"))
-    return attach(drawn, sizes, ["category"]).select(
-        "order_item_id", "category", "price_diff", "group_size"
-    )
+    return attach(drawn.drop("place"), sizes, ["category"])

@@ -39,7 +39,9 @@ def identities(customers: DataFrame) -> DataFrame:
 
 def catalogue(products: DataFrame) -> DataFrame:
     """Each product's `catalogue_cents`, with `catalogued` to mark the lines that find one."""
-    return products.selectExpr("product_id", "price_cents AS catalogue_cents", "true AS catalogued")
+    return products.selectExpr(
+        "product_id", "category", "price_cents AS catalogue_cents", "true AS catalogued"
+    )
 
 
 def with_catalogue(lines: DataFrame, products: DataFrame) -> DataFrame:
@@ -115,13 +117,9 @@ def invalid_values(products: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def price_mismatches(products: DataFrame, lines: DataFrame, limit: int | None = None) -> DataFrame:
-    """The lines charged more than a cent off today's catalogue price.
-
-    All are returned, unless `limit` asks for a preview of those with the smallest ids.
-    """
-    charged, listed = F.col("price_cents"), F.col("catalogue_cents")
-    mismatches = checks.value_mismatches(
+def mismatched_lines(products: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines charged more than a cent off today's catalogue price, with their `price_diff`."""
+    return checks.value_mismatches(
         lines,
         catalogue(products),
         key="product_id",
@@ -129,14 +127,19 @@ def price_mismatches(products: DataFrame, lines: DataFrame, limit: int | None =
         expected="catalogue_cents",
         tolerance=PRICE_TOLERANCE_CENTS,
         check=PRICE_MISMATCH,
-    ).select(
+    ).withColumn("price_diff", from_cents(F.expr("abs(price_cents - catalogue_cents)")))
+
+
+def price_mismatches(products: DataFrame, lines: DataFrame, limit: int | None = None) -> DataFrame:
+    """All `mismatched_lines` as findings; with `limit`, a preview of those with the lowest ids."""
+    mismatches = mismatched_lines(products, lines).select(
         "check_name",
         "severity",
         "order_item_id",
         "product_id",
-        from_cents(charged).alias("charged_price"),
-        from_cents(listed).alias("current_catalog_price"),
-        from_cents(F.abs(charged - listed)).alias("price_diff"),
+        F.col("unit_price").alias("charged_price"),
+        from_cents(F.col("catalogue_cents")).alias("current_catalog_price"),
+        "price_diff",
     )
     return mismatches if limit is None else mismatches.orderBy("order_item_id").limit(limit)
 

@@ -14,17 +14,19 @@ def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly sheet: revenue, orders, mean order value and growth."""
-    return with_doubles(sheets.monthly_summary(_fact_lines(spark, folder)))
+    by_order = fact.fact_by_order(*open_shop(spark, folder).database)
+    return with_doubles(sheets.monthly_summary(by_order))
 
 
 def category_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The category sheet: revenue and share, with a total."""
-    return with_doubles(sheets.category_summary(_fact_lines(spark, folder)))
+    by_product = fact.fact_by_product(*open_shop(spark, folder).database)
+    return with_doubles(sheets.category_summary(by_product))
 
 
 def row_quality_flags(spark: SparkSession, folder: str) -> DataFrame:
     """The flag sheet: whether each line's quantity and price can be trusted."""
-    return sheets.row_quality_flags(_fact_lines(spark, folder))
+    return sheets.row_quality_flags(fact.fact_lines(*open_shop(spark, folder).database))
 
 
 def flag_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,7 +37,3 @@ def flag_summary(spark: SparkSession, folder: str) -> DataFrame:
 def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, orders and customers for every combination of month, city and category."""
     return with_doubles(cube.sales_cube(*open_shop(spark, folder).database))
-
-
-def _fact_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return fact.fact_lines(*open_shop(spark, folder).database)

@@ -9,7 +9,7 @@ from tillbook.analytics.sales import completed
 from tillbook.conventions import CLOSING_DAY
 from tillbook.operators.joins import attach, stack
 from tillbook.quality.standard import IDENTITY, identities
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.sources.keyed_table import REMOVED, KeyedTable
 from tillbook.sources.schemas import CUSTOMERS, ORDERS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Draft, Store
@@ -45,10 +45,7 @@ def keep_purchase_spells(
             stored.withColumn("is_stored", F.lit(True)).unionByName(days, allowMissingColumns=True),
             max_pause_days,
         )
-        spells = pieces.groupBy("customer_id", F.col("spell_start").alias("first_date")).agg(
-            F.max("last_date").alias("last_date"), F.sum("order_count").alias("order_count")
-        )
-        SPELLS.update(draft, spells, removed=pieces.where("is_stored AND first_date > spell_start"))
+        SPELLS.update(draft, _merged_spells(pieces))
 
     inbox.apply(completed(inbox.stream(ORDERS), until).dropna(subset="customer_id"), store, step)
 
@@ -82,3 +79,17 @@ def _with_spell_start(pieces: DataFrame, max_pause_days: int) -> DataFrame:
     return pieces.withColumn("spell_start", opened_on).withColumn(
         "spell_start", F.max("spell_start").over(in_time)
     )
+
+
+def _merged_spells(pieces: DataFrame) -> DataFrame:
+    """The spells, and a removal for each stored one that became part of an earlier one."""
+    entries = """inline(array(
+        struct(spell_start AS first_date, last_date, order_count),
+        if(is_stored, struct(first_date, last_date, 0L AS order_count), NULL)))"""
+    return (
+        pieces.selectExpr("customer_id", entries)
+        .dropna(subset="first_date")
+        .groupBy("customer_id", "first_date")
+        .agg(F.max("last_date").alias("last_date"), F.sum("order_count").alias("order_count"))
+        .withColumn(REMOVED, F.col("order_count") == 0)
+    )

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillbook.conventions import PENDING, SETTLED_STATUSES
 from tillbook.functions.dates import month_label, parse_day
 from tillbook.ingest.order_feed import is_removal, order_movements, record_changes, usable_changes
-from tillbook.operators.joins import attach
-from tillbook.sources.keyed_table import KeyedTable
+from tillbook.operators.joins import among, attach, near
+from tillbook.sources.keyed_table import REMOVED, KeyedTable
 from tillbook.sources.schemas import ORDER_FEED
 from tillbook.sources.store import Draft, Store
 from tillbook.streaming.runner import Inbox
@@ -55,7 +55,7 @@ def keep_feed_health(
 
     def step(feed: DataFrame, draft: Draft) -> None:
         changes = feed.distinct()
-        seen = draft.read(SEEN_CHANGES, like=changes)
+        seen = near(draft.read(SEEN_CHANGES, like=changes), feed, "change_id")
         fresh = draft.append(SEEN_CHANGES, changes.join(seen, "change_id", "left_anti"))
         more = (
             feed.select("changed_at")
@@ -86,7 +86,7 @@ def keep_overdue_orders(
     def step(feed: DataFrame, draft: Draft) -> None:
         arrived = draft.append(MILESTONES, _milestones(feed))
         mentioned = arrived.select("order_id").distinct()
-        spans = _pending_spans(attach(draft.read(MILESTONES), mentioned, ["order_id"], "left_semi"))
+        spans = _pending_spans(draft.read(MILESTONES), mentioned)
         if WATCHED in draft.names:
             running = draft.read(WATCHED).where("settled_at IS NULL AND NOT is_overdue")
             spans = spans.union(running.drop("is_overdue").join(mentioned, "order_id", "left_anti"))
@@ -94,10 +94,8 @@ def keep_overdue_orders(
         now = F.lit(_advance_clock(draft, feed)).cast("timestamp_ntz")
         is_overdue = F.coalesce("settled_at", now) > F.col("pending_since") + allowed
         draft.replace(WATCHED, spans.withColumn("is_overdue", is_overdue))
-        judged = draft.read(WATCHED)
-        OVERDUE.update(
-            draft, judged.where("is_overdue").drop("is_overdue"), judged.where("NOT is_overdue")
-        )
+        verdicts = draft.read(WATCHED).withColumn(REMOVED, ~F.col("is_overdue"))
+        OVERDUE.update(draft, verdicts.drop("is_overdue"))
 
     inbox.apply(usable_changes(inbox.stream(ORDER_FEED)), store, step)
 
@@ -111,12 +109,11 @@ def _milestones(feed: DataFrame) -> DataFrame:
     return feed.select("order_id", "changed_at", settles.alias("settles")).dropna().distinct()
 
 
-def _pending_spans(milestones: DataFrame) -> DataFrame:
+def _pending_spans(milestones: DataFrame, orders: DataFrame) -> DataFrame:
     """Per order that was ever pending: since when, and when it was first settled after that."""
     moment = F.col("changed_at")
-    starts = (
-        milestones.where("NOT settles").groupBy("order_id").agg(F.min(moment).alias("pending_since"))
-    )
+    pending = among(milestones.where("NOT settles"), orders, "order_id")
+    starts = pending.groupBy("order_id").agg(F.min(moment).alias("pending_since"))
     settled_at = F.min(F.when(F.col("settles") & (moment >= F.col("pending_since")), moment))
     return (
         attach(milestones, starts, ["order_id"])

@@ -13,14 +13,15 @@ from tillbook.sources.schemas import Table
 from tillbook.sources.shop import Shop
 from tillbook.streaming.runner import Inbox
 
-ROWS_PER_FILE = 1_000_000
+MIN_ROWS_PER_READER = 50_000
+MAX_ROWS_PER_FILE = 50_000_000
 DELIVERY_NOTE = "_deliveries.json"
 
 
 def replay(
     shop: Shop, tables: Sequence[Table], path: str, job: Callable[[Inbox], None], batches: int = 3
 ) -> None:
-    """Deliver every row of the tables to the inbox `path`, unchanged and in no order.
+    """Deliver every row of the tables to the inbox `path`, unchanged and in several batches.
 
     The job runs when the first batch has arrived, and is started again for the others. A replay
     into the same folder delivers only what is still outstanding.
@@ -30,25 +31,30 @@ def replay(
     folder = Folder(spark, path)
     if not folder.exists(DELIVERY_NOTE):
         _prepare(folder, rows, batches)
-    outbox, per_batch = json.loads(folder.read_text(DELIVERY_NOTE))
+    note = json.loads(folder.read_text(DELIVERY_NOTE))
 
-    for wave in (per_batch, None):
+    first_batch = max(1, note["files"] // batches)
+    per_batch = max(first_batch, math.ceil((note["files"] - first_batch) / max(1, batches - 1)))
+    for wave in (first_batch, None):
         for table in rows:
-            for name in folder.names(f"{outbox}/{table}/part-*")[:wave]:
-                folder.rename(f"{outbox}/{table}/{name}", f"{table}/{name}")
+            for name in folder.names(f"{note['outbox']}/{table}/part-*")[:wave]:
+                folder.rename(f"{note['outbox']}/{table}/{name}", f"{table}/{name}")
         job(Inbox(spark, folder.path, per_batch))
 
 
 def _prepare(folder: Folder, tables: Mapping[str, DataFrame], batches: int) -> None:
-    """Cut the tables into files, and then note where they lie and how many make a batch."""
-    most_rows = max(rows.count() for rows in tables.values())
-    per_batch = max(1, math.ceil(most_rows / batches / ROWS_PER_FILE))
+    """Cut the tables into files, without a shuffle, and then note where they lie."""
     outbox = f"outbox-{uuid4().hex[:8]}"
-
-    def write(table: str) -> None:
-        files = tables[table].repartition(batches * per_batch)
-        files.write.parquet(f"{folder.path}/{outbox}/{table}")
-
-    concurrently(folder.spark, write, tables)
-    folder.write_text(f"{outbox}/{DELIVERY_NOTE}", json.dumps([outbox, per_batch]))
+    cores = folder.spark.sparkContext.defaultParallelism
+
+    def cut(table: str) -> int:
+        batch_rows = max(1, math.ceil(tables[table].count() / batches))
+        readers = min(cores, math.ceil(batch_rows / MIN_ROWS_PER_READER))
+        file_rows = min(MAX_ROWS_PER_FILE, math.ceil(batch_rows / readers))
+        writer = tables[table].write.option("maxRecordsPerFile", file_rows)
+        writer.parquet(f"{folder.path}/{outbox}/{table}")
+        return len(folder.names(f"{outbox}/{table}/part-*"))
+
+    note = {"outbox": outbox, "files": max(concurrently(folder.spark, cut, tables))}
+    folder.write_text(f"{outbox}/{DELIVERY_NOTE}", json.dumps(note))
     folder.rename(f"{outbox}/{DELIVERY_NOTE}", DELIVERY_NOTE)

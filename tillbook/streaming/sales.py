@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.revenue import monthly_revenue
 from tillbook.conventions import CLOSING_DAY
+from tillbook.operators.joins import near
 from tillbook.quality.ledger import line_findings
 from tillbook.reporting.fact import lines_with_product, orders_with_customer
 from tillbook.sources.schemas import LINES, ORDERS
@@ -32,7 +33,7 @@ def keep_monthly_revenue(
     """Keep `MONTHLY_REVENUE` current by adding each batch of lines to it."""
 
     def step(lines: DataFrame, draft: Draft) -> None:
-        more = monthly_revenue(orders, lines, until)
+        more = monthly_revenue(near(orders, lines, "order_id"), lines, until)
         draft.replace(MONTHLY_REVENUE, added_up(draft, MONTHLY_REVENUE, more, ["month"]))
 
     inbox.apply(inbox.stream(LINES), store, step)

@@ -128,37 +128,38 @@ def members():
     sizes = [1, 1, 40, 40, 25, *range(5, 15), *random.choices([2, 3, 4], k=120)]
     mixed = [(n, item) for n, size in enumerate(sizes) for item in random.sample(range(50), size)]
     always_together = [(basket, item) for basket in (900, 901, 902) for item in (70, 71)]
-    return [*mixed, *always_together, (903, 71), (903, 72), (904, 80)]
+    return [*mixed, *always_together, (903, 71), (903, 72), (903, 72), *[(904, 80)] * 9]
 
 
-def member_frame(spark, members):
-    return cooccurrence.with_basket_size(summary_frame(spark, members, "basket long, item long"))
+def as_baskets(spark, members, tile_size=4):
+    rows = summary_frame(spark, members, "basket long, item long")
+    return cooccurrence.split_baskets(rows, tile_size)
 
 
 @pytest.mark.parametrize(("min_baskets", "tile_size"), [(3, 4), (3, 1), (1, 4), (4, 64)])
 def test_setting_bulk_baskets_aside_loses_no_pair(spark, members, min_baskets, tile_size):
     shared = brute_force.shared_baskets(members).items()
     expected = sorted((a, b, n) for (a, b), n in shared if a < b and n >= min_baskets)
-    pairs = cooccurrence.frequent_pairs(member_frame(spark, members), min_baskets, tile_size)
+    pairs = cooccurrence.frequent_pairs(as_baskets(spark, members, tile_size), min_baskets)
     assert rows_of(pairs) == expected
 
 
 def test_partner_counts_are_exact(spark, members):
     items = sorted(item for item, _ in brute_force.shared_baskets(members))
-    counts = cooccurrence.partner_counts(member_frame(spark, members), tile_size=4)
+    counts = cooccurrence.partner_counts(as_baskets(spark, members))
     assert rows_of(counts) == [(item, len(list(run))) for item, run in groupby(items)]
 
 
 def test_one_huge_basket_is_never_expanded(spark):
     huge = spark.range(300_000).selectExpr("0L AS basket", "id AS item")
     small = summary_frame(spark, product([1, 2], [5, 6]), "basket long, item long")
-    both = cooccurrence.with_basket_size(huge.union(small))
+    both = cooccurrence.split_baskets(huge.union(small))
     assert rows_of(cooccurrence.frequent_pairs(both, 3)) == [(5, 6, 3)]
     assert rows_of(cooccurrence.partner_counts(both).drop("item").distinct()) == [(299_999,)]
 
 
 def test_page_rank_is_within_its_tolerance_for_every_item(spark, members):
-    scores = dict(basket_page_rank(member_frame(spark, members), tile_size=4).collect())
+    scores = dict(basket_page_rank(as_baskets(spark, members)).collect())
     expected = brute_force.page_rank(brute_force.shared_baskets(members))
     assert scores == pytest.approx(expected, rel=1e-3)
 

@@ -12,39 +12,32 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics import sales
 from tillbook.operators.centrality import basket_page_rank
-from tillbook.operators.cooccurrence import frequent_pairs, partner_counts, with_basket_size
+from tillbook.operators.cooccurrence import frequent_pairs, partner_counts, split_baskets
 from tillbook.operators.joins import among, attach
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize, materialize_measured
 
 
 def basket_lines(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """One row per basket and `product_id` in it, with the columns of the order."""
+    """The lines that put an `item` into a `basket`, with their order's customer and date."""
     return (
         sales.bought(lines)
-        .select("order_id", "product_id")
-        .distinct()
-        .join(products.select("product_id"), "product_id")
+        .join(products, "product_id", "left_semi")
         .join(sales.completed(orders), "order_id")
+        .selectExpr("order_id AS basket", "product_id AS item", "customer_id", "order_date")
     )
 
 
-def as_members(contents: DataFrame) -> DataFrame:
-    """`basket_lines`, stored as the `cooccurrence` operators take them."""
-    members = contents.selectExpr("order_id AS basket", "product_id AS item")
-    return materialize(with_basket_size(members), "baskets")
-
-
 def basket_product_pairs(
     products: DataFrame, orders: DataFrame, lines: DataFrame, min_baskets: int = 3
 ) -> DataFrame:
     """The pairs of products in at least `min_baskets` baskets, with their lift over chance."""
-    members = as_members(basket_lines(products, orders, lines))
-    all_baskets = members.agg(F.count_distinct("basket")).scalar()
-    counts = members.groupBy("item").count()
-    pairs = frequent_pairs(members, min_baskets).toDF("product_a", "product_b", "pair_baskets")
-    pairs = attach(pairs, counts.toDF("product_a", "a_baskets"), ["product_a"])
-    pairs = attach(pairs, counts.toDF("product_b", "b_baskets"), ["product_b"])
+    contents = _contents(products, orders, lines)
+    baskets = split_baskets(contents)
+    all_baskets = contents.agg(F.count_distinct("basket")).scalar()
+    pairs = frequent_pairs(baskets, min_baskets).toDF("product_a", "product_b", "pair_baskets")
+    pairs = attach(pairs, baskets.items.toDF("product_a", "a_baskets"), ["product_a"])
+    pairs = attach(pairs, baskets.items.toDF("product_b", "b_baskets"), ["product_b"])
     return pairs.withColumn("lift", F.expr("pair_baskets / a_baskets / b_baskets") * all_baskets)
 
 
@@ -57,18 +50,17 @@ def frequent_baskets(
 ) -> DataFrame:
     """Every set of two or more products in at least `min_support` of baskets, and `min_baskets`.
 
-    Baskets are cut down to the products that are frequent alone before FP-growth sees them. There
+    Baskets are cut down to the products that are on enough lines before FP-growth sees them. There
     are at most (mean basket size / `min_support`) of those, which bounds even a bulk order.
     """
-    contents = basket_lines(products, orders, lines).select("order_id", "product_id")
-    contents = materialize(contents, "baskets")
-    all_baskets = contents.select("order_id").distinct().count()
+    contents = _contents(products, orders, lines)
+    all_baskets = contents.select("basket").distinct().count()
     needed = max(min_baskets, math.ceil(min_support * all_baskets))
-    frequent_alone = contents.groupBy("product_id").count().where(F.col("count") >= needed)
+    on_enough_lines = contents.groupBy("item").count().where(F.col("count") >= needed)
     candidates, found = materialize_measured(
-        among(contents, frequent_alone, "product_id")
-        .groupBy("order_id")
-        .agg(F.collect_list("product_id").alias("items"))
+        among(contents, on_enough_lines, "item")
+        .groupBy("basket")
+        .agg(F.collect_set("item").alias("items"))
         .where("size(items) > 1"),
         "candidates",
         baskets=F.count("*"),
@@ -86,10 +78,14 @@ def frequent_baskets(
 
 def product_copurchase_rank(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each product that shares a basket, with its number of partners and its PageRank."""
-    members = as_members(basket_lines(products, orders, lines))
+    baskets = split_baskets(_contents(products, orders, lines))
     counts, scores = concurrently(
-        members.sparkSession,
-        lambda measure: materialize(measure(members), "products"),
+        lines.sparkSession,
+        lambda measure: materialize(measure(baskets), "products"),
         [partner_counts, basket_page_rank],
     )
     return counts.join(scores, "item").withColumnRenamed("item", "product_id")
+
+
+def _contents(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+    return materialize(basket_lines(products, orders, lines).select("basket", "item"), "baskets")

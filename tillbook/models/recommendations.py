@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics import sales
-from tillbook.analytics.baskets import as_members, basket_lines
+from tillbook.analytics.baskets import basket_lines
 from tillbook.conventions import TRAINING_CUTOFF
 from tillbook.models.training import HELD_OUT_MONTHS, PREDICTIONS, months_after, report_quality
-from tillbook.operators.cooccurrence import frequent_pairs
+from tillbook.operators.cooccurrence import both_ways, frequent_pairs, split_baskets
 from tillbook.operators.joins import attach, stack
 from tillbook.operators.ordered import in_order, running_sum
 from tillbook.operators.ranking import top_per_group
@@ -45,17 +45,20 @@ def recommend_products(
     """
     in_time = orders.where(F.col("order_date") <= months_after(cutoff, HELD_OUT_MONTHS))
     purchases = basket_lines(products, sales.of_known_customers(in_time, customers), lines)
-    purchases = materialize(purchases.drop("status"), "purchases")
+    purchases = materialize(purchases, "purchases")
     is_past = F.col("order_date") <= cutoff
 
     candidates = materialize(_candidates(purchases.where(is_past), n), "candidates")
-    best_first = [F.desc("score"), F.asc_nulls_last("rank"), "product_id"]
-    suggestions = top_per_group(candidates, ["customer_id"], best_first, n)
+    best_first = [F.desc("score"), F.asc_nulls_last("rank"), "item"]
+    suggestions = top_per_group(candidates, ["customer_id"], best_first, n).selectExpr(
+        "customer_id", "place", "item AS product_id", "score"
+    )
     best_sellers = top_per_group(candidates.dropna(subset="rank"), ["customer_id"], ["rank"], n)
 
     with store.publish(keep_tables=False) as draft:
-        draft.replace(PREDICTIONS, suggestions["customer_id", "place", "product_id", "score"])
-        lists = {"hits": draft.read(PREDICTIONS), "baseline_hits": best_sellers}
+        draft.replace(PREDICTIONS, suggestions)
+        suggested = draft.read(PREDICTIONS).withColumnRenamed("product_id", "item")
+        lists = {"hits": suggested, "baseline_hits": best_sellers}
         report_quality(draft, _hits(purchases.where(~is_past), lists))
     return draft.read(PREDICTIONS)
 
@@ -65,14 +68,14 @@ def _candidates(purchases: DataFrame, n: int) -> DataFrame:
     owned, rules = concurrently(
         purchases.sparkSession, lambda part: materialize(part(purchases), "model"), [_owned, _rules]
     )
-    fired = attach(owned, rules, ["product_id"]).selectExpr(
-        "customer_id", "partner AS product_id", "confidence AS score"
+    fired = attach(owned, rules, ["item"]).selectExpr(
+        "customer_id", "partner AS item", "confidence AS score"
     )
     return (
         fired.unionByName(_best_sellers(owned, n), allowMissingColumns=True)
         .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
         .fillna({"score": 0.0, "is_owned": False})
-        .groupBy("customer_id", "product_id")
+        .groupBy("customer_id", "item")
         .agg(
             # Rounded, so that the order in which scores are added cannot break a tie.
             (F.rint(F.sum("score") * 1e9) / 1e9).alias("score"),
@@ -84,17 +87,15 @@ def _candidates(purchases: DataFrame, n: int) -> DataFrame:
 
 
 def _owned(purchases: DataFrame) -> DataFrame:
-    return purchases.select("customer_id", "product_id").distinct()
+    return purchases.select("customer_id", "item").distinct()
 
 
 def _rules(purchases: DataFrame) -> DataFrame:
-    members = as_members(purchases)
-    both_ways = frequent_pairs(members, MIN_BASKETS).selectExpr(
-        "stack(2, item, partner, partner, item) AS (item, partner)", "baskets"
-    )
+    baskets = split_baskets(purchases)
+    pairs = both_ways(frequent_pairs(baskets, MIN_BASKETS))
     return (
-        attach(both_ways, members.groupBy("item").count(), ["item"])
-        .selectExpr("item AS product_id", "partner", f"baskets / (count + {DOUBT}) AS confidence")
+        attach(pairs, baskets.items.toDF("item", "chances"), ["item"])
+        .selectExpr("item", "partner", f"baskets / (chances + {DOUBT}) AS confidence")
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 
@@ -104,8 +105,8 @@ def _best_sellers(owned: DataFrame, n: int) -> DataFrame:
 
     Someone who owns k products finds them among the first k + n, so the work stays linear.
     """
-    by_buyers = in_order(owned.groupBy("product_id").count(), [F.desc("count"), "product_id"])
-    chart = by_buyers.scan(rank=running_sum(F.lit(1))).rows.select("rank", "product_id")
+    by_buyers = in_order(owned.groupBy("item").count(), [F.desc("count"), "item"])
+    chart = by_buyers.scan(rank=running_sum(F.lit(1))).rows.select("rank", "item")
     return (
         owned.groupBy("customer_id")
         .count()
@@ -117,7 +118,7 @@ def _best_sellers(owned: DataFrame, n: int) -> DataFrame:
 def _hits(later: DataFrame, lists: dict[str, DataFrame]) -> dict[str, int]:
     """Per list of suggestions, the number of customers who went on to buy from theirs."""
     counts = stack(
-        suggested.join(later, ["customer_id", "product_id"], "left_semi").agg(
+        suggested.join(later, ["customer_id", "item"], "left_semi").agg(
             F.lit(name).alias("name"), F.count_distinct("customer_id").alias("hits")
         )
         for name, suggested in lists.items()

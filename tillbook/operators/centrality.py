@@ -9,77 +9,68 @@ which is symmetric and positive definite. Conjugate gradients solve it in about
 that power iteration takes. Vectors are DataFrames; only dot products are collected.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillbook.operators.cooccurrence import TILE_SIZE, partners
+from tillbook.operators.cooccurrence import Baskets, both_ways
 from tillbook.operators.joins import attach
-from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize, materialize_measured
 
 MAX_PASSES = 200
 
 
-@dataclass(frozen=True)
-class _Network:
-    """Ordinary baskets as weighted links, and bulk baskets as members, never expanded to pairs."""
-
-    links: DataFrame
-    bulk: DataFrame
-
-    def with_inflow(self, items: DataFrame, vector: str) -> DataFrame:
-        """Add `inflow`, the weighted sum of `vector` over each item's partners."""
-        values = items.select("item", F.col(vector).alias("value"))
-        along_links = self.links.join(values, "item").selectExpr(
-            "partner AS item", "weight * value AS inflow"
-        )
-        pools = self.bulk.join(values, "item").groupBy("basket").agg(F.sum("value").alias("pool"))
-        from_pools = attach(self.bulk, pools, ["basket"]).select("item", "pool")
-        inflow = along_links.union(from_pools).groupBy("item").agg(F.sum("inflow").alias("inflow"))
-        own_share = F.col("bulk_baskets") * F.col(vector)
-        return items.join(inflow, "item").withColumn("inflow", F.col("inflow") - own_share)
-
-
-def basket_page_rank(
-    members: DataFrame, damping: float = 0.85, tolerance: float = 9e-4, tile_size: int = TILE_SIZE
-) -> DataFrame:
-    """The `score` of each `item` that shares a basket, within `tolerance` of its true value.
+def basket_page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
+    """The `score` of each `item` that shares a basket.
 
-    `members` is as in `cooccurrence`. The tolerance is relative and holds for every item.
+    The tolerance is relative to an item's true score, and holds for every item.
     """
-    members = members.where("size > 1")
-    is_bulk = F.col("size") > tile_size
-    ordinary = members.where(~is_bulk)
-    links, bulk, items = concurrently(
-        members.sparkSession,
-        lambda rows: materialize(rows, "network"),
-        [
-            partners(ordinary, ordinary, tile_size)
-            .groupBy("item", "partner")
-            .agg(F.count("*").alias("weight")),
-            members.where(is_bulk).select("basket", "item").hint("rebalance"),
-            members.groupBy("item").agg(
-                F.sum(F.col("size") - 1).alias("degree"), F.count_if(is_bulk).alias("bulk_baskets")
-            ),
-        ],
+    items, found = materialize_measured(
+        _degrees(baskets), "degrees", count=F.count("*"), degrees=F.sum("degree")
     )
-    count, degrees = items.agg(F.count("*"), F.sum("degree")).first()
+    count, degrees = found["count"], found["degrees"]
     if not count:
         return items.select("item", F.lit(0.0).alias("score"))
 
-    network = _Network(links, bulk)
     restart = (1 - damping) / count
     guess = items.withColumn("x", restart / F.col("degree") + damping / degrees)
     residual = restart + damping * F.col("inflow") - F.expr("degree * x")
-    start = network.with_inflow(guess, "x").withColumn("residual", residual).drop("inflow")
-    solved = _conjugate_gradients(network, materialize(start, "scores"), damping, tolerance)
+    start = _with_inflow(baskets, guess, "x").withColumn("residual", residual).drop("inflow")
+    solved = _conjugate_gradients(baskets, materialize(start, "scores"), damping, tolerance)
     return solved.selectExpr("item", "degree * x + residual AS score")
 
 
+def _degrees(baskets: Baskets) -> DataFrame:
+    return (
+        both_ways(baskets.pairs)
+        .selectExpr("item", "baskets AS degree", "0 AS in_bulk")
+        .union(baskets.bulk.selectExpr("item", "size - 1", "1"))
+        .groupBy("item")
+        .agg(F.sum("degree").alias("degree"), F.sum("in_bulk").alias("bulk_baskets"))
+        .where("degree > 0")
+    )
+
+
+def _with_inflow(baskets: Baskets, items: DataFrame, vector: str) -> DataFrame:
+    """Add `inflow`, the weighted sum of `vector` over each item's partners.
+
+    A bulk basket is not expanded to pairs. Its items draw on its total, less their own part.
+    """
+    values = items.selectExpr("item", f"{vector} AS value")
+    along_links = both_ways(baskets.pairs).join(values, "item")
+    pools = baskets.bulk.join(values, "item").groupBy("basket").agg(F.sum("value").alias("inflow"))
+    inflow = (
+        attach(baskets.bulk, pools, ["basket"])
+        .select("item", "inflow")
+        .union(along_links.selectExpr("partner", "baskets * value"))
+        .groupBy("item")
+        .agg(F.sum("inflow").alias("inflow"))
+    )
+    without_own_part = F.expr(f"inflow - bulk_baskets * {vector}")
+    return items.join(inflow, "item").withColumn("inflow", without_own_part)
+
+
 def _conjugate_gradients(
-    network: _Network, state: DataFrame, damping: float, tolerance: float
+    baskets: Baskets, state: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
     """Improve `x` until its `residual` is small enough, preconditioning with the degrees."""
     state = state.withColumn("direction", F.expr("residual / degree"))
@@ -93,7 +84,7 @@ def _conjugate_gradients(
     for _ in range(MAX_PASSES):
         if _is_accurate(state, damping, tolerance):
             return state
-        state = network.with_inflow(state, "direction").withColumn("image", image).drop("inflow")
+        state = _with_inflow(baskets, state, "direction").withColumn("image", image).drop("inflow")
         state, dot = materialize_measured(state, "scores", **products)
         step = dot["residual"] / dot["curvature"]
         momentum = 1 + (step**2 * dot["image"] - 2 * step * dot["mixed"]) / dot["residual"]

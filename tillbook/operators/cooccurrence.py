@@ -1,110 +1,130 @@
 """Exact counts of the items that share baskets.
 
-Functions take *members*: one row per `basket` and distinct `item`, with the basket's `size`.
-
-An ordinary basket gives at most `TILE_SIZE` partners per item. A bulk basket would give
-quadratically many, so each item's largest bulk baskets are set aside and only probed for the
-partners found elsewhere. What remains of a bulk basket is cut into tiles that different tasks
-match up. No basket is capped or skipped.
+An ordinary basket has at most `TILE_SIZE` items, so its pairs are a bounded multiple of its rows.
+A bulk basket would give quadratically many. It is never gathered in one place; each item's
+largest bulk baskets are set aside and only probed for the partners found elsewhere, and what
+remains is cut into tiles that different tasks match up. No basket is capped or skipped.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import attach
 from tillbook.operators.ranking import top_per_group
+from tillbook.sources.scratch import materialize, materialize_all
 
 TILE_SIZE = 64
 
 
-def with_basket_size(members: DataFrame) -> DataFrame:
-    """Add `size` to distinct rows of `basket` and `item`."""
-    return attach(members, members.groupBy("basket").agg(F.count("*").alias("size")), ["basket"])
+@dataclass(frozen=True)
+class Baskets:
+    """Baskets in the form in which partners are counted. `split_baskets` makes it.
 
+    `pairs` has each `item` and greater `partner` with the number of ordinary `baskets` they share.
+    `bulk` has one row per bulk `basket` and distinct `item`, with the basket's `size`.
+    `items` has each `item` with the number of all its `baskets`.
+    """
 
-def partners(askers: DataFrame, members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
-    """One row of `item` and `partner` for each of the `askers` and other member of its basket."""
-    tiles = f"ceil(size / {tile_size})"
-    every_tile = askers.selectExpr("basket", "item", f"explode(sequence(0, {tiles} - 1)) AS tile")
-    tiled = members.selectExpr("basket", "item AS partner", f"pmod(xxhash64(item), {tiles}) AS tile")
-    return (
-        every_tile.join(tiled, ["basket", "tile"])
-        .where(F.col("item") != F.col("partner"))
-        .select("item", "partner")
+    pairs: DataFrame
+    bulk: DataFrame
+    items: DataFrame
+    tile_size: int
+
+
+def split_baskets(rows: DataFrame, tile_size: int = TILE_SIZE) -> Baskets:
+    """Prepare rows of `basket` and `item`, which may repeat. They are read several times."""
+    large = materialize(rows.groupBy("basket").count().where(F.col("count") > tile_size), "large")
+    ordinary = (
+        attach(rows, large, ["basket"], "left_anti")
+        .groupBy("basket")
+        .agg(F.sort_array(F.collect_set("item")).alias("items"))
+        .drop("basket")
+    )
+    members = attach(rows, large, ["basket"]).select("basket", "item").distinct()
+    bulk = attach(members, members.groupBy("basket").agg(F.count("*").alias("size")), ["basket"])
+    ordinary, bulk = materialize_all([ordinary, bulk], "baskets")
+
+    pairs = (
+        ordinary.selectExpr("items", "posexplode(items) AS (position, item)")
+        .selectExpr("item", "explode(slice(items, position + 2, size(items))) AS partner")
+        .groupBy("item", "partner")
     )
+    items = bulk.select("item").union(ordinary.selectExpr("explode(items)")).groupBy("item")
+    counted = (groups.agg(F.count("*").alias("baskets")) for groups in (pairs, items))
+    pairs, items = materialize_all(counted, "counts")
+    return Baskets(pairs, bulk, items, tile_size)
+
 
+def both_ways(pairs: DataFrame) -> DataFrame:
+    """Each pair once from the side of either item."""
+    return pairs.selectExpr("stack(2, item, partner, partner, item) AS (item, partner)", "baskets")
 
-def frequent_pairs(members: DataFrame, min_baskets: int, tile_size: int = TILE_SIZE) -> DataFrame:
+
+def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
     """Each `item` and greater `partner` that share at least `min_baskets`, with how many.
 
     Such a pair shares a basket that is not among the `min_baskets - 1` largest of either item,
     so setting those aside loses no pair (prefix filtering).
     """
-    bulk = members.where(F.col("size") > tile_size)
-    aside = _largest_baskets(bulk, min_baskets - 1)
-    listed = _without(members, aside, tile_size)
-    found = (
-        partners(listed, listed, tile_size)
-        .where(F.col("item") < F.col("partner"))
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("baskets"))
-    )
+    aside = _largest_baskets(baskets.bulk, min_baskets - 1)
+    listed = baskets.bulk.join(aside, ["basket", "item"], "left_anti")
+    in_bulk = _partners(listed, listed, baskets.tile_size).where("item < partner")
+    found = _summed(baskets.pairs.union(in_bulk.withColumn("baskets", F.lit(1))))
+    hopeful = materialize(_with_baskets_aside(found, aside, min_baskets), "pairs")
     hits = (
-        _probes(found, aside, min_baskets)
-        .join(bulk.select("basket", F.col("item").alias("sought")), ["basket", "sought"], "semi")
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("hits"))
-    )
-    return (
-        found.join(hits, ["item", "partner"], "left")
-        .selectExpr("item", "partner", "baskets + coalesce(hits, 0) AS baskets")
-        .where(F.col("baskets") >= min_baskets)
+        hopeful.withColumn("basket", F.explode("aside"))
+        .withColumn("sought", F.expr("if(array_contains(of_item, basket), partner, item)"))
+        .join(baskets.bulk.selectExpr("basket", "item AS sought"), ["basket", "sought"])
+        .selectExpr("item", "partner", "1")
     )
+    totals = _summed(hopeful.select("item", "partner", "baskets").union(hits))
+    return totals.where(F.col("baskets") >= min_baskets)
 
 
-def partner_counts(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
+def partner_counts(baskets: Baskets) -> DataFrame:
     """Each `item` that shares a basket, with its exact number of distinct partners.
 
     The partners in an item's largest bulk basket are known from that basket's size.
     """
-    bulk = members.where(F.col("size") > tile_size)
-    aside = _largest_baskets(bulk, 1)
-    elsewhere = partners(_without(members, aside, tile_size), members, tile_size).distinct()
-    counted_twice = attach(elsewhere, aside, ["item"]).join(
-        bulk.select("basket", F.col("item").alias("partner")), ["basket", "partner"], "semi"
+    aside = _largest_baskets(baskets.bulk, 1)
+    listed = baskets.bulk.join(aside, ["basket", "item"], "left_anti")
+    in_bulk = _partners(listed, baskets.bulk, baskets.tile_size)
+    elsewhere = both_ways(baskets.pairs).drop("baskets").union(in_bulk).distinct()
+    further = attach(elsewhere, aside, ["item"], "left").join(
+        baskets.bulk.selectExpr("basket", "item AS partner"), ["basket", "partner"], "left_anti"
     )
     return (
         aside.selectExpr("item", "size - 1 AS partners")
-        .union(elsewhere.selectExpr("item", "1"))
-        .union(counted_twice.selectExpr("item", "-1"))
+        .union(further.selectExpr("item", "1"))
         .groupBy("item")
         .agg(F.sum("partners").alias("partner_count"))
+        .where("partner_count > 0")
     )
 
 
+def _partners(askers: DataFrame, bulk: DataFrame, tile_size: int) -> DataFrame:
+    """One row of `item` and `partner` for each of the `askers` and other member of its basket."""
+    tiles = f"ceil(size / {tile_size})"
+    every_tile = askers.selectExpr("basket", "item", f"explode(sequence(0, {tiles} - 1)) AS tile")
+    tiled = bulk.selectExpr("basket", "item AS partner", f"pmod(xxhash64(item), {tiles}) AS tile")
+    matched = every_tile.join(tiled.hint("merge"), ["basket", "tile"])
+    return matched.where("item != partner").select("item", "partner")
+
+
 def _largest_baskets(bulk: DataFrame, n: int) -> DataFrame:
     return top_per_group(bulk, ["item"], [F.desc("size"), "basket"], n).drop("place")
 
 
-def _without(members: DataFrame, aside: DataFrame, tile_size: int) -> DataFrame:
-    is_bulk = F.col("size") > tile_size
-    kept_bulk = members.where(is_bulk).join(aside, ["basket", "item"], "left_anti")
-    return members.where(~is_bulk).unionByName(kept_bulk)
+def _summed(pairs: DataFrame) -> DataFrame:
+    return pairs.groupBy("item", "partner").agg(F.sum("baskets").alias("baskets"))
 
 
-def _probes(found: DataFrame, aside: DataFrame, min_baskets: int) -> DataFrame:
-    """For pairs that can still be frequent: each basket set aside, and the item `sought` in it."""
+def _with_baskets_aside(found: DataFrame, aside: DataFrame, min_baskets: int) -> DataFrame:
+    """The pairs that could reach `min_baskets`, with the few baskets set `aside` for either."""
     lists = aside.groupBy("item").agg(F.collect_list("basket").alias("of_item"))
     listed = attach(found, lists, ["item"], "left")
     listed = attach(listed, lists.toDF("partner", "of_partner"), ["partner"], "left")
     either = F.array_union(F.coalesce("of_item", F.array()), F.coalesce("of_partner", F.array()))
-    return (
-        listed.where(F.col("baskets") + F.size(either) >= min_baskets)
-        .withColumn("basket", F.explode(either))
-        .selectExpr(
-            "item",
-            "partner",
-            "basket",
-            "if(array_contains(of_item, basket), partner, item) AS sought",
-        )
-    )
+    return listed.withColumn("aside", either).where(f"baskets + size(aside) >= {min_baskets}")

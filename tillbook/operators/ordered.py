@@ -15,7 +15,7 @@ from tillbook.operators.joins import same_keys
 from tillbook.sources.scratch import materialize
 
 BLOCK = "_block"
-ROW = "_row_in_block"
+ROW = "_row"
 
 
 @dataclass(frozen=True)
@@ -54,13 +54,12 @@ class Ordered:
 
     blocks: DataFrame
     keys: Sequence[str]
-    order: Sequence[Column | str]
     single_block: bool
 
     @property
     def rows(self) -> DataFrame:
         """The rows, with the columns added so far."""
-        return self.blocks.drop(BLOCK)
+        return self.blocks.drop(BLOCK, ROW)
 
     def where(self, condition: Column) -> "Ordered":
         """Keep some rows. Later scans see only those."""
@@ -68,12 +67,12 @@ class Ordered:
 
     def scan(self, **scans: Scan) -> "Ordered":
         """Add one column per scan."""
-        inside = Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
+        inside = Window.partitionBy(*self.keys, BLOCK).orderBy(ROW)
         local = self.blocks.withColumns({name: scan.inside(inside) for name, scan in scans.items()})
         if self.single_block:
             return replace(self, blocks=local)
         # Only the first and the last group of a block reach into another: two rows per block.
-        carried = F.broadcast(self._carried(inside, scans).alias("carried"))
+        carried = F.broadcast(self._carried(scans).alias("carried"))
         joined = local.alias("local").join(
             carried, same_keys("local", "carried", [*self.keys, BLOCK]), "left"
         )
@@ -84,11 +83,10 @@ class Ordered:
         kept = (f"local.{name}" for name in self.blocks.columns)
         return replace(self, blocks=joined.select(*kept, *combined))
 
-    def _carried(self, inside: WindowSpec, scans: dict[str, Scan]) -> DataFrame:
+    def _carried(self, scans: dict[str, Scan]) -> DataFrame:
         across = Window.partitionBy(*self.keys).orderBy(BLOCK)
         return (
-            self.blocks.withColumn(ROW, F.row_number().over(inside))
-            .groupBy(*self.keys, BLOCK)
+            self.blocks.groupBy(*self.keys, BLOCK)
             .agg(*(scan.summary.alias(name) for name, scan in scans.items()))
             .withColumns({name: scan.across(name, across) for name, scan in scans.items()})
             .dropna(how="all", subset=list(scans))
@@ -101,9 +99,9 @@ def in_order(rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str]
     The blocks are written out, because their bounds are sampled and every reader must see the
     same ones.
     """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-    blocks = materialize(ranged, "ordered")
-    return Ordered(blocks, keys, order, single_block=len(blocks.inputFiles()) <= 1)
+    places = {BLOCK: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
+    blocks = materialize(rows.orderBy(*keys, *order).withColumns(places), "ordered")
+    return Ordered(blocks, keys, single_block=len(blocks.inputFiles()) <= 1)
 
 
 def collapse_runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillbook.conventions import PERIOD_END, PERIOD_START
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import or_zero, priced, worth
 from tillbook.operators.joins import attach
-from tillbook.session import concurrently
+from tillbook.session import concurrently, together
 from tillbook.sources import layouts
 from tillbook.sources.folders import files_fingerprint
 from tillbook.sources.schemas import LINES, ORDERS
@@ -104,8 +104,12 @@ def tune_period_spend(
     shop: Shop, store: Store, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
     """Arrange the tables for `period_spend`, and return its result once that is shown unchanged."""
-    before = materialize(spend_over_parts(shop.orders, [shop.lines], start, end), "spend")
-    version = arrange(shop, store, ORDERS_BY_DATE, LINES_BY_ORDER)
+    untuned = spend_over_parts(shop.orders_between(start, end), [shop.lines], start, end)
+    before, version = together(
+        store.spark,
+        lambda: materialize(untuned, "spend"),
+        lambda: arrange(shop, store, ORDERS_BY_DATE, LINES_BY_ORDER),
+    )
     after = materialize(period_spend(version, start, end), "spend")
     unpaired = before.union(after).groupBy(after.columns).count().where("count != 2")
     if not unpaired.isEmpty():

@@ -8,7 +8,8 @@ from tillbook.functions.draws import uniform
 from tillbook.functions.money import from_cents
 from tillbook.functions.text import normalized
 from tillbook.ingest.price_history import usable_entries
-from tillbook.operators.joins import as_of_day, attach
+from tillbook.operators.as_of import as_of_day
+from tillbook.operators.joins import attach
 from tillbook.operators.ranking import first_per_group, top_per_group
 from tillbook.quality import checks, standard
 from tillbook.sources.scratch import materialize

@@ -47,6 +47,11 @@ def concurrently[Item, Result](
     return [run.result() for run in runs]
 
 
+def together(spark: SparkSession, *actions: Callable) -> list:
+    """`concurrently`, for actions that differ."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 def summary_frame(spark: SparkSession, rows: Iterable[Sequence], columns: str) -> DataFrame:
     """A job's few summary rows as a DataFrame, built without starting Python workers."""
     schema = StructType.fromDDL(columns)

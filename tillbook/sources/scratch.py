@@ -3,12 +3,14 @@
 import atexit
 import shutil
 import tempfile
+from collections.abc import Iterable
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from tillbook.session import concurrently
 from tillbook.sources.store import Store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -35,6 +37,12 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_all(tables: Iterable[DataFrame], purpose: str) -> list[DataFrame]:
+    """`materialize` one or more tables side by side."""
+    tables = list(tables)
+    return concurrently(tables[0].sparkSession, lambda rows: materialize(rows, purpose), tables)
+
+
 def materialize_measured(
     rows: DataFrame, purpose: str, **measures: Column
 ) -> tuple[DataFrame, dict]:

@@ -9,6 +9,7 @@ from tillbook.analytics.sales import completed
 from tillbook.conventions import CLOSING_DAY
 from tillbook.operators.joins import attach, stack
 from tillbook.quality.standard import IDENTITY, identities
+from tillbook.session import together
 from tillbook.sources.keyed_table import REMOVED, KeyedTable
 from tillbook.sources.schemas import CUSTOMERS, ORDERS
 from tillbook.sources.scratch import materialize
@@ -66,8 +67,12 @@ def _register(arrivals: DataFrame, draft: Draft) -> None:
         for rows in (arrivals, repointed, overtaken.withColumnRenamed("former_id", "customer_id"))
     )
     duplicates = attach(affected, people, IDENTITY).where("customer_id != original_id")
-    DUPLICATES.update(draft, duplicates.select("customer_id", "original_id", *IDENTITY))
-    ORIGINALS.update(draft, people.where("NOT original_id <=> former_id").drop("former_id"))
+    new_originals = people.where("NOT original_id <=> former_id").drop("former_id")
+    together(
+        draft.spark,
+        lambda: DUPLICATES.update(draft, duplicates["customer_id", "original_id", *IDENTITY]),
+        lambda: ORIGINALS.update(draft, new_originals),
+    )
 
 
 def _with_spell_start(pieces: DataFrame, max_pause_days: int) -> DataFrame:

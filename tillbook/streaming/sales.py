@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.revenue import monthly_revenue
 from tillbook.conventions import CLOSING_DAY
-from tillbook.operators.joins import near
+from tillbook.operators.joins import near, stack
 from tillbook.quality.ledger import line_findings
 from tillbook.reporting.fact import lines_with_product, orders_with_customer
+from tillbook.session import together
 from tillbook.sources.schemas import LINES, ORDERS
 from tillbook.sources.store import Draft, Store
 from tillbook.streaming.runner import Inbox
@@ -20,8 +21,18 @@ MONTHLY_REVENUE = "monthly_revenue"
 FACT = "sales_fact"
 SEEN_ORDERS = "seen_orders"
 WAITING_LINES = "waiting_lines"
-FACT_ORDER_COLUMNS = ("order_id", "order_date", "status", "customer_id", "city")
-FACT_LINE_COLUMNS = ("product_id", "category", "quantity", "line_total")
+FACT_COLUMNS = (
+    "order_item_id",
+    "order_id",
+    "order_date",
+    "status",
+    "customer_id",
+    "city",
+    "product_id",
+    "category",
+    "quantity",
+    "line_total",
+)
 
 ALERTS = "line_alerts"
 ALERT_SCHEMA = "order_item_id bigint, check_name string, severity string, product_id bigint"
@@ -47,17 +58,22 @@ def keep_sales_fact(inbox: Inbox, store: Store, customers: DataFrame, products:
     """
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        new_orders = orders_with_customer(customers, _side(batch, "order"))
-        draft.append(SEEN_ORDERS, new_orders.select(*FACT_ORDER_COLUMNS))
-        orders = draft.read(SEEN_ORDERS)
-
-        new_lines = lines_with_product(products, _side(batch, "line").dropna(subset="order_id"))
-        new_lines = new_lines.select("order_item_id", "order_id", *FACT_LINE_COLUMNS)
-        lines = new_lines.unionByName(draft.read(WAITING_LINES, like=new_lines))
-
-        matched = lines.join(orders, "order_id")
-        draft.append(FACT, matched.select("order_item_id", *FACT_ORDER_COLUMNS, *FACT_LINE_COLUMNS))
-        draft.replace(WAITING_LINES, lines.join(orders, "order_id", "left_anti"))
+        new_orders = draft.append(SEEN_ORDERS, _side(batch, "order"))
+        new_lines = _side(batch, "line").dropna(subset="order_id")
+        meetings = [(new_lines, near(draft.read(SEEN_ORDERS), new_lines, "order_id"))]
+        if WAITING_LINES in draft.names:
+            meetings.append((draft.read(WAITING_LINES), new_orders))
+
+        placed = stack(
+            lines.join(orders_with_customer(customers, orders), "order_id")
+            for lines, orders in meetings
+        )
+        waiting = stack(lines.join(orders, "order_id", "left_anti") for lines, orders in meetings)
+        together(
+            draft.spark,
+            lambda: draft.append(FACT, lines_with_product(products, placed).select(*FACT_COLUMNS)),
+            lambda: draft.replace(WAITING_LINES, waiting),
+        )
 
     orders = inbox.stream(ORDERS).select(F.struct("*").alias("order"))
     lines = inbox.stream(LINES).select(F.struct("*").alias("line"))

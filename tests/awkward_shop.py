@@ -17,7 +17,7 @@ BIGGEST, SMALLEST = 2**63 - 1, -(2**63)
 
 NAMES = ["Ann Lee", " ANN LEE ", "ann lee\t", "Änn Lée", "ÄNN LÉE", 'Bo "B", Kim', "", " ", None]
 EMAILS = ["a@example.com", "a@example.com", "A@example.com", " a@example.com", "", None]
-CITIES = ["Oslo", "oslo", "Oslo ", "Oslo ", "Århus", "ÅRHUS", "😀", "￿", "", "  ", None]
+CITIES = ["Oslo", "oslo", "Oslo ", "Oslo\u00a0", "Århus", "ÅRHUS", "😀", "\uffff", "", "  ", None]
 CATEGORIES = ["Office", "office ", "TOTAL", "Bath, Bed", "Café", "CAFÉ", "", " ", None]
 TITLES = ["Pen", ' 12" \\ rule ', "two\nlines", "dos\r\nline", "cr\r", "#1", '""', "", None]
 STATUSES = ["Completed"] * 9 + ["Cancelled", "Refunded", "Pending", "completed", "", None]
@@ -27,7 +27,7 @@ GOOD_DAYS = (
     "2024-02-29 2024-05-30 2025-09-30 2025-10-01 2025-12-31 2026-01-01 9999-12-31"
 ).split()
 BAD_DAYS = ["2023-02-29", "0000-01-01", "2024-7-4", "2024-01-01 ", "2024-01-01\n", "2024", "", None]
-DAYS = GOOD_DAYS * 3 + BAD_DAYS
+DAYS = [*GOOD_DAYS * 3, *BAD_DAYS, "01/02/2024", "31/02/2024"]
 PRICES = [10.0, 10.0, 10.01, 10.02, 100.01, 0.125, -0.125, 1.005, 0.004, -0.004, 0.0, -0.0, -5.0]
 ODD_PRICES = [*PRICES * 2, 12345.67, 1e10, 9999999999.995, NAN, INFINITY, -INFINITY, None]
 QUANTITIES = [1, 1, 1, 1, 2, 2, 2, 3, 0, -1, 90, None]
@@ -62,7 +62,8 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     # Two orders with the same lines, one that differs only in a repeat, and the largest amounts.
     orders += [(order_id, 1, "2023-07-01", "Completed") for order_id in (300, 301, 302, 303)]
     content = [(None, 2, 10.0), (2, None, 10.0), (2, None, 10.0)]
-    for order_id, rows in {300: content, 301: content[::-1], 302: content[:2] + content[:1]}.items():
+    contents = {300: content, 301: content[::-1], 302: content[:2] + content[:1]}
+    for order_id, rows in contents.items():
         lines += [(order_id * 10 + number, order_id, *row) for number, row in enumerate(rows)]
     lines += [(BIGGEST, 303, 3, 2**31 - 1, 9999999999.99), (SMALLEST, 303, 3, -(2**31), 0.01)]
 
@@ -92,7 +93,11 @@ def write_awkward_tables(spark, folder, empty: bool = False, seed: int = 7) -> s
     write_shop(spark, folder, **({} if empty else awkward_rows(seed)))
     early, late = datetime(2020, 1, 1), datetime(2020, 1, 2)
     wholesale = {
-        "customer": {"c_custkey": [1, 2, 3], "c_name": ["", None, "c"], "c_acctbal": [NAN, -1, None]},
+        "customer": {
+            "c_custkey": [1, 2, 3],
+            "c_name": ["", None, "c"],
+            "c_acctbal": [NAN, -1, None],
+        },
         "part": {"p_partkey": [1]},
         "orders": {
             "o_orderkey": [1, 2, 3],

@@ -67,7 +67,7 @@ def files_in(folder) -> dict[str, int]:
 def executed_plan(frame) -> str:
     """The physical plan as it finally ran."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return frame._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
 @contextmanager

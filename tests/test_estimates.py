@@ -53,7 +53,9 @@ def test_full_sketches_stay_small_and_ignore_repeat_orders(spark):
         return rows_of(estimates.active_customers(sketches).select("buyers_1d", "buyers_30d"))
 
     orders = spark.range(400_000).selectExpr(
-        "id AS customer_id", "DATE '2024-01-01' + int(id % 2) AS order_date", "'Completed' AS status"
+        "id AS customer_id",
+        "DATE '2024-01-01' + int(id % 2) AS order_date",
+        "'Completed' AS status",
     )
     once = estimate(orders)
     assert max(month for _, month in once) == pytest.approx(400_000, rel=0.05)

@@ -87,9 +87,11 @@ def test_a_failed_merge_leaves_the_earlier_table(spark, store, monkeypatch):
 
 def test_merges_keep_a_loaded_database_in_its_declared_types(spark, loaded):
     merged = merge_staging(loaded, CUSTOMERS, raw_frame(spark, CUSTOMERS, [ANN, NEWCOMER]))
-    assert rows_of(merged.where("change_type != 'unchanged'")) == [(*NEWCOMER[:4], None, "inserted")]
+    changed = merged.where("change_type != 'unchanged'")
+    assert rows_of(changed) == [(*NEWCOMER[:4], None, "inserted")]
 
-    order_feed.merge_order_feed(loaded, [raw_frame(spark, ORDER_FEED, [change(7, 1, "2024-05-06")])])
+    feed = raw_frame(spark, ORDER_FEED, [change(7, 1, "2024-05-06")])
+    order_feed.merge_order_feed(loaded, [feed])
     assert rows_of(loaded.read(ORDERS.name))[0] == (1, 1, date(2024, 5, 6), "Completed", 7)
 
 

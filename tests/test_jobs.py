@@ -17,6 +17,7 @@ from tillbook.plans.load import load_tables
 from tillbook.plans.report import publish_report
 from tillbook.quality import standard
 from tillbook.sources.csv_files import export_csv
+from tillbook.sources.layouts import read_by_key
 from tillbook.sources.schemas import DATABASE, ORDERS
 
 
@@ -53,7 +54,8 @@ def test_other_formats_load_to_the_same_tables(spark, example, store, tmp_path,
             source.raw(table).write.save(path, file_format)
     queries.load_shop_tables(spark, str(tmp_path), store.path, file_format)
     for table in DATABASE:
-        assert rows_of(store.read(table.name)) == rows_of(source.typed(table).select(*table.columns))
+        expected = source.typed(table).select(*table.columns)
+        assert rows_of(store.read(table.name)) == rows_of(expected)
 
 
 @pytest.mark.parametrize("name", ["customer_period_spend", "sales_fact", "quarantine_order_items"])
@@ -163,6 +165,6 @@ def test_layouts_hold_every_row_and_set_hot_orders_apart(spark, store):
 
     for table in spark.catalog.listTables(pattern="tillbook_*"):
         spark.sql(f"DROP TABLE {table.name}")
-    bucketed, overflow = tuning.layouts.read_by_key(version, tuning.LINES_BY_ORDER)
+    bucketed, overflow = read_by_key(version, tuning.LINES_BY_ORDER).parts
     assert rows_of(bucketed.union(overflow)) == rows_of(shop.lines.drop("price_cents"))
     assert rows_of(overflow.select("order_id").distinct()) == [(None,), (9,)]

@@ -68,9 +68,10 @@ def checked_repeat_purchases(spark, folder, store):
 
 def test_repeat_purchases_are_predicted_well(spark, medium_tables, store):
     *_, outcomes, chances = zip(*checked_repeat_purchases(spark, medium_tables, store))
-    assert area_under_roc(outcomes, chances) >= 0.8
+    area = area_under_roc(outcomes, chances)
+    assert area >= 0.8
     assert np.mean(chances) == pytest.approx(np.mean(outcomes), abs=0.1)
-    assert quality(store)["area_under_roc"] == pytest.approx(area_under_roc(outcomes, chances), 0.01)
+    assert quality(store)["area_under_roc"] == pytest.approx(area, rel=0.01)
     stored = LogisticRegressionModel.load(training.model_path(store.latest()))
     assert stored.numFeatures == len(store.latest().notes["features"])
 
@@ -139,7 +140,8 @@ def test_segments_on_odd_tables(spark, odd_tables):
 
 
 def test_equal_customers_share_one_segment(spark, store):
-    same = summary_frame(spark, [(3, 1, -9.0)] * 3, "recency_days int, frequency long, monetary double")
+    columns = "recency_days int, frequency long, monetary double"
+    same = summary_frame(spark, [(3, 1, -9.0)] * 3, columns)
     assert learn_segments(store, same).distinct().count() == 1
 
 
@@ -157,8 +159,9 @@ def test_a_products_own_label_does_not_sway_its_prediction(spark):
     others = [(1, "red pen", "A"), (2, " RED cup", "b "), (3, "cup", "b"), (4, "?!", "a")]
 
     def guesses(own_label):
-        products = make_shop(spark, products=[(*row, None) for row in [(0, "Pen", own_label), *others]])
-        return [row[2] for row in rows_of(predict_categories(products.products))]
+        rows = [(*row, None) for row in [(0, "Pen", own_label), *others]]
+        products = make_shop(spark, products=rows).products
+        return [row[2] for row in rows_of(predict_categories(products))]
 
     assert {guesses(label)[0] for label in ("a", "b", "unique", None)} == {"a"}
     assert None not in guesses(None)

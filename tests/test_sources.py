@@ -93,8 +93,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 @search(max_examples=6, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.text('a,"\\\n\r #\t\0é😀﻿') | st.text() | st.none(), min_size=60))
-@example(["a\r", "\r\n", "\n", " ", '"', '""', "\\", '\\"', "#x", "\0", "﻿x", "x" * 2_000_000])
+@given(st.lists(st.text('a,"\\\n\r #\t\0é😀\ufeff') | st.text() | st.none(), min_size=60))
+@example(["a\r", "\r\n", "\n", " ", '"', '""', "\\", '\\"', "#x", "\0", "\ufeffx", "x" * 2_000_000])
 def test_any_text_survives_a_csv_export(spark, texts):
     rows = summary_frame(
         spark, [(text, n, text) for n, text in enumerate(texts)], "a string, n int, b string"

@@ -83,7 +83,8 @@ def test_alerts_are_raised_once_across_restarts(deliver):
 def test_a_smaller_id_that_arrives_last_becomes_the_original(deliver):
     def register(*ids):
         rows = [(number, None, "", None, None) for number in ids]
-        return [row[:2] for row in deliver(queries.stream_duplicate_registrations, CUSTOMERS, *rows)]
+        duplicates = deliver(queries.stream_duplicate_registrations, CUSTOMERS, *rows)
+        return [row[:2] for row in duplicates]
 
     assert register(5, 7) == [(7, 5)]
     assert register(6) == [(6, 5), (7, 5)]

@@ -127,5 +127,6 @@ def test_extracts_take_the_earliest_rows(shop):
 
 
 def test_flag_sheet_takes_other_rules(shop):
-    flags = sheets.row_quality_flags(fact.fact_lines(*shop.database), {"big": F.col("quantity") > 4})
+    rules = {"big": F.col("quantity") > 4}
+    flags = sheets.row_quality_flags(fact.fact_lines(*shop.database), rules)
     assert sheets.flag_summary(flags, {"big": "big_rows"}).first().big_rows == 2

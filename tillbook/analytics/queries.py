@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.analytics import baskets, customers, estimates, loyalty, revenue
+from tillbook.analytics import baskets, customers, estimates, loyalty, products, revenue
 from tillbook.conventions import PERIOD_END, PERIOD_START
 from tillbook.functions.money import with_doubles
 from tillbook.sources.scratch import output_store
@@ -35,6 +35,18 @@ def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(revenue.top_products_by_category(shop.products, shop.orders, shop.lines))
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each month's growth came from more units, higher prices or other products."""
+    shop = open_shop(spark, folder)
+    return with_doubles(products.revenue_bridge(shop.orders, shop.lines))
+
+
+def idle_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that have not sold for 90 days, as candidates for delisting."""
+    shop = open_shop(spark, folder)
+    return with_doubles(products.idle_products(shop.products, shop.orders, shop.lines))
+
+
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten most valuable customers."""
     shop = open_shop(spark, folder)

@@ -53,11 +53,11 @@ def orders_with_sales(orders: DataFrame, lines: DataFrame, until: date | None =
 
 
 def product_sales_by_month(orders: DataFrame, lines: DataFrame, until: date) -> DataFrame:
-    """The `amount` of sales per `product_id` and `month`."""
+    """The `units` and `amount` of sales per `product_id` and `month`."""
     months = completed(orders, until).select("order_id", month_of("order_date").alias("month"))
     return (
         sold(lines)
         .join(months, "order_id")
         .groupBy("product_id", "month")
-        .agg(subtotal(line_amount()).alias("amount"))
+        .agg(F.sum("quantity").alias("units"), subtotal(line_amount()).alias("amount"))
     )

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillbook.cleaning import identity, quarantine, spellings
+from tillbook.cleaning import dates, identity, quarantine, spellings
 from tillbook.functions.money import with_doubles
+from tillbook.operators.joins import stack
+from tillbook.sources.schemas import CUSTOMERS, ORDERS
 from tillbook.sources.scratch import output_store
 from tillbook.sources.shop import open_shop
 
@@ -40,3 +42,12 @@ def merge_duplicate_customers(
 def quarantine_order_items(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Split the order lines into clean ones and rejected ones with their reasons."""
     return quarantine.quarantine_lines(open_shop(spark, folder), output_store(spark, out))
+
+
+def recover_unreadable_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """The signup and order dates that the analyses cannot read, with a likely reading."""
+    shop = open_shop(spark, folder)
+    return stack(
+        dates.recover_dates(shop.raw(table), table.key, column)
+        for table, column in ((CUSTOMERS, "signup_date"), (ORDERS, "order_date"))
+    )

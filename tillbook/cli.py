@@ -23,7 +23,7 @@ def _named_statement(path: str) -> tuple[str, str]:
 OPTIONS = {
     "out": {"help": "folder to publish to; without it, outputs go to a scratch folder"},
     "file_format": {"choices": ["parquet", "orc", "csv", "json"], "help": "format of the input"},
-    "as_of": {"type": date.fromisoformat, "help": "the day that counts as today"},
+    "as_of": {"type": date.fromisoformat, "default": None, "help": "day to take for today"},
     "start": {"type": date.fromisoformat, "help": "first day of the period"},
     "end": {"type": date.fromisoformat, "help": "last day of the period"},
     "seed": {"type": int, "help": "seed of the random draws"},
@@ -62,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--csv", help="new folder to write the whole result to instead")
         for option in filter(OPTIONS.get, inspect.signature(query).parameters):
             flag = f"--{option.replace('_', '-')}"
-            command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
+            command.add_argument(flag, **{"default": argparse.SUPPRESS, **OPTIONS[option]})
     return parser
 
 

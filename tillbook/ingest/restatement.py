@@ -32,9 +32,8 @@ def restate_monthly_revenue(
     if MONTHS.name not in store.latest().names:
         with store.publish() as draft:
             opening = _signed_totals(orders.withColumn("sign", F.lit(1)), lines, until)
-            MONTHS.update(
-                draft, opening.selectExpr("*", "revenue AS revenue_before", "orders AS orders_before")
-            )
+            as_before = "revenue AS revenue_before", "orders AS orders_before"
+            MONTHS.update(draft, opening.selectExpr("*", *as_before))
     with store.publish() as draft:
         movements = materialize(_movements(orders, record_changes(draft, feed)), "movements")
         moved_lines = among(lines, movements, "order_id")

@@ -13,17 +13,19 @@ def as_of_day(rows: DataFrame, history: DataFrame, key: str, day: str, value: st
     their timeline in one plain join, are never sorted by day or multiplied, and search it by
     halving.
     """
+    falling_powers_of_two = "transform(sequence(length(bin(size(entries))) - 1, 0), n -> 1 << n)"
     timelines = (
-        history.groupBy(key)
+        history.dropna(subset=key)
+        .groupBy(key)
         .agg(F.sort_array(F.collect_list(F.struct(day, value))).alias("entries"))
         .selectExpr(
             key,
             f"entries.`{day}` AS _days",
             f"entries.`{value}` AS _values",
-            "transform(sequence(length(bin(size(entries))) - 1, 0), n -> shiftleft(1, n)) AS _steps",
+            f"{falling_powers_of_two} AS _steps",
         )
     )
     latest = f"""aggregate(_steps, -1,
                            (at, step) -> if(get(_days, at + step) <= `{day}`, at + step, at))"""
-    found = attach(rows, timelines.dropna(subset=key), [key], "left")
+    found = attach(rows, timelines, [key], "left")
     return found.select(*rows.columns, F.get("_values", F.expr(latest)).alias(value))

@@ -47,7 +47,7 @@ def analytics_suite_export(spark: SparkSession, folder: str, out: str | None = N
 
 
 def quality_suite_export(
-    spark: SparkSession, folder: str, out: str | None = None, as_of: date = CLOSING_DAY
+    spark: SparkSession, folder: str, out: str | None = None, as_of: date | None = CLOSING_DAY
 ) -> DataFrame:
     """Export the eight standard checks as CSV."""
     queries = suites.quality_suite(open_shop(spark, folder), as_of)

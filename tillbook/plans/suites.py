@@ -54,7 +54,9 @@ def quality_suite(shop: Shop, as_of: date | None = None) -> list[Query]:
     return [Query(name, partial(check, *inputs), control) for name, check, inputs, control in steps]
 
 
-def sql_suite(spark: SparkSession, folder: str, statements: Iterable[tuple[str, str]]) -> list[Query]:
+def sql_suite(
+    spark: SparkSession, folder: str, statements: Iterable[tuple[str, str]]
+) -> list[Query]:
     """A user's own named Spark SQL statements over the shop database in `folder`.
 
     The tables are views in their declared types, with and without the prefix `shop_`. They live in

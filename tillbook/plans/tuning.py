@@ -14,7 +14,6 @@ from tillbook.functions.money import or_zero, priced, worth
 from tillbook.operators.joins import attach
 from tillbook.session import concurrently, together
 from tillbook.sources import layouts
-from tillbook.sources.folders import files_fingerprint
 from tillbook.sources.schemas import LINES, ORDERS
 from tillbook.sources.scratch import materialize
 from tillbook.sources.shop import Shop
@@ -31,7 +30,7 @@ def arrange(shop: Shop, store: Store, *names: str, buckets: int | None = None) -
     """Build the named layouts, except those already built from the same input files."""
     sources = {ORDERS_BY_DATE: ORDERS, ORDERS_BY_ID: ORDERS, LINES_BY_ORDER: LINES}
     tables = {name: shop.typed(sources[name]).select(*sources[name].columns) for name in names}
-    inputs = {name: files_fingerprint(rows) for name, rows in tables.items()}
+    inputs = {name: layouts.files_fingerprint(rows) for name, rows in tables.items()}
     latest = store.latest()
     stale = [name for name in names if not inputs[name] or latest.notes.get(name) != inputs[name]]
     if not stale:
@@ -76,7 +75,7 @@ def month_inventory(
 def totalled_orders(version: Version) -> DataFrame:
     """Every order with its lines' count and total. Neither bucketed table is shuffled."""
     lines = layouts.read_by_key(version, LINES_BY_ORDER)
-    # The overflow holds a bounded number of orders; see `layouts.MIN_OVERFLOW_SHARE`.
+    # One row per hot key, of which there are at most 1,000, so this can be broadcast.
     huge_orders = order_totals(priced(lines.overflow)).toDF("order_id", "many_lines", "huge_amount")
     return (
         layouts.read_buckets(version, ORDERS_BY_ID)
@@ -97,7 +96,7 @@ def period_spend(version: Version, start: date = PERIOD_START, end: date = PERIO
     """Spend per customer from the layouts: few orders are read, and they go to their lines."""
     orders = layouts.read_date_range(version, ORDERS_BY_DATE, "order_date", start, end)
     lines = layouts.read_by_key(version, LINES_BY_ORDER)
-    return spend_over_parts(orders, map(priced, lines), start, end)
+    return spend_over_parts(orders, map(priced, lines.parts), start, end)
 
 
 def tune_period_spend(

@@ -13,7 +13,7 @@ from tillbook.functions.text import normalized
 from tillbook.operators.joins import attach, stack
 
 # Ids are sorted and joined in ranges of this many consecutive values.
-IDS_PER_RANGE = 2**20
+IDS_PER_RANGE = 2**14
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,16 @@ def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return attach(rows, repeated_keys(rows, keys), keys)
 
 
+def later_copies(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The rows that repeat the keys of one with a smaller id; `original_id` is the smallest."""
+    repeated = (
+        rows.groupBy(*keys)
+        .agg(F.min(row_id).alias("original_id"), F.count("*").alias("duplicate_count"))
+        .where("duplicate_count > 1")
+    )
+    return attach(rows, repeated, keys).where(F.col(row_id) > F.col("original_id"))
+
+
 def duplicate_groups(rows: DataFrame, keys: Sequence[str], row_id: str, check: Check) -> DataFrame:
     """One finding per group of duplicates, listing all its integer ids in rising order.
 

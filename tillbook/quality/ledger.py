@@ -49,8 +49,9 @@ def findings(
     )
 
 
-def record_findings(shop: Shop, store: Store, as_of: date) -> DataFrame:
-    """Store the day's findings as `findings_<day>`, and return them. Other days' lists stay."""
+def record_findings(shop: Shop, store: Store, as_of: date | None = None) -> DataFrame:
+    """Store a day's findings, by default today's, as `findings_<day>`. Other days' lists stay."""
+    as_of = as_of or date.today()
     name = f"findings_{as_of.isoformat()}"
     with store.publish() as draft:
         draft.replace(name, findings(*shop.database, as_of))

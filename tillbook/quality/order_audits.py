@@ -47,6 +47,14 @@ def duplicate_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     return copies.toDF("order_id", "original_order_id", "line_count")
 
 
+def repeated_lines(lines: DataFrame) -> DataFrame:
+    """The lines that repeat an earlier one of their order exactly, as a double scan would."""
+    scan = ["order_id", "product_id", "quantity", "price_cents"]
+    return checks.later_copies(lines.dropna(subset=scan), scan, "order_item_id").selectExpr(
+        "order_item_id", "original_id", "order_id", "quantity * unit_price AS line_total"
+    )
+
+
 def quantity_outliers(lines: DataFrame) -> DataFrame:
     """The lines whose quantity is beyond the outer fence of their product's quantities."""
     q1, q3 = F.col("q1"), F.col("q3")

@@ -9,7 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.conventions import CLOSING_DAY
 from tillbook.functions.money import with_doubles
-from tillbook.quality import impact, ledger, order_audits, price_audits, profile, rules, standard
+from tillbook.quality import (
+    catalogue_audits,
+    impact,
+    ledger,
+    order_audits,
+    price_audits,
+    profile,
+    rules,
+    standard,
+)
 from tillbook.sources.schemas import DATABASE, PRICE_LOG
 from tillbook.sources.scratch import output_store
 from tillbook.sources.shop import open_shop
@@ -50,18 +59,20 @@ def dq_price_mismatch(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(standard.price_mismatches(shop.products, shop.lines))
 
 
-def dq_future_orders(spark: SparkSession, folder: str, as_of: date = CLOSING_DAY) -> DataFrame:
+def dq_future_orders(
+    spark: SparkSession, folder: str, as_of: date | None = CLOSING_DAY
+) -> DataFrame:
     """Orders whose date has not come yet."""
     return standard.future_orders(open_shop(spark, folder).orders, as_of)
 
 
-def dq_scorecard(spark: SparkSession, folder: str, as_of: date = CLOSING_DAY) -> DataFrame:
+def dq_scorecard(spark: SparkSession, folder: str, as_of: date | None = CLOSING_DAY) -> DataFrame:
     """The state of the data in seven counts."""
     return standard.scorecard(*open_shop(spark, folder).database, as_of)
 
 
 def dq_findings_ledger(
-    spark: SparkSession, folder: str, out: str | None = None, as_of: date = CLOSING_DAY
+    spark: SparkSession, folder: str, out: str | None = None, as_of: date | None = CLOSING_DAY
 ) -> DataFrame:
     """Store a work list of every row that fails a standard check."""
     return ledger.record_findings(open_shop(spark, folder), output_store(spark, out), as_of)
@@ -121,3 +132,19 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 def dq_monthly_trend(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each defect is getting better or worse, in lines and in money."""
     return with_doubles(impact.monthly_defect_trend(*open_shop(spark, folder).database))
+
+
+def dq_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that may have been scanned twice, with the money at stake."""
+    return with_doubles(order_audits.repeated_lines(open_shop(spark, folder).lines))
+
+
+def dq_duplicate_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that are in the catalogue more than once, which splits their sales."""
+    return with_doubles(catalogue_audits.duplicate_products(open_shop(spark, folder).products))
+
+
+def dq_catalogue_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Products on whose price the catalogue and the price log disagree."""
+    shop = open_shop(spark, folder)
+    return with_doubles(catalogue_audits.catalogue_drift(shop.products, shop.typed(PRICE_LOG)))

@@ -138,8 +138,10 @@ class Rule:
 
     def apply(self, read_table: Callable[[str], DataFrame]) -> Column | DataFrame:
         """What the rule's kind gives for its table and settings."""
-        parent = {"parent": read_table(self.settings["parent"])} if "parent" in self.settings else {}
-        return KINDS[self.kind](read_table(self.table), **{**self.settings, **parent})
+        settings = dict(self.settings)
+        if "parent" in settings:
+            settings["parent"] = read_table(settings["parent"])
+        return KINDS[self.kind](read_table(self.table), **settings)
 
 
 def run_rules(config: Iterable[Mapping], read_table: Callable[[str], DataFrame]) -> DataFrame:

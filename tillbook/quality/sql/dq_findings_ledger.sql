@@ -1,5 +1,6 @@
 WITH outcomes AS (
-    SELECT unnest(['DQ1_DUPLICATE_CUSTOMER', 'DQ2_MISSING_EMAIL', 'DQ2_MISSING_CITY']) AS check_name,
+    SELECT unnest(['DQ1_DUPLICATE_CUSTOMER', 'DQ2_MISSING_EMAIL', 'DQ2_MISSING_CITY'])
+               AS check_name,
            unnest(['HIGH', 'MEDIUM', 'LOW']) AS severity,
            'shop_customers' AS table_name, customer_id AS row_id,
            unnest([namesakes > 1, email IS NULL, city IS NULL]) AS fails

@@ -12,6 +12,12 @@ def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(fact.sales_fact(*open_shop(spark, folder).database))
 
 
+def first_line_flag(spark: SparkSession, folder: str) -> DataFrame:
+    """A marker on the first line of every order, also where customer or product is unknown."""
+    lines = open_shop(spark, folder).lines.select("order_item_id", "order_id")
+    return fact.first_line_flag(lines.dropna(subset="order_id"))
+
+
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The monthly sheet: revenue, orders, mean order value and growth."""
     by_order = fact.fact_by_order(*open_shop(spark, folder).database)

@@ -29,9 +29,8 @@ def export_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     will be opened in a spreadsheet; one task writes it.
     """
     by_position = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
-    texts = by_position.select(
-        *(_plain(name) if kind in ("double", "float") else name for name, kind in by_position.dtypes)
-    ).toDF(*rows.columns)
+    floats = [name for name, kind in by_position.dtypes if kind in ("double", "float")]
+    texts = by_position.withColumns({name: _plain(name) for name in floats}).toDF(*rows.columns)
     # In a result of one column, an unquoted empty field would be a blank line, which readers skip.
     empty = '""' if len(rows.columns) == 1 else ""
     writer = (texts.coalesce(1) if single_file else texts).write.options(**DIALECT)

@@ -3,8 +3,9 @@
 import hashlib
 import math
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,7 +22,8 @@ ROWS_PER_BUCKET = 10_000_000
 MIN_OVERFLOW_SHARE = 0.001
 
 
-class KeyLayout(NamedTuple):
+@dataclass(frozen=True)
+class KeyLayout:
     """A table arranged by a key that repeats. Every row is in one of the two parts.
 
     One task reads a bucket, so null keys and keys that would fill a bucket by themselves are kept
@@ -30,6 +32,27 @@ class KeyLayout(NamedTuple):
 
     bucketed: DataFrame
     overflow: DataFrame
+    key: str
+    hot_keys: list
+
+    @property
+    def parts(self) -> tuple[DataFrame, DataFrame]:
+        """Both parts. Work on each and stack the results, since a union forgets the buckets."""
+        return self.bucketed, self.overflow
+
+    def join(self, parent: DataFrame) -> DataFrame:
+        """The inner join to a table bucketed by this key as its primary key, without a shuffle."""
+        hot_parents = F.broadcast(parent.where(F.col(self.key).isin(self.hot_keys)))
+        return self.bucketed.join(parent, self.key).union(self.overflow.join(hot_parents, self.key))
+
+
+def files_fingerprint(rows: DataFrame) -> int | None:
+    """A hash of the names, sizes and times of the files behind a table, if there are any."""
+    paths = [unquote(path) for path in rows.inputFiles()]
+    if not paths:
+        return None
+    files = rows.sparkSession.read.load(paths, "binaryFile")
+    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0]
 
 
 def write_by_date(
@@ -87,14 +110,17 @@ def read_buckets(version: Version, name: str) -> DataFrame:
 def write_by_key(draft: Draft, name: str, rows: DataFrame, key: str, buckets: int) -> None:
     """Store rows as a `KeyLayout`."""
     heavy = heavy_keys(rows, key, min_share=max(1 / buckets, MIN_OVERFLOW_SHARE))
-    overflows = F.isnull(key) | F.col(key).isin([row.key_id for row in heavy.collect()])
+    hot_keys = [row.key_id for row in heavy.collect()]
+    overflows = F.isnull(key) | F.col(key).isin(hot_keys)
     write_buckets(draft, name, rows.where(~overflows), key, buckets)
     draft.replace(f"{name}_overflow", rows.where(overflows))
+    draft.notes[f"{name} overflow"] = [key, hot_keys]
 
 
 def read_by_key(version: Version, name: str) -> KeyLayout:
     """A table from `write_by_key`."""
-    return KeyLayout(read_buckets(version, name), version.read(f"{name}_overflow"))
+    key, hot_keys = version.notes[f"{name} overflow"]
+    return KeyLayout(read_buckets(version, name), version.read(f"{name}_overflow"), key, hot_keys)
 
 
 def _catalog_name(path: str) -> str:

@@ -83,6 +83,7 @@ def read_raw(
     spark: SparkSession, folder: str, table: Table, file_format: str = "parquet"
 ) -> DataFrame:
     """Read `<folder>/<table>.<format>`, a file or a folder of files, without inferring types."""
-    options = READ_OPTIONS if file_format == "csv" else {}
+    # CSV columns are taken by position, so a header that names them otherwise is an error.
+    options = {**READ_OPTIONS, "enforceSchema": False} if file_format == "csv" else {}
     path = f"{folder}/{table.name}.{file_format}"
     return spark.read.load(path, file_format, table.raw_schema(file_format), **options)

@@ -43,11 +43,11 @@ class Version:
 
     def paths(self, name: str) -> list[str]:
         """The folders that hold a table's files, oldest first."""
-        return [f"{self._root.path}/{part}" for part in self._tables[name]["parts"]]
+        return [f"{self._root.path}/{part}" for part in self._entry(name)["parts"]]
 
     def schema(self, name: str) -> StructType:
         """The columns that a table was written with."""
-        return StructType.fromJson(self._tables[name]["schema"])
+        return StructType.fromJson(self._entry(name)["schema"])
 
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A Parquet table. If `like` is given, a table not yet written is an empty one like it."""
@@ -55,6 +55,11 @@ class Version:
             return like.limit(0)
         return self.spark.read.schema(self.schema(name)).parquet(*self.paths(name))
 
+    def _entry(self, name: str) -> dict:
+        if name not in self._tables:
+            raise KeyError(f"No table {name} has been published in {self._root.path}.")
+        return self._tables[name]
+
 
 class Draft(Version):
     """The next version while it is being written. It reads its own writes."""

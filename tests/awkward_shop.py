@@ -66,6 +66,8 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     for order_id, rows in contents.items():
         lines += [(order_id * 10 + number, order_id, *row) for number, row in enumerate(rows)]
     lines += [(BIGGEST, 303, 3, 2**31 - 1, 9999999999.99), (SMALLEST, 303, 3, -(2**31), 0.01)]
+    orders.append((304, 1, "2023-08-01", "Completed"))
+    lines.append((3040, 304, 3, 1, 10.0))
 
     customers = table(customer_ids, NAMES, EMAILS, CITIES, DAYS)
     staging = table([*range(30, 50), 31, 45, None, None], NAMES, EMAILS, CITIES, DAYS)

@@ -58,6 +58,12 @@ def test_other_formats_load_to_the_same_tables(spark, example, store, tmp_path,
         assert rows_of(store.read(table.name)) == rows_of(expected)
 
 
+def test_a_csv_file_with_other_columns_is_refused(spark, tmp_path):
+    (tmp_path / "shop_orders.csv").write_text("customer_id,order_id,order_date,status\n1,2,,\n")
+    with pytest.raises(Exception, match="CSV header does not conform"):
+        open_shop(spark, str(tmp_path), "csv").orders.collect()
+
+
 @pytest.mark.parametrize("name", ["customer_period_spend", "sales_fact", "quarantine_order_items"])
 def test_loaded_tables_answer_like_raw_ones(spark, store, tmp_path, name):
     raw = write_shop(spark, tmp_path / "raw", **awkward_rows())

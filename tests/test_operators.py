@@ -1,5 +1,6 @@
 """The general operators against brute force, with their inputs spread over several partitions."""
 
+from datetime import date, timedelta
 from itertools import combinations, groupby, product
 from random import Random
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.support import AS_IF_LARGE, rows_of, settings
 from tillbook.operators import cooccurrence, edits, ordered
+from tillbook.operators.as_of import as_of_day
 from tillbook.operators.centrality import basket_page_rank
 from tillbook.operators.components import connected_components
 from tillbook.operators.keys import unused_ids
@@ -60,6 +62,26 @@ def test_runs_are_found_across_blocks(spark, history):
     assert set(rows_of(runs.select("key", "run_number", "at", "next_run.at"))) == expected
 
 
+def test_the_value_in_force_is_found_in_timelines_of_any_length(spark):
+    def day(number):
+        return None if number is None else date(2024, 1, 1) + timedelta(number)
+
+    lengths = [1, 2, 3, 4, 7, 8, 9, 70]
+    history = [(length, day(2 * entry), entry) for length in lengths for entry in range(length)]
+    asked = list(product([*lengths, 0, None], [*range(-1, 145), None]))
+    found = as_of_day(
+        summary_frame(spark, [(key, day(number)) for key, number in asked], "key int, day date"),
+        summary_frame(spark, [*history, (None, day(0), 5)], "key int, day date, value int"),
+        key="key",
+        day="day",
+        value="value",
+    )
+    assert set(rows_of(found)) == {
+        (key, day(number), min(number // 2, key - 1) if key and number not in (-1, None) else None)
+        for key, number in asked
+    }
+
+
 def test_components_of_long_chains_and_large_stars(spark):
     random = Random(2)
     chain = random.sample(range(-100, 100), 120)

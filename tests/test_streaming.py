@@ -127,3 +127,9 @@ def test_orders_fall_overdue_with_the_feeds_clock_and_can_be_withdrawn(deliver):
     assert overdue(change(3, 2, None, at=58)) == []
     assert overdue(change(4, 2, None, at=59)) == [(1, hour(10), None)]
     assert overdue(change(5, 1, "Pending", at=0)) == []
+
+
+def test_two_jobs_in_one_folder_each_see_every_change(deliver):
+    deliver(queries.stream_order_status_board, ORDER_FEED, change(1, 1, "Pending", at=0))
+    overdue = deliver(queries.stream_pending_overdue, ORDER_FEED, change(2, 2, None, at=49))
+    assert overdue == [(1, hour(0), None)]

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics import sales
 from tillbook.conventions import CLOSING_DAY
 from tillbook.functions.dates import month_label
-from tillbook.functions.money import line_amount, or_zero, total, worth
+from tillbook.functions.money import MONEY, PRICE, line_amount, or_zero, total, worth
 from tillbook.functions.ratios import rounded_ratio
 
 
@@ -60,7 +60,7 @@ def revenue_bridge(orders: DataFrame, lines: DataFrame, until: date = CLOSING_DA
     )
     more_units = F.col("units") - F.col("units_before")
     change = or_zero("revenue") - or_zero("revenue_before")
-    volume = rounded_ratio(more_units * or_zero("revenue_before"), F.col("units_before"), 2)
+    volume = _at_mean_price(more_units, or_zero("revenue_before"), F.col("units_before"))
     effects = {
         "revenue_before": F.col("revenue_before"),
         "volume_effect": volume,
@@ -73,3 +73,10 @@ def revenue_bridge(orders: DataFrame, lines: DataFrame, until: date = CLOSING_DA
         .agg(*(or_zero(F.sum(effect)).alias(name) for name, effect in effects.items()))
         .withColumn("month", month_label("month"))
     )
+
+
+def _at_mean_price(units: Column, revenue: Column, sold_units: Column) -> Column:
+    """`units * revenue / sold_units` to the cent, in two parts so that no product overflows."""
+    rest = revenue % sold_units
+    whole_price = ((revenue - rest) / sold_units).cast(PRICE)
+    return (units * whole_price + rounded_ratio(units * rest, sold_units, 2)).cast(MONEY)

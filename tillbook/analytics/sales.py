@@ -47,9 +47,14 @@ def order_totals(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_totals(orders: DataFrame, lines: DataFrame, how: str = "inner") -> DataFrame:
+    """The orders with their `order_totals`. Both sides grow alike, so neither is broadcast."""
+    return orders.join(order_totals(lines).hint("merge"), "order_id", how)
+
+
 def orders_with_sales(orders: DataFrame, lines: DataFrame, until: date | None = None) -> DataFrame:
     """The orders that have a sale, with the `amount` of their sales."""
-    return completed(orders, until).join(order_totals(sold(lines)), "order_id")
+    return with_totals(completed(orders, until), sold(lines))
 
 
 def product_sales_by_month(orders: DataFrame, lines: DataFrame, until: date) -> DataFrame:

@@ -17,7 +17,8 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Draft, Store
 
 # Per month, the revenue and the number of orders with sales, as first stored and as restated.
-MONTHS = KeyedTable("monthly_revenue", ("month",))
+MONTHS = KeyedTable("restated_revenue", ("month",))
+APPLIED = KeyedTable("restated_changes", ("order_id",))
 
 
 def restate_monthly_revenue(
@@ -35,7 +36,8 @@ def restate_monthly_revenue(
             as_before = "revenue AS revenue_before", "orders AS orders_before"
             MONTHS.update(draft, opening.selectExpr("*", *as_before))
     with store.publish() as draft:
-        movements = materialize(_movements(orders, record_changes(draft, feed)), "movements")
+        news = record_changes(draft, feed, APPLIED)
+        movements = materialize(_movements(orders, news), "movements")
         moved_lines = among(lines, movements, "order_id")
         _adjust_months(draft, _signed_totals(movements, moved_lines, until))
     return (

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillbook.analytics.sales import order_totals
+from tillbook.analytics.sales import with_totals
 from tillbook.conventions import COMPLETED, SETTLED_STATUSES, TRAINING_CUTOFF
 from tillbook.functions.money import worth
 from tillbook.models.training import HELD_OUT_MONTHS, months_after, train_and_test
@@ -35,11 +35,11 @@ def settled_orders(
         .where(F.col("order_date") <= months_after(cutoff, HELD_OUT_MONTHS))
         .withColumn("lost", (F.col("status") != COMPLETED).cast("int"))
     )
-    sizes = order_totals(lines).withColumn("order_value", worth("amount").cast("double"))
     with_record = attach(settled, _records(settled, cutoff), ["customer_id", "order_date"], "left")
+    headers = mark_known(with_record, customers, "customer_id", "is_registered")
     return (
-        mark_known(with_record, customers, "customer_id", "is_registered")
-        .join(sizes, "order_id", "left")
+        with_totals(headers, lines, "left")
+        .withColumn("order_value", worth("amount").cast("double"))
         .drop("customer_id", "status", "amount")
         .fillna(0)
     )

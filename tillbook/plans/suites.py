@@ -63,6 +63,9 @@ def sql_suite(
     a session of their own, so the caller's views stay as they are.
     """
     session = spark.newSession()
+    for setting, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(setting):
+            session.conf.set(setting, value)
     shop = open_shop(session, folder)
     for table in filter(shop.has, DATABASE):
         rows = shop.typed(table).select(*table.columns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.customers import spend_over_parts
-from tillbook.analytics.sales import order_totals
+from tillbook.analytics.sales import order_totals, with_totals
 from tillbook.conventions import PERIOD_END, PERIOD_START
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import or_zero, priced, worth
@@ -78,8 +78,7 @@ def totalled_orders(version: Version) -> DataFrame:
     # One row per hot key, of which there are at most 1,000, so this can be broadcast.
     huge_orders = order_totals(priced(lines.overflow)).toDF("order_id", "many_lines", "huge_amount")
     return (
-        layouts.read_buckets(version, ORDERS_BY_ID)
-        .join(order_totals(priced(lines.bucketed)).hint("merge"), "order_id", "left")
+        with_totals(layouts.read_buckets(version, ORDERS_BY_ID), priced(lines.bucketed), "left")
         .join(F.broadcast(huge_orders), "order_id", "left")
         .withColumn("amount", F.coalesce("amount", "huge_amount"))
         .select(

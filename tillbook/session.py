@@ -16,6 +16,11 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs one more shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ids and statuses take about 20 times the room in memory that they take in Parquet. Without
+    # this, Spark broadcasts millions of orders because their file is small.
+    "spark.sql.sources.fileCompressionFactor": "20",
+    # For the same reason, the default of 1 MB would leave cores idle on mid-sized shuffles.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Join by hashing, without a sort, where every partition is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Jobs of many steps would otherwise evict their generated code and compile it again.

@@ -25,7 +25,7 @@ SPELLS = KeyedTable("purchase_spells", ("customer_id", "first_date"))
 def keep_duplicate_registrations(inbox: Inbox, store: Store) -> None:
     """Keep `DUPLICATES` current: each repeat registration, with the smallest id of its person."""
     registrations = identities(inbox.stream(CUSTOMERS)).select("customer_id", *IDENTITY)
-    inbox.apply(registrations, store, _register)
+    inbox.apply(DUPLICATES.name, registrations, store, _register)
 
 
 def keep_purchase_spells(
@@ -48,7 +48,8 @@ def keep_purchase_spells(
         )
         SPELLS.update(draft, _merged_spells(pieces))
 
-    inbox.apply(completed(inbox.stream(ORDERS), until).dropna(subset="customer_id"), store, step)
+    purchases = completed(inbox.stream(ORDERS), until).dropna(subset="customer_id")
+    inbox.apply(SPELLS.name, purchases, store, step)
 
 
 def _register(arrivals: DataFrame, draft: Draft) -> None:

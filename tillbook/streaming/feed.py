@@ -16,6 +16,7 @@ from tillbook.streaming.runner import Inbox
 from tillbook.streaming.totals import added_up
 
 STATUS_BOARD = "status_board"
+ON_BOARD = KeyedTable("board_changes", ("order_id",))
 
 FEED_HEALTH = "feed_health"
 SEEN_CHANGES = "seen_changes"
@@ -33,7 +34,7 @@ def keep_status_board(inbox: Inbox, store: Store) -> None:
     """
 
     def step(feed: DataFrame, draft: Draft) -> None:
-        moves = order_movements(record_changes(draft, feed)).select(
+        moves = order_movements(record_changes(draft, feed, ON_BOARD)).select(
             month_label(parse_day("order_date")).alias("order_month"),
             "status",
             F.col("sign").cast("bigint").alias("order_count"),
@@ -41,7 +42,7 @@ def keep_status_board(inbox: Inbox, store: Store) -> None:
         board = added_up(draft, STATUS_BOARD, moves, ["order_month", "status"])
         draft.replace(STATUS_BOARD, board.where("order_count > 0"))
 
-    inbox.apply(inbox.stream(ORDER_FEED), store, step)
+    inbox.apply(STATUS_BOARD, inbox.stream(ORDER_FEED), store, step)
 
 
 def keep_feed_health(
@@ -70,8 +71,8 @@ def keep_feed_health(
         draft.replace(FEED_HEALTH, added_up(draft, FEED_HEALTH, more, ["window_start"]))
 
     is_late = F.col("logged_at") > F.col("changed_at") + late_after
-    timed = inbox.stream(ORDER_FEED).dropna(subset="changed_at")
-    inbox.apply(timed.select("change_id", "changed_at", is_late.alias("is_late")), store, step)
+    timed = inbox.stream(ORDER_FEED).dropna(subset="changed_at").withColumn("is_late", is_late)
+    inbox.apply(FEED_HEALTH, timed.select("change_id", "changed_at", "is_late"), store, step)
 
 
 def keep_overdue_orders(
@@ -97,7 +98,7 @@ def keep_overdue_orders(
         verdicts = draft.read(WATCHED).withColumn(REMOVED, ~F.col("is_overdue"))
         OVERDUE.update(draft, verdicts.drop("is_overdue"))
 
-    inbox.apply(usable_changes(inbox.stream(ORDER_FEED)), store, step)
+    inbox.apply(OVERDUE.name, usable_changes(inbox.stream(ORDER_FEED)), store, step)
 
 
 def _milestones(feed: DataFrame) -> DataFrame:

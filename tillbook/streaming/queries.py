@@ -101,5 +101,5 @@ class _Job:
         if inbox:
             run(Inbox(spark, inbox))
         else:
-            replay(shop, self.streamed, f"{store.path}/replay", run)
+            replay(shop, self.streamed, f"{store.path}/replays/{self.keep.__name__}", run)
         return store

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillbook.sources.schemas import Table
 from tillbook.sources.store import Draft, Store
 
-CHECKPOINT = "_checkpoint"
-LAST_BATCH = "last_batch"
+CHECKPOINTS = "_checkpoints"
 
 
 @dataclass(frozen=True)
@@ -33,25 +32,26 @@ class Inbox:
         reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
         return table.typed(reader.parquet(f"{self.folder}/{table.name}"))
 
-    def run(self, writer: DataStreamWriter, store: Store) -> None:
+    def run(self, job: str, writer: DataStreamWriter, store: Store) -> None:
         """Run a query over these streams, keeping its progress in the store's folder."""
         trigger = {"processingTime": self.poll_every} if self.poll_every else {"availableNow": True}
-        query = writer.trigger(**trigger).start(checkpointLocation=f"{store.path}/{CHECKPOINT}")
-        query.awaitTermination()
+        progress = f"{store.path}/{CHECKPOINTS}/{job}"
+        writer.trigger(**trigger).start(checkpointLocation=progress).awaitTermination()
 
     def apply(
-        self, stream: DataFrame, store: Store, step: Callable[[DataFrame, Draft], None]
+        self, job: str, stream: DataFrame, store: Store, step: Callable[[DataFrame, Draft], None]
     ) -> None:
         """Publish one version of the store per batch, as written by `step`.
 
         The batch's number is published with its tables. After a stop, Spark repeats the last
         batch it is unsure of, and the number tells whether that one was applied.
         """
+        last_batch = f"{job} batch"
 
         def apply_once(batch: DataFrame, number: int) -> None:
-            if number > store.latest().notes.get(LAST_BATCH, -1):
+            if number > store.latest().notes.get(last_batch, -1):
                 with store.publish() as draft:
                     step(batch, draft)
-                    draft.notes[LAST_BATCH] = number
+                    draft.notes[last_batch] = number
 
-        self.run(stream.writeStream.foreachBatch(apply_once), store)
+        self.run(job, stream.writeStream.foreachBatch(apply_once), store)

@@ -47,7 +47,7 @@ def keep_monthly_revenue(
         more = monthly_revenue(near(orders, lines, "order_id"), lines, until)
         draft.replace(MONTHLY_REVENUE, added_up(draft, MONTHLY_REVENUE, more, ["month"]))
 
-    inbox.apply(inbox.stream(LINES), store, step)
+    inbox.apply(MONTHLY_REVENUE, inbox.stream(LINES), store, step)
 
 
 def keep_sales_fact(inbox: Inbox, store: Store, customers: DataFrame, products: DataFrame) -> None:
@@ -77,7 +77,7 @@ def keep_sales_fact(inbox: Inbox, store: Store, customers: DataFrame, products:
 
     orders = inbox.stream(ORDERS).select(F.struct("*").alias("order"))
     lines = inbox.stream(LINES).select(F.struct("*").alias("line"))
-    inbox.apply(orders.unionByName(lines, allowMissingColumns=True), store, step)
+    inbox.apply(FACT, orders.unionByName(lines, allowMissingColumns=True), store, step)
 
 
 def raise_line_alerts(inbox: Inbox, store: Store, products: DataFrame) -> None:
@@ -88,7 +88,8 @@ def raise_line_alerts(inbox: Inbox, store: Store, products: DataFrame) -> None:
     alerts = line_findings(products, inbox.stream(LINES)).select(
         "order_item_id", "check_name", "severity", "product_id"
     )
-    inbox.run(alerts.writeStream.format("parquet").option("path", f"{store.path}/{ALERTS}"), store)
+    writer = alerts.writeStream.format("parquet").option("path", f"{store.path}/{ALERTS}")
+    inbox.run(ALERTS, writer, store)
 
 
 def read_line_alerts(store: Store) -> DataFrame:

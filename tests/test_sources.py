@@ -45,6 +45,17 @@ def test_tables_carry_over_unless_a_run_replaces_them_all(spark, store):
     assert len(store.unused_folders()) == 2
 
 
+def test_many_appends_leave_few_folders(spark, store, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.store.BUNDLE", 3)
+    folders = []
+    for number in range(11):
+        with store.publish() as draft:
+            assert rows_of(draft.append("log", spark.range(number, number + 1))) == [(number,)]
+        folders.append(len(store.latest().paths("log")))
+    assert folders == [1, 2, 3, 2, 3, 4, 3, 4, 5, 2, 3]
+    assert rows_of(store.read("log")) == rows_of(spark.range(11))
+
+
 def test_the_newest_version_is_found_among_many(store):
     for number in range(1, 20):
         with store.publish() as draft:

@@ -32,14 +32,19 @@ def sales_cube(
         .groupBy("customer_id", "city", *_cell("month", "category"))
         .agg(subtotal("amount").alias("amount"), F.count("*").alias("orders"))
     )
+    per_city = per_customer.groupBy("city", *_cell("month", "category")).agg(
+        subtotal("amount").alias("amount"),
+        F.sum("orders").alias("orders"),
+        F.count("*").alias("customers"),
+    )
     named = F.concat_ws("+", *(F.when(F.col(f"by_{name}"), name) for name in DIMENSIONS))
     return (
-        _with_subtotal_rows(per_customer, "city")
+        _with_subtotal_rows(per_city, "city")
         .groupBy(*_cell(*DIMENSIONS))
         .agg(
             or_zero(total("amount")).alias("revenue"),
             F.sum("orders").alias("order_count"),
-            F.count("*").alias("customer_count"),
+            F.sum("customers").alias("customer_count"),
         )
         .withColumn("grain", F.when(named == "", "total").otherwise(named))
         .withColumn("month", month_label("month"))

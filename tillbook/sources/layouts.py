@@ -113,7 +113,7 @@ def write_by_key(draft: Draft, name: str, rows: DataFrame, key: str, buckets: in
     hot_keys = [row.key_id for row in heavy.collect()]
     overflows = F.isnull(key) | F.col(key).isin(hot_keys)
     write_buckets(draft, name, rows.where(~overflows), key, buckets)
-    draft.replace(f"{name}_overflow", rows.where(overflows))
+    draft.replace(f"{name}_overflow", rows.where(overflows).hint("rebalance"))
     draft.notes[f"{name} overflow"] = [key, hot_keys]
 
 

@@ -23,6 +23,7 @@ from tillbook.session import concurrently
 from tillbook.sources.folders import Folder
 
 VERSIONS = "_versions"
+BUNDLE = 16
 OUTPUT_NAME = re.compile(r"[A-Za-z0-9][\w-]*")
 
 
@@ -71,7 +72,8 @@ class Draft(Version):
 
     def reserve(self, name: str, schema: StructType) -> str:
         """Enter a table that the caller writes itself, and return the path to write it to."""
-        self._tables[name] = {"schema": schema.jsonValue(), "parts": [self._own_part(name)]}
+        parts = [self._own_part(name)]
+        self._tables[name] = {"schema": schema.jsonValue(), "parts": parts, "writes": 1}
         return self.paths(name)[0]
 
     def withdraw(self, name: str) -> None:
@@ -93,12 +95,28 @@ class Draft(Version):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table without rewriting it, and return them as stored."""
-        earlier = self._tables[name]["parts"] if name in self._tables else []
+        writes = self._tables[name]["writes"] if name in self._tables else 0
+        earlier = self._bundled_parts(name, writes) if writes else []
         rows.write.parquet(self.reserve(name, rows.schema))
         added = self.read(name)
-        self._tables[name]["parts"] = [*earlier, self._own_part(name)]
+        self._tables[name] |= {"parts": [*earlier, self._own_part(name)], "writes": writes + 1}
         return added
 
+    def _bundled_parts(self, name: str, writes: int) -> list[str]:
+        """The table's parts, after merging each full `BUNDLE` of appends, or of such bundles.
+
+        So the folders of a table that a stream feeds grow only with the logarithm of its batches.
+        """
+        parts, newest = self._tables[name]["parts"], 1
+        while writes % BUNDLE == 0:
+            newest, writes = newest + BUNDLE - 1, writes // BUNDLE
+        if newest == 1:
+            return parts
+        bundle = f"{self._own_part(name)}.bundled"
+        rows = self.spark.read.schema(self.schema(name)).parquet(*self.paths(name)[-newest:])
+        rows.write.parquet(f"{self._root.path}/{bundle}")
+        return [*parts[:-newest], bundle]
+
     def _own_part(self, name: str) -> str:
         if not OUTPUT_NAME.fullmatch(name):
             raise ValueError(f"Output names take letters, digits, '_' and '-', unlike {name!r}.")

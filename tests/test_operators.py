@@ -14,7 +14,7 @@ from tillbook.operators import cooccurrence, edits, ordered
 from tillbook.operators.as_of import as_of_day
 from tillbook.operators.centrality import basket_page_rank
 from tillbook.operators.components import connected_components
-from tillbook.operators.keys import unused_ids
+from tillbook.operators.keys import key_counts, unused_ids
 from tillbook.operators.multisets import equal_multisets
 from tillbook.session import summary_frame
 
@@ -194,6 +194,14 @@ def test_colliding_fingerprints_do_not_make_copies(spark):
     assert rows_of(copies) == [(2, 0, 3), (4, 1, 3), (5, 3, 3)]
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_distinct_keys_are_counted_exactly(spark, kind):
+    ids = [*range(-130, 130), -(2**63), 2**63 - 1, 2**40, 2**40 + 32]
+    rows = summary_frame(spark, zip([*ids, -1, 63, 63, None]), "id long")
+    counts = key_counts(rows.select(F.col("id").cast(kind)), "id")
+    assert rows_of(counts) == [(len(ids) + 4, len(ids))]
+
+
 @pytest.mark.parametrize("ids", [[], [3, 9], [0, 2**63 - 1], [-(2**63), 5, 2**63 - 3]])
 def test_unused_ids_are_unused_and_fit(spark, ids):
     spare = unused_ids(summary_frame(spark, zip(ids), "id long"), "id", 1000)

@@ -14,6 +14,7 @@ from tillbook.analytics import sales
 from tillbook.operators.centrality import basket_page_rank
 from tillbook.operators.cooccurrence import frequent_pairs, partner_counts, split_baskets
 from tillbook.operators.joins import among, attach
+from tillbook.operators.keys import key_counts
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize, materialize_measured
 
@@ -34,7 +35,7 @@ def basket_product_pairs(
     """The pairs of products in at least `min_baskets` baskets, with their lift over chance."""
     contents = _contents(products, orders, lines)
     baskets = split_baskets(contents)
-    all_baskets = contents.agg(F.count_distinct("basket")).scalar()
+    all_baskets = key_counts(contents, "basket").select("distinct_keys").scalar()
     pairs = frequent_pairs(baskets, min_baskets).toDF("product_a", "product_b", "pair_baskets")
     pairs = attach(pairs, baskets.items.toDF("product_a", "a_baskets"), ["product_a"])
     pairs = attach(pairs, baskets.items.toDF("product_b", "b_baskets"), ["product_b"])
@@ -54,7 +55,7 @@ def frequent_baskets(
     are at most (mean basket size / `min_support`) of those, which bounds even a bulk order.
     """
     contents = _contents(products, orders, lines)
-    all_baskets = contents.select("basket").distinct().count()
+    all_baskets = key_counts(contents, "basket").first().distinct_keys
     needed = max(min_baskets, math.ceil(min_support * all_baskets))
     on_enough_lines = contents.groupBy("item").count().where(F.col("count") >= needed)
     candidates, found = materialize_measured(

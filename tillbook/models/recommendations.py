@@ -28,6 +28,8 @@ MIN_CONFIDENCE = 0.05
 # Imagined baskets without the partner, which make the rules of rare products count for less.
 DOUBT = 10
 
+RANKS_PER_PAGE = 100
+
 
 def recommend_products(
     store: Store,
@@ -104,13 +106,17 @@ def _best_sellers(owned: DataFrame, n: int) -> DataFrame:
     """Per customer, enough of the products with the most buyers to include `n` unowned ones.
 
     Someone who owns k products finds them among the first k + n, so the work stays linear.
+    The ranks go out in pages, which spreads an account that owns nearly everything over tasks.
     """
     by_buyers = in_order(owned.groupBy("item").count(), [F.desc("count"), "item"])
     chart = by_buyers.scan(rank=running_sum(F.lit(1))).rows.select("rank", "item")
+    end_of_page = f"least(page + {RANKS_PER_PAGE - 1}, count + {n})"
     return (
         owned.groupBy("customer_id")
         .count()
-        .selectExpr("customer_id", f"explode(sequence(1, count + {n})) AS rank")
+        .selectExpr("*", f"explode(sequence(1, count + {n}, {RANKS_PER_PAGE})) AS page")
+        .hint("rebalance")
+        .selectExpr("customer_id", f"explode(sequence(page, {end_of_page})) AS rank")
         .join(chart, "rank")
     )
 

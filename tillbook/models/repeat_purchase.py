@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tillbook.analytics import sales
 from tillbook.conventions import TRAINING_CUTOFF
 from tillbook.models.training import HELD_OUT_MONTHS, months_after, train_and_test
-from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
 
 FEATURES = (
@@ -45,7 +44,6 @@ def predict_repeat_purchases(
     """Learn from the quarter that ends with `cutoff`, and predict the one after it."""
     known = orders.where(F.col("order_date") <= cutoff)
     training = buyer_histories(customers, known, months_after(cutoff, -HELD_OUT_MONTHS))
-    training = materialize(training, "buyers")
     held_out = buyer_histories(customers, orders, cutoff)
     predictions = train_and_test(store, training, held_out, FEATURES, "bought_again")
     return predictions.select("customer_id", "past_orders", "bought_again", "probability")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Draft, Store, Version
 
 log = logging.getLogger(__name__)
@@ -24,6 +25,9 @@ QUALITY = "quality"
 
 HELD_OUT_MONTHS = 3
 
+# Features are logarithms, so this tells apart values that differ by about a fifth.
+GRID_STEP = 0.2
+
 
 def months_after(day: date, months: int) -> date:
     """The day so many months later, or earlier if negative. A month's end stays a month's end."""
@@ -78,13 +82,17 @@ def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Colu
 
 
 def _fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LogisticRegressionModel:
-    # A faint prior of one example per outcome makes the model answer 0.5 if there is no history.
+    """Fit on counted cells of a fine grid, so that only one pass reads every example."""
+    on_grid = [f"rint(({feature}) / {GRID_STEP}D) * {GRID_STEP}D" for feature in features]
+    names = [f"feature_{number}" for number in range(len(features))]
+    cells = rows.groupBy(*map(F.expr, on_grid), label).count().toDF(*names, "label", "weight")
+    # A faint example of each outcome makes the model answer 0.5 if there is no history.
     prior = rows.sparkSession.range(2, numPartitions=1).select(
         feature_vector(["0"] * len(features)), "id", F.lit(0.01)
     )
-    examples = rows.select(feature_vector(features), label, F.lit(1.0)).union(prior)
+    examples = materialize(cells, "cells").select(feature_vector(names), "label", "weight")
     learner = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-4)
-    return learner.fit(examples.toDF("features", "label", "weight"))
+    return learner.fit(examples.union(prior).toDF("features", "label", "weight"))
 
 
 def _ranking_quality(predictions: DataFrame, label: str) -> dict:

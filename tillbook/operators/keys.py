@@ -5,15 +5,33 @@ from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # Counters in the frequent-items sketch. Its counts are off by under 0.03% of all rows.
 TRACKED_KEYS = 10_000
 
 
 def key_holds(rows: DataFrame, key: str) -> bool:
-    """Whether `key` is a primary key: never null and never repeated. Reads only that column."""
-    counts = rows.groupBy(key).agg(F.count("*").alias("_rows"))
-    return counts.where(F.col(key).isNull() | (F.col("_rows") > 1)).isEmpty()
+    """Whether `key` is a primary key: never null and never repeated."""
+    counts = key_counts(rows, key).first()
+    return counts.row_count == counts.distinct_keys
+
+
+def key_counts(rows: DataFrame, key: str) -> DataFrame:
+    """One row: `row_count` and the exact number of non-null `distinct_keys`.
+
+    Integer keys are shuffled as masks of 64 neighbours each, which makes dense ids cheap.
+    """
+    if isinstance(rows.schema[key].dataType, IntegralType):
+        group, present = f"`{key}` >> 6", f"bit_count(bit_or(1L << int(`{key}` & 63)))"
+    else:
+        group, present = f"`{key}`", f"least(count(`{key}`), 1)"
+    return (
+        rows.groupBy(F.expr(group))
+        .agg(F.count("*").alias("_rows"), F.expr(present).alias("_keys"))
+        .agg(F.sum("_rows").alias("row_count"), F.sum("_keys").alias("distinct_keys"))
+        .fillna(0)
+    )
 
 
 def key_violations(rows: DataFrame, key: str) -> DataFrame:

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.conventions import DEFAULT_SEED
-from tillbook.operators.joins import mark_known, stack
+from tillbook.operators.joins import stack
+from tillbook.operators.keys import key_counts
+from tillbook.quality.checks import count_orphans
 from tillbook.sources.schemas import CUSTOMERS, DATABASE, LINES, ORDERS, PRODUCTS, Table
 from tillbook.sources.scratch import output_store
 from tillbook.sources.shop import open_shop
@@ -43,13 +45,11 @@ def inject_defects(
 
 
 def _integrity(version: Version, table: Table) -> DataFrame:
-    rows, is_orphan = version.read(table.name), F.lit(False)
-    for parent in PARENTS.get(table, []):
-        rows = mark_known(rows, version.read(parent.name), parent.key, f"in_{parent.name}")
-        is_orphan |= ~F.col(f"in_{parent.name}")
-    return rows.agg(
-        F.lit(table.name).alias("table_name"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(table.key).alias("distinct_keys"),
-        F.count_if(is_orphan).alias("orphan_rows"),
+    rows = version.read(table.name)
+    orphans = (
+        count_orphans(rows, version.read(parent.name), parent.key, parent.key).scalar()
+        for parent in PARENTS.get(table, [])
+    )
+    return key_counts(rows, table.key).select(
+        F.lit(table.name).alias("table_name"), "*", sum(orphans, F.lit(0)).alias("orphan_keys")
     )

@@ -82,10 +82,15 @@ def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Colu
 
 
 def _fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LogisticRegressionModel:
-    """Fit on counted cells of a fine grid, so that only one pass reads every example."""
-    on_grid = [f"rint(({feature}) / {GRID_STEP}D) * {GRID_STEP}D" for feature in features]
+    """Fit on the weighted means of a fine grid's cells, so only one pass reads every example."""
     names = [f"feature_{number}" for number in range(len(features))]
-    cells = rows.groupBy(*map(F.expr, on_grid), label).count().toDF(*names, "label", "weight")
+    cells = (
+        rows.selectExpr(*features, label)
+        .toDF(*names, "label")
+        .groupBy("label", *(F.rint(F.col(name) / GRID_STEP) for name in names))
+        .agg(*(F.avg(name).alias(name) for name in names), F.count("*").alias("weight"))
+        .select(*names, "label", "weight")
+    )
     # A faint example of each outcome makes the model answer 0.5 if there is no history.
     prior = rows.sparkSession.range(2, numPartitions=1).select(
         feature_vector(["0"] * len(features)), "id", F.lit(0.01)

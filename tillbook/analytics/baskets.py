@@ -6,17 +6,17 @@ A *basket* is the set of catalogued products with a quantity above 0 on one comp
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics import sales
 from tillbook.operators.centrality import basket_page_rank
 from tillbook.operators.cooccurrence import frequent_pairs, partner_counts, split_baskets
-from tillbook.operators.joins import among, attach
+from tillbook.operators.itemsets import frequent_itemsets
+from tillbook.operators.joins import attach
 from tillbook.operators.keys import key_counts
 from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize, materialize_measured
+from tillbook.sources.scratch import materialize
 
 
 def basket_lines(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -49,31 +49,15 @@ def frequent_baskets(
     min_support: Fraction = Fraction(2, 1000),
     min_baskets: int = 5,
 ) -> DataFrame:
-    """Every set of two or more products in at least `min_support` of baskets, and `min_baskets`.
-
-    Baskets are cut down to the products that are on enough lines before FP-growth sees them. There
-    are at most (mean basket size / `min_support`) of those, which bounds even a bulk order.
-    """
+    """Every set of two or more products in at least `min_support` of baskets, and `min_baskets`."""
     contents = _contents(products, orders, lines)
     all_baskets = key_counts(contents, "basket").first().distinct_keys
     needed = max(min_baskets, math.ceil(min_support * all_baskets))
-    on_enough_lines = contents.groupBy("item").count().where(F.col("count") >= needed)
-    candidates, found = materialize_measured(
-        among(contents, on_enough_lines, "item")
-        .groupBy("basket")
-        .agg(F.collect_set("item").alias("items"))
-        .where("size(items) > 1"),
-        "candidates",
-        baskets=F.count("*"),
-    )
-    # FP-growth takes a share and rounds the count up; half a basket absorbs floating-point error.
-    share = min(1.0, (needed - 0.5) / max(found["baskets"], 1))
-    sets = FPGrowth(minSupport=share).fit(candidates).freqItemsets
-    return sets.where((F.size("items") > 1) & (F.col("freq") >= needed)).select(
-        F.array_join(F.sort_array("items").cast("array<string>"), ",").alias("product_ids"),
+    return frequent_itemsets(contents, needed).select(
+        F.array_join(F.col("items").cast("array<string>"), ",").alias("product_ids"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("basket_count"),
-        F.try_divide("freq", F.lit(all_baskets)).alias("support"),
+        F.col("baskets").alias("basket_count"),
+        F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
     )
 
 

@@ -139,10 +139,12 @@ def test_segments_on_odd_tables(spark, odd_tables):
     assert {row[4] for row in found} <= set(range(5))
 
 
-def test_equal_customers_share_one_segment(spark, store):
+@pytest.mark.parametrize("days", [[3], [3, 3, 3], [3, 80]])
+def test_fewer_distinct_customers_than_segments(spark, store, days):
     columns = "recency_days int, frequency long, monetary double"
-    same = summary_frame(spark, [(3, 1, -9.0)] * 3, columns)
-    assert learn_segments(store, same).distinct().count() == 1
+    found = learn_segments(store, summary_frame(spark, [(n, 1, -9.0) for n in days], columns))
+    assert found.count() == len(days)
+    assert found.select("segment").distinct().count() == len(set(days))
 
 
 def test_categories_are_predicted_well(spark, medium_tables, store):

@@ -23,9 +23,9 @@ def learn_segments(
     if not found["customers"]:
         return measures.withColumn("segment", F.lit(0))
     scaler = StandardScaler(inputCol="features", outputCol="position", withMean=True)
-    k_means = KMeans(
-        featuresCol="position", predictionCol="segment", k=segments, seed=seed, maxIter=50, tol=0.01
-    )
+    # The block solver fails if there are fewer distinct customers than segments.
+    k_means = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, solver="row")
+    k_means.setFeaturesCol("position").setPredictionCol("segment")
     model = Pipeline(stages=[scaler, k_means]).fit(_with_features(measures))
     with store.publish(keep_tables=False) as draft:
         save_model(draft, model)

@@ -1,7 +1,6 @@
 """Building small tables, and comparing results."""
 
 import math
-from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -70,21 +69,6 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark, values):
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def duckdb_over(folder):
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):

@@ -9,14 +9,14 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import AS_IF_LARGE, rows_of, settings
+from tests.support import AS_IF_LARGE, rows_of
 from tillbook.operators import cooccurrence, edits, ordered
 from tillbook.operators.as_of import as_of_day
 from tillbook.operators.centrality import basket_page_rank
 from tillbook.operators.components import connected_components
 from tillbook.operators.keys import key_counts, unused_ids
 from tillbook.operators.multisets import equal_multisets
-from tillbook.session import summary_frame
+from tillbook.session import settings, summary_frame
 
 
 @pytest.fixture(autouse=True)
@@ -44,7 +44,7 @@ def test_scans_equal_plain_windows(spark, history):
     )
     window = Window.partitionBy("key").orderBy(F.desc("at"))
     plain = (F.sum("value"), F.max("value"), F.lag(F.struct("value")), F.lead(F.struct("at")))
-    assert not blocks.single_block
+    assert len(blocks.blocks.inputFiles()) > 1
     assert rows_of(scanned.rows) == rows_of(rows.select("*", *(f.over(window) for f in plain)))
 
 

@@ -8,9 +8,9 @@ from hypothesis import example, given
 from hypothesis import settings as search
 from hypothesis import strategies as st
 
-from tests.support import AS_IF_LARGE, files_in, rows_of, settings
+from tests.support import AS_IF_LARGE, files_in, rows_of
 from tillbook import Store
-from tillbook.session import summary_frame
+from tillbook.session import settings, summary_frame
 from tillbook.sources.csv_files import export_csv, read_csv_export
 from tillbook.sources.keyed_table import REMOVED, KeyedTable
 from tillbook.sources.scratch import materialize, scratch_folder

@@ -6,6 +6,8 @@ grows with the logarithm of the longest chain. Links always point from a `child`
 components leave the loop, so a few long chains do not keep the whole graph in motion.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,10 @@ def connected_components(links: DataFrame, chunk_size: int = LINKS_PER_CHUNK) ->
     )
     stars = []
     while True:
-        links = materialize(_shortcut_in_tasks(links, chunk_size), "links")
+        # Thinning out the links that meet in one task only saves passes.
+        dealt = links.hint("rebalance", "child")
+        thinned = dealt.mapInArrow(link_reducer(chunk_size), "child bigint, parent bigint")
+        links = materialize(thinned, "links")
         unfinished, found = materialize_measured(
             _unfinished_parents(links), "unfinished", parents=F.count("*")
         )
@@ -78,11 +83,11 @@ def _unfinished_parents(links: DataFrame) -> DataFrame:
     return their_parents.union(tangled).distinct()
 
 
-def _shortcut_in_tasks(links: DataFrame, chunk_size: int) -> DataFrame:
-    """Replace the links that meet in one task by stars that connect the same nodes.
+def link_reducer(chunk_size: int = LINKS_PER_CHUNK) -> Callable[[Iterable], Iterator]:
+    """A function for tasks, from Arrow batches of links to stars that connect the same nodes.
 
-    This only saves passes. The helpers are nested, so that they travel with the task and
-    executors need not have this package installed.
+    The helpers are nested, so that they travel with the task and executors need not have this
+    package installed.
     """
 
     def as_stars(batches):
@@ -113,4 +118,4 @@ def _shortcut_in_tasks(links: DataFrame, chunk_size: int) -> DataFrame:
         if chunk:
             yield as_stars(chunk)
 
-    return links.hint("rebalance", "child").mapInArrow(in_chunks, "child bigint, parent bigint")
+    return in_chunks

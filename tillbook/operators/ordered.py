@@ -54,7 +54,6 @@ class Ordered:
 
     blocks: DataFrame
     keys: Sequence[str]
-    single_block: bool
 
     @property
     def rows(self) -> DataFrame:
@@ -69,8 +68,6 @@ class Ordered:
         """Add one column per scan."""
         inside = Window.partitionBy(*self.keys, BLOCK).orderBy(ROW)
         local = self.blocks.withColumns({name: scan.inside(inside) for name, scan in scans.items()})
-        if self.single_block:
-            return replace(self, blocks=local)
         # Only the first and the last group of a block reach into another: two rows per block.
         carried = F.broadcast(self._carried(scans).alias("carried"))
         joined = local.alias("local").join(
@@ -101,7 +98,17 @@ def in_order(rows: DataFrame, order: Sequence[Column | str], keys: Sequence[str]
     """
     places = {BLOCK: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
     blocks = materialize(rows.orderBy(*keys, *order).withColumns(places), "ordered")
-    return Ordered(blocks, keys, single_block=len(blocks.inputFiles()) <= 1)
+    return Ordered(blocks, keys)
+
+
+def numbered(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add each row's number in `order`, from 1. Unlike a scan, this shuffles the rows only once."""
+    blocks = in_order(rows, order).blocks
+    sizes = blocks.groupBy(BLOCK).agg(F.count("*").alias("size"), F.max(ROW).alias("last"))
+    shift = F.sum("size").over(Window.orderBy(BLOCK)) - F.col("last")
+    # One row per block, and so at most one per shuffle partition.
+    shifts = F.broadcast(sizes.select(BLOCK, shift.alias(name)))
+    return blocks.join(shifts, BLOCK).withColumn(name, F.col(name) + F.col(ROW)).drop(BLOCK, ROW)
 
 
 def collapse_runs(rows: DataFrame, key: str, order: Sequence[str], value: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 A fingerprint is cut into three segments, each read as a 23-bit word. The code is perfect: every
 word lies within three bits of exactly one codeword, and within four bits of at most five more.
-Flipping one bit of a word therefore leads to one of its nearby codewords. It also changes the
-parity, so it is enough that words of odd parity name all their nearby codewords, and the others
-only their own. See Berkovich and El-Qawasmeh, "Reversing the Error-Correction Scheme for a
-Fault-Tolerant Indexing" (2000).
+Two words that differ in one bit therefore each have the other's own codeword among their nearby
+ones. So it is enough that a word names its own, and the nearby ones before it in a fixed order.
+See Berkovich and El-Qawasmeh, "Reversing the Error-Correction Scheme for a Fault-Tolerant
+Indexing" (2000).
 
 Three errors in three segments leave two cases, with one kind of key for each:
 
 - One segment has none, and another at most one: 21 exact bits and a 12-bit codeword index.
-- Each segment has one: three codeword indices.
+- Each segment has one: three codeword indices, and which segments agree in parity, since all
+  three parities change.
 
-That makes about 50 keys per fingerprint. Two unrelated ones share a key once in 50 million times.
+That makes about 50 keys per fingerprint. Two unrelated ones share a key once in 15 million times.
 """
 
 from itertools import combinations, permutations
@@ -25,7 +26,7 @@ WORD_BITS, INDEX_BITS, CHECK_BITS = 23, 12, 11
 GENERATOR = 0b110001110101
 # The lowest bit and the width of each segment.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
-TABLE_SHIFT = 3 * INDEX_BITS
+TABLE_SHIFT = 3 * INDEX_BITS + 2
 
 
 def syndromes(words: np.ndarray) -> np.ndarray:
@@ -56,8 +57,9 @@ ERROR_PATTERNS = _error_patterns()
 def nearby_indices(words: np.ndarray) -> np.ndarray:
     """Per word, the indices of the codewords that it names, filled up to six with negatives."""
     indices = (words[:, None] ^ ERROR_PATTERNS[syndromes(words)]) >> CHECK_BITS
-    indices[np.bitwise_count(words) % 2 == 0, 1:] = -1
-    return indices
+    # Short segments favour small indices already, so the order is a scrambled one.
+    places = indices * 2533 % (1 << INDEX_BITS)
+    return np.where(places <= places[:, :1], indices, -1)
 
 
 def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +67,8 @@ def fuzzy_keys(fingerprints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     segments = [fingerprints >> lowest & (1 << width) - 1 for lowest, width in SEGMENTS]
     nearby = [nearby_indices(segment) for segment in segments]
     tables = [(segments[exact], [nearby[fuzzy]]) for exact, fuzzy in permutations(range(3), 2)]
-    tables.append((np.zeros_like(fingerprints), nearby))
+    unlike = [np.bitwise_count(segments[0] ^ other).astype(np.int64) % 2 for other in segments[1:]]
+    tables.append((2 * unlike[0] + unlike[1], nearby))
 
     all_owners, all_keys = [], []
     for table, (keys, fuzzy_parts) in enumerate(tables):

@@ -11,6 +11,7 @@ LETTERS_AND_DIGITS = string.ascii_letters + string.digits
 BASE64 = LETTERS_AND_DIGITS + "+/"
 URL_SAFE = LETTERS_AND_DIGITS + "_-"
 HEX = string.digits + "abcdef"
+WORD_ENDS = ("", "", ",", ".")
 
 # Places for a value that is a secret only because of the words around it.
 PASSWORD_PLACES = (
@@ -52,6 +53,7 @@ HARMLESS = (
     "~=~#",
     "https://www.example.com/~/~-~/####",
     "/usr/lib/~#/~_~/~.py",
+    "/~/~/~/~#/~",
     "~^^^(~_~_~)",
     "^^^#",
     "~~~~",
@@ -94,7 +96,7 @@ def _word(random: Random) -> str:
 
 def _prose(random: Random) -> str:
     parts = (
-        _harmless(random) if random.random() < 0.1 else _word(random) + random.choice("  ,.").strip()
+        _harmless(random) if random.random() < 0.1 else _word(random) + random.choice(WORD_ENDS)
         for _ in range(random.choice((0, 1, 4, 12, 40)))
     )
     return random.choice((str.capitalize, str.capitalize, str.title, str.upper))(" ".join(parts))

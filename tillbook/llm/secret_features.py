@@ -96,7 +96,8 @@ def token_features(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
 def _shapes(vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
     data, offsets = laid_end_to_end(vocabulary)
     kinds, starts = BYTE_KINDS.take(data), offsets[:-1]
-    plain = kinds & (LOWER | UPPER | DIGIT | JOINER)
+    # Joiners count as lower case, so that paths and names in snake case look as calm as words.
+    plain = kinds & (UPPER | DIGIT)
     differs = plain != np.roll(plain, 1)
     differs[starts] = False
     changes = np.add.reduceat(differs, starts, dtype=np.int32)

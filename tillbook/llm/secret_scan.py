@@ -93,7 +93,9 @@ def scan_secrets(documents: DataFrame, tagger: Field) -> DataFrame:
     return with_computed(documents, SPANS, lambda batch: [_all_spans(batch["text"], tagger)])
 
 
-def redact_secrets(documents: DataFrame, tagger: Field, placeholder: str = PLACEHOLDER) -> DataFrame:
+def redact_secrets(
+    documents: DataFrame, tagger: Field, placeholder: str = PLACEHOLDER
+) -> DataFrame:
     """Replace what `scan_secrets` finds in each `text`, and add `n_secrets`.
 
     Overlapping spans count as one secret. All else stays as it is, and a null text stays null.

@@ -139,7 +139,7 @@ def _count_ngrams(batches):
 def _word_likelihoods(
     texts: pa.Array, log_probabilities: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per component, the relative likelihood of each word with a letter; and such words per text."""
+    """Per component, the relative likelihood of each word with a letter; and those per text."""
     words = tokens_of(texts)
     buckets, bounds = _ngram_buckets(words.vocabulary)
     unknown = np.full(BUCKETS, -np.log(BUCKETS), np.float32)

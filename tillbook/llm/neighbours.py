@@ -39,8 +39,9 @@ def nearest_neighbours(
     Both tables have `vec_id` and `embedding`; other columns are ignored. A true neighbour is missed
     with a probability of at most `miss_rate`, and more `projections` leave fewer vectors to verify.
     A query gets `k` rows unless it has fewer candidates, which are the vectors of its length with
-    another id. Ties go to the smaller `vec_id`. Vectors that are null, empty or zero, or have a null
-    or non-finite component or no id, take no part. Of rows that share an id, the smallest stands.
+    another id. Ties go to the smaller `vec_id`. Vectors that are null, empty or zero, or have a
+    null or non-finite component or no id, take no part. Of rows that share an id, the smallest
+    vector stands.
     """
     has_direction = F.exists("embedding", lambda x: x != 0)
     usable = (finite_vectors(rows).where(has_direction) for rows in (embeddings, queries))

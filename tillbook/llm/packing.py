@@ -153,7 +153,7 @@ def plan_packs(histogram: Mapping[int, int], max_length: int) -> Counter[tuple[i
 
 
 def _slots(plan: Mapping[tuple[int, ...], int]) -> Iterator[tuple[int, ...]]:
-    """One `SLOT` per pattern and length in it, with the ranks, by length, of the pieces it takes."""
+    """One `SLOT` per pattern and length in it, with the ranks by length of the pieces it takes."""
     slots, first_sequence = [], 0
     for pattern, count in sorted(plan.items(), reverse=True):
         for length, per_sequence in Counter(pattern).items():

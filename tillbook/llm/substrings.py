@@ -297,6 +297,7 @@ def _cut_out(texts: pa.Array, spans: pa.ListArray) -> tuple:
     cuts, places = places_in(cut_sizes)
     before = np.searchsorted(removed, words.bounds)
     kept = cut_at(
-        np.delete(data, words.starts[removed][cuts] + places), offsets - bounds_of(cut_sizes)[before]
+        np.delete(data, words.starts[removed][cuts] + places),
+        offsets - bounds_of(cut_sizes)[before],
     )
     return pc.if_else(texts.is_valid(), kept, None), words.counts, np.diff(before)

@@ -66,7 +66,7 @@ def best_matches(
         for length, asked in _by_length(block).items():
             if length in matrices:
                 found.extend(_search(*matrices[length], *asked, build_index, k))
-        return pa.table(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)))))
+        return pa.table([*map(np.concatenate, zip(*found))], ["query_id", "vec_id", "score"])
 
     tiles = _dealt(vectors, ("shard", shards), ("block", blocks)).cogroup(
         _dealt(queries, ("block", blocks), ("shard", shards))

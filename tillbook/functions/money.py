@@ -4,10 +4,10 @@ Results are decimals, but Spark multiplies and sums wide decimals about five tim
 bigints. So work that is done for every order line uses whole cents, and only totals become
 decimals.
 
-An *amount* is quantity times price in cents. One garbage line, with the largest quantity at the
-largest price, would overflow a bigint, so an amount is a pair of bigints that stands for
-`millions * 1,000,000 + units`. Build it with `line_amount`, add it up with `subtotal` and finish
-with `total`.
+An *amount* is quantity times price in cents. That takes up to 71 bits, so an amount is kept as four
+digits of 19 bits, each in a bigint. Digits are summed apart, without carrying, and have room for
+10^13 lines of any quantity and price. Build an amount with `line_amount`, add it up with `subtotal`
+and finish with `total`.
 """
 
 from decimal import Decimal
@@ -19,7 +19,8 @@ from pyspark.sql.types import DecimalType
 PRICE = "decimal(12,2)"
 MONEY = "decimal(28,2)"
 CENT = Decimal("0.01")
-MILLION = 1_000_000
+DIGIT_BITS = 19
+DIGITS = ("d0", "d1", "d2", "d3")
 
 
 def to_cents(name: str) -> Column:
@@ -49,26 +50,34 @@ def priced(table: DataFrame) -> DataFrame:
 
 def line_amount() -> Column:
     """The amount of a `priced` order line. Sums skip it if quantity or price is null."""
-    return F.expr(
-        f"""struct(quantity * (price_cents DIV {MILLION}) AS millions,
-                   quantity * (price_cents % {MILLION}) AS units)"""
+    mask = (1 << DIGIT_BITS) - 1
+    low = f"quantity * (price_cents & {mask})"
+    high = f"quantity * (price_cents >> {DIGIT_BITS}) + ({low} >> {DIGIT_BITS})"
+    digits = (
+        f"{low} & {mask}",
+        f"{high} & {mask}",
+        f"{high} >> {DIGIT_BITS} & {mask}",
+        f"{high} >> {2 * DIGIT_BITS}",
     )
+    return F.struct(*(F.expr(digit).alias(name) for name, digit in zip(DIGITS, digits)))
 
 
 def subtotal(amount: Column | str) -> Column:
     """Aggregate amounts into an amount that can be added up further."""
-    millions, units = _summed_parts(amount)
-    return F.struct(millions.alias("millions"), units.alias("units"))
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return F.struct(*(F.sum(amount[digit]).alias(digit) for digit in DIGITS))
 
 
 def total(amount: Column | str) -> Column:
     """Aggregate amounts into `MONEY`; null over nothing."""
-    return _as_money(*_summed_parts(amount))
+    return worth(subtotal(amount))
 
 
-def worth(amount: str) -> Column:
+def worth(amount: Column | str) -> Column:
     """One amount as `MONEY`."""
-    return _as_money(F.col(amount)["millions"], F.col(amount)["units"])
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    values = [amount[digit] * (CENT * 2 ** (DIGIT_BITS * at)) for at, digit in enumerate(DIGITS)]
+    return sum(values[1:], values[0]).cast(MONEY)
 
 
 def or_zero(money: Column | str) -> Column:
@@ -80,12 +89,3 @@ def with_doubles(result: DataFrame) -> DataFrame:
     """A finished result with its decimals as doubles, for tools that expect plain numbers."""
     decimals = [field.name for field in result.schema if isinstance(field.dataType, DecimalType)]
     return result.withColumns({name: F.col(name).cast("double") for name in decimals})
-
-
-def _summed_parts(amount: Column | str) -> tuple[Column, Column]:
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.sum(amount["millions"]), F.sum(amount["units"])
-
-
-def _as_money(millions: Column, units: Column) -> Column:
-    return (millions * (MILLION * CENT) + units * CENT).cast(MONEY)

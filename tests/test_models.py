@@ -226,7 +226,7 @@ def test_forecasts_beat_repeating_the_last_month(spark, medium_tables, store):
     found = checked_forecasts(spark, medium_tables, store)
     actual, baseline, forecast = np.array([row[2:] for row in found]).T
     errors = [np.abs(guess - actual).sum() for guess in (forecast, baseline)]
-    assert errors[0] < errors[1] and list(quality(store).values()) == pytest.approx(errors)
+    assert errors[0] < errors[1] and list(quality(store).values()) == pytest.approx([*errors, 0])
 
 
 def test_forecasts_on_odd_tables(spark, odd_tables, store):
@@ -239,3 +239,16 @@ def test_later_sales_change_no_forecast(shop, store):
         return rows_of(found.drop("actual"))
 
     assert forecasts(shop.orders.where(PAST)) == forecasts(shop.orders)
+
+
+def test_a_closed_month_costs_only_its_own_season(spark, store):
+    takings = {"2024-08": 10, "2024-09": 10, "2024-10": 20, "2024-12": 40, "2025-09": 60}
+    shop = make_shop(
+        spark,
+        products=[(1, "Pen", "office", 1.0)],
+        orders=[(n, 1, f"{month}-15", "Completed") for n, month in enumerate(takings)],
+        lines=[(n, n, 1, units, 1.0) for n, units in enumerate(takings.values())],
+    )
+    found = forecast_category_revenue(store, shop.products, shop.orders, shop.lines)
+    assert [row[-1] for row in rows_of(found)] == [20, 10, 40]
+    assert quality(store)["months_without_season"] == 1

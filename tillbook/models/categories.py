@@ -10,37 +10,42 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.text import match_key
 from tillbook.models.training import PREDICTIONS, report_quality
-from tillbook.operators.joins import attach
+from tillbook.operators.joins import attach, stack
 from tillbook.operators.ranking import first_per_group, top_per_group
 from tillbook.sources.store import Store
 
 WORD = r"[\p{L}\p{N}]+"
 
-# Every name has this clue, which points to the most common category of all.
-ANY_NAME = ""
-
 # Imagined counterexamples, which keep a clue that was seen once from looking certain.
 DOUBT = 2
 
+RULE = ("predicted_category", "votes", "all_votes")
+
 
 def predict_categories(products: DataFrame) -> DataFrame:
     """Each named product's normalized `category`, and the one predicted from the others."""
-    clues = _clues(products)
-    counts = (
-        clues.dropna(subset="category")
-        .groupBy("clue", F.col("category").alias("predicted_category"))
-        .agg(F.count("*").alias("votes"))
-    )
-    # Without a product's own vote, only the runner-up can overtake the leader.
-    leaders = top_per_group(counts, ["clue"], [F.desc("votes"), "predicted_category"], 2)
-    rules = leaders.join(counts.groupBy("clue").agg(F.sum("votes").alias("all_votes")), "clue")
+    named = products.select(
+        "product_id",
+        match_key("product_name").alias("name"),
+        match_key("category").alias("category"),
+    ).dropna(subset="name")
+    clues = _clues(named)
+    by_clue = attach(clues, _rules(clues), ["clue"])
+    # One more rule fits every name, and points to the most common category of all. As a scalar,
+    # it reaches the products without a join on one key.
+    overall = _rules(named.withColumn("clue", F.lit(""))).agg(F.collect_list(F.struct(*RULE)))
+    by_default = named.withColumn("rules", overall.scalar()).select("*", F.inline_outer("rules"))
+
     votes = F.expr("votes - int(category <=> predicted_category)")
     reliability = votes / (F.expr("all_votes - int(category IS NOT NULL)") + DOUBT)
-    guesses = attach(clues, rules, ["clue"], "left").select(
-        "product_id",
-        "category",
-        F.when(votes > 0, F.col("predicted_category")).alias("predicted_category"),
-        reliability.alias("reliability"),
+    guesses = stack(
+        fired.select(
+            "product_id",
+            "category",
+            F.when(votes > 0, F.col("predicted_category")).alias("predicted_category"),
+            reliability.alias("reliability"),
+        )
+        for fired in (by_clue, by_default)
     )
     best = first_per_group(guesses, ["product_id"], [F.desc("reliability"), "predicted_category"])
     return best.drop("reliability")
@@ -48,7 +53,7 @@ def predict_categories(products: DataFrame) -> DataFrame:
 
 def learn_categories(store: Store, products: DataFrame) -> DataFrame:
     """Store `predict_categories` with its accuracy on the labelled products, and return it."""
-    with store.publish(keep_tables=False) as draft:
+    with store.publish() as draft:
         draft.replace(PREDICTIONS, predict_categories(products))
         labelled = draft.read(PREDICTIONS).dropna(subset="category")
         quality = labelled.selectExpr(
@@ -58,13 +63,22 @@ def learn_categories(store: Store, products: DataFrame) -> DataFrame:
     return draft.read(PREDICTIONS)
 
 
-def _clues(products: DataFrame) -> DataFrame:
+def _clues(named: DataFrame) -> DataFrame:
     word_pairs = F.expr("transform(words, (word, i) -> word || ' ' || get(words, i + 1))")
-    clues = F.array_distinct(F.concat("words", word_pairs, F.lit([ANY_NAME])))
+    clues = F.array_distinct(F.concat("words", word_pairs))
     return (
-        products.withColumns({"name": match_key("product_name"), "category": match_key("category")})
-        .dropna(subset="name")
-        .withColumn("words", F.regexp_extract_all("name", F.lit(WORD), 0))
+        named.withColumn("words", F.regexp_extract_all("name", F.lit(WORD), 0))
         .select("product_id", "category", F.explode(clues).alias("clue"))
         .dropna(subset="clue")
     )
+
+
+def _rules(clues: DataFrame) -> DataFrame:
+    """Each clue's two leading categories: without its own vote, a product can see no other lead."""
+    counts = (
+        clues.dropna(subset="category")
+        .groupBy("clue", F.col("category").alias("predicted_category"))
+        .agg(F.count("*").alias("votes"))
+    )
+    leaders = top_per_group(counts, ["clue"], [F.desc("votes"), "predicted_category"], 2)
+    return leaders.join(counts.groupBy("clue").agg(F.sum("votes").alias("all_votes")), "clue")

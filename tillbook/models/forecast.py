@@ -33,7 +33,8 @@ def forecast_category_revenue(
     """Forecast the quarter after `cutoff`, which should be the last day of a month.
 
     Next to each `forecast` stand the `actual` revenue and, as `baseline`, that of the last known
-    month. The store gets the result, with the summed absolute errors of both.
+    month. The store gets the result, with the summed absolute errors of both and the number of
+    months that were forecast without a season, for lack of sales a year earlier.
     """
     categories = products.select("product_id", normalized("category").alias("category")).dropna()
     series = materialize(
@@ -43,8 +44,10 @@ def forecast_category_revenue(
         .agg(total("amount").alias("revenue")),
         "series",
     )
+    history = series.where("ahead <= 0")
+    factors = _seasonal_factors(history)
     compared = (
-        _forecasts(series.where("ahead <= 0"))
+        _forecasts(history, [factor or 1.0 for factor in factors])
         .join(series, ["category", "ahead"], "left")
         .select(
             "category",
@@ -54,17 +57,18 @@ def forecast_category_revenue(
             "forecast",
         )
     )
-    with store.publish(keep_tables=False) as draft:
+    with store.publish() as draft:
         draft.replace(PREDICTIONS, compared)
         errors = draft.read(PREDICTIONS).selectExpr(
             "sum(abs(forecast - actual)) AS forecast_error",
             "double(sum(abs(baseline - actual))) AS baseline_error",
         )
-        report_quality(draft, errors.first().asDict())
+        unseasoned = {"months_without_season": factors.count(None)}
+        report_quality(draft, errors.first().asDict() | unseasoned)
     return draft.read(PREDICTIONS)
 
 
-def _forecasts(history: DataFrame) -> DataFrame:
+def _forecasts(history: DataFrame, factors: list[float]) -> DataFrame:
     """`history` has each category's `revenue` by months `ahead`, the last known one being 0."""
     ahead, revenue = F.col("ahead"), F.col("revenue")
     level = F.sum(F.when(ahead > -LEVEL_MONTHS, revenue)).cast("double") / LEVEL_MONTHS
@@ -74,19 +78,23 @@ def _forecasts(history: DataFrame) -> DataFrame:
             or_zero(F.sum(F.when(ahead == 0, revenue))).alias("baseline"),
             F.greatest(level, F.lit(0.0)).alias("level"),
         )
-        .select("*", F.posexplode(F.lit(_seasonal_factors(history))).alias("index", "factor"))
+        .select("*", F.posexplode(F.lit(factors)).alias("index", "factor"))
         .selectExpr("category", "index + 1 AS ahead", "baseline", "level * factor AS forecast")
     )
 
 
-def _seasonal_factors(history: DataFrame) -> list[float]:
-    """One factor per coming month; all 1 unless the shop was trading throughout a year ago."""
+def _seasonal_factors(history: DataFrame) -> list[float | None]:
+    """One factor per coming month, or None where a year earlier gives no measure.
+
+    Months without revenue are taken as closed, and do not count towards the level.
+    """
     level_months = range(1 - YEAR - LEVEL_MONTHS, 1 - YEAR)
     coming_months = range(1 - YEAR, 1 - YEAR + HELD_OUT_MONTHS)
     needed = [*level_months, *coming_months]
     totals = history.where(F.col("ahead").isin(needed)).groupBy("ahead").agg(F.sum("revenue"))
-    revenue = dict(totals.collect())
-    if any(revenue.get(month, 0) <= 0 for month in needed):
-        return [1.0] * HELD_OUT_MONTHS
-    level = sum(revenue[month] for month in level_months) / LEVEL_MONTHS
-    return [float(revenue[month] / level) for month in coming_months]
+    revenue = {month: amount for month, amount in totals.collect() if amount > 0}
+    level = [revenue[month] for month in level_months if month in revenue]
+    return [
+        float(revenue[month] * len(level) / sum(level)) if level and month in revenue else None
+        for month in coming_months
+    ]

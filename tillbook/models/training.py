@@ -25,9 +25,6 @@ QUALITY = "quality"
 
 HELD_OUT_MONTHS = 3
 
-# Features are logarithms, so this tells apart values that differ by about a fifth.
-GRID_STEP = 0.2
-
 
 def months_after(day: date, months: int) -> date:
     """The day so many months later, or earlier if negative. A month's end stays a month's end."""
@@ -66,7 +63,7 @@ def train_and_test(
     The store gets the model, those predictions, and their quality against the 0 or 1 in `label`.
     """
     model = _fit_logistic(training, features, label)
-    with store.publish(keep_tables=False) as draft:
+    with store.publish() as draft:
         save_model(draft, model)
         draft.notes["features"] = list(features)
         draft.replace(PREDICTIONS, held_out.withColumn("probability", probability(model, features)))
@@ -82,20 +79,14 @@ def probability(model: LogisticRegressionModel, features: Sequence[str]) -> Colu
 
 
 def _fit_logistic(rows: DataFrame, features: Sequence[str], label: str) -> LogisticRegressionModel:
-    """Fit on the weighted means of a fine grid's cells, so only one pass reads every example."""
+    """Fit on every row. They are written out first, since the optimizer makes many passes."""
     names = [f"feature_{number}" for number in range(len(features))]
-    cells = (
-        rows.selectExpr(*features, label)
-        .toDF(*names, "label")
-        .groupBy("label", *(F.rint(F.col(name) / GRID_STEP) for name in names))
-        .agg(*(F.avg(name).alias(name) for name in names), F.count("*").alias("weight"))
-        .select(*names, "label", "weight")
-    )
+    stored = materialize(rows.selectExpr(*features, label).toDF(*names, "label"), "examples")
+    examples = stored.select(feature_vector(names), "label", F.lit(1.0))
     # A faint example of each outcome makes the model answer 0.5 if there is no history.
     prior = rows.sparkSession.range(2, numPartitions=1).select(
         feature_vector(["0"] * len(features)), "id", F.lit(0.01)
     )
-    examples = materialize(cells, "cells").select(feature_vector(names), "label", "weight")
     learner = LogisticRegression(family="binomial", weightCol="weight", regParam=1e-3, tol=1e-4)
     return learner.fit(examples.union(prior).toDF("features", "label", "weight"))
 

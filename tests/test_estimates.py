@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.awkward_shop import awkward_rows
 from tests.support import duckdb_over, rows_of, write_shop
+from tillbook import open_shop
 from tillbook.analytics import estimates, queries
 from tillbook.definitions import with_common_tables
 
@@ -114,3 +115,12 @@ def test_copurchase_rank(spark, folder):
     assert [row[:2] for row in found] == sorted(Counter(item for item, _ in weights).items())
     scores = brute_force.page_rank(weights) if weights else {}
     assert {item: score for item, _, score in found} == pytest.approx(scores, rel=1e-3)
+
+
+def test_category_overlap_is_the_same_in_small_blocks(spark, small_tables):
+    shop = open_shop(spark, small_tables)
+    whole, in_blocks = (
+        rows_of(estimates.category_overlap(shop.products, shop.orders, shop.lines, size))
+        for size in (1000, 4)
+    )
+    assert in_blocks == whole and len(whole) > 20

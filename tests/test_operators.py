@@ -14,6 +14,7 @@ from tillbook.operators import cooccurrence, edits, ordered
 from tillbook.operators.as_of import as_of_day
 from tillbook.operators.centrality import basket_page_rank
 from tillbook.operators.components import connected_components
+from tillbook.operators.joins import covering_ranges, stack
 from tillbook.operators.keys import key_counts, unused_ids
 from tillbook.operators.multisets import equal_multisets
 from tillbook.session import settings, summary_frame
@@ -180,7 +181,25 @@ def test_one_huge_basket_is_never_expanded(spark):
     assert rows_of(cooccurrence.partner_counts(both).drop("item").distinct()) == [(299_999,)]
 
 
-def test_page_rank_is_within_its_tolerance_for_every_item(spark, members):
+def test_huge_baskets_with_the_same_items_are_never_expanded(spark):
+    spans = {0: (0, 50_000), 1: (0, 50_000), 2: (40_000, 70_000)}
+    huge = (spark.range(*spans[n]).selectExpr(f"{n}L AS basket", "id AS item") for n in spans)
+    small = summary_frame(spark, [(8, 0), (8, 69_999), (9, 1), (9, 2)], "basket long, item long")
+    baskets = cooccurrence.split_baskets(stack([*huge, small]))
+    counts = cooccurrence.partner_counts(baskets).groupBy("partner_count").count()
+    assert dict(counts.collect()) == {
+        49_999: 39_999,
+        50_000: 1,
+        69_999: 10_000,
+        29_999: 19_999,
+        30_000: 1,
+    }
+    assert basket_page_rank(baskets).agg(F.sum("score")).first()[0] == pytest.approx(1, rel=1e-3)
+
+
+@pytest.mark.parametrize("degree_per_slice", [10**6, 30])
+def test_every_page_rank_is_within_its_tolerance(spark, members, monkeypatch, degree_per_slice):
+    monkeypatch.setattr("tillbook.operators.centrality.DEGREE_PER_SLICE", degree_per_slice)
     scores = dict(basket_page_rank(as_baskets(spark, members)).collect())
     expected = brute_force.page_rank(brute_force.shared_baskets(members))
     assert scores == pytest.approx(expected, rel=1e-3)
@@ -207,3 +226,24 @@ def test_unused_ids_are_unused_and_fit(spark, ids):
     spare = unused_ids(summary_frame(spark, zip(ids), "id long"), "id", 1000)
     assert len(spare) == 1000 and not any(taken in spare for taken in ids)
     assert -(2**63) <= spare[0] and spare[-1] < 2**63
+
+
+def test_rows_are_numbered_across_blocks(spark):
+    rows = spark.range(0, 1000, 1, 4).selectExpr("id", "if(id % 3 = 0, 0, id % 7) AS key")
+    with settings(spark, AS_IF_LARGE):
+        found = ordered.numbered(rows, ["key", "id"], "number").orderBy("key", "id").collect()
+    assert [row.number for row in found] == list(range(1, 1001))
+
+
+@pytest.mark.parametrize(
+    "keys",
+    [[], [None], [-(2**63), None, 3, 2**63 - 1], range(0, 10**6, 997), range(0, 10**6, 8000)],
+)
+def test_covering_ranges_hold_every_key(spark, keys):
+    rows = summary_frame(spark, zip(keys), "id long")
+    assert rows.where(covering_ranges(rows, "id")).count() == len(keys)
+
+
+def test_stray_keys_do_not_widen_covering_ranges(spark):
+    rows = summary_frame(spark, zip([*range(90_000, 91_000), 5, 40_000, 2**62]), "id long")
+    assert spark.range(100_000).where(covering_ranges(rows, "id")).count() == 1002

@@ -12,7 +12,8 @@ from tillbook.functions.money import worth
 from tillbook.functions.text import match_key
 from tillbook.operators.joins import stack
 from tillbook.operators.keys import heavy_keys
-from tillbook.operators.ordered import in_order, running_sum
+from tillbook.operators.ordered import numbered
+from tillbook.sources.scratch import materialize
 
 # 2^14 hashes: at most 256 KB a sketch, with a standard error of 0.8%.
 THETA_LOG_SIZE = 14
@@ -87,11 +88,13 @@ def dominant_ids(orders: DataFrame, lines: DataFrame, min_share: float = HEAVY_S
     )
 
 
-def category_overlap(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
+def category_overlap(
+    products: DataFrame, orders: DataFrame, lines: DataFrame, sketches_per_block: int = 128
+) -> DataFrame:
     """For each pair of normalized categories, the buyers of either and of both.
 
-    Only one sketch per category is paired up. Categories are numbered, and each looks up those
-    before it by number, which spreads the pairs over all tasks.
+    Only one sketch per category is paired up. The sketches are packed into blocks, and each block
+    meets itself and those before it, so a sketch travels once per block and not once per pair.
     """
     sketches = (
         sales.bought(lines)
@@ -102,16 +105,20 @@ def category_overlap(products: DataFrame, orders: DataFrame, lines: DataFrame) -
         .agg(F.hll_sketch_agg("customer_id", HLL_LOG_SIZE).alias("sketch"))
         .withColumn("buyers", F.hll_sketch_estimate("sketch"))
     )
-    numbered = in_order(sketches, ["category"]).scan(number=running_sum(F.lit(1))).rows
-    first = numbered.toDF("category_a", "sketch_a", "buyers_a", "number")
-    second = (
-        numbered.toDF("category_b", "sketch_b", "buyers_b", "number")
-        .where("number > 1")
-        .withColumn("number", F.expr("explode(sequence(1, number - 1))"))
+    blocks = materialize(
+        numbered(sketches, ["category"], "number")
+        .groupBy(F.expr(f"(number - 1) div {sketches_per_block}").alias("block"))
+        .agg(F.collect_list(F.struct("category", "sketch", "buyers")).alias("members")),
+        "sketches",
     )
+    meetings = blocks.selectExpr("block AS later", "explode(sequence(0, block)) AS earlier")
     shared = F.expr("least(either_buyers, greatest(0, buyers_a + buyers_b - either_buyers))")
     return (
-        first.join(second.hint("merge"), "number")
+        meetings.join(blocks.toDF("earlier", "ones").hint("merge"), "earlier")
+        .join(blocks.toDF("later", "others").hint("merge"), "later")
+        .selectExpr("inline(ones) AS (category_a, sketch_a, buyers_a)", "others")
+        .selectExpr("*", "inline(others) AS (category_b, sketch_b, buyers_b)")
+        .where("category_a < category_b")
         .withColumn("either_buyers", F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")))
         .select("category_a", "category_b", "either_buyers", shared.alias("shared_buyers"))
     )

@@ -9,6 +9,9 @@ which is symmetric and positive definite. Conjugate gradients solve it in about
 that power iteration takes. Vectors are DataFrames; only dot products are collected.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,9 @@ from tillbook.sources.scratch import materialize, materialize_measured
 
 MAX_PASSES = 200
 
+# An item of a greater degree has its links cut into slices, which different tasks hold.
+DEGREE_PER_SLICE = 1_000_000
+
 
 def basket_page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
     """The `score` of each `item` that shares a basket.
@@ -34,11 +40,28 @@ def basket_page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float =
     restart = (1 - damping) / count
     guess = items.withColumn("x", restart / F.col("degree") + damping / degrees)
     residual = restart + damping * F.col("inflow") - F.expr("degree * x")
-    start = _with_inflow(baskets, guess, "x").withColumn("residual", residual).drop("inflow")
-    solved = _conjugate_gradients(baskets, materialize(start, "scores"), damping, tolerance)
+    links = _placed_links(baskets, items).persist()
+    try:
+        with_inflow = partial(_with_inflow, links, baskets.bulk)
+        start = with_inflow(guess, "x").withColumn("residual", residual).drop("inflow")
+        solved = _conjugate_gradients(with_inflow, materialize(start, "scores"), damping, tolerance)
+    finally:
+        links.unpersist()
     return solved.selectExpr("item", "degree * x + residual AS score")
 
 
+def _placed_links(baskets: Baskets, items: DataFrame) -> DataFrame:
+    """The links, partitioned and sorted as every pass joins them, so that only scores move."""
+    tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        both_ways(baskets.pairs)
+        .join(items, "item")
+        .selectExpr("item", "pmod(xxhash64(partner), slices) AS slice", "partner", "baskets")
+        .repartition(tasks, "item", "slice")
+        .sortWithinPartitions("item", "slice")
+    )
+
+
 def _degrees(baskets: Baskets) -> DataFrame:
     return (
         both_ways(baskets.pairs)
@@ -47,19 +70,21 @@ def _degrees(baskets: Baskets) -> DataFrame:
         .groupBy("item")
         .agg(F.sum("degree").alias("degree"), F.sum("in_bulk").alias("bulk_baskets"))
         .where("degree > 0")
+        .withColumn("slices", F.ceil(F.col("degree") / DEGREE_PER_SLICE))
     )
 
 
-def _with_inflow(baskets: Baskets, items: DataFrame, vector: str) -> DataFrame:
+def _with_inflow(links: DataFrame, bulk: DataFrame, items: DataFrame, vector: str) -> DataFrame:
     """Add `inflow`, the weighted sum of `vector` over each item's partners.
 
     A bulk basket is not expanded to pairs. Its items draw on its total, less their own part.
     """
-    values = items.selectExpr("item", f"{vector} AS value")
-    along_links = both_ways(baskets.pairs).join(values, "item")
-    pools = baskets.bulk.join(values, "item").groupBy("basket").agg(F.sum("value").alias("inflow"))
+    values = items.selectExpr("item", "slices", f"{vector} AS value")
+    per_slice = values.withColumn("slice", F.expr("explode(sequence(0, slices - 1))"))
+    along_links = links.join(per_slice, ["item", "slice"])
+    pools = bulk.join(values, "item").groupBy("basket").agg(F.sum("value").alias("inflow"))
     inflow = (
-        attach(baskets.bulk, pools, ["basket"])
+        attach(bulk, pools, ["basket"])
         .select("item", "inflow")
         .union(along_links.selectExpr("partner", "baskets * value"))
         .groupBy("item")
@@ -70,7 +95,7 @@ def _with_inflow(baskets: Baskets, items: DataFrame, vector: str) -> DataFrame:
 
 
 def _conjugate_gradients(
-    baskets: Baskets, state: DataFrame, damping: float, tolerance: float
+    with_inflow: Callable, state: DataFrame, damping: float, tolerance: float
 ) -> DataFrame:
     """Improve `x` until its `residual` is small enough, preconditioning with the degrees."""
     state = state.withColumn("direction", F.expr("residual / degree"))
@@ -84,7 +109,7 @@ def _conjugate_gradients(
     for _ in range(MAX_PASSES):
         if _is_accurate(state, damping, tolerance):
             return state
-        state = _with_inflow(baskets, state, "direction").withColumn("image", image).drop("inflow")
+        state = with_inflow(state, "direction").withColumn("image", image).drop("inflow")
         state, dot = materialize_measured(state, "scores", **products)
         step = dot["residual"] / dot["curvature"]
         momentum = 1 + (step**2 * dot["image"] - 2 * step * dot["mixed"]) / dot["residual"]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import attach
+from tillbook.operators.multisets import equal_multisets
 from tillbook.operators.ranking import top_per_group
 from tillbook.sources.scratch import materialize, materialize_all
 
@@ -86,24 +87,56 @@ def frequent_pairs(baskets: Baskets, min_baskets: int) -> DataFrame:
 def partner_counts(baskets: Baskets) -> DataFrame:
     """Each `item` that shares a basket, with its exact number of distinct partners.
 
-    The partners in an item's largest bulk basket are known from that basket's size.
+    Items that lie in exactly the same bulk baskets have the same partners there, so one of them
+    stands for the whole `group`. The partners in a group's largest basket are known from that
+    basket's size, and only its other baskets are matched up, group by group.
     """
-    aside = _largest_baskets(baskets.bulk, 1)
-    listed = baskets.bulk.join(aside, ["basket", "item"], "left_anti")
-    in_bulk = _partners(listed, baskets.bulk, baskets.tile_size)
-    elsewhere = both_ways(baskets.pairs).drop("baskets").union(in_bulk).distinct()
-    further = attach(elsewhere, aside, ["item"], "left").join(
-        baskets.bulk.selectExpr("basket", "item AS partner"), ["basket", "partner"], "left_anti"
+    groups = _groups(baskets.bulk)
+    sizes = groups.groupBy(F.col("group").alias("partner")).agg(F.count("*").alias("partners"))
+    bulk = attach(baskets.bulk, groups.where("item = group"), ["item"], "left_semi")
+    bulk = materialize(bulk, "bulk")
+    aside = _largest_baskets(bulk, 1)
+
+    def beyond_largest(pairs: DataFrame) -> DataFrame:
+        return attach(pairs, aside, ["item"], "left").join(
+            bulk.selectExpr("basket", "item AS partner"), ["basket", "partner"], "left_anti"
+        )
+
+    listed = bulk.join(aside, ["basket", "item"], "left_anti")
+    further = beyond_largest(_partners(listed, bulk, baskets.tile_size).distinct())
+    further = materialize(further.select("item", "partner"), "partners")
+    in_bulk = (
+        aside.selectExpr("item AS group", "size - 1 AS partners")
+        .union(attach(further, sizes, ["partner"]).select("item", "partners"))
+        .groupBy("group")
+        .agg(F.sum("partners").alias("partners"))
+    )
+
+    # A pair of an ordinary basket counts unless the groups of its items share a bulk basket.
+    pairs = baskets.pairs.selectExpr("item AS one", "partner AS other")
+    pairs = pairs.join(groups.toDF("one", "item"), "one", "left")
+    pairs = pairs.join(groups.toDF("other", "partner"), "other", "left")
+    pairs = pairs.withColumns(
+        {"item": F.coalesce("item", "one"), "partner": F.coalesce("partner", "other")}
     )
+    only_ordinary = beyond_largest(pairs).join(further, ["item", "partner"], "left_anti")
     return (
-        aside.selectExpr("item", "size - 1 AS partners")
-        .union(further.selectExpr("item", "1"))
+        attach(groups, in_bulk, ["group"])
+        .select("item", "partners")
+        .union(only_ordinary.selectExpr("explode(array(one, other))", "1"))
         .groupBy("item")
         .agg(F.sum("partners").alias("partner_count"))
         .where("partner_count > 0")
     )
 
 
+def _groups(bulk: DataFrame) -> DataFrame:
+    """Each `item` of a bulk basket, and as its `group` the smallest in just the same ones."""
+    copies = equal_multisets(bulk, "item", ["basket"]).selectExpr("owner AS item", "original")
+    items = bulk.select("item").distinct().join(copies, "item", "left")
+    return materialize(items.selectExpr("item", "coalesce(original, item) AS group"), "groups")
+
+
 def _partners(askers: DataFrame, bulk: DataFrame, tile_size: int) -> DataFrame:
     """One row of `item` and `partner` for each of the `askers` and other member of its basket."""
     tiles = f"ceil(size / {tile_size})"

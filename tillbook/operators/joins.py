@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_RANGES = 128
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -47,6 +49,28 @@ def near(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return rows.where(F.col(key).between(lowest, highest))
 
 
+def covering_ranges(rows: DataFrame, key: str) -> Column:
+    """A condition on an integer `key` that all these rows meet, and few others.
+
+    Unlike `near`, it has up to `MAX_RANGES` ranges, so one stray key costs only the Parquet pages
+    around it. The ranges are cells of the finest grid on which the keys fill no more than that.
+    """
+    value = F.col(key).cast("bigint")
+    shifts = range(0, 64, 4)
+    filled = rows.agg(*(F.approx_count_distinct(F.shiftright(value, bits)) for bits in shifts))
+    shift = next(bits for bits, cells in zip(shifts, filled.first()) if cells <= MAX_RANGES)
+    cells = rows.groupBy(F.shiftright(value, shift)).agg(F.min(key), F.max(key)).collect()
+
+    ranges = []
+    for cell, lowest, highest in sorted(row for row in cells if row[0] is not None):
+        if ranges and ranges[-1][1] >> shift == cell - 1:
+            lowest = ranges.pop()[0]
+        ranges.append((lowest, highest))
+    conditions = [f"`{key}` BETWEEN {lowest} AND {highest}" for lowest, highest in ranges]
+    conditions += [f"`{key}` IS NULL" for row in cells if row[0] is None]
+    return F.expr(" OR ".join(conditions) or "false")
+
+
 def mark_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataFrame:
     """Add `flag`: whether the row's `key` is the primary key of a row of `parent`."""
     known = parent.select(key, F.lit(True).alias(flag))

@@ -43,7 +43,8 @@ def revenue_bridge(orders: DataFrame, lines: DataFrame, until: date = CLOSING_DA
 
     For a product sold in both months, the `volume_effect` is its change in units at the earlier
     mean price, to the cent, and the `price_effect` is the rest. Products sold in only one make up
-    the `range_effect`. The three add up to the change.
+    the `range_effect`, as do lines without a product id, which cannot be compared with any others.
+    The three add up to the change.
     """
     # A product's month counts once as itself, and once as what the next month is compared with.
     sides = """stack(2, month, units, revenue, NULL, NULL,
@@ -58,7 +59,7 @@ def revenue_bridge(orders: DataFrame, lines: DataFrame, until: date = CLOSING_DA
         .groupBy("product_id", "month")
         .agg(*(F.sum(name).alias(name) for name in measures))
     )
-    more_units = F.col("units") - F.col("units_before")
+    more_units = F.when(F.isnotnull("product_id"), F.col("units") - F.col("units_before"))
     change = or_zero("revenue") - or_zero("revenue_before")
     volume = _at_mean_price(more_units, or_zero("revenue_before"), F.col("units_before"))
     effects = {

@@ -1,26 +1,28 @@
-"""The analyses with their default settings, over a folder of tables, with money as doubles."""
+"""The analyses, over a folder of tables, with money as doubles."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillbook.analytics import baskets, customers, estimates, loyalty, products, revenue
-from tillbook.conventions import PERIOD_END, PERIOD_START
+from tillbook.conventions import CLOSING_DAY, PERIOD_END, PERIOD_START
 from tillbook.functions.money import with_doubles
 from tillbook.sources.scratch import output_store
 from tillbook.sources.shop import open_shop
 
 
-def monthly_revenue_growth(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_revenue_growth(
+    spark: SparkSession, folder: str, until: date = CLOSING_DAY
+) -> DataFrame:
     """Completed revenue per month, and its growth over the month before."""
     shop = open_shop(spark, folder)
-    return with_doubles(revenue.monthly_revenue_growth(shop.orders, shop.lines))
+    return with_doubles(revenue.monthly_revenue_growth(shop.orders, shop.lines, until))
 
 
-def daily_revenue_trend(spark: SparkSession, folder: str) -> DataFrame:
+def daily_revenue_trend(spark: SparkSession, folder: str, until: date = CLOSING_DAY) -> DataFrame:
     """Revenue on every day, with a weekly mean, the month to date and last year's figure."""
     shop = open_shop(spark, folder)
-    return with_doubles(revenue.daily_revenue_trend(shop.orders, shop.lines))
+    return with_doubles(revenue.daily_revenue_trend(shop.orders, shop.lines, until))
 
 
 def category_pareto(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,16 +31,19 @@ def category_pareto(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(revenue.category_pareto(shop.products, shop.orders, shop.lines))
 
 
-def top_products_by_category(spark: SparkSession, folder: str) -> DataFrame:
+def top_products_by_category(
+    spark: SparkSession, folder: str, top: int = 3, until: date = CLOSING_DAY
+) -> DataFrame:
     """Each category's three best sellers, month by month."""
     shop = open_shop(spark, folder)
-    return with_doubles(revenue.top_products_by_category(shop.products, shop.orders, shop.lines))
+    best = revenue.top_products_by_category(shop.products, shop.orders, shop.lines, top, until)
+    return with_doubles(best)
 
 
-def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+def revenue_bridge(spark: SparkSession, folder: str, until: date = CLOSING_DAY) -> DataFrame:
     """Whether each month's growth came from more units, higher prices or other products."""
     shop = open_shop(spark, folder)
-    return with_doubles(products.revenue_bridge(shop.orders, shop.lines))
+    return with_doubles(products.revenue_bridge(shop.orders, shop.lines, until))
 
 
 def idle_products(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,10 +52,10 @@ def idle_products(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(products.idle_products(shop.products, shop.orders, shop.lines))
 
 
-def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+def top_customers(spark: SparkSession, folder: str, top: int = 10) -> DataFrame:
     """The ten most valuable customers."""
     shop = open_shop(spark, folder)
-    return with_doubles(customers.top_customers(shop.customers, shop.orders, shop.lines))
+    return with_doubles(customers.top_customers(shop.customers, shop.orders, shop.lines, top))
 
 
 def customer_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,33 +79,41 @@ def customer_rfm_scores(spark: SparkSession, folder: str) -> DataFrame:
     return with_doubles(customers.customer_rfm_scores(shop.customers, shop.orders, shop.lines))
 
 
-def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, folder: str, max_months: int = 6) -> DataFrame:
     """How much of each signup cohort buys in its first seven months."""
     shop = open_shop(spark, folder)
-    return with_doubles(loyalty.cohort_retention(shop.customers, shop.orders))
+    return with_doubles(loyalty.cohort_retention(shop.customers, shop.orders, max_months))
 
 
-def cohort_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+def cohort_lifetime_value(spark: SparkSession, folder: str, until: date = CLOSING_DAY) -> DataFrame:
     """What a registration of each signup cohort has brought in, month after month."""
     shop = open_shop(spark, folder)
-    return with_doubles(loyalty.cohort_lifetime_value(shop.customers, shop.orders, shop.lines))
+    values = loyalty.cohort_lifetime_value(shop.customers, shop.orders, shop.lines, until)
+    return with_doubles(values)
 
 
-def customer_lifecycle_monthly(spark: SparkSession, folder: str) -> DataFrame:
+def customer_lifecycle_monthly(
+    spark: SparkSession, folder: str, until: date = CLOSING_DAY
+) -> DataFrame:
     """How many buyers each month won, kept, won back and lost."""
     shop = open_shop(spark, folder)
-    return loyalty.customer_lifecycle_monthly(shop.customers, shop.orders)
+    return loyalty.customer_lifecycle_monthly(shop.customers, shop.orders, until)
 
 
-def repeat_purchase_gaps(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_purchase_gaps(
+    spark: SparkSession, folder: str, min_gaps: int = 3, regulars: int = 15
+) -> DataFrame:
     """The fifteen regulars who come back soonest."""
-    return with_doubles(loyalty.repeat_purchase_gaps(open_shop(spark, folder).orders))
+    orders = open_shop(spark, folder).orders
+    return with_doubles(loyalty.repeat_purchase_gaps(orders, min_gaps, regulars))
 
 
-def purchase_gap_distribution(spark: SparkSession, folder: str) -> DataFrame:
+def purchase_gap_distribution(
+    spark: SparkSession, folder: str, until: date = CLOSING_DAY
+) -> DataFrame:
     """The typical and the long wait between two purchases, per month."""
     shop = open_shop(spark, folder)
-    return loyalty.purchase_gap_distribution(shop.customers, shop.orders)
+    return loyalty.purchase_gap_distribution(shop.customers, shop.orders, until)
 
 
 def basket_product_pairs(spark: SparkSession, folder: str) -> DataFrame:

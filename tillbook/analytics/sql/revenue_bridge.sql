@@ -9,7 +9,7 @@ WITH takings AS (
            * ((2 * abs((this.units - earlier.units) * earlier.cents) + earlier.units)
               // (2 * earlier.units)) AS volume
     FROM takings this
-    FULL JOIN takings earlier ON this.product_id IS NOT DISTINCT FROM earlier.product_id
+    FULL JOIN takings earlier ON this.product_id = earlier.product_id
                              AND this.first_day = earlier.first_day + INTERVAL 1 MONTH
 )
 SELECT strftime(first_day, '%Y-%m') AS month, sum(cents_before) / 100 AS revenue_before,

@@ -21,7 +21,8 @@ def duplicate_products(products: DataFrame) -> DataFrame:
 def catalogue_drift(products: DataFrame, price_log: DataFrame) -> DataFrame:
     """The products whose catalogue price is missing or is not the one that was logged last.
 
-    Either the log has missed a change, or it holds the price that repairs the catalogue.
+    Either the log has missed a change, or it holds the price that repairs the catalogue. A product
+    without a usable log entry is listed only if it has no price either.
     """
     newest_first = [F.desc("changed_at"), F.desc("price_change_id")]
     logged = first_per_group(usable_entries(price_log), ["product_id"], newest_first).selectExpr(
@@ -29,6 +30,6 @@ def catalogue_drift(products: DataFrame, price_log: DataFrame) -> DataFrame:
     )
     return (
         products.selectExpr("product_id", "unit_price AS catalogue_price")
-        .join(logged, "product_id")
-        .where("NOT catalogue_price <=> logged_price")
+        .join(logged, "product_id", "left")
+        .where("catalogue_price IS NULL OR catalogue_price != logged_price")
     )

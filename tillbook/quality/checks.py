@@ -1,9 +1,9 @@
 """Kinds of checks, for any table. Results start with `check_name` and `severity`."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,13 +15,16 @@ from tillbook.operators.joins import attach, stack
 # Ids are sorted and joined in ranges of this many consecutive values.
 IDS_PER_RANGE = 2**14
 
+Severity = Literal["LOW", "MEDIUM", "HIGH", "CRITICAL"]
+SEVERITIES = get_args(Severity)
+
 
 @dataclass(frozen=True)
 class Check:
     """The name and severity that a check's findings carry."""
 
     name: str
-    severity: Literal["LOW", "MEDIUM", "HIGH", "CRITICAL"]
+    severity: Severity
 
     @property
     def labels(self) -> tuple[Column, Column]:
@@ -40,21 +43,26 @@ def duplicate_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return attach(rows, repeated_keys(rows, keys), keys)
 
 
-def later_copies(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
-    """The rows that repeat the keys of one with a smaller id; `original_id` is the smallest."""
+def group_members(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """`duplicate_rows`, and as `original_id` the smallest id of the group, however large it is."""
     repeated = (
         rows.groupBy(*keys)
         .agg(F.min(row_id).alias("original_id"), F.count("*").alias("duplicate_count"))
         .where("duplicate_count > 1")
     )
-    return attach(rows, repeated, keys).where(F.col(row_id) > F.col("original_id"))
+    return attach(rows, repeated, keys)
+
+
+def later_copies(rows: DataFrame, keys: Sequence[str], row_id: str) -> DataFrame:
+    """The `group_members` that repeat the keys of a row with a smaller id."""
+    return group_members(rows, keys, row_id).where(F.col(row_id) > F.col("original_id"))
 
 
 def duplicate_groups(rows: DataFrame, keys: Sequence[str], row_id: str, check: Check) -> DataFrame:
     """One finding per group of duplicates, listing all its integer ids in rising order.
 
     A large group's ids are sorted and joined range by range in many tasks, and only the finished
-    pieces meet. Still the list is one value, which Spark limits to 2 GB; `duplicate_rows` gives
+    pieces meet. Still the list is one value, which Spark limits to 2 GB; `group_members` gives
     the same findings without a limit.
     """
     group = [*keys, "duplicate_count"]
@@ -158,18 +166,10 @@ def future_dated(
     return rows.where(is_after(day, as_of)).select(*check.labels, row_id, day)
 
 
-def scorecard(findings: Mapping[str, DataFrame]) -> DataFrame:
-    """One `count` per `issue`, in the given order.
-
-    Findings that have `affected_rows` count for that many, and others for one each.
-    """
-
-    def score(issue: str, rows: DataFrame) -> DataFrame:
-        count = F.sum("affected_rows") if "affected_rows" in rows.columns else F.count("*")
-        return rows.agg(F.lit(issue).alias("issue"), F.coalesce(count, F.lit(0)).alias("count"))
-
-    place = F.array_position(F.lit(list(findings)), F.col("issue"))
-    return stack(score(issue, rows) for issue, rows in findings.items()).orderBy(place)
+def scorecard(totals: Iterable[DataFrame], issues: Sequence[str]) -> DataFrame:
+    """One `count` per `issue`, in the given order, from single rows with a column per issue."""
+    counts = stack(row.unpivot([], None, "issue", "count") for row in totals)
+    return counts.fillna(0).orderBy(F.array_position(F.lit(list(issues)), F.col("issue")))
 
 
 def _counted(rows: DataFrame, rules: Mapping[Check, Column]) -> DataFrame:

@@ -11,6 +11,20 @@ from tillbook.sources.schemas import CUSTOMERS, LINES, ORDERS, PRODUCTS
 from tillbook.sources.shop import Shop
 from tillbook.sources.store import Store
 
+# The checks that single rows can fail.
+CHECKS = (
+    standard.DUPLICATE_CUSTOMER,
+    standard.MISSING_EMAIL,
+    standard.MISSING_CITY,
+    standard.ORPHANED_ORDER,
+    standard.ORPHANED_LINE,
+    standard.NEGATIVE_PRICE,
+    standard.NULL_PRICE,
+    standard.NEGATIVE_QUANTITY,
+    standard.PRICE_MISMATCH,
+    standard.FUTURE_ORDER,
+)
+
 
 def line_findings(products: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per line and check that it fails. The lines may be a stream."""

@@ -48,9 +48,12 @@ def duplicate_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(lines: DataFrame) -> DataFrame:
-    """The lines that repeat an earlier one of their order exactly, as a double scan would."""
+    """The lines that repeat an earlier one of their order exactly, as a double scan would.
+
+    A missing product, quantity or price equals another missing one.
+    """
     scan = ["order_id", "product_id", "quantity", "price_cents"]
-    return checks.later_copies(lines.dropna(subset=scan), scan, "order_item_id").selectExpr(
+    return checks.later_copies(lines.dropna(subset="order_id"), scan, "order_item_id").selectExpr(
         "order_item_id", "original_id", "order_id", "quantity * unit_price AS line_total"
     )
 

@@ -31,6 +31,11 @@ def dq_duplicate_customers(spark: SparkSession, folder: str) -> DataFrame:
     return standard.duplicate_customers(open_shop(spark, folder).customers)
 
 
+def duplicate_customer_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Every registration in a group of duplicates, with the group's size and first id."""
+    return standard.duplicate_members(open_shop(spark, folder).customers)
+
+
 def dq_missing_values(spark: SparkSession, folder: str) -> DataFrame:
     """How many customers lack an email or a city."""
     return with_doubles(standard.missing_values(open_shop(spark, folder).customers))

@@ -3,5 +3,5 @@ SELECT order_item_id,
            AS original_id,
        order_id, amount::DOUBLE AS line_total
 FROM lines
-WHERE order_id IS NOT NULL AND product_id IS NOT NULL AND amount IS NOT NULL
+WHERE order_id IS NOT NULL
 QUALIFY original_id < order_item_id

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillbook.functions.money import from_cents
 from tillbook.functions.text import normalized
-from tillbook.operators.joins import stack
+from tillbook.operators.joins import mark_known, stack
 from tillbook.quality import checks
 from tillbook.quality.checks import Check
 
@@ -25,6 +25,16 @@ NEGATIVE_QUANTITY = Check("DQ5_NEGATIVE_QUANTITY", "HIGH")
 PRICE_MISMATCH = Check("DQ6_PRICE_MISMATCH", "MEDIUM")
 FUTURE_ORDER = Check("DQ7_FUTURE_DATED_ORDER", "HIGH")
 
+# The labels of the published scorecard, in its order.
+DUPLICATES = "Duplicate customers"
+NO_EMAIL = "Missing emails"
+NO_CUSTOMER = "Orphaned order->customer"
+NO_PRODUCT = "Orphaned item->product"
+BAD_PRICE = "Negative prices"
+BAD_QUANTITY = "Negative quantities"
+IN_FUTURE = "Future-dated orders"
+ISSUES = (DUPLICATES, NO_EMAIL, NO_CUSTOMER, NO_PRODUCT, BAD_PRICE, BAD_QUANTITY, IN_FUTURE)
+
 # A price that is one cent off is taken for rounding.
 PRICE_TOLERANCE_CENTS = 1
 
@@ -75,6 +85,13 @@ def duplicate_customers(customers: DataFrame) -> DataFrame:
     )
 
 
+def duplicate_members(customers: DataFrame) -> DataFrame:
+    """The groups of `duplicate_customers` with a row per registration, which holds at any size."""
+    return checks.group_members(identities(customers), IDENTITY, "customer_id").select(
+        *DUPLICATE_CUSTOMER.labels, "customer_id", *IDENTITY, "original_id", "duplicate_count"
+    )
+
+
 def missing_values(customers: DataFrame) -> DataFrame:
     """How many customers have no email, and how many no city. Empty text is not missing."""
     return checks.missing_values(customers, {"email": MISSING_EMAIL, "city": MISSING_CITY})
@@ -156,16 +173,28 @@ def scorecard(
     lines: DataFrame,
     as_of: date | None = None,
 ) -> DataFrame:
-    """The seven headline counts. Duplicates are counted as groups, everything else as rows."""
-    # The labels are those of the published scorecard.
-    return checks.scorecard(
-        {
-            "Duplicate customers": checks.repeated_keys(identities(customers), IDENTITY),
-            "Missing emails": customers.where(F.isnull("email")),
-            "Orphaned order->customer": orphaned_orders(customers, orders),
-            "Orphaned item->product": orphaned_lines(products, lines),
-            "Negative prices": products.where(product_rules()[NEGATIVE_PRICE]),
-            "Negative quantities": lines.where(quantity_rules()[NEGATIVE_QUANTITY]),
-            "Future-dated orders": future_orders(orders, as_of),
-        }
-    )
+    """The seven headline counts. Duplicates are counted as groups, everything else as rows.
+
+    Each table is aggregated once. Orders and lines meet their parents as one row per key.
+    """
+
+    def by_parent(rows: DataFrame, parent: DataFrame, key: str, fails: Column) -> DataFrame:
+        counted = rows.groupBy(key).agg(F.count("*").alias("rows"), F.count_if(fails).alias("bad"))
+        return mark_known(counted, parent, key, "known").selectExpr(
+            "sum(if(known, 0, rows))", "sum(bad)"
+        )
+
+    people = customers.withColumn("name_key", normalized("full_name")).groupBy(*IDENTITY).count()
+    totals = {
+        (DUPLICATES, NO_EMAIL): people.selectExpr(
+            "count_if(email IS NOT NULL AND count > 1)", "sum(if(email IS NULL, count, 0))"
+        ),
+        (NO_CUSTOMER, IN_FUTURE): by_parent(
+            orders, customers, "customer_id", checks.is_after("order_date", as_of)
+        ),
+        (NO_PRODUCT, BAD_QUANTITY): by_parent(
+            lines, products, "product_id", quantity_rules()[NEGATIVE_QUANTITY]
+        ),
+        (BAD_PRICE,): products.agg(F.count_if(product_rules()[NEGATIVE_PRICE])),
+    }
+    return checks.scorecard((row.toDF(*issues) for issues, row in totals.items()), ISSUES)

@@ -15,7 +15,7 @@ def sales_fact(spark: SparkSession, folder: str) -> DataFrame:
 def first_line_flag(spark: SparkSession, folder: str) -> DataFrame:
     """A marker on the first line of every order, also where customer or product is unknown."""
     lines = open_shop(spark, folder).lines.select("order_item_id", "order_id")
-    return fact.first_line_flag(lines.dropna(subset="order_id"))
+    return fact.first_line_flag(lines)
 
 
 def monthly_summary(spark: SparkSession, folder: str) -> DataFrame:

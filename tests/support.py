@@ -69,6 +69,18 @@ def executed_plan(frame) -> str:
     return frame._jdf.queryExecution().executedPlan().executedPlan().toString()
 
 
+def rows_read(spark, action) -> int:
+    """How many rows the stages that an action runs read from files and caches."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    action()
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def duckdb_over(folder):
     connection = duckdb.connect()
     for path in Path(folder).glob("*.parquet"):

@@ -1,6 +1,7 @@
 """What the jobs leave behind when they are repeated, stopped or given bad input."""
 
 from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,16 +9,17 @@ from pyspark.sql import functions as F
 from tests.awkward_shop import awkward_rows
 from tests.example_shop import ROWS
 from tests.support import assert_matches_definition, files_in, make_shop, rows_of, write_shop
-from tillbook import Store, open_shop
+from tillbook import open_shop
 from tillbook.catalog import named_queries
 from tillbook.ingest.bulk import BrokenKeyError
-from tillbook.plans import exports, queries, refresh, tuning
+from tillbook.plans import exports, queries, refresh, suites, tuning
 from tillbook.plans.exports import Query
 from tillbook.plans.load import load_tables
 from tillbook.plans.report import publish_report
 from tillbook.quality import standard
 from tillbook.sources.csv_files import export_csv
-from tillbook.sources.layouts import read_by_key
+from tillbook.sources.export_folder import ExportFolder
+from tillbook.sources.layouts import buckets_of, read_by_key
 from tillbook.sources.schemas import DATABASE, ORDERS
 
 
@@ -91,9 +93,63 @@ def test_a_suite_survives_failures_and_leaves_nothing_stale(spark, store):
         ("my_04", "numbers", "written", 4, 6),
     ]
     assert [bool(export.error) for export in done] == [False, True, True, False]
-    assert store.latest().names == ["my_04"] and exports.published_exports(store.latest()) == done
-    run_folder = store.latest().paths("my_04")[0].removesuffix("my_04")
-    assert {path.split("/")[-2] for path in files_in(run_folder)} == {"my_04"}
+    assert exports.published_exports(store.latest()) == done
+    current = [path for path in files_in(store.path) if ".csv" in path and "/_history/" not in path]
+    assert {tuple(path.split("/")[-3:-1]) for path in current} == {("exports", "my_04")}
+
+
+@pytest.mark.parametrize("loaded", [False, True], ids=["raw", "loaded"])
+def test_both_suites_and_the_report_can_share_the_folder_of_their_input(spark, tmp_path, loaded):
+    folder = write_shop(spark, tmp_path / "raw", **ROWS)
+    if loaded:
+        queries.load_shop_tables(spark, folder, folder := str(tmp_path / "loaded"))
+    first = queries.refresh_exports(spark, folder, out=folder)
+    queries.management_report_publish(spark, folder, out=folder)
+    exported = ExportFolder(spark, folder)
+    assert exported.names == [row.export_name for row in first.collect()] and first.count() == 13
+
+    analyses = files_in(exported.path("analytics_01"))
+    queries.quality_suite_export(spark, folder, out=folder, as_of=date.max)
+    assert len(exported.names) == 12 and "dq_07" not in exported.names
+    assert files_in(exported.path("analytics_01")) == analyses
+
+
+def test_a_second_refresh_of_the_exports_follows_its_settings(spark, example):
+    runs = {row[:2]: row[2:] for row in rows_of(queries.refresh_export_folder(spark, example))}
+    pairs = {name: (runs[1, name], runs[2, name]) for _, name in runs}
+    changed = {name: pair for name, pair in pairs.items() if pair[0] != pair[1]}
+    assert len(runs) == 26 and changed == {
+        "analytics_03": (("written", 3, 3), ("written", 4, 4)),
+        "analytics_05": (("written", 1, 67.7), ("empty", 0, 0)),
+        "dq_07": (("written", 1, 1), ("empty", 0, 0)),
+        "dq_08": (("written", 7, 9), ("written", 7, 8)),
+    }
+
+
+def test_an_export_replaces_the_earlier_one(spark, example, store, tmp_path):
+    queries.export_csv_round_trip(spark, example, store.path)
+    fewer = write_shop(spark, tmp_path / "fewer", **{**ROWS, "lines": ROWS["lines"][:2]})
+    queries.export_csv_round_trip(spark, fewer, store.path)
+    assert spark.read.csv(f"{store.path}/exports/order_lines", header=True).count() == 2
+
+
+def test_the_example_statements_end_in_every_way(spark, example):
+    found = rows_of(queries.custom_suite_export(spark, example))
+    assert [(*row[:4], bool(row[4])) for row in found] == [
+        ("custom_01", "status_counts", "written", 3, False),
+        ("custom_02", "broken", "failed", 0, True),
+        ("custom_03", "keyless_orders", "empty", 0, False),
+        ("custom_04", "negative_lines", "written", 1, False),
+    ]
+
+
+@pytest.mark.parametrize("orders", [[100], [100, 101, 102, 103, 105]], ids=["one_order", "spread"])
+def test_sentinel_quantities_overflow_no_export(spark, store, orders):
+    lines = [(n, orders[n % len(orders)], 10, 2**31 - 1, 9999.99) for n in range(10_000)]
+    suite = suites.analytics_suite(make_shop(spark, **{**ROWS, "lines": lines}))
+    assert {export.status for export in exports.run_suite(store, suite, "all")} == {"written"}
+    revenues = ExportFolder(spark, store.path).read("all_01").select("revenue").collect()
+    assert sum(Decimal(text) for (text,) in revenues) == 10_000 * (2**31 - 1) * Decimal("9999.99")
 
 
 def test_own_statements_run_in_turn_and_leave_the_callers_views_alone(spark, example):
@@ -125,8 +181,8 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, exampl
     with pytest.raises(refresh.StopRequested):
         refresh.refresh(spark, example, out, "parquet", date(2040, 1, 1), stop_at_second_check)
     after_stop = files_in(out)
-    assert any("dq_01" in path for path in after_stop)
-    assert Store(spark, f"{out}/{refresh.QUALITY}").latest().names == []
+    assert any("analytics_05" in path for path in after_stop)
+    assert not any("dq_01" in path for path in after_stop)
 
     outputs = refresh.refresh(spark, example, out)
     assert after_stop.items() <= files_in(out).items()
@@ -142,7 +198,8 @@ def test_a_stopped_refresh_resumes_without_redoing_finished_stages(spark, exampl
 def test_a_stage_with_a_failed_query_is_tried_again(spark, example, tmp_path, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(standard, "missing_values", lambda _: spark.table("lost_for_now"))
-        refresh.refresh(spark, example, str(tmp_path))
+        with pytest.raises(refresh.UnfinishedRefresh, match="dq_02"):
+            refresh.refresh(spark, example, str(tmp_path))
     outputs = refresh.refresh(spark, example, str(tmp_path))
     assert {row.stage for row in outputs if row.attempt == 2} == {refresh.QUALITY}
     assert (refresh.QUALITY, "dq_02", 2, 2) in outputs
@@ -174,3 +231,16 @@ def test_layouts_hold_every_row_and_set_hot_orders_apart(spark, store):
     bucketed, overflow = read_by_key(version, tuning.LINES_BY_ORDER).parts
     assert rows_of(bucketed.union(overflow)) == rows_of(shop.lines.drop("price_cents"))
     assert rows_of(overflow.select("order_id").distinct()) == [(None,), (9,)]
+
+
+def test_grown_lines_get_more_buckets_and_so_do_their_orders(spark, store, tmp_path, monkeypatch):
+    def buckets(**wishes):
+        names = tuning.ORDERS_BY_ID, tuning.LINES_BY_ORDER
+        version = tuning.arrange(open_shop(spark, raw), store, *names, **wishes)
+        return {buckets_of(version, name) for name in names}
+
+    monkeypatch.setattr("tillbook.sources.layouts.ROWS_PER_BUCKET", 10)
+    raw = write_shop(spark, tmp_path / "raw", **ROWS)
+    (few,) = buckets()
+    write_shop(spark, raw, **{**ROWS, "lines": [(n, n, 1, 1, 1.0) for n in range(few * 20)]})
+    assert buckets() == {2 * few} and buckets(buckets=3) == {3}

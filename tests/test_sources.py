@@ -7,12 +7,13 @@ import pytest
 from hypothesis import example, given
 from hypothesis import settings as search
 from hypothesis import strategies as st
+from pyspark.sql.types import StructType
 
 from tests.support import AS_IF_LARGE, files_in, rows_of
 from tillbook import Store
 from tillbook.session import settings, summary_frame
 from tillbook.sources.csv_files import export_csv, read_csv_export
-from tillbook.sources.keyed_table import REMOVED, KeyedTable
+from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.scratch import materialize, scratch_folder
 
 
@@ -74,22 +75,20 @@ def test_the_slower_of_two_writers_is_refused(spark, store):
 @pytest.mark.parametrize("name", ["../other", "", ".", "a/b", "*"])
 def test_a_name_cannot_reach_outside_the_runs_own_folder(store, name):
     with pytest.raises(ValueError), store.publish() as draft:
-        draft.withdraw(name)
+        draft.reserve(name, StructType())
 
 
-def test_keyed_updates_survive_compaction(spark, store):
-    table, expected = KeyedTable("prices", ("key",), max_parts=2), {}
-    updates = [({1: 1, 2: 2, None: 3}, []), ({1: 4}, [2]), ({2: 5}, [None, 8]), ({None: 6}, [1])]
-    for written, removed in updates:
+def test_the_newest_update_of_each_key_is_read_also_from_bundles(spark, store, monkeypatch):
+    monkeypatch.setattr("tillbook.sources.store.BUNDLE", 2)
+    table, expected = KeyedTable("prices", "key"), {}
+    for written in [{1: 1, 2: 2, None: 3}, {1: 4}, {2: 5}, {None: 6}]:
         with store.publish() as draft:
-            changes = [(*row, False) for row in written.items()] + [(k, 0, True) for k in removed]
-            rows = summary_frame(spark, changes, f"key int, value int, {REMOVED} boolean")
+            rows = summary_frame(spark, written.items(), "key int, value int")
             table.update(draft, rows)
-        expected = {key: value for key, value in (expected | written).items() if key not in removed}
+        expected |= written
         assert dict(table.read(store.latest()).collect()) == expected
-        assert len(store.latest().paths("prices")) <= 2
-    wanted = summary_frame(spark, zip([None, None, 1]), "key int")
-    assert rows_of(table.read_matching(store.latest(), wanted, like=rows)) == [(None, 6)]
+    wanted = summary_frame(spark, zip([None, None, 1, 9]), "key int")
+    assert rows_of(table.read_matching(store.latest(), wanted, like=rows)) == [(None, 6), (1, 4)]
 
 
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):

@@ -1,6 +1,7 @@
 """Streaming jobs after each delivery, and after a stop at the worst moments."""
 
 from datetime import date, datetime, timedelta
+from functools import partial
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -8,7 +9,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.example_shop import ROWS
-from tests.support import raw_frame, rows_of
+from tests.support import raw_frame, rows_of, rows_read
+from tillbook.session import settings
 from tillbook.sources.schemas import CUSTOMERS, LINES, ORDER_FEED, ORDERS
 from tillbook.sources.store import Draft
 from tillbook.streaming import queries, sales
@@ -66,7 +68,7 @@ def test_lines_wait_for_their_order_and_no_longer(deliver, store):
     assert deliver(job, LINES, early, never) == []
     assert [row[0] for row in deliver(job, ORDERS, ROWS["orders"][0])] == [1]
     assert [row[0] for row in deliver(job, LINES, late)] == [1, 2]
-    assert rows_of(store.read(sales.WAITING_LINES).select("order_item_id")) == [(3,)]
+    assert [row[0] for row in rows_of(sales.waiting_lines(store.latest(), sales.FACT))] == [3]
 
 
 def test_alerts_are_raised_once_across_restarts(deliver):
@@ -133,3 +135,50 @@ def test_two_jobs_in_one_folder_each_see_every_change(deliver):
     deliver(queries.stream_order_status_board, ORDER_FEED, change(1, 1, "Pending", at=0))
     overdue = deliver(queries.stream_pending_overdue, ORDER_FEED, change(2, 2, None, at=49))
     assert overdue == [(1, hour(0), None)]
+
+
+def test_lines_are_chased_until_their_order_comes(deliver):
+    job = queries.stream_orphan_lines
+    early, orderless = (1, 7, None, None, 0.125), (2, None, 3, 1, 1.0)
+    assert deliver(job, LINES, early, orderless) == [(1, 7, None, None, 0.13), orderless]
+    assert deliver(job, ORDERS, (7, None, "never", None)) == [orderless]
+    assert deliver(job, LINES, (3, 7, 3, 1, 1.0)) == [orderless]
+
+
+def test_a_backfilled_job_goes_live_with_its_state(spark, example, store, deliver):
+    jobs = (
+        partial(queries.stream_monthly_revenue, until=date(2023, 1, 31)),
+        queries.stream_duplicate_registrations,
+    )
+    assert [len(rows_of(job(spark, example, store.path))) for job in jobs] == [1, 1]
+    assert deliver(jobs[0], LINES, (11, 100, 10, 1, 5.0)) == [("2023-01", 3, 125.0)]
+    duplicates = deliver(jobs[1], CUSTOMERS, (5, "ann lee", "ann@example.com", None, None))
+    assert [row[:2] for row in duplicates] == [(2, 1), (5, 1)]
+
+
+@pytest.mark.parametrize(
+    "job, past, table",
+    [
+        (queries.stream_order_status_board, ORDER_FEED, ORDER_FEED),
+        (queries.stream_pending_overdue, ORDER_FEED, ORDER_FEED),
+        (queries.stream_orphan_lines, ORDERS, LINES),
+        (queries.stream_duplicate_registrations, CUSTOMERS, CUSTOMERS),
+    ],
+)
+def test_a_small_batch_with_a_very_late_row_reads_little(spark, deliver, job, past, table):
+    many = 100_000
+    makers = {
+        ORDER_FEED.name: lambda n, turn: change(turn * many + n, n, "Pending", at=100 * turn),
+        ORDERS.name: lambda n, turn: (n, 1, "2024-01-01", "Completed"),
+        LINES.name: lambda n, turn: (turn * many + n, n, 10, 1, 1.0),
+        CUSTOMERS.name: lambda n, turn: (turn * many + n, f"name {n // 2}", "", None, None),
+    }
+    with settings(spark, {"parquet.page.row.count.limit": "500"}):
+        deliver(job, past, *(makers[past.name](n, 0) for n in range(many)))
+        deliver(job, table, makers[table.name](many - 1, 1))
+
+    def measured(*arguments):
+        assert 0 < rows_read(spark, lambda: job(*arguments)) < many / 5
+        return spark.range(0)
+
+    deliver(measured, table, *(makers[table.name](n, 2) for n in (3, many - 2, many - 1)))

@@ -1,4 +1,10 @@
-"""The repairs, over a folder of tables. Without `out`, tables go to a scratch folder."""
+"""The repairs, over a folder of tables. Without `out`, tables go to a scratch folder.
+
+A repair stores only the tables that it changes. Its `out` is still a whole database to every other
+query, which finds the rest in the folder that was repaired.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,12 +13,13 @@ from tillbook.functions.money import with_doubles
 from tillbook.operators.joins import stack
 from tillbook.sources.schemas import CUSTOMERS, ORDERS
 from tillbook.sources.scratch import output_store
-from tillbook.sources.shop import open_shop
+from tillbook.sources.shop import RESTS_ON, Shop, open_shop
+from tillbook.sources.store import Draft, Store
 
 
 def standardize_spellings(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Rewrite every city and category in its most common spelling."""
-    return spellings.standardize_spellings(open_shop(spark, folder), output_store(spark, out))
+    return _repaired(spark, folder, out, spellings.standardize_spellings)
 
 
 def spelling_clusters(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,13 +42,12 @@ def merge_duplicate_customers(
     spark: SparkSession, folder: str, out: str | None = None
 ) -> DataFrame:
     """Fold exact duplicates into one customer each, with their orders and revenue."""
-    shop = open_shop(spark, folder)
-    return with_doubles(identity.merge_duplicate_customers(shop, output_store(spark, out)))
+    return with_doubles(_repaired(spark, folder, out, identity.merge_duplicate_customers))
 
 
 def quarantine_order_items(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Split the order lines into clean ones and rejected ones with their reasons."""
-    return quarantine.quarantine_lines(open_shop(spark, folder), output_store(spark, out))
+    return _repaired(spark, folder, out, quarantine.quarantine_lines)
 
 
 def recover_unreadable_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +57,13 @@ def recover_unreadable_dates(spark: SparkSession, folder: str) -> DataFrame:
         dates.recover_dates(shop.raw(table), table.key, column)
         for table, column in ((CUSTOMERS, "signup_date"), (ORDERS, "order_date"))
     )
+
+
+def _repaired(
+    spark: SparkSession, folder: str, out: str | None, repair: Callable[[Shop, Draft], DataFrame]
+) -> DataFrame:
+    source = Store(spark, folder).path
+    with output_store(spark, out).publish() as draft:
+        if draft.path != source:
+            draft.notes[RESTS_ON] = source
+        return repair(open_shop(spark, folder), draft)

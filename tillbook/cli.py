@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame
 
 from tillbook.catalog import named_queries
 from tillbook.plans.exports import FAILED
+from tillbook.plans.refresh import UnfinishedRefresh
+from tillbook.plans.repair import REPAIRS
+from tillbook.quality.checks import SEVERITIES
 from tillbook.session import build_session
 from tillbook.sources.csv_files import export_csv
 
@@ -24,6 +27,11 @@ OPTIONS = {
     "out": {"help": "folder to publish to; without it, outputs go to a scratch folder"},
     "file_format": {"choices": ["parquet", "orc", "csv", "json"], "help": "format of the input"},
     "as_of": {"type": date.fromisoformat, "default": None, "help": "day to take for today"},
+    "until": {"type": date.fromisoformat, "help": "last order day that counts"},
+    "top": {"type": int, "help": "number of top customers or products to list"},
+    "max_months": {"type": int, "help": "last month after signup to follow a cohort into"},
+    "min_gaps": {"type": int, "help": "fewest gaps between order days that make a regular"},
+    "regulars": {"type": int, "help": "number of regulars to list"},
     "start": {"type": date.fromisoformat, "help": "first day of the period"},
     "end": {"type": date.fromisoformat, "help": "last day of the period"},
     "seed": {"type": int, "help": "seed of the random draws"},
@@ -32,17 +40,25 @@ OPTIONS = {
     "prefix": {"help": "what the names of the exports start with"},
     "rules_file": {"type": Path, "help": "JSON file with a list of rules"},
     "inbox": {"help": "folder in which new files arrive; without it, the tables are replayed"},
+    "deliveries_folder": {"help": "folder of the waiting deliveries, if not the input folder"},
+    "report_folder": {"help": "folder to publish the report to, if not --out"},
+    "repairs": {"choices": list(REPAIRS), "nargs": "*", "help": "repairs to make, if not all"},
+    "blocking": {"choices": SEVERITIES, "nargs": "*", "help": "severities that block a release"},
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one query. The exit status is 1 if it reports a failed export."""
+    """Run one query. The exit status is 1 if an export failed or a release was refused."""
     given = vars(_parser().parse_args(arguments))
     query, folder, csv, show = (given.pop(name) for name in ("query", "folder", "csv", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    result = query(build_session(), folder, **given)
+    try:
+        result = query(build_session(), folder, **given)
+    except UnfinishedRefresh as unfinished:
+        logging.getLogger(__package__).error("%s", unfinished)
+        return 1
     if csv:
         export_csv(result, csv)
     else:
@@ -67,4 +83,6 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _has_failures(result: DataFrame) -> bool:
+    if "blocks_release" in result.columns:
+        return not result.where("blocks_release").isEmpty()
     return "export_name" in result.columns and not result.where(result.status == FAILED).isEmpty()

@@ -17,8 +17,8 @@ from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Draft, Store
 
 # Per month, the revenue and the number of orders with sales, as first stored and as restated.
-MONTHS = KeyedTable("restated_revenue", ("month",))
-APPLIED = KeyedTable("restated_changes", ("order_id",))
+MONTHS = KeyedTable("restated_revenue", "month")
+APPLIED = KeyedTable("restated_changes", "order_id")
 
 
 def restate_monthly_revenue(

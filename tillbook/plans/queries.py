@@ -8,14 +8,18 @@ from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillbook.conventions import CLOSING_DAY, PERIOD_END, PERIOD_START
 from tillbook.functions.money import with_doubles
-from tillbook.plans import exports, load, refresh, report, suites, tuning
-from tillbook.session import summary_frame
+from tillbook.operators.joins import stack
+from tillbook.plans import deliveries, exports, load, refresh, repair, report, suites, tuning
+from tillbook.session import concurrently, summary_frame
 from tillbook.sources.csv_files import export_csv
+from tillbook.sources.export_folder import ExportFolder
 from tillbook.sources.scratch import output_store, scratch_folder
 from tillbook.sources.shop import open_shop
+from tillbook.sources.store import Store
 
 # An example of a user's own suite, with a query for each way that one can end.
 EXAMPLE_STATEMENTS = (
@@ -25,6 +29,19 @@ EXAMPLE_STATEMENTS = (
     ("negative_lines", "SELECT * FROM shop_order_items WHERE quantity < 0"),
 )
 
+# Longer lists over a longer time, with no order counted as dated in the future.
+WIDER_SETTINGS = {
+    "until": date(2026, 12, 31),
+    "top": 25,
+    "max_months": 12,
+    "min_gaps": 5,
+    "regulars": 50,
+    "as_of": date.max,
+}
+
+# The last day of the month whose deliveries are waiting.
+DELIVERY_DAY = date(2026, 1, 31)
+
 
 def load_shop_tables(
     spark: SparkSession, folder: str, out: str | None = None, file_format: str = "parquet"
@@ -39,9 +56,19 @@ def load_shop_tables(
     )
 
 
-def analytics_suite_export(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+def analytics_suite_export(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    until: date = CLOSING_DAY,
+    top: int = 10,
+    max_months: int = 6,
+    min_gaps: int = 3,
+    regulars: int = 15,
+) -> DataFrame:
     """Export the five standard analyses as CSV."""
-    queries = suites.analytics_suite(open_shop(spark, folder))
+    shop = open_shop(spark, folder)
+    queries = suites.analytics_suite(shop, until, top, max_months, min_gaps, regulars)
     done = exports.run_suite(output_store(spark, out), queries, suites.ANALYTICS_PREFIX)
     return _manifest(spark, done).drop("error")
 
@@ -55,6 +82,44 @@ def quality_suite_export(
     return _manifest(spark, done).drop("error")
 
 
+def refresh_exports(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    until: date = CLOSING_DAY,
+    top: int = 10,
+    max_months: int = 6,
+    min_gaps: int = 3,
+    regulars: int = 15,
+    as_of: date | None = CLOSING_DAY,
+) -> DataFrame:
+    """Bring the exports of all analyses and checks in one folder up to date."""
+    shop, store = open_shop(spark, folder), output_store(spark, out)
+    analyses = suites.analytics_suite(shop, until, top, max_months, min_gaps, regulars)
+    checks = suites.quality_suite(shop, as_of)
+    done = [
+        *exports.run_suite(store, analyses, suites.ANALYTICS_PREFIX),
+        *exports.run_suite(store, checks, suites.QUALITY_PREFIX),
+    ]
+    controls = {query.name: query.control for query in (*analyses, *checks)}
+    exported = ExportFolder(spark, store.path)
+    found = concurrently(
+        spark, lambda export: exports.as_found(exported, export, controls[export.query_name]), done
+    )
+    return _manifest(spark, found)
+
+
+def refresh_export_folder(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Refresh one export folder with the standard settings, and then with `WIDER_SETTINGS`."""
+    out = out or scratch_folder(spark, "exports")
+    return stack(
+        refresh_exports(spark, folder, out, **settings)
+        .select(F.lit(number).alias("run_number"), "*")
+        .drop("query_name", "error")
+        for number, settings in enumerate([{}, WIDER_SETTINGS], start=1)
+    )
+
+
 def custom_suite_export(
     spark: SparkSession,
     folder: str,
@@ -75,9 +140,10 @@ def export_csv_round_trip(spark: SparkSession, folder: str, out: str | None = No
     described = shop.lines.join(texts, "product_id", "left").select(
         "order_item_id", "product_name", "category", "quantity", "unit_price"
     )
-    with output_store(spark, out).publish() as draft:
-        export_csv(described, draft.reserve("order_lines", described.schema))
-    return with_doubles(exports.read_export(draft, "order_lines"))
+    exported, name = ExportFolder(spark, out or scratch_folder(spark, "exports")), "order_lines"
+    with exported.replacing(lambda other: other == name) as staging:
+        export_csv(described, f"{staging.path}/{name}")
+    return with_doubles(exported.read(name, described.schema))
 
 
 def management_report_publish(
@@ -117,6 +183,46 @@ def full_refresh_restart(spark: SparkSession, folder: str, out: str | None = Non
     return full_refresh(spark, folder, out)
 
 
+def repair_shop_database(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    repairs: Sequence[str] = tuple(repair.REPAIRS),
+    as_of: date | None = CLOSING_DAY,
+) -> DataFrame:
+    """Store a repaired copy of the whole database with its report, and show what changed."""
+    shop, store = open_shop(spark, folder), output_store(spark, out)
+    return repair.repair_database(shop, store, repairs, as_of or date.today())
+
+
+def apply_shop_deliveries(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    deliveries_folder: str | None = None,
+    report_folder: str | None = None,
+) -> DataFrame:
+    """Apply all waiting deliveries to the database in `out`, and list the sales lines changed."""
+    store = deliveries.database_in(output_store(spark, out), open_shop(spark, folder))
+    waiting = open_shop(spark, deliveries_folder or folder)
+    reports = Store(spark, report_folder) if report_folder else store
+    return with_doubles(deliveries.apply_deliveries(store, waiting, reports))
+
+
+def gate_shop_deliveries(
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    deliveries_folder: str | None = None,
+    as_of: date | None = DELIVERY_DAY,
+    blocking: Sequence[str] = ("CRITICAL",),
+) -> DataFrame:
+    """Release the waiting deliveries into `out`, unless they add findings that block."""
+    store = deliveries.database_in(output_store(spark, out), open_shop(spark, folder))
+    waiting = open_shop(spark, deliveries_folder or folder)
+    return deliveries.gate_deliveries(store, waiting, as_of or date.today(), blocking)
+
+
 def layout_by_date(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Store the orders by month and status, and list what each holds."""
     shop, store = open_shop(spark, folder), output_store(spark, out)

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from tillbook.analytics.customers import top_customers
 from tillbook.analytics.loyalty import cohort_retention, repeat_purchase_gaps
 from tillbook.analytics.revenue import category_pareto, monthly_revenue_growth
+from tillbook.conventions import CLOSING_DAY
 from tillbook.plans.exports import Query
 from tillbook.quality import standard
 from tillbook.sources.schemas import DATABASE
@@ -18,18 +19,28 @@ ANALYTICS_PREFIX = "analytics"
 QUALITY_PREFIX = "dq"
 
 
-def analytics_suite(shop: Shop) -> list[Query]:
-    """The five standard analyses."""
+def analytics_suite(
+    shop: Shop,
+    until: date = CLOSING_DAY,
+    top: int = 10,
+    max_months: int = 6,
+    min_gaps: int = 3,
+    regulars: int = 15,
+) -> list[Query]:
+    """The five standard analyses.
+
+    The settings are the last day of the monthly revenue, the number of top customers, the last
+    month of a cohort, and the gaps that make a regular and how many of those are listed.
+    """
     customers, products, orders, lines = shop.database
-    return [
-        Query("monthly_revenue_growth", lambda: monthly_revenue_growth(orders, lines), "revenue"),
-        Query("top_customers", lambda: top_customers(customers, orders, lines), "lifetime_revenue"),
-        Query("cohort_retention", lambda: cohort_retention(customers, orders), "active_customers"),
-        Query("category_pareto", lambda: category_pareto(products, orders, lines), "revenue"),
-        Query(
-            "repeat_purchase_gaps", lambda: repeat_purchase_gaps(orders), "avg_days_between_orders"
-        ),
+    steps = [
+        (monthly_revenue_growth, [orders, lines, until], "revenue"),
+        (top_customers, [customers, orders, lines, top], "lifetime_revenue"),
+        (cohort_retention, [customers, orders, max_months], "active_customers"),
+        (category_pareto, [products, orders, lines], "revenue"),
+        (repeat_purchase_gaps, [orders, min_gaps, regulars], "avg_days_between_orders"),
     ]
+    return [Query(run.__name__, partial(run, *inputs), control) for run, inputs, control in steps]
 
 
 def quality_suite(shop: Shop, as_of: date | None = None) -> list[Query]:

@@ -1,6 +1,7 @@
 """Arranging the stored orders and lines for the queries that read them most."""
 
 import logging
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,10 +13,9 @@ from tillbook.conventions import PERIOD_END, PERIOD_START
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import or_zero, priced, worth
 from tillbook.operators.joins import attach
-from tillbook.session import concurrently, together
+from tillbook.session import concurrently
 from tillbook.sources import layouts
 from tillbook.sources.schemas import LINES, ORDERS
-from tillbook.sources.scratch import materialize
 from tillbook.sources.shop import Shop
 from tillbook.sources.store import Store, Version
 
@@ -26,30 +26,48 @@ ORDERS_BY_ID = "orders_by_id"
 LINES_BY_ORDER = "lines_by_order"
 
 
-def arrange(shop: Shop, store: Store, *names: str, buckets: int | None = None) -> Version:
-    """Build the named layouts, except those already built from the same input files."""
+def arrange(
+    shop: Shop,
+    store: Store,
+    *names: str,
+    buckets: int | None = None,
+    verify: Callable[[Version], None] = lambda built: None,
+) -> Version:
+    """Build the named layouts, except those already built from the same input files.
+
+    Unless `buckets` is given, their number grows with the lines. Layouts that are joined must have
+    equally many, so one that has another number is built again too. An error from `verify` keeps
+    what was built from being published.
+    """
     sources = {ORDERS_BY_DATE: ORDERS, ORDERS_BY_ID: ORDERS, LINES_BY_ORDER: LINES}
     tables = {name: shop.typed(sources[name]).select(*sources[name].columns) for name in names}
     inputs = {name: layouts.files_fingerprint(rows) for name, rows in tables.items()}
     latest = store.latest()
-    stale = [name for name in names if not inputs[name] or latest.notes.get(name) != inputs[name]]
+    so_far = {name: layouts.buckets_of(latest, name) for name in names if name != ORDERS_BY_DATE}
+    if so_far and not buckets:
+        buckets = max(layouts.bucket_count(shop.lines), *so_far.values())
+
+    def is_current(name: str) -> bool:
+        same_input = inputs[name] is not None and latest.notes.get(name) == inputs[name]
+        return same_input and so_far.get(name, buckets) == buckets
+
+    stale = [name for name in names if not is_current(name)]
     if not stale:
         log.info("Keeping the layouts %s", ", ".join(names))
         return latest
 
     with store.publish() as draft:
-        if stale != [ORDERS_BY_DATE] and "buckets" not in draft.notes:
-            draft.notes["buckets"] = buckets or layouts.bucket_count(shop.lines)
 
         def build(name: str) -> None:
             if name == ORDERS_BY_DATE:
                 layouts.write_by_date(draft, name, tables[name], "order_date", sort_by=["status"])
             else:
                 write = layouts.write_buckets if name == ORDERS_BY_ID else layouts.write_by_key
-                write(draft, name, tables[name], "order_id", draft.notes["buckets"])
+                write(draft, name, tables[name], "order_id", buckets)
             draft.notes[name] = inputs[name]
 
         concurrently(store.spark, build, stale)
+        verify(draft)
     return draft
 
 
@@ -75,7 +93,7 @@ def month_inventory(
 def totalled_orders(version: Version) -> DataFrame:
     """Every order with its lines' count and total. Neither bucketed table is shuffled."""
     lines = layouts.read_by_key(version, LINES_BY_ORDER)
-    # One row per hot key, of which there are at most 1,000, so this can be broadcast.
+    # One row per hot key, and so at most one per bucket.
     huge_orders = order_totals(priced(lines.overflow)).toDF("order_id", "many_lines", "huge_amount")
     return (
         with_totals(layouts.read_buckets(version, ORDERS_BY_ID), priced(lines.bucketed), "left")
@@ -101,15 +119,13 @@ def period_spend(version: Version, start: date = PERIOD_START, end: date = PERIO
 def tune_period_spend(
     shop: Shop, store: Store, start: date = PERIOD_START, end: date = PERIOD_END
 ) -> DataFrame:
-    """Arrange the tables for `period_spend`, and return its result once that is shown unchanged."""
-    untuned = spend_over_parts(shop.orders_between(start, end), [shop.lines], start, end)
-    before, version = together(
-        store.spark,
-        lambda: materialize(untuned, "spend"),
-        lambda: arrange(shop, store, ORDERS_BY_DATE, LINES_BY_ORDER),
-    )
-    after = materialize(period_spend(version, start, end), "spend")
-    unpaired = before.union(after).groupBy(after.columns).count().where("count != 2")
-    if not unpaired.isEmpty():
-        raise RuntimeError(f"The layouts in {store.path} give other results than their source.")
-    return after
+    """`period_spend`, from layouts that are published only once they give the untuned result."""
+
+    def compare(built: Version) -> None:
+        before = spend_over_parts(shop.orders_between(start, end), [shop.lines], start, end)
+        both = before.union(period_spend(built, start, end))
+        if not both.groupBy(both.columns).count().where("count != 2").isEmpty():
+            raise RuntimeError(f"The layouts in {store.path} give other results than their source.")
+
+    version = arrange(shop, store, ORDERS_BY_DATE, LINES_BY_ORDER, verify=compare)
+    return period_spend(version, start, end)

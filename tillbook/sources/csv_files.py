@@ -39,7 +39,7 @@ def export_csv(rows: DataFrame, path: str, single_file: bool = False) -> None:
     )
 
 
-def read_csv_export(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+def read_csv_export(spark: SparkSession, path: str, schema: StructType | str | None) -> DataFrame:
     """Read what `export_csv` wrote. A field that does not fit the schema is an error."""
     return spark.read.options(**READ_OPTIONS).csv(path, schema, lineSep="\n", mode="FAILFAST")
 

@@ -11,29 +11,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.functions.dates import month_label
-from tillbook.operators.keys import heavy_keys
+from tillbook.operators.joins import mark_known
 from tillbook.sources.store import Draft, Version
 
 MONTH_FOLDER = "stored_month"
 
 ROWS_PER_BUCKET = 10_000_000
 
-# Keys on a smaller share of the rows are never set apart, so at most 1,000 are.
-MIN_OVERFLOW_SHARE = 0.001
-
 
 @dataclass(frozen=True)
 class KeyLayout:
     """A table arranged by a key that repeats. Every row is in one of the two parts.
 
     One task reads a bucket, so null keys and keys that would fill a bucket by themselves are kept
-    in `overflow`, which is split like any other table.
+    in `overflow`, which is split like any other table. `hot_keys` lists the latter. There cannot be
+    more of them than buckets, so they are safe to broadcast.
     """
 
     bucketed: DataFrame
     overflow: DataFrame
     key: str
-    hot_keys: list
+    hot_keys: DataFrame
 
     @property
     def parts(self) -> tuple[DataFrame, DataFrame]:
@@ -42,7 +40,7 @@ class KeyLayout:
 
     def join(self, parent: DataFrame) -> DataFrame:
         """The inner join to a table bucketed by this key as its primary key, without a shuffle."""
-        hot_parents = F.broadcast(parent.where(F.col(self.key).isin(self.hot_keys)))
+        hot_parents = F.broadcast(parent.join(F.broadcast(self.hot_keys), self.key, "left_semi"))
         return self.bucketed.join(parent, self.key).union(self.overflow.join(hot_parents, self.key))
 
 
@@ -77,10 +75,14 @@ def read_date_range(version: Version, name: str, day: str, start: date, end: dat
 
 
 def bucket_count(rows: DataFrame) -> int:
-    """Enough buckets to keep every core busy and every bucket small."""
+    """Enough buckets to keep every core busy and every bucket small.
+
+    It is a power of two, so that a growing table changes it only when it has doubled.
+    """
     spark = rows.sparkSession
     wanted = max(spark.sparkContext.defaultParallelism, math.ceil(rows.count() / ROWS_PER_BUCKET))
-    return min(wanted, int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    return min(1 << (wanted - 1).bit_length(), most)
 
 
 def write_buckets(draft: Draft, name: str, rows: DataFrame, key: str, buckets: int) -> None:
@@ -109,18 +111,26 @@ def read_buckets(version: Version, name: str) -> DataFrame:
 
 def write_by_key(draft: Draft, name: str, rows: DataFrame, key: str, buckets: int) -> None:
     """Store rows as a `KeyLayout`."""
-    heavy = heavy_keys(rows, key, min_share=max(1 / buckets, MIN_OVERFLOW_SHARE))
-    hot_keys = [row.key_id for row in heavy.collect()]
-    overflows = F.isnull(key) | F.col(key).isin(hot_keys)
-    write_buckets(draft, name, rows.where(~overflows), key, buckets)
-    draft.replace(f"{name}_overflow", rows.where(overflows).hint("rebalance"))
-    draft.notes[f"{name} overflow"] = [key, hot_keys]
+    sizes = rows.dropna(subset=key).groupBy(key).count()
+    fills_bucket = F.col("count") > rows.count() / buckets
+    draft.replace(f"{name}_hot_keys", sizes.where(fills_bucket).select(key))
+    hot_keys = F.broadcast(draft.read(f"{name}_hot_keys"))
+    marked = mark_known(rows, hot_keys, key, "_is_hot")
+    overflows = F.isnull(key) | F.col("_is_hot")
+    write_buckets(draft, name, marked.where(~overflows).select(rows.columns), key, buckets)
+    overflow = marked.where(overflows).select(rows.columns)
+    draft.replace(f"{name}_overflow", overflow.hint("rebalance"))
 
 
 def read_by_key(version: Version, name: str) -> KeyLayout:
     """A table from `write_by_key`."""
-    key, hot_keys = version.notes[f"{name} overflow"]
-    return KeyLayout(read_buckets(version, name), version.read(f"{name}_overflow"), key, hot_keys)
+    overflow, hot_keys = (version.read(f"{name}_{part}") for part in ("overflow", "hot_keys"))
+    return KeyLayout(read_buckets(version, name), overflow, hot_keys.columns[0], hot_keys)
+
+
+def buckets_of(version: Version, name: str) -> int:
+    """How many buckets a table was stored in; 0 if it was not."""
+    return version.notes.get(f"{name} buckets", [None, 0])[1]
 
 
 def _catalog_name(path: str) -> str:

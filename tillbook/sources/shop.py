@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from tillbook.sources import schemas
 from tillbook.sources.csv_files import READ_OPTIONS
 from tillbook.sources.schemas import Table
-from tillbook.sources.store import Store
+from tillbook.sources.store import Store, Version
+
+# The note in which a store names the folder that has the tables it lacks.
+RESTS_ON = "rests on"
 
 
 class Shop:
@@ -72,11 +75,25 @@ class Shop:
 
 
 def open_shop(spark: SparkSession, folder: str, file_format: str = "parquet") -> Shop:
-    """Open a folder that a job has published tables in, or one of raw `<table>.<format>` files."""
+    """Open a folder that a job has published tables in, or one of raw `<table>.<format>` files.
+
+    A table that a repair left untouched is read from the folder that the repair read.
+    """
     published = Store(spark, folder).latest()
-    if published.number:
-        return Shop(lambda table: published.read(table.name))
-    return Shop(lambda table: read_raw(spark, folder, table, file_format))
+
+    def raw(table: Table) -> DataFrame:
+        if table.name in published.names:
+            return published.read(table.name)
+        if RESTS_ON in published.notes:
+            return open_shop(spark, published.notes[RESTS_ON]).raw(table)
+        return read_raw(spark, folder, table, file_format)
+
+    return Shop(raw)
+
+
+def shop_in(version: Version) -> Shop:
+    """The tables of a version, published or not."""
+    return Shop(lambda table: version.read(table.name))
 
 
 def read_raw(

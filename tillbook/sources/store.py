@@ -11,6 +11,7 @@ retention job what it may take. A store has one writer at a time.
 
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from uuid import uuid4
@@ -27,6 +28,13 @@ BUNDLE = 16
 OUTPUT_NAME = re.compile(r"[A-Za-z0-9][\w-]*")
 
 
+def checked_name(name: str) -> str:
+    """The name of an output, if it cannot lead outside the folder that it is meant for."""
+    if not OUTPUT_NAME.fullmatch(name):
+        raise ValueError(f"Output names take letters, digits, '_' and '-', unlike {name!r}.")
+    return name
+
+
 class Version:
     """One state of a store: its tables, and `notes` that the job left for its next run."""
 
@@ -68,19 +76,21 @@ class Draft(Version):
     def __init__(self, base: Version, keep_tables: bool):
         tables, notes = (dict(base._tables), dict(base.notes)) if keep_tables else ({}, {})
         super().__init__(base.spark, base._root, base.number + 1, tables, notes)
+        self.path = self._root.path
         self._run = f"v{self.number:06d}-{uuid4().hex[:8]}"
+        self._folders_made = Counter()
+
+    @contextmanager
+    def publish(self) -> Iterator["Draft"]:
+        """Stand in for the store, so that several jobs are published together or not at all."""
+        yield self
 
     def reserve(self, name: str, schema: StructType) -> str:
         """Enter a table that the caller writes itself, and return the path to write it to."""
-        parts = [self._own_part(name)]
+        parts = [self._new_part(name)]
         self._tables[name] = {"schema": schema.jsonValue(), "parts": parts, "writes": 1}
         return self.paths(name)[0]
 
-    def withdraw(self, name: str) -> None:
-        """Undo `reserve`, and remove what this run wrote for it."""
-        self._tables.pop(name, None)
-        self._root.remove(self._own_part(name))
-
     def replace(self, name: str, rows: DataFrame) -> int:
         """Make the rows the whole table, and return how many there are."""
         written = Observation()
@@ -99,7 +109,8 @@ class Draft(Version):
         earlier = self._bundled_parts(name, writes) if writes else []
         rows.write.parquet(self.reserve(name, rows.schema))
         added = self.read(name)
-        self._tables[name] |= {"parts": [*earlier, self._own_part(name)], "writes": writes + 1}
+        parts = [*earlier, *self._tables[name]["parts"]]
+        self._tables[name] |= {"parts": parts, "writes": writes + 1}
         return added
 
     def _bundled_parts(self, name: str, writes: int) -> list[str]:
@@ -112,15 +123,15 @@ class Draft(Version):
             newest, writes = newest + BUNDLE - 1, writes // BUNDLE
         if newest == 1:
             return parts
-        bundle = f"{self._own_part(name)}.bundled"
+        bundle = self._new_part(name)
         rows = self.spark.read.schema(self.schema(name)).parquet(*self.paths(name)[-newest:])
         rows.write.parquet(f"{self._root.path}/{bundle}")
         return [*parts[:-newest], bundle]
 
-    def _own_part(self, name: str) -> str:
-        if not OUTPUT_NAME.fullmatch(name):
-            raise ValueError(f"Output names take letters, digits, '_' and '-', unlike {name!r}.")
-        return f"{self._run}/{name}"
+    def _new_part(self, name: str) -> str:
+        turn = self._folders_made[checked_name(name)]
+        self._folders_made[name] += 1
+        return f"{self._run}/{name}.{turn}" if turn else f"{self._run}/{name}"
 
     def _commit(self) -> None:
         pending = f"{self._run}/_version.json"
@@ -152,7 +163,8 @@ class Store:
     def publish(self, keep_tables: bool = True) -> Iterator[Draft]:
         """Write the next version. It is published only if the block ends without an error.
 
-        Tables that the block does not write carry over, unless `keep_tables` is false.
+        Tables that the block does not write carry over. Only a job that starts a new database
+        turns `keep_tables` off, since receipts and reports of the old one would no longer hold.
         """
         draft = Draft(self.latest(), keep_tables)
         yield draft

@@ -1,6 +1,9 @@
 """Tables that are kept current while files arrive.
 
-No row is ever too late for these jobs, so no watermark could bound Spark's state store. They keep
-what they must remember in stored tables instead, next to their results. A batch then runs as an
-ordinary query, in which adaptive execution splits hot keys, and it writes only what it changed.
+No row is ever too late for these jobs, so none has a watermark. Still a batch costs what it holds,
+and not what came before it:
+
+- What is remembered per customer lies in Spark's state store, which looks keys up one by one.
+- What is remembered per order lies in tables that are only appended to. Order ids follow time, so
+  a batch reads just the ranges of ids that it names, and adaptive execution splits hot ones.
 """

@@ -1,31 +1,42 @@
 """Jobs that follow customers as their registrations and orders arrive."""
 
+from collections.abc import Callable
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.sales import completed
 from tillbook.conventions import CLOSING_DAY
-from tillbook.operators.joins import attach, stack
+from tillbook.operators.joins import attach
+from tillbook.quality.checks import later_copies
 from tillbook.quality.standard import IDENTITY, identities
-from tillbook.session import together
-from tillbook.sources.keyed_table import REMOVED, KeyedTable
+from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.schemas import CUSTOMERS, ORDERS
-from tillbook.sources.scratch import materialize
-from tillbook.sources.store import Draft, Store
+from tillbook.sources.store import Draft, Store, Version
 from tillbook.streaming.runner import Inbox
 
-ORIGINALS = KeyedTable("original_registrations", IDENTITY)
-DUPLICATES = KeyedTable("duplicate_registrations", (*IDENTITY, "customer_id"))
+DUPLICATES = "duplicate_registrations"
 
-SPELLS = KeyedTable("purchase_spells", ("customer_id", "first_date"))
+SPELLS = KeyedTable("purchase_spells", "customer_id")
+# A customer's spells side by side, with days counted from 1970. The calendar bounds their number.
+SPELL_LISTS = "first_days array<int>, last_days array<int>, order_counts array<bigint>"
 
 
 def keep_duplicate_registrations(inbox: Inbox, store: Store) -> None:
-    """Keep `DUPLICATES` current: each repeat registration, with the smallest id of its person."""
+    """Append each registration to `DUPLICATES` as soon as its person has more than one."""
     registrations = identities(inbox.stream(CUSTOMERS)).select("customer_id", *IDENTITY)
-    inbox.apply(DUPLICATES.name, registrations, store, _register)
+    with_people = registrations.unionByName(_tallies(registrations), allowMissingColumns=True)
+    inbox.apply(DUPLICATES, with_people, store, _register)
+
+
+def read_duplicates(version: Version) -> DataFrame:
+    """Each repeat registration, with the smallest id of its person as `original_id`."""
+    copies = later_copies(version.read(DUPLICATES), IDENTITY, "customer_id")
+    return copies.select("customer_id", "original_id", *IDENTITY)
 
 
 def keep_purchase_spells(
@@ -33,69 +44,83 @@ def keep_purchase_spells(
 ) -> None:
     """Keep `SPELLS` current: each customer's runs of completed orders without a longer pause.
 
-    A late order can lengthen a spell, move its start or join two, so the batch's days are merged
-    with the stored spells of its customers. Earlier orders are not needed for that.
+    A late order can lengthen a spell, move its start or join two, so a customer's state is their
+    spells. Earlier orders are not needed for that.
     """
 
-    def step(orders: DataFrame, draft: Draft) -> None:
-        days = orders.groupBy("customer_id", F.col("order_date").alias("first_date")).agg(
-            F.max("order_date").alias("last_date"), F.count("*").alias("order_count")
+    def count_days(batches):
+        """Count before the shuffle, so that a hot customer sends a row per day, not per order."""
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([([], "count_all")]).to_batches()
+
+    spells = (
+        completed(inbox.stream(ORDERS), until)
+        .dropna(subset="customer_id")
+        .select("customer_id", F.unix_date("order_date").alias("day"))
+        .mapInArrow(count_days, "customer_id bigint, day int, count_all bigint")
+        .groupBy("customer_id")
+        .applyInPandasWithState(
+            _spell_merger(max_pause_days),
+            f"customer_id bigint, {SPELL_LISTS}",
+            SPELL_LISTS,
+            outputMode="update",
+            timeoutConf="NoTimeout",
         )
-        stored = SPELLS.read_matching(draft, days.select("customer_id"), like=days)
-        pieces = _with_spell_start(
-            stored.withColumn("is_stored", F.lit(True)).unionByName(days, allowMissingColumns=True),
-            max_pause_days,
-        )
-        SPELLS.update(draft, _merged_spells(pieces))
-
-    purchases = completed(inbox.stream(ORDERS), until).dropna(subset="customer_id")
-    inbox.apply(SPELLS.name, purchases, store, step)
-
-
-def _register(arrivals: DataFrame, draft: Draft) -> None:
-    smallest = arrivals.groupBy(*IDENTITY).agg(F.min("customer_id").alias("original_id"))
-    known = ORIGINALS.read_matching(draft, smallest.select(*IDENTITY), like=smallest)
-    people = attach(smallest, known.withColumnRenamed("original_id", "former_id"), IDENTITY, "left")
-    people = people.withColumn("original_id", F.least("original_id", "former_id"))
-    people = materialize(people, "people")
-
-    # A smaller id that arrives late makes a duplicate of the former original, and takes over
-    # the duplicates that pointed to it.
-    overtaken = people.where("original_id < former_id")
-    repointed = DUPLICATES.read_matching(draft, overtaken.select(*IDENTITY), like=arrivals)
-    affected = stack(
-        rows.select(arrivals.columns)
-        for rows in (arrivals, repointed, overtaken.withColumnRenamed("former_id", "customer_id"))
     )
-    duplicates = attach(affected, people, IDENTITY).where("customer_id != original_id")
-    new_originals = people.where("NOT original_id <=> former_id").drop("former_id")
-    together(
-        draft.spark,
-        lambda: DUPLICATES.update(draft, duplicates["customer_id", "original_id", *IDENTITY]),
-        lambda: ORIGINALS.update(draft, new_originals),
+    inbox.apply(SPELLS.name, spells, store, lambda changed, draft: SPELLS.update(draft, changed))
+
+
+def read_spells(version: Version) -> DataFrame:
+    """One row per customer and spell."""
+    return (
+        SPELLS.read(version)
+        .selectExpr("customer_id", "inline(arrays_zip(first_days, last_days, order_counts))")
+        .selectExpr(
+            "customer_id",
+            "date_from_unix_date(first_days) AS first_date",
+            "date_from_unix_date(last_days) AS last_date",
+            "order_counts AS order_count",
+        )
     )
 
 
-def _with_spell_start(pieces: DataFrame, max_pause_days: int) -> DataFrame:
-    """Add the first day of the spell that each span of days falls in. The calendar bounds them."""
-    in_time = Window.partitionBy("customer_id").orderBy("first_date", "last_date")
-    reached = F.max("last_date").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.datediff("first_date", reached) <= max_pause_days
-    opened_on = F.when(continues, None).otherwise(F.col("first_date"))
-    return pieces.withColumn("spell_start", opened_on).withColumn(
-        "spell_start", F.max("spell_start").over(in_time)
+def _tallies(registrations: DataFrame) -> DataFrame:
+    """Per person, the number of registrations and the exclusive or of their ids."""
+    return registrations.groupBy(*IDENTITY).agg(
+        F.count("*").alias("seen"), F.bit_xor("customer_id").alias("ids")
     )
 
 
-def _merged_spells(pieces: DataFrame) -> DataFrame:
-    """The spells, and a removal for each stored one that became part of an earlier one."""
-    entries = """inline(array(
-        struct(spell_start AS first_date, last_date, order_count),
-        if(is_stored, struct(first_date, last_date, 0L AS order_count), NULL)))"""
-    return (
-        pieces.selectExpr("customer_id", entries)
-        .dropna(subset="first_date")
-        .groupBy("customer_id", "first_date")
-        .agg(F.max("last_date").alias("last_date"), F.sum("order_count").alias("order_count"))
-        .withColumn(REMOVED, F.col("order_count") == 0)
+def _register(batch: DataFrame, draft: Draft) -> None:
+    """The batch has the new registrations, and the tallies of their people from the state store."""
+    arrivals = batch.where("seen IS NULL").select("customer_id", *IDENTITY)
+    repeated = batch.where("seen > 1").drop("customer_id")
+    # Someone who had just one registration is not in the table yet. Its id is what remains of
+    # the tally without the new ones.
+    once_alone = (
+        attach(repeated, _tallies(arrivals).toDF(*IDENTITY, "new", "new_ids"), IDENTITY)
+        .where("seen - new = 1")
+        .selectExpr("ids ^ new_ids", *IDENTITY)
     )
+    draft.append(DUPLICATES, attach(arrivals, repeated, IDENTITY, "left_semi").union(once_alone))
+
+
+def _spell_merger(max_pause_days: int) -> Callable:
+    """The function is nested, so that executors need not have this package installed."""
+
+    def merge(key, day_frames, state):
+        spells = np.array(state.get if state.exists else [[], [], []], np.int64)
+        for days in day_frames:
+            _, day, orders = days.to_numpy().T
+            spans = np.hstack([spells, [day, day, orders]])
+            firsts, lasts, counts = spans[:, spans[0].argsort()]
+            pauses = firsts[1:] - np.maximum.accumulate(lasts)[:-1]
+            starts = np.flatnonzero([True, *(pauses > max_pause_days)])
+            lasts, counts = np.maximum.reduceat(lasts, starts), np.add.reduceat(counts, starts)
+            spells = np.array([firsts[starts], lasts, counts])
+        state.update(tuple(spells.tolist()))
+        columns = ["customer_id", "first_days", "last_days", "order_counts"]
+        yield pd.DataFrame([(*key, *spells.tolist())], columns=columns)
+
+    return merge

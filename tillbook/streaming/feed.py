@@ -8,20 +8,20 @@ from pyspark.sql import functions as F
 from tillbook.conventions import PENDING, SETTLED_STATUSES
 from tillbook.functions.dates import month_label, parse_day
 from tillbook.ingest.order_feed import is_removal, order_movements, record_changes, usable_changes
-from tillbook.operators.joins import among, attach, near
-from tillbook.sources.keyed_table import REMOVED, KeyedTable
+from tillbook.operators.joins import among, attach, covering_ranges, mark_known
+from tillbook.sources.keyed_table import KeyedTable
 from tillbook.sources.schemas import ORDER_FEED
-from tillbook.sources.store import Draft, Store
+from tillbook.sources.store import Draft, Store, Version
 from tillbook.streaming.runner import Inbox
 from tillbook.streaming.totals import added_up
 
 STATUS_BOARD = "status_board"
-ON_BOARD = KeyedTable("board_changes", ("order_id",))
+ON_BOARD = KeyedTable("board_changes", "order_id")
 
 FEED_HEALTH = "feed_health"
 SEEN_CHANGES = "seen_changes"
 
-OVERDUE = KeyedTable("overdue_orders", ("order_id",))
+OVERDUE = KeyedTable("overdue_orders", "order_id")
 MILESTONES = "milestones"
 WATCHED = "watched_orders"
 FEED_CLOCK = "feed_clock"
@@ -56,7 +56,7 @@ def keep_feed_health(
 
     def step(feed: DataFrame, draft: Draft) -> None:
         changes = feed.distinct()
-        seen = near(draft.read(SEEN_CHANGES, like=changes), feed, "change_id")
+        seen = draft.read(SEEN_CHANGES, like=changes).where(covering_ranges(feed, "change_id"))
         fresh = draft.append(SEEN_CHANGES, changes.join(seen, "change_id", "left_anti"))
         more = (
             feed.select("changed_at")
@@ -87,7 +87,8 @@ def keep_overdue_orders(
     def step(feed: DataFrame, draft: Draft) -> None:
         arrived = draft.append(MILESTONES, _milestones(feed))
         mentioned = arrived.select("order_id").distinct()
-        spans = _pending_spans(draft.read(MILESTONES), mentioned)
+        nearby = draft.read(MILESTONES).where(covering_ranges(arrived, "order_id"))
+        spans = _pending_spans(nearby, mentioned)
         if WATCHED in draft.names:
             running = draft.read(WATCHED).where("settled_at IS NULL AND NOT is_overdue")
             spans = spans.union(running.drop("is_overdue").join(mentioned, "order_id", "left_anti"))
@@ -95,12 +96,17 @@ def keep_overdue_orders(
         now = F.lit(_advance_clock(draft, feed)).cast("timestamp_ntz")
         is_overdue = F.coalesce("settled_at", now) > F.col("pending_since") + allowed
         draft.replace(WATCHED, spans.withColumn("is_overdue", is_overdue))
-        verdicts = draft.read(WATCHED).withColumn(REMOVED, ~F.col("is_overdue"))
-        OVERDUE.update(draft, verdicts.drop("is_overdue"))
+        judged = mark_known(draft.read(WATCHED), mentioned, "order_id", "is_mentioned")
+        OVERDUE.update(draft, judged.where("is_overdue OR is_mentioned").drop("is_mentioned"))
 
     inbox.apply(OVERDUE.name, usable_changes(inbox.stream(ORDER_FEED)), store, step)
 
 
+def read_overdue(version: Version) -> DataFrame:
+    """The orders that are overdue, with `pending_since` and `settled_at`."""
+    return OVERDUE.read(version).where("is_overdue").drop("is_overdue")
+
+
 def _milestones(feed: DataFrame) -> DataFrame:
     """The distinct moments at which an order was pending, or `settles`."""
     status = F.col("status")

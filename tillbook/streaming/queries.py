@@ -2,14 +2,16 @@
 
 Tables that a job only looks up come from `folder`. New rows come from `inbox`, and a later run
 with the same `out` goes on where this one ended. Without an inbox, the folder's own tables are
-replayed in batches.
+replayed in batches, which backfills a job before it goes live.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillbook.conventions import CLOSING_DAY
 from tillbook.functions.money import with_doubles
 from tillbook.sources.schemas import CUSTOMERS, LINES, ORDER_FEED, ORDERS, PRODUCTS, Table
 from tillbook.sources.scratch import output_store
@@ -21,11 +23,16 @@ from tillbook.streaming.runner import Inbox
 
 
 def stream_monthly_revenue(
-    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    inbox: str | None = None,
+    until: date = CLOSING_DAY,
 ) -> DataFrame:
     """Completed revenue per month, updated as order lines arrive."""
     job = _Job(sales.keep_monthly_revenue, streamed=[LINES], static=[ORDERS])
-    return with_doubles(job.catch_up(spark, folder, out, inbox).read(sales.MONTHLY_REVENUE))
+    store = job.catch_up(spark, folder, out, inbox, until=until)
+    return with_doubles(store.read(sales.MONTHLY_REVENUE))
 
 
 def stream_sales_fact(
@@ -36,6 +43,15 @@ def stream_sales_fact(
     return with_doubles(job.catch_up(spark, folder, out, inbox).read(sales.FACT))
 
 
+def stream_orphan_lines(
+    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+) -> DataFrame:
+    """The arrived lines whose order has still not come, so that they can be chased."""
+    job = _Job(sales.keep_orphan_lines, streamed=[ORDERS, LINES])
+    version = job.catch_up(spark, folder, out, inbox).latest()
+    return with_doubles(sales.waiting_lines(version, sales.ORPHANS))
+
+
 def stream_line_quality_alerts(
     spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
 ) -> DataFrame:
@@ -49,15 +65,19 @@ def stream_duplicate_registrations(
 ) -> DataFrame:
     """Repeat registrations, linked to the original account as they arrive."""
     job = _Job(customers.keep_duplicate_registrations, streamed=[CUSTOMERS])
-    return customers.DUPLICATES.read(job.catch_up(spark, folder, out, inbox).latest())
+    return customers.read_duplicates(job.catch_up(spark, folder, out, inbox).latest())
 
 
 def stream_purchase_spells(
-    spark: SparkSession, folder: str, out: str | None = None, inbox: str | None = None
+    spark: SparkSession,
+    folder: str,
+    out: str | None = None,
+    inbox: str | None = None,
+    until: date = CLOSING_DAY,
 ) -> DataFrame:
     """Each customer's spells of buying, which end after more than 30 days without an order."""
     job = _Job(customers.keep_purchase_spells, streamed=[ORDERS])
-    return customers.SPELLS.read(job.catch_up(spark, folder, out, inbox).latest())
+    return customers.read_spells(job.catch_up(spark, folder, out, inbox, until=until).latest())
 
 
 def stream_order_status_board(
@@ -81,7 +101,7 @@ def stream_pending_overdue(
 ) -> DataFrame:
     """Pending orders that were not settled within 48 hours."""
     job = _Job(feed.keep_overdue_orders, streamed=[ORDER_FEED])
-    return feed.OVERDUE.read(job.catch_up(spark, folder, out, inbox).latest())
+    return feed.read_overdue(job.catch_up(spark, folder, out, inbox).latest())
 
 
 @dataclass(frozen=True)
@@ -91,12 +111,12 @@ class _Job:
     static: Sequence[Table] = ()
 
     def catch_up(
-        self, spark: SparkSession, folder: str, out: str | None, inbox: str | None
+        self, spark: SparkSession, folder: str, out: str | None, inbox: str | None, **settings
     ) -> Store:
         shop, store = open_shop(spark, folder), output_store(spark, out)
 
         def run(source: Inbox) -> None:
-            self.keep(source, store, *map(shop.typed, self.static))
+            self.keep(source, store, *map(shop.typed, self.static), **settings)
 
         if inbox:
             run(Inbox(spark, inbox))

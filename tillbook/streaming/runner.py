@@ -30,7 +30,9 @@ class Inbox:
         reader = self.spark.readStream.schema(table.raw_schema())
         # By default, Spark ignores files that are a week older than the newest it has seen.
         reader.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        return table.typed(reader.parquet(f"{self.folder}/{table.name}"))
+        # Given a pattern, Spark does not tie a job's progress to one folder. So a job that was
+        # backfilled from another goes on here with all its state.
+        return table.typed(reader.parquet(f"{self.folder}/{{{table.name}}}"))
 
     def run(self, job: str, writer: DataStreamWriter, store: Store) -> None:
         """Run a query over these streams, keeping its progress in the store's folder."""
@@ -49,9 +51,14 @@ class Inbox:
         last_batch = f"{job} batch"
 
         def apply_once(batch: DataFrame, number: int) -> None:
-            if number > store.latest().notes.get(last_batch, -1):
-                with store.publish() as draft:
-                    step(batch, draft)
-                    draft.notes[last_batch] = number
+            # Computing the whole batch is what commits Spark's own state, also on a repeat.
+            batch.persist().count()
+            try:
+                if number > store.latest().notes.get(last_batch, -1):
+                    with store.publish() as draft:
+                        step(batch, draft)
+                        draft.notes[last_batch] = number
+            finally:
+                batch.unpersist()
 
-        self.run(job, stream.writeStream.foreachBatch(apply_once), store)
+        self.run(job, stream.writeStream.outputMode("update").foreachBatch(apply_once), store)

@@ -1,26 +1,24 @@
 """Jobs over arriving order lines."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.revenue import monthly_revenue
 from tillbook.conventions import CLOSING_DAY
-from tillbook.operators.joins import near, stack
+from tillbook.operators.joins import covering_ranges
 from tillbook.quality.ledger import line_findings
 from tillbook.reporting.fact import lines_with_product, orders_with_customer
-from tillbook.session import together
 from tillbook.sources.schemas import LINES, ORDERS
-from tillbook.sources.store import Draft, Store
+from tillbook.sources.store import Draft, Store, Version
 from tillbook.streaming.runner import Inbox
 from tillbook.streaming.totals import added_up
 
 MONTHLY_REVENUE = "monthly_revenue"
 
 FACT = "sales_fact"
-SEEN_ORDERS = "seen_orders"
-WAITING_LINES = "waiting_lines"
 FACT_COLUMNS = (
     "order_item_id",
     "order_id",
@@ -34,6 +32,8 @@ FACT_COLUMNS = (
     "line_total",
 )
 
+ORPHANS = "orphan_lines"
+
 ALERTS = "line_alerts"
 ALERT_SCHEMA = "order_item_id bigint, check_name string, severity string, product_id bigint"
 
@@ -44,7 +44,7 @@ def keep_monthly_revenue(
     """Keep `MONTHLY_REVENUE` current by adding each batch of lines to it."""
 
     def step(lines: DataFrame, draft: Draft) -> None:
-        more = monthly_revenue(near(orders, lines, "order_id"), lines, until)
+        more = monthly_revenue(orders.where(covering_ranges(lines, "order_id")), lines, until)
         draft.replace(MONTHLY_REVENUE, added_up(draft, MONTHLY_REVENUE, more, ["month"]))
 
     inbox.apply(MONTHLY_REVENUE, inbox.stream(LINES), store, step)
@@ -53,31 +53,26 @@ def keep_monthly_revenue(
 def keep_sales_fact(inbox: Inbox, store: Store, customers: DataFrame, products: DataFrame) -> None:
     """Append each line to `FACT` as soon as both it and its order have arrived.
 
-    Orders are remembered for good, but lines only while they wait. A join of two streams would
+    Orders are remembered for good, but lines only if they come early. A join of two streams would
     hold every line forever.
     """
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        new_orders = draft.append(SEEN_ORDERS, _side(batch, "order"))
-        new_lines = _side(batch, "line").dropna(subset="order_id")
-        meetings = [(new_lines, near(draft.read(SEEN_ORDERS), new_lines, "order_id"))]
-        if WAITING_LINES in draft.names:
-            meetings.append((draft.read(WAITING_LINES), new_orders))
-
-        placed = stack(
-            lines.join(orders_with_customer(customers, orders), "order_id")
-            for lines, orders in meetings
-        )
-        waiting = stack(lines.join(orders, "order_id", "left_anti") for lines, orders in meetings)
-        together(
-            draft.spark,
-            lambda: draft.append(FACT, lines_with_product(products, placed).select(*FACT_COLUMNS)),
-            lambda: draft.replace(WAITING_LINES, waiting),
-        )
+        placed = orders_with_customer(customers, _meet(FACT, batch, draft))
+        draft.append(FACT, lines_with_product(products, placed).select(*FACT_COLUMNS))
+
+    inbox.apply(FACT, _orders_and_lines(inbox), store, step)
 
-    orders = inbox.stream(ORDERS).select(F.struct("*").alias("order"))
-    lines = inbox.stream(LINES).select(F.struct("*").alias("line"))
-    inbox.apply(FACT, orders.unionByName(lines, allowMissingColumns=True), store, step)
+
+def keep_orphan_lines(inbox: Inbox, store: Store) -> None:
+    """Keep the `waiting_lines` of the job `ORPHANS` current."""
+    inbox.apply(ORPHANS, _orders_and_lines(inbox), store, partial(_meet, ORPHANS))
+
+
+def waiting_lines(version: Version, job: str) -> DataFrame:
+    """The lines whose order has not reached the job, `FACT` or `ORPHANS`, so far."""
+    early, claimed = (version.read(f"{job}_{name}") for name in ("early", "claimed"))
+    return early.join(claimed, LINES.key, "left_anti").select(*LINES.columns)
 
 
 def raise_line_alerts(inbox: Inbox, store: Store, products: DataFrame) -> None:
@@ -97,5 +92,26 @@ def read_line_alerts(store: Store) -> DataFrame:
     return store.spark.read.schema(ALERT_SCHEMA).parquet(f"{store.path}/{ALERTS}")
 
 
+def _orders_and_lines(inbox: Inbox) -> DataFrame:
+    orders = inbox.stream(ORDERS).select(F.struct("*").alias("order"))
+    lines = inbox.stream(LINES).select(F.struct("*").alias("line"))
+    return orders.unionByName(lines, allowMissingColumns=True)
+
+
+def _meet(job: str, batch: DataFrame, draft: Draft) -> DataFrame:
+    """The lines that meet their order in this batch, joined to it.
+
+    The job's three tables are only appended to: all `orders`, the lines that came `early`, and
+    those of them that an order has `claimed`. An order arrives once, so no line is claimed twice.
+    """
+    orders, lines = _side(batch, "order"), _side(batch, "line")
+    early = draft.read(f"{job}_early", like=lines).where(covering_ranges(orders, "order_id"))
+    claimed = draft.append(f"{job}_claimed", early.join(orders, "order_id"))
+    draft.append(f"{job}_orders", orders)
+    known = draft.read(f"{job}_orders").where(covering_ranges(lines, "order_id"))
+    draft.append(f"{job}_early", lines.join(known, "order_id", "left_anti"))
+    return claimed.unionByName(lines.join(known, "order_id"))
+
+
 def _side(batch: DataFrame, side: str) -> DataFrame:
     return batch.where(F.isnotnull(side)).select(f"{side}.*")

@@ -1,11 +1,13 @@
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm import plain
 from tests.llm.samples import awkward_documents, awkward_rows, documents, prose
-from tillbook.llm import crf, queries
+from tillbook.llm import crf, queries, secret_scan
+from tillbook.llm.secret_examples import made_up_texts
 from tillbook.llm.secret_scan import learn_secret_tagger, redact_secrets, scan_secrets
 
 # All credentials in this file are made up for the test.
@@ -82,6 +84,14 @@ def test_the_tagger_adds_what_no_pattern_finds(spark, tagger):
         assert [(kind, text[start:end]) for kind, start, end in spans] == [("tagged", secret)]
 
 
+def test_held_out_examples_are_tagged_to_the_character(tagger):
+    texts, secrets = zip(*made_up_texts(1000, seed=7))
+    expected = {(row, *span) for row, spans in enumerate(secrets) for span in spans}
+    tagged = secret_scan._tagged_spans(pa.array(texts), tagger)
+    found = {(row, start, end) for row, spans in enumerate(tagged) for _, start, end in spans}
+    assert len(found & expected) > 0.95 * max(len(found), len(expected))
+
+
 def test_harmless_texts_are_left_alone(spark, tagger):
     texts = [
         "Write to ann.12@mail3.example.com or call +1 (555) 555-0100 from 10.20.30.40.",

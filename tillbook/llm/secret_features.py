@@ -7,13 +7,16 @@ import pyarrow.compute as pc
 from tillbook.llm.arrays import Tokens, laid_end_to_end, words_and_marks
 
 JOINERS = b"_+/-"
-TOKEN_BYTES = words_and_marks(JOINERS)
+# Equals signs are tokens of their own, since they may pad a secret that a quote then closes.
+TOKEN_BYTES = bytes(
+    3 if byte == ord("=") else kind for byte, kind in enumerate(words_and_marks(JOINERS))
+)
 
-# A shape is the set of these kinds of byte in a token, with its length and its changes of kind.
+# A shape is the set of these kinds of byte in a token, its length, and how often the kind changes.
 LOWER, UPPER, DIGIT, JOINER, FOREIGN, MARK, BEYOND_HEX = (1 << bit for bit in range(7))
 MAKEUPS = 1 << 7
 LENGTH_STEPS = (2, 3, 6, 8, 12, 16, 20, 24, 32)
-CHANGE_STEPS = (1, 2, 3, 5, 8, 12)
+CHANGE_STEPS = (0.01, 0.1, 0.2, 0.3, 0.4, 0.5)
 
 # The part that a token plays for its neighbours: the first of these that it matches as a whole.
 WORD_ROLES = {
@@ -24,9 +27,9 @@ WORD_ROLES = {
     "authority": r"//.*",
 }
 MARK_ROLES = {
-    "quoted assignment": r"""["']?[:=]>?["']""",
-    "assignment": r"""["']?[:=]>?""",
-    "padding": r"=.*",
+    "quoted assignment": r"""["']?:["']""",
+    "assignment": r"""["']?:|=""",
+    "padding": r"=+",
     "quote": r"""["'].*""",
     "dot": r"\.",
     "at": r"@",
@@ -71,7 +74,7 @@ def token_features(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
     makeups, lengths, changes = _shapes(tokens.vocabulary)
     roles = _roles(tokens.vocabulary, makeups, lengths, changes)[tokens.codes]
     length = np.digitize(lengths, LENGTH_STEPS)
-    restlessness = np.digitize(changes, CHANGE_STEPS) * 2 + (makeups & DIGIT > 0)
+    restlessness = np.digitize(changes / lengths, CHANGE_STEPS) * 2 + (makeups & DIGIT > 0)
 
     touches = np.zeros(len(roles), bool)
     touches[1:] = tokens.starts[1:] == tokens.ends[:-1]
@@ -96,9 +99,9 @@ def token_features(tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
 def _shapes(vocabulary: pa.Array) -> tuple[np.ndarray, ...]:
     data, offsets = laid_end_to_end(vocabulary)
     kinds, starts = BYTE_KINDS.take(data), offsets[:-1]
-    # Joiners count as lower case, so that paths and names in snake case look as calm as words.
-    plain = kinds & (UPPER | DIGIT)
-    differs = plain != np.roll(plain, 1)
+    # Nothing changes at a joiner, so that paths and hyphenated names look as calm as words.
+    plain, before = kinds & ~np.uint8(BEYOND_HEX | FOREIGN), np.roll(kinds, 1)
+    differs = (plain & before == 0) & ((kinds | before) & JOINER == 0)
     differs[starts] = False
     changes = np.add.reduceat(differs, starts, dtype=np.int32)
     return np.bitwise_or.reduceat(kinds, starts), np.diff(offsets), changes

@@ -65,7 +65,7 @@ def learn_secret_tagger(
     def excerpts_of(batches):
         for batch in batches_of(batches, "text"):
             spans = [[span[1:] for span in found] for found in _pattern_spans(batch["text"])]
-            rows = _excerpts(batch["text"], spans)
+            rows = _excerpts(batch["text"], spans, fully_labelled=False)
             bounds = np.arange(len(rows) + 1) * rows.shape[1]
             yield pa.record_batch({"excerpt": lists_of(rows.ravel(), bounds)})
 
@@ -74,10 +74,8 @@ def learn_secret_tagger(
         excerpts_of, "excerpt array<smallint>"
     )
     found = sample_of_at_most(stored(found.distinct(), "excerpts"), max_excerpts, "excerpt")
-    texts, spans = zip(*made_up_texts(MADE_UP_TEXTS, seed))
-    numbers = np.append(
-        _excerpts(pa.array(texts), spans), pc.list_flatten(found.toArrow()["excerpt"]).to_numpy()
-    )
+    from_corpus = pc.list_flatten(found.toArrow()["excerpt"]).to_numpy()
+    numbers = np.append(_made_up_excerpts(seed), from_corpus)
     by_template = numbers.reshape(-1, len(TEMPLATE_SIZES) + 1, len(EXCERPT)).transpose(1, 2, 0)
     return fit_field(np.ascontiguousarray(by_template[:-1]), by_template[-1], FEATURE_COUNT)
 
@@ -166,17 +164,23 @@ def _code_points(texts: pa.Array, *positions: np.ndarray) -> list[np.ndarray]:
     return [places - np.searchsorted(continuations, places) for places in (offsets, *positions)]
 
 
-def _excerpts(texts: pa.Array, spans) -> np.ndarray:
+def _made_up_excerpts(seed: int) -> np.ndarray:
+    texts, spans = zip(*made_up_texts(MADE_UP_TEXTS, seed))
+    return _excerpts(pa.array(texts), spans, fully_labelled=True)
+
+
+def _excerpts(texts: pa.Array, spans, fully_labelled: bool) -> np.ndarray:
     """One row per excerpt, with its features template by template and then its tags.
 
     Excerpts are taken around the secrets, and in each text around the middle and the first token
-    with a digit. Those with an unlabelled token that looks random are left out: it may be a secret.
+    with a digit. Unless the texts are `fully_labelled`, those with an unlabelled token that looks
+    random are left out, since it may be a secret.
     """
     tokens = tokens_of(texts, TOKEN_BYTES)
     features, roles = token_features(tokens)
     tags = _tags(texts, tokens, spans)
     owners = np.repeat(np.arange(len(texts)), tokens.counts)
-    with_digit = np.flatnonzero(np.isin(roles, [ROLE["number"], ROLE["mixed"]]))
+    with_digit = np.flatnonzero(np.isin(roles, [ROLE["number"], ROLE["mixed"], ROLE["random"]]))
     middles = (tokens.bounds[:-1] + tokens.counts // 2)[tokens.counts > 0]
     first_digits = with_digit[np.unique(owners[with_digit], return_index=True)[1]]
     others = np.append(middles, first_digits)
@@ -186,7 +190,7 @@ def _excerpts(texts: pa.Array, spans) -> np.ndarray:
     places = wanted.clip(0, len(tags) - 1)
     is_real = (places == wanted) & (owners[places] == owners[centres, None])
     their_tags = np.where(is_real, tags[places], PADDING)
-    is_doubtful = (their_tags == OUTSIDE) & (roles[places] == ROLE["random"])
+    is_doubtful = (their_tags == OUTSIDE) & (roles[places] == ROLE["random"]) & (not fully_labelled)
     is_sound = ~is_doubtful.any(axis=1) & (their_tags[:, [0, -1]] <= OUTSIDE).all(axis=1)
     rows = np.concatenate([features[:, places] * is_real, their_tags[None]], dtype=np.int16)
     return rows[:, is_sound].swapaxes(0, 1).reshape(-1, len(rows) * len(EXCERPT))

@@ -1,6 +1,6 @@
 """Working on a task's rows in bounded batches, as Arrow and NumPy arrays."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,6 +13,7 @@ BATCH_BYTES = 4 << 20
 ROW_BYTES = 32
 
 WHITE_SPACE = b" \t\n\v\f\r"
+WORD_GAP = r"[\x20\x09-\x0D]+"
 # A table of byte classes gives each byte a number. 0 lies between tokens.
 WORDS = bytes(byte not in WHITE_SPACE for byte in range(256))
 
@@ -58,12 +59,15 @@ def tokens_of(texts: pa.Array, byte_classes: bytes = WORDS) -> Tokens:
 
 
 def batches_of(
-    batches: Iterable[pa.RecordBatch], column: str, size: int = BATCH_BYTES
+    batches: Iterable[pa.RecordBatch],
+    column: str,
+    size: int = BATCH_BYTES,
+    length: Callable[[pa.Array], pa.Array] = pc.binary_length,
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that end as soon as they hold `size` bytes of a column."""
+    """The same rows, in batches that end as soon as a column's lengths add up to `size`."""
     held, room = [], size
     for batch in batches:
-        before = bounds_of(pc.binary_length(batch[column]).fill_null(0).to_numpy() + ROW_BYTES)
+        before = bounds_of(length(batch[column]).fill_null(0).to_numpy() + ROW_BYTES)
         start = 0
         while start < len(batch):
             stop = min(len(batch), np.searchsorted(before, before[start] + room))

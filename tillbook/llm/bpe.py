@@ -8,21 +8,35 @@ So documents are taken in blocks of consecutive ids. The table is joined to the
 each word, and every block then looks its words up, position by position, in its own excerpt.
 """
 
-from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from collections.abc import Callable, Iterator
+from functools import partial
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillbook.llm.arrays import batches_of, bounds_of, lists_of, run_bounds
+from tillbook.llm.arrays import (
+    WORD_GAP,
+    Tokens,
+    batches_of,
+    bounds_of,
+    lists_of,
+    run_bounds,
+    tokens_of,
+)
 from tillbook.llm.tables import stored, texts_by_id
-from tillbook.llm.tokenizing import WORDS_PER_CALL, is_plain_byte_level, read_tokenizer
-from tillbook.session import summary_frame
+from tillbook.llm.tokenizing import (
+    WORD_EDGE,
+    WORDS_PER_CALL,
+    is_plain_byte_level,
+    read_tokenizer,
+    spaced_words_of,
+)
 
 IDS_PER_BLOCK = 8192
 # The blocks that use a word are noted as the bits of one bigint per shelf of blocks.
@@ -30,8 +44,11 @@ BLOCKS_PER_SHELF = 64
 # A shelf's excerpts are cut by this many tasks, each for some of the words.
 TASKS_PER_SHELF = 32
 WORD_BYTES_AT_ONCE = 4 << 20
-# Bytes that UTF-8 never uses.
-BETWEEN_WORDS, BETWEEN_TEXTS = b"\xff", b"\xfe"
+IDS_AT_ONCE = 1 << 20
+# A byte that UTF-8 never uses.
+SEPARATOR = b"\xff"
+
+ENCODED = "doc_id bigint, ids array<int>"
 
 
 def encode(documents: DataFrame, tokenizer: str, ids_per_block: int = IDS_PER_BLOCK) -> DataFrame:
@@ -41,27 +58,8 @@ def encode(documents: DataFrame, tokenizer: str, ids_per_block: int = IDS_PER_BL
     left out, rows that share one count once with their smallest text, and other columns are
     ignored. `ids_per_block` never changes the result; raise it where document ids are sparse.
     """
-    definition = read_tokenizer(tokenizer)
-    texts = texts_by_id(documents).select(
-        F.expr(f"doc_id div {int(ids_per_block)} AS block"),
-        "doc_id",
-        _words(F.col("text"), definition).alias("words"),
-    )
-    uses = stored(_uses(texts), "word-uses")
-    table = word_table(uses.select("word").distinct(), tokenizer)
-    together = uses.join(table, "word").repartition(
-        "shelf", F.pmod(F.xxhash64("word"), F.lit(TASKS_PER_SHELF))
-    )
-    excerpts = stored(together.sortWithinPartitions("shelf", "word"), "word-table").mapInArrow(
-        _excerpt_parcels, "block bigint, words binary, lengths binary, ids binary"
-    )
-    return (
-        texts.mapInArrow(_text_parcels, "block bigint, words binary, doc_ids array<bigint>")
-        .unionByName(excerpts, allowMissingColumns=True)
-        .repartition("block")
-        .sortWithinPartitions("block", F.col("doc_ids").isNotNull())
-        .mapInArrow(_look_up, "doc_id bigint, ids array<int>")
-    )
+    parcels, look_up = _by_block(documents, tokenizer, ids_per_block)
+    return parcels.mapInArrow(look_up, ENCODED)
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
@@ -70,28 +68,27 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     Null and unknown ids are skipped, and a row without ids gives an empty text. Every row gets
     its own result, whether or not its `doc_id` is null or repeated. Other columns are ignored.
     """
-    spark = encoded.sparkSession
-    decoder = Tokenizer.from_file(tokenizer).decoder
-    places = encoded.select(
-        F.col("doc_id").cast("bigint"), F.posexplode_outer("ids").alias("place", "id")
-    )
-    # The vocabulary is as small as its file. A broadcast join leaves the rows in their order, so a
-    # text's pieces stay side by side and need no shuffle to meet again.
-    pieces = places.join(F.broadcast(piece_table(spark, tokenizer)), "id", "left")
-    opens = F.coalesce(F.col("place") == 0, F.lit(True)).alias("opens")
+    spell = _speller(encoded.sparkSession, tokenizer)
+
+    def decode_all(batches):
+        for batch in batches_of(batches, "ids", IDS_AT_ONCE, pc.list_value_length):
+            yield pa.record_batch({"doc_id": batch["doc_id"], "text": spell(batch["ids"])})
 
-    def spell(batches):
-        for rows in _whole_texts(batches_of(batches, "piece")):
-            starts = np.flatnonzero(rows["opens"])
-            known_before = bounds_of(rows["piece"].is_valid())
-            lists = lists_of(rows["piece"].drop_null(), known_before[[*starts, len(rows)]])
-            if decoder is None:
-                texts = pc.binary_join(lists, pa.scalar(" ", rows["piece"].type))
-            else:
-                texts = pa.array(map(decoder.decode, lists.to_pylist()), pa.string())
-            yield pa.record_batch({"doc_id": rows["doc_id"].take(starts), "text": texts})
+    typed = encoded.select(F.col("doc_id").cast("bigint"), F.col("ids").cast("array<int>"))
+    return typed.mapInArrow(decode_all, "doc_id bigint, text string")
 
-    return pieces.select("doc_id", opens, "piece").mapInArrow(spell, "doc_id bigint, text string")
+
+def encode_and_decode(
+    documents: DataFrame, tokenizer: str, ids_per_block: int = IDS_PER_BLOCK
+) -> DataFrame:
+    """What `encode` gives, and as `text` what `decode` makes of it, in one pass."""
+    parcels, look_up = _by_block(documents, tokenizer, ids_per_block)
+    spell = _speller(documents.sparkSession, tokenizer)
+
+    def there_and_back(batches):
+        return (batch.append_column("text", spell(batch["ids"])) for batch in look_up(batches))
+
+    return parcels.mapInArrow(there_and_back, f"{ENCODED}, text string")
 
 
 def word_table(words: DataFrame, tokenizer: str) -> DataFrame:
@@ -113,22 +110,65 @@ def word_table(words: DataFrame, tokenizer: str) -> DataFrame:
     return words.select("word").mapInArrow(encode_words, "word string, ids array<int>")
 
 
-def piece_table(spark: SparkSession, tokenizer: str) -> DataFrame:
-    """Each `piece` of the vocabulary with its `id`."""
-    pieces = Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True)
-    return summary_frame(spark, pieces.items(), "piece string, id int")
+def piece_table(tokenizer: str) -> pa.RecordBatch:
+    """Each `id` of the vocabulary with its `piece`."""
+    ids = Tokenizer.from_file(tokenizer).get_vocab(with_added_tokens=True)
+    return pa.record_batch({"id": pa.array(ids.values(), pa.int32()), "piece": list(ids)})
+
+
+def _by_block(
+    documents: DataFrame, tokenizer: str, ids_per_block: int
+) -> tuple[DataFrame, Callable]:
+    """Each block's excerpt of the word table and then its texts; and a function to join the two."""
+    pattern, split = _splitting(read_tokenizer(tokenizer))
+    texts = texts_by_id(documents).withColumn("block", F.expr(f"doc_id div {int(ids_per_block)}"))
+    uses = stored(_uses(texts.withColumn("words", F.split("text", pattern))), "word-uses")
+    table = word_table(uses.select("word").distinct(), tokenizer)
+    together = uses.join(table, "word").repartition(
+        "shelf", F.pmod(F.xxhash64("word"), F.lit(TASKS_PER_SHELF))
+    )
+    excerpts = stored(together.sortWithinPartitions("shelf", "word"), "word-table").mapInArrow(
+        _excerpt_parcels, "block bigint, strings binary, lengths binary, ids binary"
+    )
+    parcels = (
+        texts.mapInArrow(_text_parcels, "block bigint, strings binary, doc_ids array<bigint>")
+        .unionByName(excerpts, allowMissingColumns=True)
+        .repartition("block")
+        .sortWithinPartitions("block", F.col("doc_ids").isNotNull())
+    )
+    return parcels, partial(_look_up, split)
 
 
-def _words(text: Column, definition: str) -> Column:
-    """The text, split only at places that no token of this tokenizer reaches across."""
+def _splitting(definition: str) -> tuple[str, Callable[[pa.Array], Tokens]]:
+    """Where no token of this tokenizer reaches across, as a pattern and as a function."""
     if is_plain_byte_level(definition):
-        return F.split(text, r"(?= )(?<=[\p{L}\p{N}\p{P}\p{S}])")
-    tokenizer = Tokenizer.from_str(definition)
-    whole = tokenizer.encode(" of\tthe \n.\v\f\r. ", add_special_tokens=False)
-    apart = tokenizer.encode(["of", "the", ".", "."], is_pretokenized=True, add_special_tokens=False)
-    if whole.ids != apart.ids:
+        return WORD_EDGE, spaced_words_of
+    ids_of = partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
+    spaced = " of\tthe \n.\v\f\r. "
+    if ids_of(spaced).ids != ids_of(spaced.split(), is_pretokenized=True).ids:
         raise ValueError("The tokenizer must drop white space, or be a plain byte-level one.")
-    return F.split(text, r"[\x20\x09-\x0D]+")
+    return WORD_GAP, tokens_of
+
+
+def _speller(spark: SparkSession, tokenizer: str) -> Callable[[pa.ListArray], pa.Array]:
+    """A function for tasks, which joins lists of ids to the `piece_table` and spells them out.
+
+    The table is as small as the tokenizer's file, so it is broadcast and hash-joined to each
+    batch's ids as one column. A Spark row per id would cost more than all the encoding.
+    """
+    decoder = Tokenizer.from_file(tokenizer).decoder
+    shared = spark.sparkContext.broadcast(piece_table(tokenizer))
+
+    def spell(ids: pa.ListArray) -> pa.Array:
+        matches = pc.index_in(ids.flatten(), shared.value["id"])
+        bounds = bounds_of(ids.value_lengths().fill_null(0))
+        bounds -= np.searchsorted(np.flatnonzero(matches.is_null()), bounds)
+        pieces = lists_of(shared.value["piece"].take(matches.drop_null()), bounds)
+        if decoder is None:
+            return pc.binary_join(pieces, " ")
+        return pa.array((decoder.decode(some.as_py()) for some in pieces), pa.string())
+
+    return spell
 
 
 def _uses(texts: DataFrame) -> DataFrame:
@@ -155,7 +195,7 @@ def _excerpt_parcels(batches):
                     yield pa.record_batch(
                         {
                             "block": [shelf + place],
-                            "words": [_sealed(used["word"], BETWEEN_WORDS)],
+                            "strings": [_sealed(used["word"])],
                             "lengths": [zstandard.compress(used["ids"].value_lengths().to_numpy())],
                             "ids": [zstandard.compress(used["ids"].flatten().to_numpy())],
                         }
@@ -163,41 +203,28 @@ def _excerpt_parcels(batches):
 
 
 def _text_parcels(batches):
-    """For each block, compressed parcels of its split texts."""
-
-    def joined(batch):
-        words = batch["words"].cast(pa.list_(pa.binary()))
-        return batch.set_column(2, "words", pc.binary_join(words, BETWEEN_WORDS))
-
-    for batch in batches_of(map(joined, batches), "words"):
+    """For each block, compressed parcels of its texts."""
+    for batch in batches_of(batches, "text"):
         for block, rows in _runs(batch.sort_by("block"), "block"):
-            words, doc_ids = _sealed(rows["words"], BETWEEN_TEXTS), rows["doc_id"].to_numpy()
-            yield pa.record_batch({"block": [block], "words": [words], "doc_ids": [doc_ids]})
+            texts, doc_ids = _sealed(rows["text"]), rows["doc_id"].to_numpy()
+            yield pa.record_batch({"block": [block], "strings": [texts], "doc_ids": [doc_ids]})
 
 
-def _look_up(batches):
+def _look_up(split: Callable[[pa.Array], Tokens], batches):
     """Encode parcels of texts. They come block by block, each after its block's excerpt."""
-    block, words, ids = None, [], []
-    for batch in batches:
-        for row in range(len(batch)):
-            (parcel,) = batch[row : row + 1].to_pylist()
-            if parcel["block"] != block:
-                block, words, ids = parcel["block"], [], []
-            if parcel["doc_ids"] is None:
-                lengths, flat = (
-                    np.frombuffer(zstandard.decompress(parcel[name]), np.int32)
-                    for name in ("lengths", "ids")
-                )
-                words.append(_opened(parcel["words"], BETWEEN_WORDS))
-                ids.append(lists_of(flat, bounds_of(lengths)))
-                continue
-            texts = pc.split_pattern(_opened(parcel["words"], BETWEEN_TEXTS), BETWEEN_WORDS)
-            entries = pc.index_in(texts.flatten(), pa.concat_arrays(words))
+    parcels = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+    for (_, is_excerpt), run in groupby(parcels, lambda row: (row["block"], not row["doc_ids"])):
+        if is_excerpt:
+            known_words, their_ids = map(pa.concat_arrays, zip(*map(_opened_excerpt, run)))
+            continue
+        for parcel in run:
+            words = split(_opened(parcel["strings"]))
+            entries = pc.index_in(words.vocabulary.cast(pa.binary()), known_words)
             if entries.null_count:
                 raise RuntimeError("The documents changed while they were being encoded.")
-            found = pa.concat_arrays(ids).take(entries)
-            per_text = lists_of(found.values, found.offsets.take(texts.offsets))
-            yield pa.record_batch({"doc_id": parcel["doc_ids"], "ids": per_text})
+            by_position = their_ids.take(entries).take(words.codes)
+            ids = lists_of(by_position.values, by_position.offsets.take(words.bounds))
+            yield pa.record_batch({"doc_id": parcel["doc_ids"], "ids": ids})
 
 
 def _runs(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -206,23 +233,17 @@ def _runs(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, pa.RecordBa
         yield int(values[start]), batch[start:end]
 
 
-def _sealed(values: pa.Array, separator: bytes) -> bytes:
-    as_one_list = lists_of(values.cast(pa.binary()), [0, len(values)])
-    return zstandard.compress(pc.binary_join(as_one_list, separator)[0].as_buffer())
+def _sealed(strings: pa.Array) -> bytes:
+    as_one_list = lists_of(strings.cast(pa.binary()), [0, len(strings)])
+    return zstandard.compress(pc.binary_join(as_one_list, SEPARATOR)[0].as_buffer())
 
 
-def _opened(parcel: bytes, separator: bytes) -> pa.Array:
-    return pc.split_pattern(pa.array([zstandard.decompress(parcel)]), separator).flatten()
+def _opened(strings: bytes) -> pa.Array:
+    return pc.split_pattern(pa.array([zstandard.decompress(strings)]), SEPARATOR).flatten()
 
 
-def _whole_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same pieces, in batches that begin where a text `opens`."""
-    held = []
-    for batch in batches:
-        starts = np.flatnonzero(batch["opens"])
-        if len(starts) and (held or starts[-1]):
-            yield pa.concat_batches([*held, batch[: starts[-1]]])
-            held, batch = [], batch[starts[-1] :]
-        held.append(batch)
-    if held:
-        yield pa.concat_batches(held)
+def _opened_excerpt(parcel: dict) -> tuple[pa.Array, pa.ListArray]:
+    lengths, ids = (
+        np.frombuffer(zstandard.decompress(parcel[name]), np.int32) for name in ("lengths", "ids")
+    )
+    return _opened(parcel["strings"]), lists_of(ids, bounds_of(lengths))

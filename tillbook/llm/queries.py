@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillbook.llm import bpe
+from tillbook.llm.arrays import WORD_GAP
 from tillbook.llm.language import identify_languages, learn_languages
 from tillbook.llm.neighbours import nearest_neighbours
 from tillbook.llm.packing import cut_documents, place_pieces
@@ -40,16 +41,12 @@ def cosine_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Digests of each document's token ids, and of the text that they decode to."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizers)
-    encoded = bpe.encode(_table(spark, folder, "documents"), tokenizer)
-    id_digests = encoded.select(
+    return bpe.encode_and_decode(_table(spark, folder, "documents"), tokenizer).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
     )
-    text_digests = bpe.decode(encoded, tokenizer).select(
-        "doc_id", F.sha2("text", 256).alias("decoded_sha256")
-    )
-    return id_digests.join(text_digests, "doc_id")
 
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +70,7 @@ def packed_pieces(spark: SparkSession, folder: str, tokenizers: str | None = Non
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat earlier runs of twenty, and a digest of the rest."""
     documents = _table(spark, folder, "documents").select("doc_id", "text")
-    kept = F.array_join(F.array_remove(F.split("text", r"[\x20\x09-\x0D]+"), ""), " ")
+    kept = F.array_join(F.array_remove(F.split("text", WORD_GAP), ""), " ")
     return remove_repeats(documents.fillna({"text": ""}), window=20).select(
         "doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256")
     )

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tillbook.llm.arrays import batches_of, bounds_of, cut_at, laid_end_to_end, lists_of
+from tillbook.llm.arrays import Tokens, batches_of, bounds_of, cut_at, laid_end_to_end, lists_of
 
 # Ids travel between operators as little-endian unsigned 32-bit integers.
 ID_TYPE = np.dtype("<u4")
@@ -19,6 +19,7 @@ WORDS_PER_CALL = 256
 TEXT_BYTES_AT_ONCE = 8 << 20
 # About 40 bytes each, in every Python worker.
 REMEMBERED_WORDS = 1_500_000
+WORD_EDGE = r"(?= )(?<=[!-~\u00C0-\u07FF])"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -77,6 +78,16 @@ def document_encoder(spark: SparkSession, path: str, end_id: int) -> Callable:
     return encode
 
 
+def spaced_words_of(texts: pa.Array) -> Tokens:
+    """The texts cut at every `WORD_EDGE`, so that no white space is lost."""
+    data, offsets = laid_end_to_end(texts)
+    is_edge = _word_edges(data)
+    is_edge[offsets] = True
+    edges = np.flatnonzero(is_edge)
+    coded, bounds = cut_at(data, edges).dictionary_encode(), np.searchsorted(edges, offsets)
+    return Tokens(coded.dictionary, coded.indices.to_numpy(), bounds, edges[:-1], edges[1:])
+
+
 class _TextEncoder:
     """Encodes each text whole, which suits any tokenizer."""
 
@@ -107,13 +118,9 @@ class _WordEncoder(_TextEncoder):
         self.ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        data, offsets = laid_end_to_end(texts)
-        is_edge = _word_edges(data)
-        is_edge[offsets] = True
-        edges = np.flatnonzero(is_edge)
-        coded = cut_at(data, edges).dictionary_encode()
-        ids = self._ids_of(coded.dictionary).take(coded.indices)
-        return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(edges, offsets)]
+        words = spaced_words_of(texts)
+        ids = self._ids_of(words.vocabulary).take(words.codes)
+        return ids.values.to_numpy(), ids.offsets.to_numpy()[words.bounds]
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         wanted = pc.index_in(self.words, words)

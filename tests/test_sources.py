@@ -14,7 +14,7 @@ from tillbook import Store
 from tillbook.session import settings, summary_frame
 from tillbook.sources.csv_files import export_csv, read_csv_export
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.scratch import materialize, scratch_folder
+from tillbook.sources.scratch import materialize, materialize_all, releasing_tables, scratch_folder
 
 
 def csv_text(folder) -> list[str]:
@@ -96,6 +96,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_a_block_releases_its_own_tables_and_no_others(spark):
+    earlier = materialize(spark.range(3), "numbers")
+    with releasing_tables(spark):
+        tables = materialize_all([spark.range(1), spark.range(2)], "numbers")
+        folders = [table.inputFiles()[0].rpartition("/")[0] for table in tables]
+        assert all(map(files_in, folders))
+    assert not any(map(files_in, folders)) and earlier.count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -16,7 +16,7 @@ from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import attach
 from tillbook.operators.keys import key_counts
 from tillbook.session import concurrently
-from tillbook.sources.scratch import materialize
+from tillbook.sources.scratch import materialize, output_store, releasing_tables
 
 
 def basket_lines(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -63,13 +63,16 @@ def frequent_baskets(
 
 def product_copurchase_rank(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each product that shares a basket, with its number of partners and its PageRank."""
-    baskets = split_baskets(_contents(products, orders, lines))
-    counts, scores = concurrently(
-        lines.sparkSession,
-        lambda measure: materialize(measure(baskets), "products"),
-        [partner_counts, basket_page_rank],
-    )
-    return counts.join(scores, "item").withColumnRenamed("item", "product_id")
+    spark = lines.sparkSession
+    with releasing_tables(spark), output_store(spark, None).publish() as draft:
+        baskets = split_baskets(_contents(products, orders, lines))
+        counts, scores = concurrently(
+            spark,
+            lambda measure: materialize(measure(baskets), "products"),
+            [partner_counts, basket_page_rank],
+        )
+        draft.replace("ranks", counts.join(scores, "item").withColumnRenamed("item", "product_id"))
+    return draft.read("ranks")
 
 
 def _contents(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from tillbook.models.order_loss import predict_order_losses
 from tillbook.models.recommendations import recommend_products
 from tillbook.models.repeat_purchase import predict_repeat_purchases
 from tillbook.models.segments import learn_segments
-from tillbook.sources.scratch import output_store
+from tillbook.sources.scratch import output_store, releasing_tables
 from tillbook.sources.shop import open_shop
 
 
@@ -40,7 +40,8 @@ def product_category_model(spark: SparkSession, folder: str, out: str | None = N
 
 def product_recommendations(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Ten products that each buyer has not had yet and may want."""
-    return recommend_products(output_store(spark, out), *open_shop(spark, folder).database)
+    with releasing_tables(spark):
+        return recommend_products(output_store(spark, out), *open_shop(spark, folder).database)
 
 
 def category_revenue_forecast(

@@ -3,7 +3,9 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from pathlib import Path
 from uuid import uuid4
@@ -11,10 +13,13 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillbook.session import concurrently
+from tillbook.sources.folders import Folder
 from tillbook.sources.store import Store
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_tables_to_release: ContextVar[list[str]] = ContextVar("tables_to_release")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder that every executor can reach."""
@@ -34,6 +39,7 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     folder = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(folder)
+    _tables_to_release.get([]).append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -52,6 +58,20 @@ def materialize_measured(
     return materialize(rows.observe(seen, *named), purpose), seen.get
 
 
+@contextmanager
+def releasing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that this block materializes, and no others, when it ends."""
+    made = []
+    outer = _tables_to_release.set(made)
+    try:
+        yield
+    finally:
+        _tables_to_release.reset(outer)
+        for folder in made:
+            parent, _, name = folder.rpartition("/")
+            Folder(spark, parent).remove(name)
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

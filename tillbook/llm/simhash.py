@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.llm.golay import MAX_DISTANCE, fuzzy_keys
-from tillbook.llm.tables import documents_with, stored, texts_by_id
+from tillbook.llm.tables import documents_with, shuffle_partitions, stored, texts_by_id
 from tillbook.operators.components import connected_components, link_reducer
 from tillbook.operators.joins import attach, stack
 
@@ -73,7 +73,8 @@ def group_fingerprints(
         raise ValueError(f"A bucket of {2**max_distance} fingerprints cannot always be split.")
     distinct = hashed.groupBy("fingerprint").agg(F.min("doc_id").alias("node"))
     distinct = stored(distinct, "distinct-fingerprints")
-    keyed = distinct.hint("rebalance").mapInArrow(
+    # The keys take fifty times the room of the fingerprints, so tasks must not follow the bytes.
+    keyed = distinct.repartition(shuffle_partitions(hashed.sparkSession), "node").mapInArrow(
         _with_keys, "fingerprint bigint, node bigint, key bigint"
     )
     buckets = stack(_bounded_buckets(keyed, max_distance, bucket_limit))

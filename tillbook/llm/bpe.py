@@ -1,6 +1,6 @@
 """Byte-pair encoding through a table of distinct words, and decoding through one of pieces.
 
-A corpus has far fewer distinct words than words. Spark splits the texts, the tokenizer sees each
+A corpus has far fewer distinct words than words. Tasks split the texts, the tokenizer sees each
 distinct word once, and the ids are joined back to the places where the words stood.
 
 Shuffling a row per occurrence would move many times the corpus, and send every "the" to one task.
@@ -21,17 +21,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillbook.llm.arrays import (
-    WORD_GAP,
     Tokens,
     batches_of,
     bounds_of,
+    cut_at,
+    laid_end_to_end,
     lists_of,
     run_bounds,
     tokens_of,
 )
 from tillbook.llm.tables import stored, texts_by_id
 from tillbook.llm.tokenizing import (
-    WORD_EDGE,
+    TEXT_BYTES_AT_ONCE,
     WORDS_PER_CALL,
     is_plain_byte_level,
     read_tokenizer,
@@ -120,9 +121,9 @@ def _by_block(
     documents: DataFrame, tokenizer: str, ids_per_block: int
 ) -> tuple[DataFrame, Callable]:
     """Each block's excerpt of the word table and then its texts; and a function to join the two."""
-    pattern, split = _splitting(read_tokenizer(tokenizer))
+    split = _splitter(read_tokenizer(tokenizer))
     texts = texts_by_id(documents).withColumn("block", F.expr(f"doc_id div {int(ids_per_block)}"))
-    uses = stored(_uses(texts.withColumn("words", F.split("text", pattern))), "word-uses")
+    uses = stored(_uses(texts, split), "word-uses")
     table = word_table(uses.select("word").distinct(), tokenizer)
     together = uses.join(table, "word").repartition(
         "shelf", F.pmod(F.xxhash64("word"), F.lit(TASKS_PER_SHELF))
@@ -139,43 +140,57 @@ def _by_block(
     return parcels, partial(_look_up, split)
 
 
-def _splitting(definition: str) -> tuple[str, Callable[[pa.Array], Tokens]]:
-    """Where no token of this tokenizer reaches across, as a pattern and as a function."""
+def _splitter(definition: str) -> Callable[[pa.Array], Tokens]:
+    """A function that splits texts only at places that no token reaches across."""
     if is_plain_byte_level(definition):
-        return WORD_EDGE, spaced_words_of
+        return spaced_words_of
     ids_of = partial(Tokenizer.from_str(definition).encode, add_special_tokens=False)
     spaced = " of\tthe \n.\v\f\r. "
     if ids_of(spaced).ids != ids_of(spaced.split(), is_pretokenized=True).ids:
         raise ValueError("The tokenizer must drop white space, or be a plain byte-level one.")
-    return WORD_GAP, tokens_of
+    return tokens_of
 
 
 def _speller(spark: SparkSession, tokenizer: str) -> Callable[[pa.ListArray], pa.Array]:
     """A function for tasks, which joins lists of ids to the `piece_table` and spells them out.
 
-    The table is as small as the tokenizer's file, so it is broadcast and hash-joined to each
-    batch's ids as one column. A Spark row per id would cost more than all the encoding.
+    The table is as small as the tokenizer's file, so it is broadcast and joined to each batch's ids
+    as one column. A Spark row per id would cost more than all the encoding.
     """
     decoder = Tokenizer.from_file(tokenizer).decoder
     shared = spark.sparkContext.broadcast(piece_table(tokenizer))
 
     def spell(ids: pa.ListArray) -> pa.Array:
-        matches = pc.index_in(ids.flatten(), shared.value["id"])
+        table = shared.value
+        matches = pc.index_in(ids.flatten(), table["id"])
         bounds = bounds_of(ids.value_lengths().fill_null(0))
-        bounds -= np.searchsorted(np.flatnonzero(matches.is_null()), bounds)
-        pieces = lists_of(shared.value["piece"].take(matches.drop_null()), bounds)
-        if decoder is None:
-            return pc.binary_join(pieces, " ")
-        return pa.array((decoder.decode(some.as_py()) for some in pieces), pa.string())
+        if matches.null_count:
+            matches, bounds = matches.drop_null(), bounds_of(matches.is_valid())[bounds]
+        if decoder is not None:
+            pieces = lists_of(table["piece"].take(matches), bounds)
+            return pa.array((decoder.decode(some.as_py()) for some in pieces), pa.string())
+        # Without a decoder, pieces are joined by spaces. Each brings one, and the first is cut off.
+        spaced = pc.binary_join_element_wise("", table["piece"], " ")
+        data, offsets = laid_end_to_end(spaced.take(matches))
+        texts = cut_at(data, offsets[bounds], pa.large_binary())
+        return pc.binary_slice(texts, 1, len(data) + 1).cast(pa.binary()).view(pa.string())
 
     return spell
 
 
-def _uses(texts: DataFrame) -> DataFrame:
+def _uses(texts: DataFrame, split: Callable[[pa.Array], Tokens]) -> DataFrame:
     """Per `word` and `shelf`, the bits of the `blocks` that use the word."""
+
+    def vocabularies(batches):
+        for batch in batches_of(batches, "text", TEXT_BYTES_AT_ONCE):
+            for block, rows in _runs(batch.sort_by("block"), "block"):
+                words = split(rows["text"]).vocabulary.cast(pa.string())
+                yield pa.record_batch({"block": [block], "words": lists_of(words, [0, len(words)])})
+
     place = f"pmod(block, {BLOCKS_PER_SHELF})"
     return (
-        texts.selectExpr(
+        texts.mapInArrow(vocabularies, "block bigint, words array<string>")
+        .selectExpr(
             f"block - {place} AS shelf",
             f"shiftleft(1L, int({place})) AS bit",
             "explode(words) AS word",
@@ -213,6 +228,7 @@ def _text_parcels(batches):
 def _look_up(split: Callable[[pa.Array], Tokens], batches):
     """Encode parcels of texts. They come block by block, each after its block's excerpt."""
     parcels = (batch[at : at + 1].to_pylist()[0] for batch in batches for at in range(len(batch)))
+    known_words, their_ids = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
     for (_, is_excerpt), run in groupby(parcels, lambda row: (row["block"], not row["doc_ids"])):
         if is_excerpt:
             known_words, their_ids = map(pa.concat_arrays, zip(*map(_opened_excerpt, run)))

@@ -11,7 +11,7 @@ from tillbook.llm import tokenizing
 from tillbook.llm.arrays import ROW_BYTES, batches_of, tokens_of, words_and_marks
 from tillbook.llm.tables import sample_of_at_most, texts_by_id
 
-PARTS = st.sampled_from([*" \n\t  \x85aé1!'s漢", "  ", "<|endoftext|>"]) | st.text(max_size=2)
+PARTS = st.sampled_from([*" \n\t  \x85aé1!.,'s漢", "  ", "<|endoftext|>"]) | st.text(max_size=2)
 TEXTS = st.lists(PARTS, max_size=25).map("".join)
 
 

@@ -18,8 +18,23 @@ ID_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 256
 TEXT_BYTES_AT_ONCE = 8 << 20
 # About 40 bytes each, in every Python worker.
-REMEMBERED_WORDS = 1_500_000
-WORD_EDGE = r"(?= )(?<=[!-~\u00C0-\u07FF])"
+REMEMBERED_WORDS = 800_000
+
+# No byte-level token reaches across these edges: white space after a visible character, one of the
+# marks after a letter, and the end of a lone line break. Missing others only makes words longer.
+MARKS = '!"#$%&)*,.:;?'
+# What each byte is, and what must stand before it to make an edge. The two-byte characters from
+# U+00C0 on are all visible.
+IS_VISIBLE, IS_LETTER, LEADS_VISIBLE = 1, 2, 4
+BYTE_IS = bytes(
+    IS_VISIBLE * (0x20 < byte < 0x7F)
+    | IS_LETTER * bytes([byte]).isalpha()
+    | LEADS_VISIBLE * (0xC3 <= byte <= 0xDF)
+    for byte in range(256)
+)
+BYTE_FOLLOWS = bytes(
+    IS_VISIBLE * (byte in b" \n") | IS_LETTER * (chr(byte) in MARKS) for byte in range(256)
+)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -39,7 +54,7 @@ def read_tokenizer(path: str) -> str:
 
 
 def is_plain_byte_level(definition: str) -> bool:
-    """Whether the tokens spell out the text's bytes, and a space after a word starts a new one."""
+    """Whether the tokens spell out the text's bytes, and none reaches across a word's edge."""
     parts = json.loads(definition)
     splitter = parts["pre_tokenizer"] or {}
     return (
@@ -47,10 +62,7 @@ def is_plain_byte_level(definition: str) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter["use_regex"]
         and not splitter["add_prefix_space"]
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"]
-            for token in parts["added_tokens"]
-        )
+        and all(map(_stays_in_one_word, parts["added_tokens"]))
     )
 
 
@@ -79,7 +91,7 @@ def document_encoder(spark: SparkSession, path: str, end_id: int) -> Callable:
 
 
 def spaced_words_of(texts: pa.Array) -> Tokens:
-    """The texts cut at every `WORD_EDGE`, so that no white space is lost."""
+    """The texts cut at every edge, so that no white space is lost."""
     data, offsets = laid_end_to_end(texts)
     is_edge = _word_edges(data)
     is_edge[offsets] = True
@@ -124,15 +136,16 @@ class _WordEncoder(_TextEncoder):
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
         wanted = pc.index_in(self.words, words)
-        rows = np.full(len(words), -1)
-        rows[wanted.drop_null().to_numpy()] = np.flatnonzero(wanted.is_valid())
-        is_new = rows < 0
-        rows[is_new] = len(self.words) + np.arange(is_new.sum())
-        new_words = words.filter(is_new)
-        ids = pa.concat_arrays([self.ids, self._ask_tokenizer(new_words)])
-        self.words = pa.concat_arrays([self.words, new_words])[:REMEMBERED_WORDS]
-        self.ids = ids[:REMEMBERED_WORDS]
-        return ids.take(rows)
+        known = wanted.drop_null().to_numpy()
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self._ask_tokenizer(new_words)
+        ids = pa.concat_arrays([self.ids.filter(wanted.is_valid()), new_ids])
+        # Common words tend to come early, so the first ones are the ones to remember.
+        if room := REMEMBERED_WORDS - len(self.words):
+            self.words = pa.concat_arrays([self.words, new_words[:room]])
+            self.ids = pa.concat_arrays([self.ids, new_ids[:room]])
+        return pc.scatter(ids, np.append(known, new))
 
     def _ask_tokenizer(self, words: pa.Array) -> pa.ListArray:
         """Encode many words per call, and tell their tokens apart by counting bytes."""
@@ -142,15 +155,22 @@ class _WordEncoder(_TextEncoder):
         return lists_of(ids, np.searchsorted(bounds_of(self.token_bytes[ids]), offsets))
 
 
-def _word_edges(data: np.ndarray) -> np.ndarray:
-    """For each byte and the end, whether it is a space that no token can reach across.
+def _stays_in_one_word(added: dict) -> bool:
+    """Whether an added token can neither hold an edge nor depend on what lies beyond one."""
+    content = added["content"]
+    looks_around = added["lstrip"] or added["rstrip"] or added["single_word"]
+    has_edge = _word_edges(np.frombuffer(content.encode(), np.uint8)).any()
+    return not (looks_around or has_edge or any(map(str.isspace, content)))
 
-    That is so after visible ASCII, and after the two-byte characters from U+00C0 on, none of
-    which is white space. Missing other such places only makes some words longer.
-    """
-    is_edge = np.zeros(len(data) + 1, bool)
-    is_edge[1:] = (data > 0x20) & (data < 0x7F)
-    is_edge[2:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
-    is_edge[:-1] &= data == 0x20
-    is_edge[-1] = False
-    return is_edge
+
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """For each byte of UTF-8 text, and for its end, whether a word's edge lies before it."""
+    text = data.tobytes()
+    kinds, wanted = (np.frombuffer(text.translate(to), np.uint8) for to in (BYTE_IS, BYTE_FOLLOWS))
+    edges = np.zeros(len(data) + 1, np.uint8)
+    np.floor_divide(kinds[:-2], LEADS_VISIBLE, out=edges[2:-1])
+    edges[1:-1] |= kinds[:-1]
+    edges[:-1] &= wanted
+    breaks = np.flatnonzero(data[:-1] == ord("\n"))
+    edges[breaks + 1] = edges[breaks] & kinds[breaks + 1]
+    return edges != 0

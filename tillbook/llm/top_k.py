@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from tillbook.llm.vectors import BLOCK_ROWS, SHARD_ROWS, best_matches, finite_vectors
 
-FIRST_DEPTH = 8
+FIRST_DEPTH = 32
 BIGINT = np.iinfo(np.int64)
 
 
@@ -29,10 +29,10 @@ def top_inner_products(
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` highest inner products.
 
     Both tables have `vec_id` and `embedding`; other columns are ignored. Each component `x` counts
-    as `floor(scale * x)`, so scores are exact integers; a component or score beyond a bigint counts
-    as the nearest bigint. A query's candidates are the vectors of its length with another id, and
-    ties go to the smaller `vec_id`. Vectors that are null or empty, or have a null or non-finite
-    component or no id, take no part. Of rows that share an id, the smallest vector stands.
+    as `floor(scale * x)`, so scores are exact integers; one beyond a bigint counts as the nearest
+    bigint. A query's candidates are the vectors of its length with another id, and ties go to the
+    smaller `vec_id`. Vectors that are null or empty, or have a null or non-finite component or no
+    id, take no part. Of rows that share an id, the smallest vector stands.
     """
     usable = (finite_vectors(rows) for rows in (embeddings, queries))
     build = partial(SortedLists, scale=scale)
@@ -40,42 +40,49 @@ def top_inner_products(
 
 
 class SortedLists:
-    """The rows of a matrix as integers, sorted by each dimension in turn."""
+    """The rows of a matrix as whole numbers, sorted both ways by each dimension in turn."""
 
     def __init__(self, matrix: np.ndarray, scale: float):
         self.scale = scale
-        self.vectors = self._integers(matrix)
-        self.largest = np.abs(self.vectors.astype(float)).max(axis=0)
-        self.lists = np.argsort(self.vectors.T, axis=1)
+        self.vectors = self._whole_numbers(matrix)
+        self.largest = np.abs(self.vectors).max(axis=0)
+        rising = np.argsort(self.vectors.T, axis=1).astype(np.min_scalar_type(len(matrix)))
+        self.lists = np.concatenate([rising, rising[:, ::-1]])
 
     def search(self, query: np.ndarray, k: int, barred: np.ndarray) -> tuple[np.ndarray, ...]:
         """The rows that were scored for this query, and their scores."""
-        query = self._integers(query)
-        if self.largest @ np.abs(query.astype(float)) >= 2.0**62:
-            query = query.astype(object)  # Python's integers do not overflow.
-        dimensions, from_top = np.arange(len(query)), (query > 0)[:, None]
+        query = self._whole_numbers(query)
+        products = _small_products if self.largest @ np.abs(query) < 2**52 else _large_products
+        dimensions = np.arange(len(query))
+        favourable = dimensions + len(query) * (query > 0)
         unseen, rows, scores = ~barred, np.empty(0, int), np.empty(0, np.int64)
         read, depth = 0, FIRST_DEPTH
         while unseen.any():
-            met = np.where(from_top, self.lists[:, ::-1][:, read:depth], self.lists[:, read:depth])
+            met = self.lists[favourable, read:depth].astype(np.intp)
             was_unseen = unseen.copy()
-            unseen[met] = False
+            unseen[met.ravel()] = False
             fresh = np.flatnonzero(was_unseen ^ unseen)
             rows = np.append(rows, fresh)
-            scores = np.append(scores, _products(self.vectors[fresh], query))
+            scores = np.append(scores, products(self.vectors.take(fresh, axis=0), query))
 
             # A bound equal to the k-th score does not do: an unseen tie may have a smaller id.
-            (bound,) = _products(self.vectors[met[:, -1], dimensions][None], query)
-            if len(rows) >= k and bound < np.partition(scores, -k)[-k]:
+            (bound,) = products(self.vectors[met[:, -1], dimensions][None], query)
+            if np.count_nonzero(scores > bound) >= k:
                 break
             read, depth = depth, 2 * depth
         return rows, scores
 
-    def _integers(self, values: np.ndarray) -> np.ndarray:
-        with np.errstate(over="ignore", invalid="ignore"):
-            floors = np.floor(self.scale * values).clip(BIGINT.min)
-            return np.where(floors < 2.0**63, floors.astype(np.int64), BIGINT.max)
+    def _whole_numbers(self, values: np.ndarray) -> np.ndarray:
+        with np.errstate(over="ignore"):
+            return np.nan_to_num(np.floor(self.scale * values))
 
 
-def _products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
-    return np.minimum(np.maximum(vectors @ query, BIGINT.min), BIGINT.max).astype(np.int64)
+def _small_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    """Doubles multiply and add whole numbers exactly while all sums stay below 2^53."""
+    return np.einsum("nd,d->n", vectors, query).astype(np.int64)
+
+
+def _large_products(vectors: np.ndarray, query: np.ndarray) -> np.ndarray:
+    as_integers = np.frompyfunc(int, 1, 1)
+    exact = as_integers(vectors) @ as_integers(query)
+    return exact.clip(BIGINT.min, BIGINT.max).astype(np.int64)

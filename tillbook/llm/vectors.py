@@ -105,6 +105,9 @@ def _search(vec_ids, matrix, query_ids, queries, build_index, k):
     index = build_index(matrix)
     for query_id, query in zip(query_ids, queries):
         rows, scores = index.search(query, k, vec_ids == query_id)
+        if len(rows) > k:
+            leading = scores >= np.partition(scores, -k)[-k]
+            rows, scores = rows[leading], scores[leading]
         best = np.lexsort([~vec_ids[rows], scores])[-k:]
         yield np.full(len(best), query_id), vec_ids[rows[best]], scores[best]
 

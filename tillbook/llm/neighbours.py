@@ -79,23 +79,27 @@ class CollisionIndex:
         (query,), (norm,) = _rescaled(query[None])
         centres = self.directions @ query / norm
         lows = highs = self._places(centres)
-        collisions = np.zeros(len(barred), np.int64)
+        collisions = np.zeros(len(barred), np.min_scalar_type(len(centres)))
         unverified, rows, cosines = ~barred, np.empty(0, int), np.empty(0)
         radius = FIRST_RADIUS
         while unverified.any():
             wider = self._places(centres - REACH * radius), self._places(centres + REACH * radius)
-            collisions += self._count(wider[0], lows) + self._count(highs, wider[1])
+            entering = self._stretches(wider[0], lows) + self._stretches(highs, wider[1])
+            np.add.at(collisions, np.concatenate(entering), collisions.dtype.type(1))
             lows, highs = wider
 
             fresh = np.flatnonzero(unverified & (collisions >= self.threshold))
             unverified[fresh] = False
-            products = (self.vectors[fresh] * query).sum(axis=1)
+            products = np.einsum("nd,d->n", self.vectors.take(fresh, axis=0), query)
             rows = np.append(rows, fresh)
             cosines = np.append(cosines, products / (self.norms[fresh] * norm))
 
-            needed = math.inf
-            if len(rows) >= k:
-                needed = math.sqrt(max(0, 2 - 2 * np.partition(cosines, -k)[-k]))
+            if len(rows) < k:
+                # Collisions grow no faster than the radius, so the steps skipped would find none.
+                shortfall = self.threshold / collisions.max(where=unverified, initial=1)
+                radius *= GROWTH * max(1, shortfall)
+                continue
+            needed = math.sqrt(max(0, 2 - 2 * np.partition(cosines, -k)[-k]))
             if needed <= radius:
                 break
             radius = min(needed, radius * GROWTH)
@@ -104,10 +108,8 @@ class CollisionIndex:
     def _places(self, values: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.values, values.clip(-self.extent, self.extent) + self.shifts)
 
-    def _count(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        """How many of these stretches of the sorted arrays hold each row."""
-        stretches = [self.rows[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        return np.bincount(np.concatenate(stretches), minlength=len(self.vectors))
+    def _stretches(self, starts: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
+        return [self.rows[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
 
 
 def _rescaled(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -64,20 +64,17 @@ def line_amount() -> Column:
 
 def subtotal(amount: Column | str) -> Column:
     """Aggregate amounts into an amount that can be added up further."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    return F.struct(*(F.sum(amount[digit]).alias(digit) for digit in DIGITS))
+    return F.struct(*(F.sum(digit).alias(name) for name, digit in zip(DIGITS, _digits(amount))))
 
 
 def total(amount: Column | str) -> Column:
     """Aggregate amounts into `MONEY`; null over nothing."""
-    return worth(subtotal(amount))
+    return _as_money([F.sum(digit) for digit in _digits(amount)])
 
 
 def worth(amount: Column | str) -> Column:
     """One amount as `MONEY`."""
-    amount = F.col(amount) if isinstance(amount, str) else amount
-    values = [amount[digit] * (CENT * 2 ** (DIGIT_BITS * at)) for at, digit in enumerate(DIGITS)]
-    return sum(values[1:], values[0]).cast(MONEY)
+    return _as_money(_digits(amount))
 
 
 def or_zero(money: Column | str) -> Column:
@@ -89,3 +86,17 @@ def with_doubles(result: DataFrame) -> DataFrame:
     """A finished result with its decimals as doubles, for tools that expect plain numbers."""
     decimals = [field.name for field in result.schema if isinstance(field.dataType, DecimalType)]
     return result.withColumns({name: F.col(name).cast("double") for name in decimals})
+
+
+def _digits(amount: Column | str) -> list[Column]:
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    return [amount[name] for name in DIGITS]
+
+
+def _as_money(digits: list[Column]) -> Column:
+    """Nearly all amounts fit a bigint, and so need just one decimal product."""
+    d0, d1, d2, d3 = digits
+    is_small = (d2 == 0) & (d3 == 0) & (F.greatest(d0, d1) < 2**40)
+    values = [digit * (CENT * 2 ** (DIGIT_BITS * place)) for place, digit in enumerate(digits)]
+    small = ((d0 + d1 * 2**DIGIT_BITS) * CENT).cast(MONEY)
+    return F.when(is_small, small).otherwise(sum(values[1:], values[0]).cast(MONEY))

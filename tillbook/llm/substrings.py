@@ -36,6 +36,7 @@ from tillbook.llm.arrays import (
     tokens_of,
 )
 from tillbook.llm.tables import (
+    dealt_in_turn,
     documents_with,
     shuffle_partitions,
     stored,
@@ -48,6 +49,7 @@ PHRASE_WORDS = 4
 # A text that repeats one word has one minimiser throughout, and is cut after this many windows.
 MAX_RUN = 1024
 BUCKET_BYTES = 8 << 20
+BUCKETS_PER_TASK = 16
 # Bounds the broadcast list. A minimiser beyond it keeps its one bucket, with the same result.
 MAX_HOT_MINIMISERS = 1_000_000
 
@@ -113,8 +115,9 @@ def repeated_spans(
         return _count_windows(parcels, window, side_buckets)
 
     schema = from_arrow_schema(PARCEL)
-    first = texts.mapInArrow(send, schema).groupBy("bucket").applyInArrow(count, schema)
-    first = stored(first, "repeats")
+    tasks = math.ceil((buckets + side_buckets) / BUCKETS_PER_TASK)
+    sent = dealt_in_turn(texts.mapInArrow(send, schema), "bucket", tasks)
+    first = stored(sent.applyInArrow(count, schema), "repeats")
     second = first.where("bucket IS NOT NULL").groupBy("bucket").applyInArrow(count, schema)
     return (
         first.where("bucket IS NULL")

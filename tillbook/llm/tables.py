@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -31,6 +31,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def dealt_in_turn(rows: DataFrame, number: str, least_tasks: int) -> GroupedData:
+    """Groups with consecutive numbers, dealt like cards to `least_tasks` tasks or more.
+
+    Hashing would give some tasks twice their share of the groups. The rows gain the column `task`.
+    """
+    tasks = max(least_tasks, shuffle_partitions(rows.sparkSession))
+    addressed = rows.withColumn("task", F.pmod(number, F.lit(tasks)).cast("int"))
+    return addressed.repartitionById(tasks, "task").groupBy("task", number)
+
+
 def one_row_per_id(rows: DataFrame) -> DataFrame:
     """Make the first of two columns a key.
 

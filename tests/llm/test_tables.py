@@ -4,7 +4,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tillbook.llm.tables import dealt_in_turn
+from tillbook.llm.tables import dealt_in_turn, sorted_by_id
+from tillbook.session import summary_frame
 
 
 @pytest.mark.parametrize("least_tasks, tasks", [(12, 12), (1, 8)])
@@ -15,3 +16,17 @@ def test_groups_stay_whole_and_every_task_gets_as_many(spark, least_tasks, tasks
     )
     dealt = Counter(map(tuple, sizes.select(F.spark_partition_id(), "size").collect()))
     assert dealt == {(task, 10): 24 // tasks for task in range(tasks)}
+
+
+@pytest.mark.parametrize("ids", [[], [7], [2**63 - 1, 0, -(2**63), 2**63 - 2, -1]])
+def test_few_and_extreme_ids_are_sorted(spark, ids):
+    rows = summary_frame(spark, zip(ids), "doc_id bigint")
+    assert [row.doc_id for row in sorted_by_id(rows, "doc_id").collect()] == sorted(ids)
+
+
+def test_ranges_are_even_however_the_ids_cluster(spark):
+    ids = [*range(10**15, 10**15 + 4000), *(number**3 for number in range(-2000, 2000))]
+    rows = sorted_by_id(summary_frame(spark, zip(ids), "doc_id bigint"), "doc_id")
+    found, tasks = zip(*rows.select("doc_id", F.spark_partition_id()).collect())
+    assert list(found) == sorted(ids)
+    assert all(700 < tasks.count(task) < 1300 for task in range(8))

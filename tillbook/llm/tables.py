@@ -18,6 +18,7 @@ FRUGAL_WRITES = {
     # Nothing reads the shuffle files behind a written table again, so they can go at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
+SAMPLED_IDS_PER_RANGE = 100
 
 
 def stored(rows: DataFrame, purpose: str) -> DataFrame:
@@ -41,6 +42,25 @@ def dealt_in_turn(rows: DataFrame, number: str, least_tasks: int) -> GroupedData
     return addressed.repartitionById(tasks, "task").groupBy("task", number)
 
 
+def sorted_by_id(rows: DataFrame, key: str) -> DataFrame:
+    """The rows in the order of their unique bigint `key`, one range of it to each task.
+
+    `repartitionByRange` reads whole rows to choose its bounds, and so would read every text twice.
+    Here they come from the ids alone, and are the same in every run.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    drawn = sample_of_at_most(rows.select(key), tasks * SAMPLED_IDS_PER_RANGE, key)
+    ids = drawn.toArrow()[key].sort().to_numpy()
+    firsts = ", ".join(str(ids[len(ids) * task // tasks]) for task in range(tasks) if len(ids))
+    halvings = ", ".join(str(1 << power) for power in reversed(range(tasks.bit_length())))
+    binary_search = F.expr(
+        f"""aggregate(array({halvings}), 0, (task, step) ->
+                if(get(cast(array({firsts}) AS array<bigint>), task + step) <= `{key}`,
+                   task + step, task))"""
+    )
+    return rows.repartitionById(tasks, binary_search).sortWithinPartitions(key)
+
+
 def one_row_per_id(rows: DataFrame) -> DataFrame:
     """Make the first of two columns a key.
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillbook.llm.arrays import bounds_of, cut_at
-from tillbook.llm.tables import texts_by_id
+from tillbook.llm.tables import sorted_by_id, texts_by_id
 from tillbook.llm.tokenizing import ID_TYPE, document_encoder
 
 BLOCK_TOKENS = 1 << 16
@@ -73,7 +73,7 @@ def write_tokens(
             yield pa.record_batch([[value] for value in chunk], schema=CHUNK)
 
     # Texts are smaller than their ids, so they are sorted first and encoded after.
-    in_order = texts_by_id(documents).repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    in_order = sorted_by_id(texts_by_id(documents), "doc_id")
     chunks = in_order.mapInArrow(write_shard, from_arrow_schema(CHUNK))
     chunks.write.parquet(f"{folder}/chunks", compression="none")
     _index_of(_chunks(spark, folder)).write.parquet(f"{folder}/index")

@@ -16,6 +16,7 @@ from tillbook.plans.repair import REPAIRS
 from tillbook.quality.checks import SEVERITIES
 from tillbook.session import build_session
 from tillbook.sources.csv_files import export_csv
+from tillbook.sources.scratch import releasing_tables
 
 
 def _named_statement(path: str) -> tuple[str, str]:
@@ -48,22 +49,27 @@ OPTIONS = {
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one query. The exit status is 1 if an export failed or a release was refused."""
+    """Run one query, and remove the intermediate tables that it wrote.
+
+    The exit status is 1 if an export failed or a release was refused.
+    """
     given = vars(_parser().parse_args(arguments))
     query, folder, csv, show = (given.pop(name) for name in ("query", "folder", "csv", "show"))
     logging.basicConfig(format="%(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    try:
-        result = query(build_session(), folder, **given)
-    except UnfinishedRefresh as unfinished:
-        logging.getLogger(__package__).error("%s", unfinished)
-        return 1
-    if csv:
-        export_csv(result, csv)
-    else:
-        result.show(show, truncate=60)
-    return int(_has_failures(result))
+    spark = build_session()
+    with releasing_tables(spark):
+        try:
+            result = query(spark, folder, **given)
+        except UnfinishedRefresh as unfinished:
+            logging.getLogger(__package__).error("%s", unfinished)
+            return 1
+        if csv:
+            export_csv(result, csv)
+        else:
+            result.show(show, truncate=60)
+        return int(_has_failures(result))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -75,11 +75,12 @@ def without_repeats(texts, window=20):
     return results
 
 
-def pattern_spans(text):
+def pattern_spans(text, values_only=False):
     assign = r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     text = text or ""
+    assignments = re.finditer(assign, text, re.I | re.A)
     found = [
-        *(("assign", *m.span(2)) for m in re.finditer(assign, text, re.I | re.A) if len(m[2]) >= 6),
+        *(("assign", *m.span(2 if values_only else 0)) for m in assignments if len(m[2]) >= 6),
         *(("access", *m.span()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *(("hex", *m.span()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]

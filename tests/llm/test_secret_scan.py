@@ -21,9 +21,9 @@ def tagger(spark, medium_tables):
     return learn_secret_tagger(spark.read.parquet(f"{medium_tables}/documents.parquet"))
 
 
-def scanned(spark, tagger, texts):
-    rows = scan_secrets(documents(spark, enumerate(texts)), tagger).orderBy("doc_id").collect()
-    return [[tuple(span) for span in row.spans] for row in rows]
+def scanned(spark, tagger, texts, values_only=False):
+    rows = scan_secrets(documents(spark, enumerate(texts)), tagger, values_only)
+    return [[tuple(span) for span in row.spans] for row in rows.orderBy("doc_id").collect()]
 
 
 def path_score(path, scores, transitions):
@@ -57,7 +57,14 @@ def test_marginals_are_those_of_all_paths():
     assert np.allclose(found_steps, steps / tags[:, 0].sum())
 
 
-def test_the_patterns_keep_all_their_spans(spark, tagger):
+@pytest.mark.parametrize(
+    ("values_only", "of_first_text"),
+    [
+        (False, [("assign", 3, 44), ("hex", 12, 44), ("assign", 50, 80), ("access", 60, 80)]),
+        (True, [("assign", 12, 44), ("hex", 12, 44), ("assign", 60, 80), ("access", 60, 80)]),
+    ],
+)
+def test_the_patterns_keep_all_their_spans(spark, tagger, values_only, of_first_text):
     texts = [
         f'😀é token = "{HEX}" and API_KEY\':\'{ACCESS}\'',
         "password=short passwd: sixsix secret=token=abcdefgh Token\t= nothing",
@@ -65,10 +72,11 @@ def test_the_patterns_keep_all_their_spans(spark, tagger):
         "toKen=abcdefgh ſecret=abcdefgh secret=token :abcdefgh",
         f"{prose(200_000, 3)} apikey={HEX}",
     ]
-    found = scanned(spark, tagger, texts)
-    assert found[0] == [("assign", 12, 44), ("hex", 12, 44), ("assign", 60, 80), ("access", 60, 80)]
+    found = scanned(spark, tagger, texts, values_only)
+    assert found[0] == of_first_text
     for text, spans in zip(texts, found):
-        assert [span for span in spans if span[0] != "tagged"] == plain.pattern_spans(text)
+        of_patterns = [span for span in spans if span[0] != "tagged"]
+        assert of_patterns == plain.pattern_spans(text, values_only)
 
 
 def test_the_tagger_adds_what_no_pattern_finds(spark, tagger):

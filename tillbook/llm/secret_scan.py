@@ -64,7 +64,8 @@ def learn_secret_tagger(
 
     def excerpts_of(batches):
         for batch in batches_of(batches, "text"):
-            spans = [[span[1:] for span in found] for found in _pattern_spans(batch["text"])]
+            values = _pattern_spans(batch["text"], values_only=True)
+            spans = [[span[1:] for span in found] for found in values]
             rows = _excerpts(batch["text"], spans, fully_labelled=False)
             bounds = np.arange(len(rows) + 1) * rows.shape[1]
             yield pa.record_batch({"excerpt": lists_of(rows.ravel(), bounds)})
@@ -80,28 +81,33 @@ def learn_secret_tagger(
     return fit_field(np.ascontiguousarray(by_template[:-1]), by_template[-1], FEATURE_COUNT)
 
 
-def scan_secrets(documents: DataFrame, tagger: Field) -> DataFrame:
+def scan_secrets(documents: DataFrame, tagger: Field, values_only: bool = False) -> DataFrame:
     """Add to every row the `spans` of the secrets in its whole `text`.
 
     A span has a `kind`, and a `start` and exclusive `end` in code points. Spans are ordered by
     start and then as in `KINDS`. Those of the patterns all stay and may overlap each other; a
     tagged span is added unless one of them contains it. A null or empty text has none. Repeated
     rows each get their result, and an input column named `spans` is replaced.
+
+    A pattern's span is its whole match, which for an assignment begins with the name and so shows
+    what was leaked. With `values_only`, it is just the secret.
     """
-    return with_computed(documents, SPANS, lambda batch: [_all_spans(batch["text"], tagger)])
+    return with_computed(
+        documents, SPANS, lambda batch: [_all_spans(batch["text"], tagger, values_only)]
+    )
 
 
 def redact_secrets(
     documents: DataFrame, tagger: Field, placeholder: str = PLACEHOLDER
 ) -> DataFrame:
-    """Replace what `scan_secrets` finds in each `text`, and add `n_secrets`.
+    """Replace the values that `scan_secrets` finds in each `text`, and add `n_secrets`.
 
     Overlapping spans count as one secret. All else stays as it is, and a null text stays null.
     """
 
     def redact(batch):
         texts, counts = batch["text"].to_pylist(), np.zeros(len(batch), np.int64)
-        for row, spans in enumerate(_all_spans(batch["text"], tagger)):
+        for row, spans in enumerate(_all_spans(batch["text"], tagger, values_only=True)):
             if spans:
                 kept = _between(texts[row], spans)
                 texts[row], counts[row] = placeholder.join(kept), len(kept) - 1
@@ -120,8 +126,8 @@ def _between(text: str, spans: list[Span]) -> list[str]:
     return [*kept, text[covered:]]
 
 
-def _all_spans(texts: pa.Array, tagger: Field) -> list[list[Span]]:
-    all_spans = _pattern_spans(texts)
+def _all_spans(texts: pa.Array, tagger: Field, values_only: bool) -> list[list[Span]]:
+    all_spans = _pattern_spans(texts, values_only)
     for spans, tagged in zip(all_spans, _tagged_spans(texts, tagger)):
         starts = [start for _, start, _ in spans]
         reach = [0, *accumulate((end for _, _, end in spans), max)]
@@ -130,14 +136,18 @@ def _all_spans(texts: pa.Array, tagger: Field) -> list[list[Span]]:
     return all_spans
 
 
-def _pattern_spans(texts: pa.Array) -> list[list[Span]]:
+def _pattern_spans(texts: pa.Array, values_only: bool) -> list[list[Span]]:
     """Per text, the patterns' spans by start and kind. Arrow first rules out most texts."""
     spans = [[] for _ in range(len(texts))]
     for kind, (pattern, shortest) in PATTERNS.items():
         matcher = re.compile(pattern, re.ASCII)
+        value = matcher.groups
         for row in np.flatnonzero(pc.match_substring_regex(texts, pattern).fill_null(False)):
-            found = (match.span(matcher.groups) for match in matcher.finditer(texts[row].as_py()))
-            spans[row] += [(kind, start, end) for start, end in found if end - start >= shortest]
+            spans[row] += [
+                (kind, *match.span(value if values_only else 0))
+                for match in matcher.finditer(texts[row].as_py())
+                if len(match[value]) >= shortest
+            ]
     return [sorted(found, key=lambda span: span[1]) for found in spans]
 
 

@@ -44,8 +44,15 @@ def test_products_among_awkward_rows(awkward):
 
 @pytest.mark.parametrize("search", [nearest_neighbours, top_inner_products])
 def test_no_vectors_or_no_queries(spark, awkward, search):
-    assert search(vectors(spark, []), awkward).count() == 0
-    assert search(awkward, vectors(spark, [])).count() == 0
+    usual_types = search(awkward, awkward).dtypes
+    for found in search(vectors(spark, []), awkward), search(awkward, vectors(spark, [])):
+        assert found.count() == 0 and found.dtypes == usual_types
+
+
+def test_tiles_without_vectors_or_without_queries(spark):
+    table = vectors(spark, USABLE.items())
+    found = top_inner_products(table, table, shard_rows=1, block_rows=1)
+    assert rows_of(found) == plain.best_matches(USABLE, USABLE, plain.integer_product)
 
 
 def test_extreme_components_do_not_overflow(spark):

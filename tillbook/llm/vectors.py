@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillbook.llm.arrays import run_bounds
 from tillbook.llm.tables import one_row_per_id, shuffle_partitions
+from tillbook.session import summary_frame
 
 SHARD_ROWS = 8192
 BLOCK_ROWS = 4096
@@ -53,12 +54,15 @@ def best_matches(
     """`query_id`, `rank`, `vec_id` and `score` of each query's `k` highest scores.
 
     Both tables come from `finite_vectors`. A query meets the vectors of its own length, except the
-    one with its own id. Ties go to the smaller `vec_id`.
+    one with its own id. Ties go to the smaller `vec_id`. No vectors or no queries give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    shards = max(1, -(-vectors.count() // shard_rows))
-    blocks = max(1, -(-queries.count() // block_rows))
+    shards = -(-vectors.count() // shard_rows)
+    blocks = -(-queries.count() // block_rows)
+    if not shards or not blocks:
+        columns = f"query_id bigint, rank int, vec_id bigint, score {score_type}"
+        return summary_frame(vectors.sparkSession, [], columns)
 
     def search_tile(shard, block):
         found = [_no_matches(score_type)]

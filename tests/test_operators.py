@@ -125,7 +125,11 @@ def text_frame(spark, texts):
     return summary_frame(spark, texts, "scope string, text string, id bigint, weight bigint")
 
 
-def test_neighbours_are_each_counted_once(spark, texts):
+@pytest.mark.parametrize("tiny_sections", [False, True])
+def test_neighbours_are_each_counted_once(spark, texts, monkeypatch, tiny_sections):
+    if tiny_sections:
+        monkeypatch.setattr(edits, "SECTION_LENGTHS", (edits.PIECE_LENGTH, 3))
+        monkeypatch.setattr(edits, "PIECE_LENGTH", 2)
     near = {}
     for one, other in neighbour_pairs(texts):
         near.setdefault(one[2], []).append(other)
@@ -145,6 +149,14 @@ def test_links_connect_the_same_texts_as_all_pairs_would(spark, texts):
     assert brute_force.components(ids, links) == brute_force.components(ids, pairs)
 
 
+def test_very_long_texts_meet_across_the_ends_of_sections(spark):
+    end = max(edits.SECTION_LENGTHS)
+    base = "".join(Random(5).choices("abcdé", k=end + 100))
+    variants = [base, f"{base[:end]}x{base[end:]}", f"{base[: end - 1]}y{base[end:]}", base[1:-1]]
+    texts = [("x", text, number, 1) for number, text in enumerate(variants)]
+    assert set(rows_of(edits.one_edit_links(text_frame(spark, texts), "scope"))) == {(1, 0), (2, 0)}
+
+
 @pytest.fixture
 def members():
     random = Random(4)

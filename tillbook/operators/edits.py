@@ -7,7 +7,8 @@ grouping on stubs, and are counted there by sums. The texts are distinct, so the
 stub's group, however many rows share a text.
 
 A long text is cut piece by piece. Its stubs hold one piece and a digest of the text around it,
-which keeps the shuffle linear in the length of the text.
+which keeps the shuffle linear in the length of the text. Pieces come from nested sections, so
+that each digest builds on its section's and need not read the whole text again.
 """
 
 from collections.abc import Sequence
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 PIECE_LENGTH = 48
+SECTION_LENGTHS = (64 * 64 * PIECE_LENGTH, 64 * PIECE_LENGTH)
 
 # The `cut` of a text that stands whole, as the possible stub of a longer one.
 UNCUT = 0
@@ -112,17 +114,24 @@ def _stubs(texts: DataFrame, carried: Sequence[str]) -> DataFrame:
 
 def _pieces(texts: DataFrame, missing: int) -> DataFrame:
     """Each text in pieces, as if `missing` code points had been cut out of the piece."""
-    length = PIECE_LENGTH - missing
-    starts = f"sequence(1, length(text) + {missing}, {PIECE_LENGTH})"
-    return (
-        texts.selectExpr("*", f"explode({starts}) AS start")
-        .selectExpr(
-            "*",
-            f"substring(text, start, {length}) AS piece",
-            "if(start = 1, '', substring(text, start - 1, 1)) AS letter_before",
-            f"""if(start = 1 AND length(text) <= {length}, X'',
-                   unhex(sha2(sha2(left(text, start - 1), 256)
-                              || substring(text, start + {length}), 256))) AS surroundings""",
-        )
-        .drop("text", "start")
+    pieces = texts.withColumnRenamed("text", "piece").withColumns(
+        {"letter_before": F.lit(""), "surroundings": F.lit(b"")}
     )
+    for length in (*SECTION_LENGTHS, PIECE_LENGTH):
+        pieces = _split(pieces, length, missing)
+    return pieces
+
+
+def _split(pieces: DataFrame, length: int, missing: int) -> DataFrame:
+    """Cut each piece into shorter ones, whose `surroundings` also take in the rest of it."""
+    kept = length - missing
+    starts = f"explode(sequence(1, length(piece) + {missing}, {length})) AS start"
+    before = "sha2(hex(surroundings) || ':' || left(piece, start - 1), 256)"
+    around = f"unhex(sha2({before} || substring(piece, start + {kept}), 256))"
+    shorter = {
+        "piece": f"substring(piece, start, {kept})",
+        "letter_before": "if(start = 1, letter_before, substring(piece, start - 1, 1))",
+        "surroundings": f"if(start = 1 AND length(piece) <= {kept}, surroundings, {around})",
+    }
+    columns = {name: F.expr(value) for name, value in shorter.items()}
+    return pieces.selectExpr("*", starts).withColumns(columns).drop("start")

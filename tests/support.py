@@ -63,6 +63,11 @@ def files_in(folder) -> dict[str, int]:
     return {str(path): path.stat().st_mtime_ns for path in paths if path.is_file()}
 
 
+def scratch_tables(spark) -> set[str]:
+    """The names of the intermediate tables that are on disk."""
+    return {path.name for path in Path(spark.conf.get("spark.checkpoint.dir")).iterdir()}
+
+
 def executed_plan(frame) -> str:
     """The physical plan as it finally ran."""
     frame.collect()

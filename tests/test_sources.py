@@ -9,12 +9,18 @@ from hypothesis import settings as search
 from hypothesis import strategies as st
 from pyspark.sql.types import StructType
 
-from tests.support import AS_IF_LARGE, files_in, rows_of
+from tests.support import AS_IF_LARGE, files_in, rows_of, scratch_tables
 from tillbook import Store
 from tillbook.session import settings, summary_frame
 from tillbook.sources.csv_files import export_csv, read_csv_export
 from tillbook.sources.keyed_table import KeyedTable
-from tillbook.sources.scratch import materialize, materialize_all, releasing_tables, scratch_folder
+from tillbook.sources.scratch import (
+    keeping_last_table,
+    materialize,
+    materialize_all,
+    releasing_tables,
+    scratch_folder,
+)
 
 
 def csv_text(folder) -> list[str]:
@@ -105,6 +111,27 @@ def test_a_block_releases_its_own_tables_and_no_others(spark):
     assert not any(map(files_in, folders)) and earlier.count() == 3
 
 
+def test_a_chain_keeps_only_its_newest_table(spark):
+    before = scratch_tables(spark)
+    with releasing_tables(spark):
+        with keeping_last_table(spark) as release_earlier:
+            rows = spark.range(1)
+            for _ in range(3):
+                rows = materialize(rows.union(rows), "numbers")
+                release_earlier()
+                assert len(scratch_tables(spark) - before) == 1
+        assert rows.count() == 8
+    assert scratch_tables(spark) == before
+
+
+def test_a_chain_that_fails_keeps_nothing(spark):
+    before = scratch_tables(spark)
+    with pytest.raises(ArithmeticError), keeping_last_table(spark):
+        materialize(spark.range(1), "numbers")
+        raise ArithmeticError
+    assert scratch_tables(spark) == before
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillbook.operators.cooccurrence import Baskets, both_ways
 from tillbook.operators.joins import attach
-from tillbook.sources.scratch import materialize, materialize_measured
+from tillbook.sources.scratch import keeping_last_table, materialize, materialize_measured
 
 MAX_PASSES = 200
 
@@ -106,21 +106,23 @@ def _conjugate_gradients(
         "mixed": F.expr("sum(residual * image / degree)"),
         "image": F.expr("sum(image * image / degree)"),
     }
-    for _ in range(MAX_PASSES):
-        if _is_accurate(state, damping, tolerance):
-            return state
-        state = with_inflow(state, "direction").withColumn("image", image).drop("inflow")
-        state, dot = materialize_measured(state, "scores", **products)
-        step = dot["residual"] / dot["curvature"]
-        momentum = 1 + (step**2 * dot["image"] - 2 * step * dot["mixed"]) / dot["residual"]
-        residual = F.col("residual") - step * F.col("image")
-        state = state.withColumns(
-            {
-                "x": F.col("x") + step * F.col("direction"),
-                "residual": residual,
-                "direction": residual / F.col("degree") + momentum * F.col("direction"),
-            }
-        )
+    with keeping_last_table(state.sparkSession) as release_earlier:
+        for _ in range(MAX_PASSES):
+            if _is_accurate(state, damping, tolerance):
+                return state
+            state = with_inflow(state, "direction").withColumn("image", image).drop("inflow")
+            state, dot = materialize_measured(state, "scores", **products)
+            release_earlier()
+            step = dot["residual"] / dot["curvature"]
+            momentum = 1 + (step**2 * dot["image"] - 2 * step * dot["mixed"]) / dot["residual"]
+            residual = F.col("residual") - step * F.col("image")
+            state = state.withColumns(
+                {
+                    "x": F.col("x") + step * F.col("direction"),
+                    "residual": residual,
+                    "direction": residual / F.col("degree") + momentum * F.col("direction"),
+                }
+            )
     raise ArithmeticError(f"The scores did not settle in {MAX_PASSES} passes.")
 
 

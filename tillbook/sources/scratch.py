@@ -3,7 +3,7 @@
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -67,9 +67,31 @@ def releasing_tables(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _tables_to_release.reset(outer)
-        for folder in made:
-            parent, _, name = folder.rpartition("/")
-            Folder(spark, parent).remove(name)
+        _remove_tables(spark, made)
+
+
+@contextmanager
+def keeping_last_table(spark: SparkSession) -> Iterator[Callable[[], None]]:
+    """`releasing_tables` for a chain of steps, whose last table outlives it unless a step fails.
+
+    It gives a function to call after each step, which removes all its tables but the newest.
+    """
+    with releasing_tables(spark):
+        made = _tables_to_release.get()
+
+        def release_earlier() -> None:
+            _remove_tables(spark, made[:-1])
+            del made[:-1]
+
+        yield release_earlier
+        last = [made.pop()] if made else []
+    _tables_to_release.get([]).extend(last)
+
+
+def _remove_tables(spark: SparkSession, made: Iterable[str]) -> None:
+    for folder in made:
+        parent, _, name = folder.rpartition("/")
+        Folder(spark, parent).remove(name)
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -16,6 +16,7 @@ from tillbook.llm.simhash import drop_near_duplicates
 from tillbook.llm.substrings import remove_repeats
 from tillbook.llm.tables import stored
 from tillbook.llm.tokenizing import tokenizer_file
+from tillbook.sources.scratch import keeping_last_table
 
 LEAST_KNOWN_SHARE = 0.5
 
@@ -72,10 +73,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents, writing each result and reading it back."""
+    """Apply all stages to the folder's documents, writing each result and reading it back.
+
+    Once a result is written, the one before it and the stage's own tables are removed. So the
+    shared folder never holds more than two of the results.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name)
+    with keeping_last_table(spark) as release_earlier:
+        for name, stage in STAGES:
+            docs = stored(stage(spark, docs, sf_dir), name)
+            release_earlier()
     return docs
 
 

@@ -5,6 +5,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from tests.llm.samples import awkward_documents, prose
 from tests.llm.test_packing import unpacked
+from tests.support import files_in, scratch_tables
 from tillbook.llm.tables import stored
 from tillbook.session import summary_frame
 
@@ -28,7 +29,10 @@ def test_every_stage_takes_effect(spark, tmp_path, byte_tokenizer):
     foreign = (11, "καλημέρα κόσμε αυτό είναι ένα κείμενο στα ελληνικά", None, None, None)
     summary_frame(spark, [*rows, foreign], COLUMNS).write.parquet(f"{tmp_path}/documents.parquet")
 
+    given, before = files_in(tmp_path), scratch_tables(spark)
     packed = unpacked(corpus_pipeline.run(spark, str(tmp_path)).collect(), 1024)
+    assert files_in(tmp_path) == given
+    assert [name.split("-")[0] for name in scratch_tables(spark) - before] == ["packing"]
     decode = Tokenizer.from_file(byte_tokenizer).decode
     assert {doc_id: decode(ids[:-1]) for doc_id, ids in packed.items()} == clean | {
         8: f"{prose(200, 6)} {prose(9, 7)}",

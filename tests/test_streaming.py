@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.example_shop import ROWS
-from tests.support import raw_frame, rows_of, rows_read
+from tests.support import raw_frame, rows_of, rows_read, write_shop
 from tillbook.session import settings
 from tillbook.sources.schemas import CUSTOMERS, LINES, ORDER_FEED, ORDERS
 from tillbook.sources.store import Draft
@@ -182,3 +182,30 @@ def test_a_small_batch_with_a_very_late_row_reads_little(spark, deliver, job, pa
         return spark.range(0)
 
     deliver(measured, table, *(makers[table.name](n, 2) for n in (3, many - 2, many - 1)))
+
+
+@pytest.mark.parametrize(
+    "job, result_rows", [(queries.stream_monthly_revenue, 1), (queries.stream_sales_fact, 2)]
+)
+def test_a_small_batch_reads_little_of_a_large_shop(spark, deliver, tmp_path, job, result_rows):
+    many = 50_000
+    orders = [(n, n, "2024-01-01", "Completed") for n in range(many)]
+    customers = [(n, "name", None, None, None) for n in range(many)]
+    products = [(n, "name", None, 1.0) for n in range(many)]
+    folder = tmp_path / "shop"
+    shop = write_shop(spark, folder, customers=customers, products=products, orders=orders)
+    for path in folder.iterdir():
+        pq.write_table(pq.read_table(path), path, row_group_size=500)
+
+    def in_large_shop(spark, _, *folders):
+        return job(spark, shop, *folders)
+
+    def measured(*arguments):
+        results = []
+        assert 0 < rows_read(spark, lambda: results.append(in_large_shop(*arguments))) < many / 5
+        return results[0]
+
+    if job is queries.stream_sales_fact:
+        with settings(spark, {"parquet.page.row.count.limit": "500"}):
+            deliver(in_large_shop, ORDERS, *orders)
+    assert len(deliver(measured, LINES, *((n, n, n, 1, 1.0) for n in (3, many - 1)))) == result_rows

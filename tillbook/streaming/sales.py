@@ -54,12 +54,18 @@ def keep_sales_fact(inbox: Inbox, store: Store, customers: DataFrame, products:
     """Append each line to `FACT` as soon as both it and its order have arrived.
 
     Orders are remembered for good, but lines only if they come early. A join of two streams would
-    hold every line forever.
+    hold every line forever. A batch reads only the ranges of customers and products that it names.
     """
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        placed = orders_with_customer(customers, _meet(FACT, batch, draft))
-        draft.append(FACT, lines_with_product(products, placed).select(*FACT_COLUMNS))
+        met = _meet(FACT, batch, draft).persist()
+        try:
+            buyers = customers.where(covering_ranges(met, "customer_id"))
+            goods = products.where(covering_ranges(met, "product_id"))
+            fact = lines_with_product(goods, orders_with_customer(buyers, met))
+            draft.append(FACT, fact.select(*FACT_COLUMNS))
+        finally:
+            met.unpersist()
 
     inbox.apply(FACT, _orders_and_lines(inbox), store, step)
 

@@ -17,7 +17,7 @@ from tillbook.models import queries, training
 from tillbook.models.categories import predict_categories
 from tillbook.models.forecast import forecast_category_revenue
 from tillbook.models.order_loss import predict_order_losses
-from tillbook.models.recommendations import recommend_products
+from tillbook.models.recommendations import DOUBT, recommend_products
 from tillbook.models.repeat_purchase import predict_repeat_purchases
 from tillbook.models.segments import assign_segments, learn_segments
 from tillbook.session import summary_frame
@@ -209,6 +209,24 @@ def test_later_orders_change_no_recommendation(shop, store):
     assert suggestions(shop.orders.where(PAST)) == suggestions(shop.orders)
 
 
+@pytest.mark.parametrize("staples", [12, 70], ids=["ordinary_baskets", "bulk_baskets"])
+def test_slow_sellers_that_meet_only_in_large_baskets_are_suggested(spark, store, staples):
+    ink, nib = 101, 102
+    baskets = [(1, [*range(staples)])] * 2 + [(1, [*range(staples), ink, nib])] * 3
+    baskets += [(2, [ink]), (2, [*range(staples)])]
+    contents = [(order, item) for order, (_, items) in enumerate(baskets) for item in items]
+    shop = make_shop(
+        spark,
+        customers=[(buyer, "name", None, None, None) for buyer in (1, 2)],
+        products=[(item, "name", None, 1.0) for item in (*range(staples), ink, nib)],
+        orders=[(n, buyer, "2025-01-15", "Completed") for n, (buyer, _) in enumerate(baskets)],
+        lines=[(n, order, item, 1, 1.0) for n, (order, item) in enumerate(contents)],
+    )
+    # The nib is in three of the ink's four baskets, and in three of each staple's six.
+    score = 3 / (4 + DOUBT) + staples * 3 / (6 + DOUBT)
+    assert rows_of(recommend_products(store, *shop.database)) == [(2, 1, nib, pytest.approx(score))]
+
+
 def checked_forecasts(spark, folder, store):
     found = rows_of(queries.category_revenue_forecast(spark, folder, store.path))
     figures = f"""SELECT category_key, coming,

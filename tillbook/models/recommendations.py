@@ -1,8 +1,7 @@
 """Products to suggest to each customer.
 
-Every basket is summed up by its leading products, the most widely sold ones in it. The model is a
-set of rules, "baskets with this product are often led by that one", so it takes linear work however
-large the baskets are. A customer's score for a product adds up the rules that their past purchases
+The model is a set of rules, "baskets with this product often hold that one too", counted over whole
+baskets of any size. A customer's score for a product adds up the rules that their past purchases
 fire. Best sellers break ties, and fill the list where the rules say too little.
 """
 
@@ -15,6 +14,7 @@ from tillbook.analytics import sales
 from tillbook.analytics.baskets import basket_lines
 from tillbook.conventions import TRAINING_CUTOFF
 from tillbook.models.training import HELD_OUT_MONTHS, PREDICTIONS, months_after, report_quality
+from tillbook.operators.cooccurrence import both_ways, frequent_pairs, split_baskets
 from tillbook.operators.joins import attach, stack
 from tillbook.operators.ordered import in_order, running_sum
 from tillbook.operators.ranking import top_per_group
@@ -70,7 +70,7 @@ def _candidates(purchases: DataFrame, n: int) -> DataFrame:
     owned, rules = together(
         purchases.sparkSession,
         lambda: materialize(purchases.select("customer_id", "item").distinct(), "owned"),
-        lambda: materialize(_rules(purchases, leaders=n), "rules"),
+        lambda: materialize(_rules(purchases), "rules"),
     )
     fired = attach(owned, rules, ["item"]).selectExpr(
         "customer_id", "partner AS item", "confidence AS score"
@@ -90,18 +90,12 @@ def _candidates(purchases: DataFrame, n: int) -> DataFrame:
     )
 
 
-def _rules(purchases: DataFrame, leaders: int) -> DataFrame:
-    """A basket has as many `leaders` as a customer gets suggestions, so one could fill a list."""
-    members = materialize(purchases.select("basket", "item").distinct(), "members")
-    members = attach(members, members.groupBy("item").agg(F.count("*").alias("chances")), ["item"])
-    leading = top_per_group(members, ["basket"], [F.desc("chances"), "item"], leaders)
+def _rules(purchases: DataFrame) -> DataFrame:
+    baskets = split_baskets(purchases)
+    pairs = both_ways(frequent_pairs(baskets, MIN_BASKETS))
     return (
-        attach(members, leading.selectExpr("basket", "item AS partner"), ["basket"])
-        .where("item != partner")
-        .groupBy("item", "chances", "partner")
-        .count()
-        .where(F.col("count") >= MIN_BASKETS)
-        .selectExpr("item", "partner", f"count / (chances + {DOUBT}) AS confidence")
+        attach(pairs, baskets.items.toDF("item", "chances"), ["item"])
+        .selectExpr("item", "partner", f"baskets / (chances + {DOUBT}) AS confidence")
         .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
 

@@ -25,13 +25,15 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     """Drop the rows whose text is null, has no letter, or is mostly in no learned language.
 
     The languages are learned from the rows that have a `lang`. If none has, any text with a letter
-    stays. Repeated rows stay or go together.
+    stays. Repeated rows stay or go together. Half of a text's words must also be about as likely
+    as the labelled text of its languages, which those of an unlearned language are not.
     """
     model = learn_languages(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    judged = identify_languages(_set_aside(docs), model)
-    return _restored(judged.where(F.col("known_share") >= LEAST_KNOWN_SHARE), docs)
+    judged = identify_languages(_set_aside(docs), model, familiarity=True)
+    is_known = F.least("known_share", "familiar_share") >= LEAST_KNOWN_SHARE
+    return _restored(judged.where(is_known), docs)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

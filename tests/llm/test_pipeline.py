@@ -40,6 +40,23 @@ def test_every_stage_takes_effect(spark, tmp_path, byte_tokenizer):
     }
 
 
+@pytest.mark.parametrize("unlearned", ["de", "fr"])
+def test_an_unlearned_language_of_a_learned_script_goes(spark, medium_tables, unlearned):
+    docs = spark.read.parquet(f"{medium_tables}/documents.parquet")
+    docs = docs.where(F.col("text").rlike(r"\p{L}")).withColumnRenamed("lang", "truth")
+    is_foreign = F.col("truth") == unlearned
+    foreign = {row.doc_id for row in docs.where(is_foreign).collect()}
+    clean = {row.doc_id for row in docs.where(~is_foreign).collect()}
+    mislabelled = docs.where(is_foreign & F.length("text").between(300, 600)).first().doc_id
+    label = F.when(F.col("doc_id") == mislabelled, "en").when(
+        ~is_foreign & (F.col("doc_id") % 4 != 0), F.col("truth")
+    )
+    kept = corpus_pipeline.keep_known_languages(spark, docs.withColumn("lang", label), "")
+    kept = {row.doc_id for row in kept.collect()}
+    assert clean <= kept
+    assert len(kept & foreign) < 0.05 * len(foreign) and mislabelled not in kept
+
+
 @pytest.mark.parametrize("lang", ["aa", None])
 def test_stages_keep_the_columns_of_awkward_rows(spark, lang):
     given = awkward_documents(spark).withColumns(

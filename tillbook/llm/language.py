@@ -6,7 +6,8 @@ document's set only if it raises the likelihood by more than a penalty. See Lui,
 "Automatic Detection and Language Identification of Multilingual Documents" (2014).
 
 One more component, under which all n-grams are equally likely, takes up text that is unlike every
-learned language.
+learned language. That finds unlearned scripts, but an unlearned language of a learned script beats
+it. Such text shows by being far less likely than what its supposed languages were learned from.
 """
 
 from collections import defaultdict
@@ -31,6 +32,8 @@ SMOOTHING = 0.01
 # No one word may speak against a language by more than this ratio: names and typos occur anywhere.
 LEAST_LIKELIHOOD = 1e-3
 ITERATIONS = 10
+# Imagined familiar words, so that a name or two cannot make a very short text foreign.
+BENEFIT_OF_DOUBT = 3
 # Scoring holds a number per word and component, so batches shrink as the languages grow.
 BATCH_BYTES_ALL_COMPONENTS = 20 << 20
 
@@ -42,10 +45,27 @@ COLUMNS = (
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The log probability of each n-gram bucket, with one row per language."""
+    """The log probability of each n-gram bucket, with one row per language.
+
+    A word is *familiar* in a language if its n-grams on average reach that language's `floors`.
+    """
 
     languages: list[str]
     log_probabilities: np.ndarray
+    floors: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Words:
+    """The distinct words of a batch, with their `logs` per component and number of `ngrams`.
+
+    `codes` are the words with a letter as they occur, of which each text has `counts`.
+    """
+
+    logs: np.ndarray
+    ngrams: np.ndarray
+    codes: np.ndarray
+    counts: np.ndarray
 
 
 def learn_languages(documents: DataFrame) -> LanguageModel:
@@ -67,11 +87,12 @@ def learn_languages(documents: DataFrame) -> LanguageModel:
     counts = np.full((len(languages), BUCKETS), SMOOTHING, np.float32)
     cells = pc.index_in(totals["lang"], languages).to_numpy(), totals["bucket"].to_numpy()
     counts[cells] += totals["occurrences"].to_numpy()
-    return LanguageModel(languages.to_pylist(), np.log(counts / counts.sum(1, keepdims=True)))
+    log_probabilities = np.log(counts / counts.sum(1, keepdims=True))
+    return LanguageModel(languages.to_pylist(), log_probabilities, np.array([*map(_floor, counts)]))
 
 
 def identify_languages(
-    documents: DataFrame, model: LanguageModel, penalty: float = 4.0
+    documents: DataFrame, model: LanguageModel, penalty: float = 4.0, familiarity: bool = False
 ) -> DataFrame:
     """Add to every row what its whole `text` is written in. No other column is looked at.
 
@@ -80,6 +101,8 @@ def identify_languages(
       alphabetically first.
     - `score`: its share, times the probability that no unselected language should stand for it.
     - `known_share`: the share of the words in any learned language.
+    - `familiar_share`, only with `familiarity`: the share of the words that are familiar in a
+      selected language, after adding `BENEFIT_OF_DOUBT` that are.
 
     Each further language must raise the log likelihood by `penalty * log(1 + words)`. A text that
     is null or has no letter, and any text under a model without languages, is `und` with score 0.
@@ -87,18 +110,32 @@ def identify_languages(
     """
     names = pa.array([*model.languages, UNDETERMINED])
     shared = documents.sparkSession.sparkContext.broadcast(model.log_probabilities)
+    floors = model.floors
 
     def identify(batch):
         shares = np.zeros((len(batch), len(names) - 1))
         main, scores = np.full(len(batch), len(names) - 1), np.zeros(len(batch))
-        likelihoods, counts = _word_likelihoods(batch["text"], shared.value)
-        if len(names) > 1 and (worded := counts > 0).any():
+        words = _scored_words(batch["text"], shared.value)
+        if len(names) > 1 and (worded := words.counts > 0).any():
             shares[worded], main[worded], scores[worded] = _infer(
-                likelihoods, counts[worded], penalty
+                _word_likelihoods(words), words.counts[worded], penalty
             )
-        return names.take(main), scores, shares.sum(1).clip(0, 1), _listed(shares, names)
+        found = names.take(main), scores, shares.sum(1).clip(0, 1), _listed(shares, names)
+        return (*found, _familiar_shares(words, floors, shares.T > 0)) if familiarity else found
 
-    return with_computed(documents, COLUMNS, identify, BATCH_BYTES_ALL_COMPONENTS // len(names))
+    columns = f"{COLUMNS}, familiar_share double" if familiarity else COLUMNS
+    return with_computed(documents, columns, identify, BATCH_BYTES_ALL_COMPONENTS // len(names))
+
+
+def _floor(counts: np.ndarray) -> float:
+    """One standard deviation below the mean log probability of the n-grams that were counted.
+
+    Each is judged with itself left out, or new text would fall short of a small sample's level.
+    """
+    seen = counts[counts > 1].astype(float)
+    logs, weights = np.log((seen - 1) / (counts.sum(dtype=float) - 1)), seen - SMOOTHING
+    mean = np.average(logs, weights=weights)
+    return mean - np.sqrt(np.average((logs - mean) ** 2, weights=weights))
 
 
 def _ngram_buckets(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -136,10 +173,7 @@ def _count_ngrams(batches):
         )
 
 
-def _word_likelihoods(
-    texts: pa.Array, log_probabilities: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """Per component, the relative likelihood of each word with a letter; and those per text."""
+def _scored_words(texts: pa.Array, log_probabilities: np.ndarray) -> _Words:
     words = tokens_of(texts)
     buckets, bounds = _ngram_buckets(words.vocabulary)
     unknown = np.full(BUCKETS, -np.log(BUCKETS), np.float32)
@@ -149,11 +183,25 @@ def _word_likelihoods(
             for component in (*log_probabilities, unknown)
         ]
     )
-    # The orders describe the same bytes, so their evidence is averaged and not added up.
-    likelihoods = np.exp((logs - logs.max(0)) / len(ORDERS)).clip(LEAST_LIKELIHOOD)
     has_letter = (buckets[0, bounds[:-1]] != BUCKETS)[words.codes]
     counts = np.diff(bounds_of(has_letter)[words.bounds])
-    return likelihoods.take(words.codes[has_letter], axis=1), counts
+    ngrams = sum((np.diff(bounds) - order + 1).clip(0) for order in ORDERS)
+    return _Words(logs, ngrams, words.codes[has_letter], counts)
+
+
+def _word_likelihoods(words: _Words) -> np.ndarray:
+    """Per component, the relative likelihood of each word with a letter."""
+    # The orders describe the same bytes, so their evidence is averaged and not added up.
+    likelihoods = np.exp((words.logs - words.logs.max(0)) / len(ORDERS)).clip(LEAST_LIKELIHOOD)
+    return likelihoods.take(words.codes, axis=1)
+
+
+def _familiar_shares(words: _Words, floors: np.ndarray, selected: np.ndarray) -> np.ndarray:
+    """Per text, the share of its words that are familiar in one of its `selected` languages."""
+    familiar = (words.logs[:-1] >= np.outer(floors, words.ngrams)).take(words.codes, axis=1)
+    familiar &= np.repeat(selected, words.counts, axis=1)
+    totals = np.diff(bounds_of(familiar.any(0))[bounds_of(words.counts)])
+    return (totals + BENEFIT_OF_DOUBT) / (words.counts + BENEFIT_OF_DOUBT)
 
 
 def _infer(likelihoods: np.ndarray, counts: np.ndarray, penalty: float) -> tuple[np.ndarray, ...]:

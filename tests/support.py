@@ -76,6 +76,16 @@ def executed_plan(frame) -> str:
 
 def rows_read(spark, action) -> int:
     """How many rows the stages that an action runs read from files and caches."""
+    return sum(stage.inputRecords() for stage in stages_of(spark, action))
+
+
+def rows_shuffled(spark, action) -> int:
+    """How many rows the stages that an action runs shuffle."""
+    return sum(stage.shuffleWriteRecords() for stage in stages_of(spark, action))
+
+
+def stages_of(spark, action) -> list:
+    """Spark's figures on each stage that an action runs."""
     context = spark.sparkContext._jsc.sc()
     first_job = context.dagScheduler().numTotalJobs()
     action()
@@ -83,7 +93,7 @@ def rows_read(spark, action) -> int:
     tracker = spark.sparkContext.statusTracker()
     jobs = map(tracker.getJobInfo, range(first_job, context.dagScheduler().numTotalJobs()))
     stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def duckdb_over(folder):

@@ -89,3 +89,8 @@ def test_deliveries_compare_only_touched_orders_and_those_whole(spark, tmp_path,
     ]
     for fact in comparisons[0]:
         assert rows_of(fact.select("order_id").distinct()) == [(100,)]
+
+
+def test_spells_take_no_python_call_per_customer(spark, awkward, monkeypatch):
+    monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)
+    checked_run(spark, "stream_purchase_spells", awkward)()

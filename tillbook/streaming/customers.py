@@ -1,12 +1,8 @@
 """Jobs that follow customers as their registrations and orders arrive."""
 
-from collections.abc import Callable
 from datetime import date
 
-import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.analytics.sales import completed
@@ -21,9 +17,9 @@ from tillbook.streaming.runner import Inbox
 
 DUPLICATES = "duplicate_registrations"
 
-SPELLS = KeyedTable("purchase_spells", "customer_id")
 # A customer's spells side by side, with days counted from 1970. The calendar bounds their number.
-SPELL_LISTS = "first_days array<int>, last_days array<int>, order_counts array<bigint>"
+SPELLS = KeyedTable("purchase_spells", "customer_id")
+SPELL_LISTS = ("first_days", "last_days", "order_counts")
 
 
 def keep_duplicate_registrations(inbox: Inbox, store: Store) -> None:
@@ -48,40 +44,29 @@ def keep_purchase_spells(
     spells. Earlier orders are not needed for that.
     """
 
-    def count_days(batches):
-        """Count before the shuffle, so that a hot customer sends a row per day, not per order."""
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([([], "count_all")]).to_batches()
+    def step(orders: DataFrame, draft: Draft) -> None:
+        # Counted first, so that a hot customer brings a row per day, not per order.
+        days = orders.groupBy("customer_id", "day").count()
+        spans = days.select("customer_id", "day", "day", "count").toDF("customer_id", *SPELL_LISTS)
+        earlier = SPELLS.read_matching(draft, orders, like=_side_by_side(spans))
+        spells = _joined_spans(spans.union(_one_by_one(earlier)), max_pause_days)
+        SPELLS.update(draft, _side_by_side(spells))
 
-    spells = (
+    arrivals = (
         completed(inbox.stream(ORDERS), until)
         .dropna(subset="customer_id")
         .select("customer_id", F.unix_date("order_date").alias("day"))
-        .mapInArrow(count_days, "customer_id bigint, day int, count_all bigint")
-        .groupBy("customer_id")
-        .applyInPandasWithState(
-            _spell_merger(max_pause_days),
-            f"customer_id bigint, {SPELL_LISTS}",
-            SPELL_LISTS,
-            outputMode="update",
-            timeoutConf="NoTimeout",
-        )
     )
-    inbox.apply(SPELLS.name, spells, store, lambda changed, draft: SPELLS.update(draft, changed))
+    inbox.apply(SPELLS.name, arrivals, store, step)
 
 
 def read_spells(version: Version) -> DataFrame:
     """One row per customer and spell."""
-    return (
-        SPELLS.read(version)
-        .selectExpr("customer_id", "inline(arrays_zip(first_days, last_days, order_counts))")
-        .selectExpr(
-            "customer_id",
-            "date_from_unix_date(first_days) AS first_date",
-            "date_from_unix_date(last_days) AS last_date",
-            "order_counts AS order_count",
-        )
+    return _one_by_one(SPELLS.read(version)).selectExpr(
+        "customer_id",
+        "date_from_unix_date(first_days) AS first_date",
+        "date_from_unix_date(last_days) AS last_date",
+        "order_counts AS order_count",
     )
 
 
@@ -106,21 +91,27 @@ def _register(batch: DataFrame, draft: Draft) -> None:
     draft.append(DUPLICATES, attach(arrivals, repeated, IDENTITY, "left_semi").union(once_alone))
 
 
-def _spell_merger(max_pause_days: int) -> Callable:
-    """The function is nested, so that executors need not have this package installed."""
-
-    def merge(key, day_frames, state):
-        spells = np.array(state.get if state.exists else [[], [], []], np.int64)
-        for days in day_frames:
-            _, day, orders = days.to_numpy().T
-            spans = np.hstack([spells, [day, day, orders]])
-            firsts, lasts, counts = spans[:, spans[0].argsort()]
-            pauses = firsts[1:] - np.maximum.accumulate(lasts)[:-1]
-            starts = np.flatnonzero([True, *(pauses > max_pause_days)])
-            lasts, counts = np.maximum.reduceat(lasts, starts), np.add.reduceat(counts, starts)
-            spells = np.array([firsts[starts], lasts, counts])
-        state.update(tuple(spells.tolist()))
-        columns = ["customer_id", "first_days", "last_days", "order_counts"]
-        yield pd.DataFrame([(*key, *spells.tolist())], columns=columns)
-
-    return merge
+def _joined_spans(spans: DataFrame, max_pause_days: int) -> DataFrame:
+    """Join each customer's spans of days that overlap, or have no longer a pause between them."""
+    by_start = Window.partitionBy("customer_id").orderBy("first_days")
+    reached = F.max("last_days").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        spans.withColumn("is_start", F.col("first_days") - reached > max_pause_days)
+        .withColumn("spell", F.count_if("is_start").over(by_start))
+        .groupBy("customer_id", "spell")
+        .agg(
+            F.min("first_days").alias("first_days"),
+            F.max("last_days").alias("last_days"),
+            F.sum("order_counts").alias("order_counts"),
+        )
+    )
+
+
+def _side_by_side(spells: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct(*SPELL_LISTS))).alias("spells")
+    lists = (f"spells.{name}" for name in SPELL_LISTS)
+    return spells.groupBy("customer_id").agg(in_order).select("customer_id", *lists)
+
+
+def _one_by_one(lists: DataFrame) -> DataFrame:
+    return lists.select("customer_id", F.inline(F.arrays_zip(*SPELL_LISTS)))

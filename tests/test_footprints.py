@@ -94,3 +94,9 @@ def test_deliveries_compare_only_touched_orders_and_those_whole(spark, tmp_path,
 def test_spells_take_no_python_call_per_customer(spark, awkward, monkeypatch):
     monkeypatch.setattr(GroupedData, "applyInPandasWithState", None)
     checked_run(spark, "stream_purchase_spells", awkward)()
+
+
+def test_a_repair_takes_its_new_revenue_from_its_report(spark, example, monkeypatch):
+    joins = recorded(monkeypatch, repair, "fact_by_product")
+    measures = rows_of(QUERIES["repair_shop_database"](spark, example, repairs=["lines"]))
+    assert ("Report revenue", 289.99, 280) in measures and len(joins) == 1

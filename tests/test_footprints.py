@@ -21,6 +21,7 @@ from tillbook.analytics import customers
 from tillbook.catalog import named_queries
 from tillbook.models import recommendations
 from tillbook.operators import centrality, cooccurrence
+from tillbook.operators.spreading import look_up_around
 from tillbook.plans import deliveries, repair
 from tillbook.session import settings
 
@@ -100,3 +101,20 @@ def test_a_repair_takes_its_new_revenue_from_its_report(spark, example, monkeypa
     joins = recorded(monkeypatch, repair, "fact_by_product")
     measures = rows_of(QUERIES["repair_shop_database"](spark, example, repairs=["lines"]))
     assert ("Report revenue", 289.99, 280) in measures and len(joins) == 1
+
+
+def test_only_shortlists_are_stored_whichever_way_an_account_goes(spark, small_tables, monkeypatch):
+    tables = recorded(monkeypatch, recommendations, "materialize")
+    expected = rows_of(QUERIES["product_recommendations"](spark, small_tables))
+    assert expected and "place" in tables[-1][0].columns
+    monkeypatch.setattr(recommendations, "OWNED_PER_TASK", 8)
+    assert rows_of(QUERIES["product_recommendations"](spark, small_tables)) == expected
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+@pytest.mark.parametrize("hot", [[], [1, 3]])
+def test_a_look_up_equals_a_join(spark, hot, how):
+    rows = spark.sql("SELECT * FROM VALUES 1, 1, 2, 3, 4, NULL AS rows(key)")
+    table = spark.sql("SELECT key, 'x' AS text FROM VALUES 1, 1, 2, 2, 5, NULL AS known(key)")
+    found = look_up_around(hot, rows, table, "key", how)
+    assert rows_of(found) == rows_of(rows.join(table, "key", how))

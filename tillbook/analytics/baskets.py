@@ -15,6 +15,7 @@ from tillbook.operators.cooccurrence import frequent_pairs, partner_counts, spli
 from tillbook.operators.itemsets import frequent_itemsets
 from tillbook.operators.joins import attach
 from tillbook.operators.keys import key_counts
+from tillbook.operators.spreading import look_up
 from tillbook.session import concurrently
 from tillbook.sources.scratch import materialize, output_store, releasing_tables
 
@@ -22,8 +23,7 @@ from tillbook.sources.scratch import materialize, output_store, releasing_tables
 def basket_lines(products: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The lines that put an `item` into a `basket`, with their order's customer and date."""
     return (
-        sales.bought(lines)
-        .join(products, "product_id", "left_semi")
+        look_up(sales.bought(lines), products, "product_id", "left_semi")
         .join(sales.completed(orders), "order_id")
         .selectExpr("order_id AS basket", "product_id AS item", "customer_id", "order_date")
     )

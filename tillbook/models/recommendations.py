@@ -7,7 +7,7 @@ fire. Best sellers break ties, and fill the list where the rules say too little.
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillbook.analytics import sales
@@ -18,6 +18,7 @@ from tillbook.operators.cooccurrence import both_ways, frequent_pairs, split_bas
 from tillbook.operators.joins import attach, stack
 from tillbook.operators.ordered import in_order, running_sum
 from tillbook.operators.ranking import top_per_group
+from tillbook.operators.spreading import gathered
 from tillbook.session import together
 from tillbook.sources.scratch import materialize
 from tillbook.sources.store import Store
@@ -30,6 +31,12 @@ DOUBT = 10
 
 RANKS_PER_PAGE = 100
 
+# The candidates of an account that owns more products are scored in many tasks.
+OWNED_PER_TASK = 10_000
+
+# About how much more room the offers take than the stored purchases. It only sizes the tasks.
+OFFER_GROWTH = 16
+
 
 def recommend_products(
     store: Store,
@@ -50,12 +57,11 @@ def recommend_products(
     purchases = materialize(purchases, "purchases")
     is_past = F.col("order_date") <= cutoff
 
-    candidates = materialize(_candidates(purchases.where(is_past), n), "candidates")
-    best_first = [F.desc("score"), F.asc_nulls_last("rank"), "item"]
-    suggestions = top_per_group(candidates, ["customer_id"], best_first, n).selectExpr(
+    shortlists = materialize(_shortlists(purchases.where(is_past), n), "candidates")
+    suggestions = shortlists.where(F.col("place") <= n).selectExpr(
         "customer_id", "place", "item AS product_id", "score"
     )
-    best_sellers = top_per_group(candidates.dropna(subset="rank"), ["customer_id"], ["rank"], n)
+    best_sellers = shortlists.where(F.col("seller_place") <= n)
 
     with store.publish() as draft:
         draft.replace(PREDICTIONS, suggestions)
@@ -65,21 +71,52 @@ def recommend_products(
     return draft.read(PREDICTIONS)
 
 
-def _candidates(purchases: DataFrame, n: int) -> DataFrame:
-    """Per customer, unowned products with their `score` by the rules and best-seller `rank`."""
+def _shortlists(purchases: DataFrame, n: int) -> DataFrame:
+    """Each customer's first `n` candidates by `place`, and as best sellers by `seller_place`.
+
+    An ordinary account's offers are shuffled once, and then scored and ranked where they lie.
+    """
     owned, rules = together(
         purchases.sparkSession,
         lambda: materialize(purchases.select("customer_id", "item").distinct(), "owned"),
         lambda: materialize(_rules(purchases), "rules"),
     )
+    by_buyers = in_order(owned.groupBy("item").count(), [F.desc("count"), "item"])
+    chart = by_buyers.scan(rank=running_sum(F.lit(1))).rows.select("rank", "item")
+    # One id per `OWNED_PER_TASK` purchases at most.
+    large = owned.groupBy("customer_id").count().where(F.col("count") > OWNED_PER_TASK)
+    large = F.broadcast(materialize(large, "accounts"))
+    of_large, of_others = (
+        _offers(owned.join(large, "customer_id", how), rules, chart, n) for how in ("semi", "anti")
+    )
+
+    by_rank = [F.asc_nulls_last("rank"), "item"]
+    orders = {"place": [F.desc("score"), *by_rank], "seller_place": by_rank}
+    account = Window.partitionBy("customer_id")
+    places = {name: F.row_number().over(account.orderBy(*order)) for name, order in orders.items()}
+    many = materialize(_candidates(of_large), "candidates")
+    firsts = stack(top_per_group(many, ["customer_id"], order, n) for order in orders.values())
+    few = _candidates(gathered(of_others, "customer_id", OFFER_GROWTH))
+    placed = stack(rows.withColumns(places) for rows in (few, firsts.drop("place").distinct()))
+    return placed.where(F.least(*places) <= n)
+
+
+def _offers(owned: DataFrame, rules: DataFrame, chart: DataFrame, n: int) -> DataFrame:
+    """Per customer, a row for each rule that fires, each best seller and each owned product."""
     fired = attach(owned, rules, ["item"]).selectExpr(
         "customer_id", "partner AS item", "confidence AS score"
     )
     return (
-        fired.unionByName(_best_sellers(owned, n), allowMissingColumns=True)
+        fired.unionByName(_best_sellers(owned, chart, n), allowMissingColumns=True)
         .unionByName(owned.withColumn("is_owned", F.lit(True)), allowMissingColumns=True)
         .fillna({"score": 0.0, "is_owned": False})
-        .groupBy("customer_id", "item")
+    )
+
+
+def _candidates(offers: DataFrame) -> DataFrame:
+    """Per customer, unowned products with their `score` by the rules and best-seller `rank`."""
+    return (
+        offers.groupBy("customer_id", "item")
         .agg(
             # Rounded, so that the order in which scores are added cannot break a tie.
             (F.rint(F.sum("score") * 1e9) / 1e9).alias("score"),
@@ -100,14 +137,12 @@ def _rules(purchases: DataFrame) -> DataFrame:
     )
 
 
-def _best_sellers(owned: DataFrame, n: int) -> DataFrame:
+def _best_sellers(owned: DataFrame, chart: DataFrame, n: int) -> DataFrame:
     """Per customer, enough of the products with the most buyers to include `n` unowned ones.
 
     Someone who owns k products finds them among the first k + n, so the work stays linear.
     The ranks go out in pages, which spreads an account that owns nearly everything over tasks.
     """
-    by_buyers = in_order(owned.groupBy("item").count(), [F.desc("count"), "item"])
-    chart = by_buyers.scan(rank=running_sum(F.lit(1))).rows.select("rank", "item")
     end_of_page = f"least(page + {RANKS_PER_PAGE - 1}, count + {n})"
     return (
         owned.groupBy("customer_id")

@@ -1,6 +1,11 @@
 """Folders on any file system that Spark can reach."""
 
-from pyspark.sql import SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
+
+# The size of more files than this is estimated from as many of them.
+MEASURED_FILES = 64
 
 
 class Folder:
@@ -53,3 +58,16 @@ class Folder:
 
     def _inside(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def input_bytes(rows: DataFrame) -> int:
+    """About how large the files are that the rows come from; 0 if they come from none."""
+    files = sorted(rows.inputFiles())
+    if not files:
+        return 0
+    context = rows.sparkSession.sparkContext
+    hadoop_path = getattr(context._jvm, "org.apache.hadoop.fs.Path")
+    paths = (hadoop_path(unquote(file)) for file in files[:: len(files) // MEASURED_FILES + 1])
+    settings = context._jsc.hadoopConfiguration()
+    sizes = [path.getFileSystem(settings).getFileStatus(path).getLen() for path in paths]
+    return len(files) * sum(sizes) // len(sizes)

@@ -118,3 +118,8 @@ def test_a_look_up_equals_a_join(spark, hot, how):
     table = spark.sql("SELECT key, 'x' AS text FROM VALUES 1, 1, 2, 2, 5, NULL AS known(key)")
     found = look_up_around(hot, rows, table, "key", how)
     assert rows_of(found) == rows_of(rows.join(table, "key", how))
+
+
+def test_the_export_leaves_a_best_sellers_lines_in_place(spark, bags, monkeypatch):
+    make_large(monkeypatch, bags)
+    assert rows_shuffled(spark, checked_run(spark, "export_csv_round_trip", bags)) < LINE_COUNT / 2

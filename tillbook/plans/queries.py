@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillbook.conventions import CLOSING_DAY, PERIOD_END, PERIOD_START
 from tillbook.functions.money import with_doubles
 from tillbook.operators.joins import stack
+from tillbook.operators.spreading import look_up
 from tillbook.plans import deliveries, exports, load, refresh, repair, report, suites, tuning
 from tillbook.session import concurrently, summary_frame
 from tillbook.sources.csv_files import export_csv
@@ -137,7 +138,7 @@ def export_csv_round_trip(spark: SparkSession, folder: str, out: str | None = No
     """Export every line with its product's texts as CSV, and return what reads back."""
     shop = open_shop(spark, folder)
     texts = shop.products.select("product_id", "product_name", "category")
-    described = shop.lines.join(texts, "product_id", "left").select(
+    described = look_up(shop.lines, texts, "product_id", "left").select(
         "order_item_id", "product_name", "category", "quantity", "unit_price"
     )
     exported, name = ExportFolder(spark, out or scratch_folder(spark, "exports")), "order_lines"

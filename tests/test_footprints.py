@@ -123,3 +123,8 @@ def test_a_look_up_equals_a_join(spark, hot, how):
 def test_the_export_leaves_a_best_sellers_lines_in_place(spark, bags, monkeypatch):
     make_large(monkeypatch, bags)
     assert rows_shuffled(spark, checked_run(spark, "export_csv_round_trip", bags)) < LINE_COUNT / 2
+
+
+def test_the_monthly_sheet_leaves_a_best_sellers_lines_in_place(spark, bags, monkeypatch):
+    make_large(monkeypatch, bags)
+    assert rows_shuffled(spark, checked_run(spark, "monthly_summary", bags)) < LINE_COUNT / 2

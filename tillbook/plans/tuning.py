@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.analytics.customers import spend_over_parts
-from tillbook.analytics.sales import order_totals, with_totals
+from tillbook.analytics.sales import order_totals, with_totals_in_place
 from tillbook.conventions import PERIOD_END, PERIOD_START
 from tillbook.functions.dates import month_label
 from tillbook.functions.money import or_zero, priced, worth
@@ -95,8 +95,9 @@ def totalled_orders(version: Version) -> DataFrame:
     lines = layouts.read_by_key(version, LINES_BY_ORDER)
     # One row per hot key, and so at most one per bucket.
     huge_orders = order_totals(priced(lines.overflow)).toDF("order_id", "many_lines", "huge_amount")
+    orders = layouts.read_buckets(version, ORDERS_BY_ID)
     return (
-        with_totals(layouts.read_buckets(version, ORDERS_BY_ID), priced(lines.bucketed), "left")
+        with_totals_in_place(orders, priced(lines.bucketed), "left")
         .join(F.broadcast(huge_orders), "order_id", "left")
         .withColumn("amount", F.coalesce("amount", "huge_amount"))
         .select(

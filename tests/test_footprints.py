@@ -128,3 +128,8 @@ def test_the_export_leaves_a_best_sellers_lines_in_place(spark, bags, monkeypatc
 def test_the_monthly_sheet_leaves_a_best_sellers_lines_in_place(spark, bags, monkeypatch):
     make_large(monkeypatch, bags)
     assert rows_shuffled(spark, checked_run(spark, "monthly_summary", bags)) < LINE_COUNT / 2
+
+
+def test_loaded_tables_are_stored_compactly(spark, example, store):
+    QUERIES["load_shop_tables"](spark, example, store.path)
+    assert codecs_in(store.path) == {"ZSTD"}

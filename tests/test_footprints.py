@@ -133,3 +133,12 @@ def test_the_monthly_sheet_leaves_a_best_sellers_lines_in_place(spark, bags, mon
 def test_loaded_tables_are_stored_compactly(spark, example, store):
     QUERIES["load_shop_tables"](spark, example, store.path)
     assert codecs_in(store.path) == {"ZSTD"}
+
+
+def test_the_stubs_of_many_names_stay_spread(spark, tmp_path, monkeypatch):
+    people = [(n, name, None, "Oslo", None) for n, name in enumerate(["Ann", "Anne", "Bo"])]
+    folder = write_shop(spark, tmp_path, customers=people)
+    monkeypatch.setattr(BYTES_PER_TASK, 4 * (tmp_path / "shop_customers.parquet").stat().st_size)
+    found = QUERIES["near_duplicate_customers"](spark, folder)
+    assert re.search(r"hashpartitioning\(hash#.*REPARTITION_BY_NUM", executed_plan(found))
+    assert rows_of(found) == [(0, 1, 1, 1), (1, 1, 0, 1)]

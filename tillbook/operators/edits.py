@@ -16,12 +16,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillbook.operators.spreading import spread
+
 PIECE_LENGTH = 48
 SECTION_LENGTHS = (64 * 64 * PIECE_LENGTH, 64 * PIECE_LENGTH)
 
 # The `cut` of a text that stands whole, as the possible stub of a longer one.
 UNCUT = 0
 
+# About how many stubs a name leaves. It only sizes the tasks.
+STUBS_PER_TEXT = 16
+
 
 def one_edit_neighbours(texts: DataFrame, scope: str) -> DataFrame:
     """For each text with neighbours in its `scope`: their summed weight and their smallest id.
@@ -77,11 +82,12 @@ def one_edit_links(texts: DataFrame, scope: str) -> DataFrame:
 
 def _shared_stubs(texts: DataFrame, scope: str, carried: Sequence[str]) -> DataFrame:
     """The stubs that may occur twice. Most cannot, and dropping them by hash spares their sort."""
-    stubs = _stubs(texts, [scope, *carried]).withColumn(
+    stubs = _stubs(spread(texts, "id", growth=STUBS_PER_TEXT), [scope, *carried]).withColumn(
         "hash", F.xxhash64(scope, "surroundings", "stub")
     )
     shared = (
-        stubs.groupBy("hash")
+        spread(stubs, "hash", texts, STUBS_PER_TEXT)
+        .groupBy("hash")
         .agg((F.min("id") < F.max("id")).alias("is_shared"))
         .where("is_shared")
     )

@@ -142,3 +142,7 @@ def test_the_stubs_of_many_names_stay_spread(spark, tmp_path, monkeypatch):
     found = QUERIES["near_duplicate_customers"](spark, folder)
     assert re.search(r"hashpartitioning\(hash#.*REPARTITION_BY_NUM", executed_plan(found))
     assert rows_of(found) == [(0, 1, 1, 1), (1, 1, 0, 1)]
+
+
+def test_streamed_lines_are_shuffled_twice(spark, bags):
+    assert rows_shuffled(spark, checked_run(spark, "stream_sales_fact", bags)) < 2.5 * LINE_COUNT

@@ -11,6 +11,7 @@ from tillbook.session import concurrently
 from tillbook.sources.folders import Folder
 from tillbook.sources.schemas import Table
 from tillbook.sources.shop import Shop
+from tillbook.sources.store import CODEC
 from tillbook.streaming.runner import Inbox
 
 MIN_ROWS_PER_READER = 50_000
@@ -52,7 +53,7 @@ def _prepare(folder: Folder, tables: Mapping[str, DataFrame], batches: int) -> N
         readers = min(cores, math.ceil(batch_rows / MIN_ROWS_PER_READER))
         file_rows = min(MAX_ROWS_PER_FILE, math.ceil(batch_rows / readers))
         writer = tables[table].write.option("maxRecordsPerFile", file_rows)
-        writer.parquet(f"{folder.path}/{outbox}/{table}")
+        writer.parquet(f"{folder.path}/{outbox}/{table}", compression=CODEC)
         return len(folder.names(f"{outbox}/{table}/part-*"))
 
     note = {"outbox": outbox, "files": max(concurrently(folder.spark, cut, tables))}

@@ -1,7 +1,8 @@
 """Jobs over arriving order lines."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tillbook.analytics.revenue import monthly_revenue
 from tillbook.conventions import CLOSING_DAY
 from tillbook.operators.joins import covering_ranges
 from tillbook.quality.ledger import line_findings
-from tillbook.reporting.fact import lines_with_product, orders_with_customer
+from tillbook.reporting.fact import lines_with_product, tidied_customers
 from tillbook.sources.schemas import LINES, ORDERS
 from tillbook.sources.store import Draft, Store, Version
 from tillbook.streaming.runner import Inbox
@@ -57,22 +58,28 @@ def keep_sales_fact(inbox: Inbox, store: Store, customers: DataFrame, products:
     hold every line forever. A batch reads only the ranges of customers and products that it names.
     """
 
+    def with_buyer(orders: DataFrame) -> DataFrame:
+        buyers = tidied_customers(customers.where(covering_ranges(orders, "customer_id")))
+        cities = buyers.select("customer_id", "city", F.lit(True).alias("has_buyer"))
+        return orders.join(cities, "customer_id", "left")
+
     def step(batch: DataFrame, draft: Draft) -> None:
-        met = _meet(FACT, batch, draft).persist()
-        try:
-            buyers = customers.where(covering_ranges(met, "customer_id"))
+        with _meeting(FACT, batch, draft, with_buyer) as met:
             goods = products.where(covering_ranges(met, "product_id"))
-            fact = lines_with_product(goods, orders_with_customer(buyers, met))
+            fact = lines_with_product(goods, met.where("has_buyer"))
             draft.append(FACT, fact.select(*FACT_COLUMNS))
-        finally:
-            met.unpersist()
 
     inbox.apply(FACT, _orders_and_lines(inbox), store, step)
 
 
 def keep_orphan_lines(inbox: Inbox, store: Store) -> None:
     """Keep the `waiting_lines` of the job `ORPHANS` current."""
-    inbox.apply(ORPHANS, _orders_and_lines(inbox), store, partial(_meet, ORPHANS))
+
+    def step(batch: DataFrame, draft: Draft) -> None:
+        with _meeting(ORPHANS, batch, draft):
+            pass
+
+    inbox.apply(ORPHANS, _orders_and_lines(inbox), store, step)
 
 
 def waiting_lines(version: Version, job: str) -> DataFrame:
@@ -104,19 +111,37 @@ def _orders_and_lines(inbox: Inbox) -> DataFrame:
     return orders.unionByName(lines, allowMissingColumns=True)
 
 
-def _meet(job: str, batch: DataFrame, draft: Draft) -> DataFrame:
-    """The lines that meet their order in this batch, joined to it.
+@contextmanager
+def _meeting(
+    job: str,
+    batch: DataFrame,
+    draft: Draft,
+    describe: Callable[[DataFrame], DataFrame] = lambda orders: orders,
+) -> Iterator[DataFrame]:
+    """The lines that meet their order in this batch, with it and what `describe` adds to it.
 
-    The job's three tables are only appended to: all `orders`, the lines that came `early`, and
-    those of them that an order has `claimed`. An order arrives once, so no line is claimed twice.
+    The job's three tables are only appended to: all `orders`, the lines that came `early`, and the
+    keys of those that an order has `claimed`. An order arrives once, so no line is claimed twice.
+    One join tells which lines meet their order and which must wait.
     """
     orders, lines = _side(batch, "order"), _side(batch, "line")
     early = draft.read(f"{job}_early", like=lines).where(covering_ranges(orders, "order_id"))
-    claimed = draft.append(f"{job}_claimed", early.join(orders, "order_id"))
-    draft.append(f"{job}_orders", orders)
-    known = draft.read(f"{job}_orders").where(covering_ranges(lines, "order_id"))
-    draft.append(f"{job}_early", lines.join(known, "order_id", "left_anti"))
-    return claimed.unionByName(lines.join(known, "order_id"))
+    known = draft.read(f"{job}_orders", like=orders).where(covering_ranges(lines, "order_id"))
+    headers = describe(_new_and_old(orders, known, "is_new_order"))
+    paired = _new_and_old(lines, early, "is_new_line").join(headers, "order_id", "left").persist()
+    try:
+        waiting = paired.where("is_new_line AND is_new_order IS NULL")
+        claimed = paired.where("is_new_order AND NOT is_new_line")
+        draft.append(f"{job}_early", waiting.select(lines.columns))
+        draft.append(f"{job}_claimed", claimed.select(LINES.key))
+        draft.append(f"{job}_orders", orders)
+        yield paired.where("is_new_order OR is_new_line AND is_new_order IS NOT NULL")
+    finally:
+        paired.unpersist()
+
+
+def _new_and_old(new: DataFrame, old: DataFrame, flag: str) -> DataFrame:
+    return new.withColumn(flag, F.lit(True)).unionByName(old.withColumn(flag, F.lit(False)))
 
 
 def _side(batch: DataFrame, side: str) -> DataFrame:

@@ -146,3 +146,8 @@ def test_the_stubs_of_many_names_stay_spread(spark, tmp_path, monkeypatch):
 
 def test_streamed_lines_are_shuffled_twice(spark, bags):
     assert rows_shuffled(spark, checked_run(spark, "stream_sales_fact", bags)) < 2.5 * LINE_COUNT
+
+
+def test_the_orders_of_merged_customers_stay_spread(spark, awkward, monkeypatch):
+    make_large(monkeypatch, awkward)
+    assert_keeps_its_partitions(spark, checked_run(spark, "merge_duplicate_customers", awkward))

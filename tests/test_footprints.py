@@ -151,3 +151,10 @@ def test_streamed_lines_are_shuffled_twice(spark, bags):
 def test_the_orders_of_merged_customers_stay_spread(spark, awkward, monkeypatch):
     make_large(monkeypatch, awkward)
     assert_keeps_its_partitions(spark, checked_run(spark, "merge_duplicate_customers", awkward))
+
+
+def test_the_cube_leaves_a_best_sellers_lines_in_place(spark, bags, awkward, monkeypatch):
+    make_large(monkeypatch, bags)
+    assert rows_shuffled(spark, checked_run(spark, "sales_cube", bags)) < LINE_COUNT / 2
+    make_large(monkeypatch, awkward)
+    checked_run(spark, "sales_cube", awkward)()

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillbook.conventions import COMPLETED
 from tillbook.functions.dates import month_label, month_of
 from tillbook.functions.money import line_amount, or_zero, subtotal, total
-from tillbook.reporting.fact import lines_with_product, orders_with_customer
+from tillbook.operators.spreading import gathered, hot_keys
+from tillbook.reporting.fact import lines_with_product, tidied_customers
 
 DIMENSIONS = ("month", "city", "category")
 
@@ -18,20 +19,32 @@ def sales_cube(
 
     A plain cube with two distinct counts would copy every line 24 times. But an order has one
     month and a customer one city, so the counts are sums if the dimensions are rolled up in turn:
-    category per order, month per customer, and city last.
+    category per order, month per customer, and city last. Subtotal rows are made only once an
+    order's or a customer's sums lie together, so that they are not shuffled with them. Months and
+    categories bound the number of those sums.
     """
+    by_category = (
+        lines_with_product(products, lines, hot_keys(lines, "product_id"))
+        .groupBy("order_id", "category")
+        .agg(subtotal(line_amount()).alias("amount"))
+    )
     per_order = (
-        _with_subtotal_rows(lines_with_product(products, lines), "category")
+        _with_subtotal_rows(gathered(by_category, "order_id"), "category")
         .groupBy("order_id", *_cell("category"))
-        .agg(subtotal(line_amount()).alias("amount"))
+        .agg(subtotal("amount").alias("amount"))
     )
-    headers = orders_with_customer(customers, orders.where(F.col("status") == COMPLETED))
-    headers = headers.withColumn("month", month_of("order_date"))
-    per_customer = (
-        _with_subtotal_rows(per_order.join(headers, "order_id"), "month")
-        .groupBy("customer_id", "city", *_cell("month", "category"))
+    headers = orders.where(F.col("status") == COMPLETED).withColumn("month", month_of("order_date"))
+    by_month = (
+        per_order.join(headers, "order_id")
+        .groupBy("customer_id", "month", *_cell("category"))
         .agg(subtotal("amount").alias("amount"), F.count("*").alias("orders"))
     )
+    per_customer = (
+        _with_subtotal_rows(gathered(by_month, "customer_id"), "month")
+        .groupBy("customer_id", *_cell("month", "category"))
+        .agg(subtotal("amount").alias("amount"), F.sum("orders").alias("orders"))
+        .join(tidied_customers(customers), "customer_id")
+    )
     per_city = per_customer.groupBy("city", *_cell("month", "category")).agg(
         subtotal("amount").alias("amount"),
         F.sum("orders").alias("orders"),

@@ -158,3 +158,8 @@ def test_the_cube_leaves_a_best_sellers_lines_in_place(spark, bags, awkward, mon
     assert rows_shuffled(spark, checked_run(spark, "sales_cube", bags)) < LINE_COUNT / 2
     make_large(monkeypatch, awkward)
     checked_run(spark, "sales_cube", awkward)()
+
+
+def test_the_orders_of_cohorts_stay_spread(spark, awkward, monkeypatch):
+    make_large(monkeypatch, awkward)
+    assert_keeps_its_partitions(spark, checked_run(spark, "cohort_lifetime_value", awkward))

@@ -163,3 +163,9 @@ def test_the_cube_leaves_a_best_sellers_lines_in_place(spark, bags, awkward, mon
 def test_the_orders_of_cohorts_stay_spread(spark, awkward, monkeypatch):
     make_large(monkeypatch, awkward)
     assert_keeps_its_partitions(spark, checked_run(spark, "cohort_lifetime_value", awkward))
+
+
+def test_the_report_shuffles_a_best_sellers_lines_once(spark, bags, monkeypatch):
+    make_large(monkeypatch, bags)
+    publish = checked_run(spark, "management_report_publish", bags)
+    assert rows_shuffled(spark, publish) < 1.5 * LINE_COUNT

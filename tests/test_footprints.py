@@ -169,3 +169,11 @@ def test_the_report_shuffles_a_best_sellers_lines_once(spark, bags, monkeypatch)
     make_large(monkeypatch, bags)
     publish = checked_run(spark, "management_report_publish", bags)
     assert rows_shuffled(spark, publish) < 1.5 * LINE_COUNT
+
+
+def test_a_best_sellers_timeline_travels_to_its_lines(spark, awkward, monkeypatch):
+    make_large(monkeypatch, awkward)
+    monkeypatch.setattr("tillbook.operators.spreading.HOT_SHARE", 0.05)
+    audit = QUERIES["dq_price_as_of_order"](spark, awkward)
+    assert "BroadcastHashJoin [product_id" in executed_plan(audit)
+    assert_matches_definition(audit, "dq_price_as_of_order", awkward)

@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillbook.operators.joins import attach
+from tillbook.operators.spreading import look_up_around
 
 
-def as_of_day(rows: DataFrame, history: DataFrame, key: str, day: str, value: str) -> DataFrame:
+def as_of_day(
+    rows: DataFrame, history: DataFrame, key: str, day: str, value: str, hot: list | None = None
+) -> DataFrame:
     """Add the `value` of the latest history row with the same key, on or before the row's day.
 
     The history has one row per key and day, so the calendar bounds each key's timeline. Rows meet
     their timeline in one plain join, are never sorted by day or multiplied, and search it by
-    halving.
+    halving. If the `hot` keys are given, their rows stay in place and their timelines travel.
     """
     falling_powers_of_two = "transform(sequence(length(bin(size(entries))) - 1, 0), n -> 1 << n)"
     timelines = (
@@ -27,5 +30,8 @@ def as_of_day(rows: DataFrame, history: DataFrame, key: str, day: str, value: st
     )
     latest = f"""aggregate(_steps, -1,
                            (at, step) -> if(get(_days, at + step) <= `{day}`, at + step, at))"""
-    found = attach(rows, timelines, [key], "left")
+    if hot is None:
+        found = attach(rows, timelines, [key], "left")
+    else:
+        found = look_up_around(hot, rows, timelines, key, "left")
     return found.select(*rows.columns, F.get("_values", F.expr(latest)).alias(value))

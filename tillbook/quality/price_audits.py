@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from tillbook.conventions import DEFAULT_SEED
 from tillbook.functions.draws import uniform
-from tillbook.functions.money import from_cents
+from tillbook.functions.money import PRICE, from_cents
 from tillbook.functions.text import normalized
 from tillbook.ingest.price_history import usable_entries
 from tillbook.operators.as_of import as_of_day
 from tillbook.operators.joins import attach
 from tillbook.operators.ranking import first_per_group, top_per_group
+from tillbook.operators.spreading import hot_keys
 from tillbook.quality import checks, standard
 from tillbook.sources.scratch import materialize
 
@@ -28,9 +29,10 @@ def price_as_of_order(orders: DataFrame, lines: DataFrame, price_log: DataFrame)
     )
     dated = lines.join(orders.select("order_id", "order_date"), "order_id", "left")
     is_off = checks.differs("price_cents", "logged_cents", standard.PRICE_TOLERANCE_CENTS)
-    return as_of_day(dated, closing_prices, "product_id", "order_date", "logged_cents").select(
+    hot = hot_keys(lines, "product_id")
+    return as_of_day(dated, closing_prices, "product_id", "order_date", "logged_cents", hot).select(
         "order_item_id",
-        F.col("unit_price").alias("charged_price"),
+        from_cents(F.col("price_cents")).cast(PRICE).alias("charged_price"),
         from_cents(F.col("logged_cents")).alias("logged_price"),
         F.when(is_off, "mismatch").when(~is_off, "match").otherwise("unknown").alias("verdict"),
     )

@@ -177,3 +177,9 @@ def test_a_best_sellers_timeline_travels_to_its_lines(spark, awkward, monkeypatc
     audit = QUERIES["dq_price_as_of_order"](spark, awkward)
     assert "BroadcastHashJoin [product_id" in executed_plan(audit)
     assert_matches_definition(audit, "dq_price_as_of_order", awkward)
+
+
+def test_links_are_placed_in_one_shuffle(spark):
+    baskets = cooccurrence.split_baskets(spark.range(40).selectExpr("0 AS basket", "id AS item"))
+    links = centrality._placed_links(baskets, centrality._degrees(baskets))
+    assert 40 * 39 <= rows_shuffled(spark, links.collect) < 1.5 * 40 * 39

@@ -53,9 +53,12 @@ def basket_page_rank(baskets: Baskets, damping: float = 0.85, tolerance: float =
 def _placed_links(baskets: Baskets, items: DataFrame) -> DataFrame:
     """The links, partitioned and sorted as every pass joins them, so that only scores move."""
     tasks = int(items.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # At most one item per `DEGREE_PER_SLICE` links.
+    sliced = F.broadcast(items.where("slices > 1").select("item", "slices"))
     return (
         both_ways(baskets.pairs)
-        .join(items, "item")
+        .join(sliced, "item", "left")
+        .fillna({"slices": 1})
         .selectExpr("item", "pmod(xxhash64(partner), slices) AS slice", "partner", "baskets")
         .repartition(tasks, "item", "slice")
         .sortWithinPartitions("item", "slice")
@@ -63,14 +66,18 @@ def _placed_links(baskets: Baskets, items: DataFrame) -> DataFrame:
 
 
 def _degrees(baskets: Baskets) -> DataFrame:
+    along_links = F.expr("sum(if(in_bulk = 0, degree, 0))")
     return (
         both_ways(baskets.pairs)
         .selectExpr("item", "baskets AS degree", "0 AS in_bulk")
         .union(baskets.bulk.selectExpr("item", "size - 1", "1"))
         .groupBy("item")
-        .agg(F.sum("degree").alias("degree"), F.sum("in_bulk").alias("bulk_baskets"))
+        .agg(
+            F.sum("degree").alias("degree"),
+            F.sum("in_bulk").alias("bulk_baskets"),
+            F.greatest(F.ceil(along_links / DEGREE_PER_SLICE), F.lit(1)).alias("slices"),
+        )
         .where("degree > 0")
-        .withColumn("slices", F.ceil(F.col("degree") / DEGREE_PER_SLICE))
     )
 
 

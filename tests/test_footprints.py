@@ -183,3 +183,10 @@ def test_links_are_placed_in_one_shuffle(spark):
     baskets = cooccurrence.split_baskets(spark.range(40).selectExpr("0 AS basket", "id AS item"))
     links = centrality._placed_links(baskets, centrality._degrees(baskets))
     assert 40 * 39 <= rows_shuffled(spark, links.collect) < 1.5 * 40 * 39
+
+
+def test_the_orders_behind_customer_scores_stay_spread(spark, awkward, monkeypatch):
+    make_large(monkeypatch, awkward)
+    tables = recorded(monkeypatch, customers, "materialize")
+    checked_run(spark, "customer_rfm_scores", awkward)()
+    assert_keeps_its_partitions(spark, tables[0][0].collect)

@@ -190,3 +190,8 @@ def test_the_orders_behind_customer_scores_stay_spread(spark, awkward, monkeypat
     tables = recorded(monkeypatch, customers, "materialize")
     checked_run(spark, "customer_rfm_scores", awkward)()
     assert_keeps_its_partitions(spark, tables[0][0].collect)
+
+
+def test_the_orders_behind_segments_stay_spread(spark, awkward, monkeypatch):
+    make_large(monkeypatch, awkward)
+    assert_keeps_its_partitions(spark, lambda: QUERIES["customer_segments"](spark, awkward))

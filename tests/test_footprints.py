@@ -195,3 +195,10 @@ def test_the_orders_behind_customer_scores_stay_spread(spark, awkward, monkeypat
 def test_the_orders_behind_segments_stay_spread(spark, awkward, monkeypatch):
     make_large(monkeypatch, awkward)
     assert_keeps_its_partitions(spark, lambda: QUERIES["customer_segments"](spark, awkward))
+
+
+def test_the_fact_shuffles_a_best_sellers_lines_once(spark, bags, awkward, monkeypatch):
+    make_large(monkeypatch, bags)
+    assert rows_shuffled(spark, checked_run(spark, "sales_fact", bags)) < 1.5 * LINE_COUNT
+    make_large(monkeypatch, awkward)
+    checked_run(spark, "sales_fact", awkward)()

@@ -202,3 +202,9 @@ def test_the_fact_shuffles_a_best_sellers_lines_once(spark, bags, awkward, monke
     assert rows_shuffled(spark, checked_run(spark, "sales_fact", bags)) < 1.5 * LINE_COUNT
     make_large(monkeypatch, awkward)
     checked_run(spark, "sales_fact", awkward)()
+
+
+def test_the_exported_analyses_spread_their_orders(spark, awkward, monkeypatch):
+    make_large(monkeypatch, awkward)
+    checked_run(spark, "analytics_suite_export", awkward)()
+    assert_keeps_its_partitions(spark, checked_run(spark, "monthly_revenue_growth", awkward))

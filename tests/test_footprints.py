@@ -208,3 +208,10 @@ def test_the_exported_analyses_spread_their_orders(spark, awkward, monkeypatch):
     make_large(monkeypatch, awkward)
     checked_run(spark, "analytics_suite_export", awkward)()
     assert_keeps_its_partitions(spark, checked_run(spark, "monthly_revenue_growth", awkward))
+
+
+def test_the_orders_of_ranked_customers_stay_spread(spark, awkward, monkeypatch):
+    make_large(monkeypatch, awkward)
+    rankings = recorded(monkeypatch, customers, "in_order")
+    checked_run(spark, "customer_revenue_pareto", awkward)()
+    assert_keeps_its_partitions(spark, rankings[0][0].collect)

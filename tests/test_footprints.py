@@ -215,3 +215,8 @@ def test_the_orders_of_ranked_customers_stay_spread(spark, awkward, monkeypatch)
     rankings = recorded(monkeypatch, customers, "in_order")
     checked_run(spark, "customer_revenue_pareto", awkward)()
     assert_keeps_its_partitions(spark, rankings[0][0].collect)
+
+
+def test_the_orders_of_top_customers_stay_spread(spark, awkward, monkeypatch):
+    make_large(monkeypatch, awkward)
+    assert_keeps_its_partitions(spark, checked_run(spark, "top_customers", awkward))

@@ -3,6 +3,7 @@
 import re
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import GroupedData
@@ -20,7 +21,7 @@ from tests.support import (
 from tillbook.analytics import customers
 from tillbook.catalog import named_queries
 from tillbook.models import recommendations
-from tillbook.operators import centrality, cooccurrence
+from tillbook.operators import centrality, cooccurrence, spreading
 from tillbook.operators.spreading import look_up_around
 from tillbook.plans import deliveries, repair
 from tillbook.session import settings
@@ -220,3 +221,34 @@ def test_the_orders_of_ranked_customers_stay_spread(spark, awkward, monkeypatch)
 def test_the_orders_of_top_customers_stay_spread(spark, awkward, monkeypatch):
     make_large(monkeypatch, awkward)
     assert_keeps_its_partitions(spark, checked_run(spark, "top_customers", awkward))
+
+
+def test_refreshing_the_exports_shuffles_few_lines(spark, bags, monkeypatch):
+    def refresh():
+        return rows_of(QUERIES["refresh_export_folder"](spark, bags))
+
+    expected, found = refresh(), []
+    make_large(monkeypatch, bags)
+    assert rows_shuffled(spark, lambda: found.extend(refresh())) < 1.5 * LINE_COUNT
+    assert found == expected and "failed" not in {row[2] for row in found}
+
+
+@pytest.mark.parametrize("name", ["category_pareto", "dq_price_mismatch"])
+def test_lines_left_in_place_give_the_same_exports(spark, awkward, monkeypatch, name):
+    make_large(monkeypatch, awkward)
+    monkeypatch.setattr(spreading, "HOT_SHARE", 0.05)
+    checked_run(spark, name, awkward)()
+
+
+@pytest.mark.parametrize("most_blocks, broadcast", [(100, True), (2, False)])
+def test_ids_as_bits_equal_a_semi_join(spark, tmp_path, monkeypatch, most_blocks, broadcast):
+    ids = [None, -(2**63), 2**63 - 1, 2**40, *range(-4200, 4200)]
+    known = [*ids[:3], *ids[5::3], *ids[5::7], -4096, -1, 0, 63, 64, 4095]
+    pq.write_table(pa.table({"key": ids * 2}), tmp_path / "rows.parquet")
+    pq.write_table(pa.table({"key": known}), tmp_path / "known.parquet")
+    rows, others = (spark.read.parquet(f"{tmp_path}/{name}.parquet") for name in ("rows", "known"))
+    monkeypatch.setattr(BYTES_PER_TASK, (tmp_path / "rows.parquet").stat().st_size // 2)
+    monkeypatch.setattr(spreading, "MAX_ID_BLOCKS", most_blocks)
+    found = spreading.among_ids(rows, others, "key")
+    assert ("getbit" in executed_plan(found)) == broadcast
+    assert rows_of(found) == rows_of(rows.join(others, "key", "left_semi"))

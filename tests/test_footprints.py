@@ -55,6 +55,28 @@ def bags(spark, tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def walk_ins(spark, tmp_path_factory):
+    """A shop of one-line orders, with one customer on nine orders in ten."""
+    numbers = range(LINE_COUNT)
+    return write_shop(
+        spark,
+        tmp_path_factory.mktemp("walk_ins"),
+        customers=[(n, "Ann Lee", None, "Oslo", "2023-12-01") for n in range(7)],
+        products=[(1, "Pen", "office", 1.0)],
+        orders=[(n, 0 if n % 10 else n % 7, "2024-01-01", "Completed") for n in numbers],
+        lines=[(n, n, 1, 1, 1.0) for n in numbers],
+    )
+
+
+@pytest.fixture
+def outgrown(spark, walk_ins, monkeypatch):
+    """`walk_ins` as a shop that needs more tasks than the session has partitions."""
+    monkeypatch.setattr(BYTES_PER_TASK, (Path(walk_ins) / "shop_orders.parquet").stat().st_size - 1)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        yield walk_ins
+
+
 def make_large(monkeypatch, folder):
     lines = Path(folder) / "shop_order_items.parquet"
     monkeypatch.setattr(BYTES_PER_TASK, lines.stat().st_size // 2)
@@ -76,6 +98,11 @@ def assert_keeps_its_partitions(spark, action):
     assert max(tasks) >= int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def assert_tasks_stay_small(spark, action):
+    shares = (stage.shuffleReadRecords() / stage.numTasks() for stage in stages_of(spark, action))
+    assert max(shares) < LINE_COUNT / 3
+
+
 def codecs_in(folder) -> set[str]:
     files = map(pq.read_metadata, Path(folder.removeprefix("file:")).rglob("part-*.parquet"))
     return {file.row_group(0).column(0).compression for file in files if file.num_rows}
@@ -252,3 +279,12 @@ def test_ids_as_bits_equal_a_semi_join(spark, tmp_path, monkeypatch, most_blocks
     found = spreading.among_ids(rows, others, "key")
     assert ("getbit" in executed_plan(found)) == broadcast
     assert rows_of(found) == rows_of(rows.join(others, "key", "left_semi"))
+
+
+def test_merging_customers_outgrows_the_sessions_partitions(spark, outgrown):
+    assert_tasks_stay_small(spark, checked_run(spark, "merge_duplicate_customers", outgrown))
+
+
+def test_the_lines_of_huge_orders_are_added_up_before_they_are_spread(spark, bags, monkeypatch):
+    make_large(monkeypatch, bags)
+    assert rows_shuffled(spark, checked_run(spark, "monthly_revenue_growth", bags)) < 50

@@ -288,3 +288,7 @@ def test_merging_customers_outgrows_the_sessions_partitions(spark, outgrown):
 def test_the_lines_of_huge_orders_are_added_up_before_they_are_spread(spark, bags, monkeypatch):
     make_large(monkeypatch, bags)
     assert rows_shuffled(spark, checked_run(spark, "monthly_revenue_growth", bags)) < 50
+
+
+def test_cohort_values_outgrow_the_sessions_partitions(spark, outgrown):
+    assert_tasks_stay_small(spark, checked_run(spark, "cohort_lifetime_value", outgrown))

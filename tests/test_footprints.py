@@ -292,3 +292,7 @@ def test_the_lines_of_huge_orders_are_added_up_before_they_are_spread(spark, bag
 
 def test_cohort_values_outgrow_the_sessions_partitions(spark, outgrown):
     assert_tasks_stay_small(spark, checked_run(spark, "cohort_lifetime_value", outgrown))
+
+
+def test_customer_scores_outgrow_the_sessions_partitions(spark, outgrown):
+    assert_tasks_stay_small(spark, checked_run(spark, "customer_rfm_scores", outgrown))

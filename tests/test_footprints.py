@@ -296,3 +296,10 @@ def test_cohort_values_outgrow_the_sessions_partitions(spark, outgrown):
 
 def test_customer_scores_outgrow_the_sessions_partitions(spark, outgrown):
     assert_tasks_stay_small(spark, checked_run(spark, "customer_rfm_scores", outgrown))
+
+
+def test_segments_outgrow_the_sessions_partitions(spark, outgrown):
+    found, segments = [], QUERIES["customer_segments"]
+    assert_tasks_stay_small(spark, lambda: found.extend(segments(spark, outgrown).collect()))
+    assert sorted(row.customer_id for row in found) == list(range(7))
+    assert sum(row.frequency for row in found) == sum(row.monetary for row in found) == LINE_COUNT

@@ -303,3 +303,33 @@ def test_segments_outgrow_the_sessions_partitions(spark, outgrown):
     assert_tasks_stay_small(spark, lambda: found.extend(segments(spark, outgrown).collect()))
     assert sorted(row.customer_id for row in found) == list(range(7))
     assert sum(row.frequency for row in found) == sum(row.monetary for row in found) == LINE_COUNT
+
+
+def test_the_exported_analyses_outgrow_the_sessions_partitions(spark, outgrown):
+    assert_tasks_stay_small(spark, checked_run(spark, "analytics_suite_export", outgrown))
+
+
+def test_the_days_of_many_buyers_are_shuffled_once(spark, tmp_path, monkeypatch):
+    orders = [(n, n, "2024-01-01", "Completed") for n in range(LINE_COUNT)]
+    folder = write_shop(spark, tmp_path, orders=orders)
+    monkeypatch.setattr(BYTES_PER_TASK, (tmp_path / "shop_orders.parquet").stat().st_size)
+    gaps = checked_run(spark, "repeat_purchase_gaps", folder)
+    assert rows_shuffled(spark, gaps) < 1.5 * LINE_COUNT
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "cohort_retention",
+        "repeat_purchase_gaps",
+        "customer_lifecycle_monthly",
+        "purchase_gap_distribution",
+        "cohort_lifetime_value",
+        "merge_duplicate_customers",
+    ],
+)
+def test_orders_spread_by_customer_give_the_same_results(spark, awkward, monkeypatch, name):
+    monkeypatch.setattr(BYTES_PER_TASK, (Path(awkward) / "shop_orders.parquet").stat().st_size - 1)
+    monkeypatch.setattr(spreading, "HOT_SHARE", 0.05)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
+        checked_run(spark, name, awkward)()

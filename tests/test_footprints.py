@@ -333,3 +333,7 @@ def test_orders_spread_by_customer_give_the_same_results(spark, awkward, monkeyp
     monkeypatch.setattr(spreading, "HOT_SHARE", 0.05)
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         checked_run(spark, name, awkward)()
+
+
+def test_ranked_customers_outgrow_the_sessions_partitions(spark, outgrown):
+    assert_tasks_stay_small(spark, checked_run(spark, "customer_revenue_pareto", outgrown))

@@ -337,3 +337,7 @@ def test_orders_spread_by_customer_give_the_same_results(spark, awkward, monkeyp
 
 def test_ranked_customers_outgrow_the_sessions_partitions(spark, outgrown):
     assert_tasks_stay_small(spark, checked_run(spark, "customer_revenue_pareto", outgrown))
+
+
+def test_top_customers_outgrow_the_sessions_partitions(spark, outgrown):
+    assert_tasks_stay_small(spark, checked_run(spark, "top_customers", outgrown))

@@ -77,6 +77,27 @@ def outgrown(spark, walk_ins, monkeypatch):
         yield walk_ins
 
 
+@pytest.fixture(scope="module")
+def crowd(spark, tmp_path_factory):
+    """A shop where every customer buys once, and no two for the same amount."""
+    numbers = range(LINE_COUNT)
+    return write_shop(
+        spark,
+        tmp_path_factory.mktemp("crowd"),
+        customers=[(n, "Ann Lee", None, "Oslo", "2023-12-01") for n in numbers],
+        orders=[(n, n, f"2025-12-{31 - n % 20}", "Completed") for n in numbers],
+        lines=[(n, n, 1, 1, n + 1.0) for n in numbers],
+    )
+
+
+@pytest.fixture
+def crowded(spark, crowd, monkeypatch):
+    """`crowd` as a shop with more customers than fit the session's partitions."""
+    monkeypatch.setattr(BYTES_PER_TASK, (Path(crowd) / "shop_orders.parquet").stat().st_size // 8)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        yield crowd
+
+
 def make_large(monkeypatch, folder):
     lines = Path(folder) / "shop_order_items.parquet"
     monkeypatch.setattr(BYTES_PER_TASK, lines.stat().st_size // 2)
@@ -341,3 +362,10 @@ def test_ranked_customers_outgrow_the_sessions_partitions(spark, outgrown):
 
 def test_top_customers_outgrow_the_sessions_partitions(spark, outgrown):
     assert_tasks_stay_small(spark, checked_run(spark, "top_customers", outgrown))
+
+
+def test_the_customers_of_segments_are_measured_in_small_tasks(spark, crowded):
+    found, segments = [], QUERIES["customer_segments"]
+    assert_tasks_stay_small(spark, lambda: found.extend(rows_of(segments(spark, crowded))))
+    assert [row[:4] for row in found] == [(n, n % 20, 1, n + 1) for n in range(LINE_COUNT)]
+    assert {row[4] for row in found} == set(range(5))

@@ -369,3 +369,16 @@ def test_the_customers_of_segments_are_measured_in_small_tasks(spark, crowded):
     assert_tasks_stay_small(spark, lambda: found.extend(rows_of(segments(spark, crowded))))
     assert [row[:4] for row in found] == [(n, n % 20, 1, n + 1) for n in range(LINE_COUNT)]
     assert {row[4] for row in found} == set(range(5))
+
+
+def test_many_distinct_measures_are_scored_in_small_tasks(spark, crowded):
+    assert_tasks_stay_small(spark, checked_run(spark, "customer_rfm_scores", crowded))
+
+
+@pytest.mark.parametrize(
+    "name, table",
+    [("price_history_periods", "shop_price_log"), ("order_status_transitions", "shop_order_feed")],
+)
+def test_histories_in_many_blocks_give_the_same_results(spark, awkward, monkeypatch, name, table):
+    monkeypatch.setattr(BYTES_PER_TASK, (Path(awkward) / f"{table}.parquet").stat().st_size // 2)
+    checked_run(spark, name, awkward)()

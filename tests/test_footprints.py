@@ -347,6 +347,9 @@ def test_the_days_of_many_buyers_are_shuffled_once(spark, tmp_path, monkeypatch)
         "purchase_gap_distribution",
         "cohort_lifetime_value",
         "merge_duplicate_customers",
+        "customer_rfm_scores",
+        "customer_revenue_pareto",
+        "top_customers",
     ],
 )
 def test_orders_spread_by_customer_give_the_same_results(spark, awkward, monkeypatch, name):
@@ -382,3 +385,7 @@ def test_many_distinct_measures_are_scored_in_small_tasks(spark, crowded):
 def test_histories_in_many_blocks_give_the_same_results(spark, awkward, monkeypatch, name, table):
     monkeypatch.setattr(BYTES_PER_TASK, (Path(awkward) / f"{table}.parquet").stat().st_size // 2)
     checked_run(spark, name, awkward)()
+
+
+def test_many_customers_are_ranked_in_small_tasks(spark, crowded):
+    assert_tasks_stay_small(spark, checked_run(spark, "customer_revenue_pareto", crowded))

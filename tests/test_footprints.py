@@ -389,3 +389,20 @@ def test_histories_in_many_blocks_give_the_same_results(spark, awkward, monkeypa
 
 def test_many_customers_are_ranked_in_small_tasks(spark, crowded):
     assert_tasks_stay_small(spark, checked_run(spark, "customer_revenue_pareto", crowded))
+
+
+def test_the_top_of_many_buyers_is_found_in_small_tasks(spark, crowded):
+    assert_tasks_stay_small(spark, checked_run(spark, "top_customers", crowded))
+
+
+def test_the_names_of_many_who_never_buy_are_joined_in_small_tasks(spark, tmp_path, monkeypatch):
+    folder = write_shop(
+        spark,
+        tmp_path,
+        customers=[(n, f"Ann {n}", None, "Oslo", None) for n in [None, 1, *range(LINE_COUNT)]],
+        orders=[(n, n or None, "2024-01-01", "Completed") for n in range(6)],
+        lines=[(n, n, 1, 1, n + 1.0) for n in range(6)],
+    )
+    monkeypatch.setattr(BYTES_PER_TASK, (tmp_path / "shop_customers.parquet").stat().st_size // 2)
+    with settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        assert_tasks_stay_small(spark, checked_run(spark, "top_customers", folder))

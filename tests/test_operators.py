@@ -9,7 +9,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import AS_IF_LARGE, rows_of
+from tests.support import AS_IF_LARGE, rows_of, rows_read
 from tillbook.operators import cooccurrence, edits, ordered
 from tillbook.operators.as_of import as_of_day
 from tillbook.operators.centrality import basket_page_rank
@@ -259,3 +259,18 @@ def test_covering_ranges_hold_every_key(spark, keys):
 def test_stray_keys_do_not_widen_covering_ranges(spark):
     rows = summary_frame(spark, zip([*range(90_000, 91_000), 5, 40_000, 2**62]), "id long")
     assert spark.range(100_000).where(covering_ranges(rows, "id")).count() == 1002
+
+
+@pytest.mark.parametrize("key", ["id", "id DIV 3 + 700000", "-id", "nullif(id % 9, 0)", "hash(id)"])
+def test_covering_ranges_read_the_keys_once(spark, key):
+    rows = spark.range(0, 20_000, 1, 4).selectExpr(f"{key} AS key")
+    assert rows_read(spark, lambda: covering_ranges(rows, "key")) == 20_000
+
+
+@pytest.mark.parametrize("start", [10**15, -(2**63), 2**63 - 100_001])
+def test_covering_ranges_stay_tight_far_from_zero(spark, start):
+    keys = [None, *range(200), *(start + step for step in (5, 5, 6, 40_000, 99_999))]
+    rows = summary_frame(spark, zip(keys), "id long")
+    covered = covering_ranges(rows, "id")
+    assert rows.where(covered).count() == len(keys)
+    assert spark.range(start, start + 100_000).where(covered).count() == 4

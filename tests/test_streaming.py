@@ -2,6 +2,7 @@
 
 from datetime import date, datetime, timedelta
 from functools import partial
+from pathlib import Path
 from uuid import uuid4
 
 import pyarrow.parquet as pq
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.example_shop import ROWS
-from tests.support import raw_frame, rows_of, rows_read, write_shop
+from tests.support import raw_frame, rows_of, rows_read, stages_of, write_shop
 from tillbook.session import settings
 from tillbook.sources.schemas import CUSTOMERS, LINES, ORDER_FEED, ORDERS
 from tillbook.sources.store import Draft
@@ -209,3 +210,53 @@ def test_a_small_batch_reads_little_of_a_large_shop(spark, deliver, tmp_path, jo
         with settings(spark, {"parquet.page.row.count.limit": "500"}):
             deliver(in_large_shop, ORDERS, *orders)
     assert len(deliver(measured, LINES, *((n, n, n, 1, 1.0) for n in (3, many - 1)))) == result_rows
+
+
+def test_scattered_late_lines_read_the_stored_orders_once(spark, deliver):
+    job, many = queries.stream_sales_fact, 20_000
+    deliver(job, ORDERS, *((n, 1, "2024-01-01", "Completed") for n in range(many)))
+    late, fact = [(n, n, 10, 1, 1.0) for n in range(0, many, 50)], []
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        stages = stages_of(spark, lambda: fact.extend(deliver(job, LINES, *late)))
+    assert [row[0] for row in fact] == [line[0] for line in late]
+    assert sum(stage.inputRecords() for stage in stages) < 1.5 * many
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 1.5 * many
+
+
+def test_the_fact_pairs_repeated_ids_and_never_null_ones(deliver):
+    job = queries.stream_sales_fact
+    order, early = (7, 1, "never", None), (1, 7, 10, None, 1.0)
+    assert deliver(job, LINES, early, early, (2, None, 10, 1, 1.0)) == []
+    found = deliver(job, ORDERS, order, order, (None, 1, None, None), (8, None, None, None))
+    assert found == [(1, 7, None, None, 1, "oslo", 10, "office", None, None)] * 4
+    late = (3, 7, 10, 1, 1.0), (4, None, 10, 1, 1.0), (5, 8, 10, 1, 1.0), (6, 7, None, 1, 1.0)
+    assert [row[0] for row in deliver(job, LINES, *late)] == [1, 1, 1, 1, 3, 3]
+    assert len(deliver(job, LINES)) == 6
+
+
+@pytest.mark.parametrize("published", [False, True], ids=["before_publishing", "after_publishing"])
+def test_the_fact_gets_each_line_once_after_a_stop(deliver, monkeypatch, published):
+    job, commit = queries.stream_sales_fact, Draft._commit
+
+    def crash(draft):
+        if published:
+            commit(draft)
+        raise ConnectionError
+
+    deliver(job, LINES, ROWS["lines"][0])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Draft, "_commit", crash)
+        deliver(job, ORDERS, ROWS["orders"][0])
+    assert [row[0] for row in deliver(job, LINES, ROWS["lines"][1])] == [1, 2]
+
+
+def test_the_fact_leaves_no_shuffled_lines_on_disk(spark, deliver):
+    def shuffle_files():
+        disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirs()
+        return {file for disk in disks for file in Path(disk.getPath()).glob("*/shuffle_*.data")}
+
+    job, many, before = queries.stream_sales_fact, 20_000, shuffle_files()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        deliver(job, ORDERS, ROWS["orders"][0])
+        assert len(deliver(job, LINES, *((n, 100, 10, 1, 1.0) for n in range(many)))) == many
+    assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < many

stream_sales_fact: pass over each batch and the stored orders less often

Symptom: Each batch was scanned again and again to find id ranges, and the stored orders were read three times and shuffled twice per batch.
Evidence: At 9 million lines, 48 of 97 stages belonged to covering_ranges, which took two passes per call, and the stored orders made up 12.0 of 61.8 million rows read.
Fix: covering_ranges needs one pass for ids from a sequence; stored orders are read once and cut to those that the batch names; passes whose result is unused are gone; a batch frees its shuffle files when it ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2563 -> 1907 s, shuffle 5.65 -> 4.85 GB, spill 0.00 -> 0.00 GB, read 101.17 -> 61.14 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 419 -> 352 MB; at 6 GB of input CPU 14498 -> 10963 s, shuffle 55.18 -> 50.21 GB, spill 1.24 -> 2.02 GB, read 455.38 -> 276.82 GB, longest task 89 -> 97 s, peak JVM execution memory of a task 538 -> 504 MB; with hot keys, at 1 GB of input CPU 2038 -> 2326 s, shuffle 5.32 -> 4.55 GB, spill 0.41 -> 0.14 GB, read 100.98 -> 61.00 GB, longest task 30 -> 27 s, peak JVM execution memory of a task 672 -> 642 MB.

@@ -8,6 +8,12 @@ from pyspark.sql import functions as F
 
 MAX_RANGES = 128
 
+# Cells per unit of the natural logarithm, so that all bigints fall into fewer than 23,000 cells.
+LOG_CELLS = 256
+
+# A further pass cuts the spans found so far into about this many cells.
+FINER_CELLS = 4096
+
 
 def stack(parts: Iterable[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -55,19 +61,16 @@ def covering_ranges(rows: DataFrame, key: str) -> Column:
     Unlike `near`, it has up to `MAX_RANGES` ranges, so one stray key costs only the Parquet pages
     around it. The ranges are cells of the finest grid on which the keys fill no more than that.
     """
-    value = F.col(key).cast("bigint")
-    shifts = range(0, 64, 4)
-    filled = rows.agg(*(F.approx_count_distinct(F.shiftright(value, bits)) for bits in shifts))
-    shift = next(bits for bits, cells in zip(shifts, filled.first()) if cells <= MAX_RANGES)
-    cells = rows.groupBy(F.shiftright(value, shift)).agg(F.min(key), F.max(key)).collect()
+    spans, has_null = _key_spans(rows, key)
+    shift = _finest_grid(spans)
 
     ranges = []
-    for cell, lowest, highest in sorted(row for row in cells if row[0] is not None):
-        if ranges and ranges[-1][1] >> shift == cell - 1:
+    for lowest, highest in spans:
+        if ranges and (lowest >> shift) - (ranges[-1][1] >> shift) <= 1:
             lowest = ranges.pop()[0]
         ranges.append((lowest, highest))
     conditions = [f"`{key}` BETWEEN {lowest} AND {highest}" for lowest, highest in ranges]
-    conditions += [f"`{key}` IS NULL" for row in cells if row[0] is None]
+    conditions += [f"`{key}` IS NULL"] if has_null else []
     return F.expr(" OR ".join(conditions) or "false")
 
 
@@ -75,3 +78,28 @@ def mark_known(rows: DataFrame, parent: DataFrame, key: str, flag: str) -> DataF
     """Add `flag`: whether the row's `key` is the primary key of a row of `parent`."""
     known = parent.select(key, F.lit(True).alias(flag))
     return rows.join(known, key, "left").withColumn(flag, F.col(flag).isNotNull())
+
+
+def _key_spans(rows: DataFrame, key: str) -> tuple[list[tuple[int, int]], bool]:
+    """The least and greatest key of each filled cell, rising, and whether a key is null.
+
+    The first cells are logarithmic, which bounds their number before anything is known of the keys.
+    So one pass does for ids from a sequence. Only wide spans that are mostly empty take another.
+    """
+    value = F.col(key).cast("bigint")
+    cell = F.floor(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * LOG_CELLS)
+    while True:
+        cells = rows.groupBy(cell).agg(F.min(key), F.max(key), F.count(key)).collect()
+        spans = sorted((lowest, highest) for _, lowest, highest, keys in cells if keys)
+        widths = [highest - lowest for lowest, highest in spans]
+        are_dense = sum(widths) <= 2 * sum(keys for *_, keys in cells)
+        if are_dense or max(widths) < 2 ** _finest_grid(spans):
+            return spans, len(spans) < len(cells)
+        cell = F.shiftright(value, (sum(widths) // FINER_CELLS).bit_length())
+
+
+def _finest_grid(spans: Sequence[tuple[int, int]]) -> int:
+    """How many low bits to drop for the ends of the spans to fill at most `MAX_RANGES` cells."""
+    ends = [end for span in spans for end in span]
+    shifts = range(0, 64, 4)
+    return next(bits for bits in shifts if len({end >> bits for end in ends}) <= MAX_RANGES)

@@ -41,19 +41,28 @@ class Inbox:
         writer.trigger(**trigger).start(checkpointLocation=progress).awaitTermination()
 
     def apply(
-        self, job: str, stream: DataFrame, store: Store, step: Callable[[DataFrame, Draft], None]
+        self,
+        job: str,
+        stream: DataFrame,
+        store: Store,
+        step: Callable[[DataFrame, Draft], None],
+        uses_state_store: bool = True,
     ) -> None:
         """Publish one version of the store per batch, as written by `step`.
 
         The batch's number is published with its tables. After a stop, Spark repeats the last
         batch it is unsure of, and the number tells whether that one was applied.
+
+        A stream that keeps nothing in Spark's state store can say so, and saves a pass per batch.
         """
         last_batch = f"{job} batch"
 
         def apply_once(batch: DataFrame, number: int) -> None:
-            # Computing the whole batch is what commits Spark's own state, also on a repeat.
-            batch.persist().count()
+            batch.persist()
             try:
+                if uses_state_store:
+                    # Computing the whole batch is what commits Spark's own state, also on a repeat.
+                    batch.count()
                 if number > store.latest().notes.get(last_batch, -1):
                     with store.publish() as draft:
                         step(batch, draft)

@@ -1,7 +1,7 @@
 """Jobs over arriving order lines."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tillbook.analytics.revenue import monthly_revenue
 from tillbook.conventions import CLOSING_DAY
-from tillbook.operators.joins import covering_ranges
+from tillbook.operators.joins import among, covering_ranges
 from tillbook.quality.ledger import line_findings
 from tillbook.reporting.fact import lines_with_product, tidied_customers
+from tillbook.session import settings
 from tillbook.sources.schemas import LINES, ORDERS
 from tillbook.sources.store import Draft, Store, Version
 from tillbook.streaming.runner import Inbox
@@ -38,6 +39,9 @@ ORPHANS = "orphan_lines"
 ALERTS = "line_alerts"
 ALERT_SCHEMA = "order_item_id bigint, check_name string, severity string, product_id bigint"
 
+# Free a query's shuffle files as soon as it ends. This does not reach those behind a cache.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def keep_monthly_revenue(
     inbox: Inbox, store: Store, orders: DataFrame, until: date = CLOSING_DAY
@@ -67,9 +71,10 @@ def keep_sales_fact(inbox: Inbox, store: Store, customers: DataFrame, products:
         with _meeting(FACT, batch, draft, with_buyer) as met:
             goods = products.where(covering_ranges(met, "product_id"))
             fact = lines_with_product(goods, met.where("has_buyer"))
-            draft.append(FACT, fact.select(*FACT_COLUMNS))
+            with settings(fact.sparkSession, FREE_SHUFFLES):
+                draft.append(FACT, fact.select(*FACT_COLUMNS))
 
-    inbox.apply(FACT, _orders_and_lines(inbox), store, step)
+    inbox.apply(FACT, _orders_and_lines(inbox), store, step, uses_state_store=False)
 
 
 def keep_orphan_lines(inbox: Inbox, store: Store) -> None:
@@ -116,7 +121,7 @@ def _meeting(
     job: str,
     batch: DataFrame,
     draft: Draft,
-    describe: Callable[[DataFrame], DataFrame] = lambda orders: orders,
+    describe: Callable[[DataFrame], DataFrame] | None = None,
 ) -> Iterator[DataFrame]:
     """The lines that meet their order in this batch, with it and what `describe` adds to it.
 
@@ -125,19 +130,44 @@ def _meeting(
     One join tells which lines meet their order and which must wait.
     """
     orders, lines = _side(batch, "order"), _side(batch, "line")
-    early = draft.read(f"{job}_early", like=lines).where(covering_ranges(orders, "order_id"))
-    known = draft.read(f"{job}_orders", like=orders).where(covering_ranges(lines, "order_id"))
-    headers = describe(_new_and_old(orders, known, "is_new_order"))
-    paired = _new_and_old(lines, early, "is_new_line").join(headers, "order_id", "left").persist()
-    try:
+    early = _stored_near(draft, f"{job}_early", orders, like=lines)
+    known = _stored_near(draft, f"{job}_orders", lines, like=orders)
+    draft.append(f"{job}_orders", orders)
+    with ExitStack() as caches:
+        if describe:
+            # `describe` may read the orders twice. A few late lines can stretch the ranges over the
+            # whole history, so only the orders that the batch's lines name are cached for it.
+            known = caches.enter_context(_cached(among(known, lines, "order_id")))
+            headers = describe(_new_and_old(orders, known, "is_new_order"))
+        else:
+            headers = _new_and_old(orders, known, "is_new_order")
+        paired = _new_and_old(lines, early, "is_new_line").join(headers, "order_id", "left")
+        paired = caches.enter_context(_cached(paired))
         waiting = paired.where("is_new_line AND is_new_order IS NULL")
         claimed = paired.where("is_new_order AND NOT is_new_line")
         draft.append(f"{job}_early", waiting.select(lines.columns))
         draft.append(f"{job}_claimed", claimed.select(LINES.key))
-        draft.append(f"{job}_orders", orders)
         yield paired.where("is_new_order OR is_new_line AND is_new_order IS NOT NULL")
+
+
+@contextmanager
+def _cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for a block that reads them, and then free the shuffle files behind them too.
+
+    Left to garbage collection, the files of several batches would pile up on the executors.
+    """
+    try:
+        yield rows.persist()
+        lineage = rows.rdd
     finally:
-        paired.unpersist()
+        rows.unpersist()
+    lineage.cleanShuffleDependencies()
+
+
+def _stored_near(draft: Draft, name: str, arrived: DataFrame, like: DataFrame) -> DataFrame:
+    """A table's rows in the ranges of order ids that `arrived` names; none in the first batch."""
+    stored = draft.read(name, like=like)
+    return stored.where(covering_ranges(arrived, "order_id")) if name in draft.names else stored
 
 
 def _new_and_old(new: DataFrame, old: DataFrame, flag: str) -> DataFrame:

@@ -14,7 +14,9 @@ from tests.support import (
     assert_matches_definition,
     executed_plan,
     rows_of,
+    rows_read,
     rows_shuffled,
+    scratch_tables,
     stages_of,
     write_shop,
 )
@@ -281,6 +283,14 @@ def test_refreshing_the_exports_shuffles_few_lines(spark, bags, monkeypatch):
     assert found == expected and "failed" not in {row[2] for row in found}
 
 
+def test_a_refresh_of_the_exports_shares_its_passes_over_the_lines(spark, bags, monkeypatch):
+    make_large(monkeypatch, bags)
+    before = scratch_tables(spark)
+    # Five passes over the lines, and two over the exported mismatches, which are nearly as many.
+    assert rows_read(spark, lambda: QUERIES["refresh_exports"](spark, bags)) < 8 * LINE_COUNT
+    assert all(name.startswith("output") for name in scratch_tables(spark) - before)
+
+
 @pytest.mark.parametrize("name", ["category_pareto", "dq_price_mismatch"])
 def test_lines_left_in_place_give_the_same_exports(spark, awkward, monkeypatch, name):
     make_large(monkeypatch, awkward)

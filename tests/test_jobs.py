@@ -3,6 +3,8 @@
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -126,6 +128,28 @@ def test_a_second_refresh_of_the_exports_follows_its_settings(spark, example):
     }
 
 
+@pytest.mark.parametrize("copies", [0, 2], ids=["empty", "repeated_and_null"])
+def test_shared_tables_change_no_result_of_a_suite(spark, monkeypatch, copies):
+    def results():
+        suite = [*suites.analytics_suite(shop), *suites.quality_suite(shop, date(2023, 3, 1))]
+        return {query.name: rows_of(query.result()) for query in suite}
+
+    odd = {name: [*rows, (None,) * len(rows[0])] * copies for name, rows in ROWS.items()}
+    shop = make_shop(spark, **odd)
+    shared = results()
+    monkeypatch.setattr(suites._Shared, "get", lambda _: None)
+    assert shared == results()
+
+
+def test_an_unreadable_column_fails_only_the_exports_that_need_it(spark, tmp_path):
+    folder, path = write_shop(spark, tmp_path, **ROWS), tmp_path / "shop_order_items.parquet"
+    lines = pq.read_table(path)
+    # Corrupted on purpose: these quantities are made up for the test.
+    pq.write_table(lines.set_column(3, "quantity", pa.array(["some"] * len(lines))), path)
+    done = queries.quality_suite_export(spark, folder).where("status = 'failed'")
+    assert rows_of(done.select("export_name")) == [("dq_05",), ("dq_08",)]
+
+
 def test_an_export_replaces_the_earlier_one(spark, example, store, tmp_path):
     queries.export_csv_round_trip(spark, example, store.path)
     fewer = write_shop(spark, tmp_path / "fewer", **{**ROWS, "lines": ROWS["lines"][:2]})

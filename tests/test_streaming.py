@@ -10,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.example_shop import ROWS
-from tests.support import raw_frame, rows_of, rows_read, stages_of, write_shop
+from tests.support import make_shop, raw_frame, rows_of, rows_read, stages_of, write_shop
 from tillbook.session import settings
 from tillbook.sources.schemas import CUSTOMERS, LINES, ORDER_FEED, ORDERS
 from tillbook.sources.store import Draft
@@ -260,3 +260,33 @@ def test_the_fact_leaves_no_shuffled_lines_on_disk(spark, deliver):
         deliver(job, ORDERS, ROWS["orders"][0])
         assert len(deliver(job, LINES, *((n, 100, 10, 1, 1.0) for n in range(many)))) == many
     assert sum(file.stat().st_size for file in shuffle_files() - before if file.exists()) < many
+
+
+def test_the_orphan_list_holds_only_order_ids_and_lines_that_wait(deliver, store, monkeypatch):
+    job, cached, sizes = queries.stream_orphan_lines, sales._cached, []
+    monkeypatch.setattr(sales, "_cached", lambda rows: sizes.append(rows.count()) or cached(rows))
+    deliver(job, ORDERS, ROWS["orders"][0])
+    assert [row[0] for row in deliver(job, LINES, *ROWS["lines"][:3])] == [3]
+    assert sizes == [0, 1]
+    assert store.read(f"{sales.ORPHANS}_orders").columns == ["order_id"]
+    assert store.read(f"{sales.ORPHANS}_early").columns == list(LINES.columns)
+
+
+def test_the_orphan_list_keeps_repeated_lines_and_those_without_an_order_id(deliver):
+    job = queries.stream_orphan_lines
+    early, keyless, blank = (1, 7, 10, 1, 1.0), (2, None, 10, 1, 1.0), (None,) * 5
+    assert deliver(job, ORDERS) == []
+    assert deliver(job, LINES, early, early, keyless) == [early, early, keyless]
+    order = (7, None, None, None)
+    assert deliver(job, ORDERS, order, order, (None,) * 4) == [keyless]
+    assert deliver(job, LINES, early, blank) == [blank, keyless]
+
+
+def test_the_orphan_list_goes_on_from_tables_with_more_columns(spark, deliver, store):
+    shop = make_shop(spark, orders=ROWS["orders"][:1], lines=ROWS["lines"][2:4])
+    with store.publish() as draft:
+        draft.append(f"{sales.ORPHANS}_orders", shop.orders)
+        draft.append(f"{sales.ORPHANS}_early", shop.lines)
+    job = queries.stream_orphan_lines
+    assert [row[0] for row in deliver(job, LINES, ROWS["lines"][0])] == [3, 4]
+    assert deliver(job, ORDERS, ROWS["orders"][1]) == [ROWS["lines"][3]]

stream_orphan_lines: keep only what the waiting list needs

Symptom: Each batch was counted for nothing, and all its lines were paired with whole orders, cached and scanned twice, though the list needs only order ids and the lines that join or leave it.
Evidence: At 9 million lines, joining and caching the pairs took 32 of 73 JVM CPU seconds, and orders were shuffled and stored with customer, date and status.
Fix: Orders are cut to their id before the batch is cached, lines lose their second copy of the price, only lines that join or leave the list are cached, and the count is gone. Tables stored with more columns still resume.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1126 -> 709 s, shuffle 4.28 -> 3.12 GB, spill 0.00 -> 0.00 GB, read 71.24 -> 29.83 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 5565 -> 3046 s, shuffle 24.02 -> 17.08 GB, spill 0.00 -> 0.00 GB, read 305.34 -> 135.69 GB, longest task 56 -> 59 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1216 -> 703 s, shuffle 4.19 -> 3.03 GB, spill 0.31 -> 0.00 GB, read 71.42 -> 29.68 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 713 -> 1250 MB.

@@ -78,13 +78,15 @@ def keep_sales_fact(inbox: Inbox, store: Store, customers: DataFrame, products:
 
 
 def keep_orphan_lines(inbox: Inbox, store: Store) -> None:
-    """Keep the `waiting_lines` of the job `ORPHANS` current."""
+    """Keep the `waiting_lines` of the job `ORPHANS` current. Of an order, only the id matters."""
 
     def step(batch: DataFrame, draft: Draft) -> None:
-        with _meeting(ORPHANS, batch, draft):
+        with _meeting(ORPHANS, batch, draft, only_early=True):
             pass
 
-    inbox.apply(ORPHANS, _orders_and_lines(inbox), store, step)
+    order_id = F.when(F.isnotnull("order"), F.struct("order.order_id"))
+    arrivals = _orders_and_lines(inbox).withColumn("order", order_id)
+    inbox.apply(ORPHANS, arrivals, store, step, uses_state_store=False)
 
 
 def waiting_lines(version: Version, job: str) -> DataFrame:
@@ -122,14 +124,16 @@ def _meeting(
     batch: DataFrame,
     draft: Draft,
     describe: Callable[[DataFrame], DataFrame] | None = None,
+    only_early: bool = False,
 ) -> Iterator[DataFrame]:
     """The lines that meet their order in this batch, with it and what `describe` adds to it.
 
     The job's three tables are only appended to: all `orders`, the lines that came `early`, and the
     keys of those that an order has `claimed`. An order arrives once, so no line is claimed twice.
-    One join tells which lines meet their order and which must wait.
+    One join tells which lines meet their order and which must wait. With `only_early`, the lines
+    that never had to wait are left out, and so are not cached.
     """
-    orders, lines = _side(batch, "order"), _side(batch, "line")
+    orders, lines = _side(batch, "order"), _side(batch, "line").select(*LINES.columns)
     early = _stored_near(draft, f"{job}_early", orders, like=lines)
     known = _stored_near(draft, f"{job}_orders", lines, like=orders)
     draft.append(f"{job}_orders", orders)
@@ -142,11 +146,13 @@ def _meeting(
         else:
             headers = _new_and_old(orders, known, "is_new_order")
         paired = _new_and_old(lines, early, "is_new_line").join(headers, "order_id", "left")
+        waits = F.expr("is_new_line AND is_new_order IS NULL")
+        is_claimed = F.expr("is_new_order AND NOT is_new_line")
+        if only_early:
+            paired = paired.where(waits | is_claimed)
         paired = caches.enter_context(_cached(paired))
-        waiting = paired.where("is_new_line AND is_new_order IS NULL")
-        claimed = paired.where("is_new_order AND NOT is_new_line")
-        draft.append(f"{job}_early", waiting.select(lines.columns))
-        draft.append(f"{job}_claimed", claimed.select(LINES.key))
+        draft.append(f"{job}_early", paired.where(waits).select(lines.columns))
+        draft.append(f"{job}_claimed", paired.where(is_claimed).select(LINES.key))
         yield paired.where("is_new_order OR is_new_line AND is_new_order IS NOT NULL")
 
 
@@ -166,7 +172,7 @@ def _cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 def _stored_near(draft: Draft, name: str, arrived: DataFrame, like: DataFrame) -> DataFrame:
     """A table's rows in the ranges of order ids that `arrived` names; none in the first batch."""
-    stored = draft.read(name, like=like)
+    stored = draft.read(name, like=like).select(like.columns)
     return stored.where(covering_ranges(arrived, "order_id")) if name in draft.names else stored
 
 
